@@ -1,0 +1,55 @@
+"""All jobs by name, for the command line and for schedulers."""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from holdfast.models import graph
+from holdfast.plans import csv_load, refresh, snapshots, tables, tested_build, usage_delivery
+from holdfast.prediction import churn, odds, preparation, segments, workload
+from holdfast.quality import audits, suites, usage_keys
+from holdfast.reports import (
+    beta,
+    churn_causes,
+    engagement,
+    estimates,
+    lifetime_value,
+    plan_changes,
+    retention,
+    revenue,
+    revenue_movements,
+    support,
+)
+from holdfast.streaming import activity, alerts, mrr, usage
+
+Job = Callable[..., DataFrame]
+
+_TOPICS = {
+    "Warehouse": (refresh, tested_build, tables, graph),
+    "Deliveries and history": (csv_load, usage_delivery, snapshots),
+    "Data quality": (suites, usage_keys, audits),
+    "Revenue": (revenue, revenue_movements, lifetime_value, plan_changes),
+    "Churn": (retention, churn_causes),
+    "Product usage": (engagement, beta, estimates),
+    "Support": (support,),
+    "Streaming": (usage, activity, alerts, mrr),
+    "Prediction": (preparation, churn, odds, workload, segments),
+}
+
+
+def _is_job(name: str, member: object, module_name: str) -> bool:
+    """A job is a module's own public function of a session and a source."""
+    if name.startswith("_") or not inspect.isfunction(member) or member.__module__ != module_name:
+        return False
+    return list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+
+
+JOBS_BY_TOPIC: dict[str, list[Job]] = {
+    topic: [job for module in modules for name, job in vars(module).items() if _is_job(name, job, module.__name__)]
+    for topic, modules in _TOPICS.items()
+}
+
+JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}

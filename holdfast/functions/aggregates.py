@@ -6,6 +6,11 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def named(**columns: Column) -> list[Column]:
+    """The columns under their keyword names."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def or_zero(value: str | Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
@@ -31,8 +36,9 @@ def distinct_text(column: str) -> Column:
     return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ", "))
 
 
-def correlation(x: str | Column, y: str | Column) -> Column:
-    """Pearson's correlation over rows without nulls; null, not an error, if a variable is constant."""
+def correlation(first: str, second: str) -> Column:
+    """Pearson's correlation over the rows that have both values; null, not an error, if one is constant."""
+    x, y = (F.when(F.isnotnull(first) & F.isnotnull(second), F.col(name)) for name in (first, second))
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # A column name, a column or a fixed day.
 Day = str | Column | date
 
+_A_MONDAY = date(1970, 1, 5)
+
 
 def _day(day: Day) -> Column:
     return F.col(day) if isinstance(day, str) else F.lit(day)
@@ -35,6 +38,26 @@ def days_between(start: Day, end: Day) -> Column:
     return F.datediff(_day(end), _day(start))
 
 
+def day_number(day: Day) -> Column:
+    """The days since a Monday, so that consecutive days are consecutive integers and weeks start at sevens."""
+    return days_between(_A_MONDAY, day)
+
+
+def numbered_day(number: str | Column) -> Column:
+    """The day with this ``day_number``."""
+    return F.date_add(F.lit(_A_MONDAY), _day(number))
+
+
+def latest_on_or_before(day: str, sorted_days: Sequence[date]) -> Column:
+    """The last of ``sorted_days`` that is not after ``day``, or null; found by bisection."""
+    if len(sorted_days) > 1:
+        half = len(sorted_days) // 2
+        earlier, later = (latest_on_or_before(day, days) for days in (sorted_days[:half], sorted_days[half:]))
+        return F.when(F.col(day) >= sorted_days[half], later).otherwise(earlier)
+    only = F.lit(sorted_days[0] if sorted_days else None).cast("date")
+    return F.when(F.col(day) >= only, only)
+
+
 def utc_date(timestamp: str) -> Column:
     """The day of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))

@@ -7,16 +7,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.operators.skew import has_hot_key
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """The whole row of each key that is greatest in ``order_by``; null is smaller than any value.
 
-    Spark applies a rank filter before the shuffle too, so a hot key sends one row per input task.
+def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int = 1) -> DataFrame:
+    """The first ``count`` whole rows of each key in the given order.
+
+    Spark applies a rank filter before the shuffle too, so a hot key sends that many rows per input task.
     """
-    latest_first = Window.partitionBy(*keys).orderBy(*[F.desc_nulls_last(name) for name in order_by])
-    return rows.withColumn("_rank", F.row_number().over(latest_first)).where("_rank = 1").drop("_rank")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
+def keep_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The whole row of each key that is greatest in ``order_by``; null is smaller than any value."""
+    return keep_first(rows, keys, [F.desc_nulls_last(name) for name in order_by])
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that occur in more than one row, with their number of rows ``n``; null equals null."""
     return rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+
+
+def one_row_per_day(rows: DataFrame, key: str, day: str) -> DataFrame:
+    """Drop the copies from ``rows`` in which rows equal in ``key`` and ``day`` are equal throughout.
+
+    The result is partitioned by key and sorted by day, so a window over it needs no further shuffle. Only
+    the rows of hot keys pay for a shuffle of their own, which thins them before they meet in one task.
+    """
+    is_hot = has_hot_key(rows, [key])
+    if is_hot is not None:
+        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+    is_copy = F.lag(day).over(Window.partitionBy(key).orderBy(day)).eqNullSafe(F.col(day))
+    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")

@@ -11,25 +11,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on. Only the heaviest are singled out, which bounds the broadcast;
-# any other key then holds less than 1 / MAX_HOT_KEYS of the rows and is joined the ordinary way.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 2_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+from holdfast.operators.skew import fits_in_memory, has_hot_key
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
+    """Ask for a hash join, which spares the other side a sort, if each shuffled part of ``lookup`` is small.
 
-
-def _hot_fingerprints(facts: DataFrame, fingerprint: Column, hot_key_rows: int) -> list[int]:
-    """Find the heaviest keys from a sample. The answer decides how rows are joined, never which."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
-    counts = facts.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    heaviest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count"))
-    return [row.key for row in heaviest.limit(MAX_HOT_KEYS).collect()]
+    Spark's own choice stands for a lookup that it can broadcast, and for one too large to hash.
+    """
+    tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if fits_in_memory(lookup, tasks) and not fits_in_memory(lookup):
+        return lookup.hint("shuffle_hash")
+    return lookup
 
 
 def lookup_join(
@@ -37,24 +30,21 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    hot_key_rows: int | None = None,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has at most one row per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A small lookup is broadcast whole. Otherwise the rows of
-    hot keys, null included, stay where they are and meet a broadcast of just their lookup rows, and only
-    the rest is shuffled. Finding the hot keys takes one pass over the key columns when this is called.
+    ``how`` is inner, left, left_semi or left_anti. Spark broadcasts a small lookup whole. Otherwise the rows
+    of hot keys, null included, stay where they are and meet a broadcast of just their lookup rows, at most
+    ``MAX_HOT_KEYS`` of them, and only the rest is shuffled. Hot keys are sought in the facts or, if those are
+    costly to compute, in the table that they are ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
-    fingerprint = F.xxhash64(*keys)
-    hot = _hot_fingerprints(facts, fingerprint, hot_key_rows or HOT_KEY_ROWS)
-    if not hot:
-        return facts.join(lookup, keys, how)
-    is_hot = fingerprint.isin(hot)
+    is_hot = None if fits_in_memory(lookup) else has_hot_key(skewed_like or facts, keys)
+    if is_hot is None:
+        return facts.join(hashed_if_it_fits(lookup), keys, how)
     in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(lookup, keys, how).unionByName(in_place)
+    return facts.where(~is_hot).join(hashed_if_it_fits(lookup), keys, how).unionByName(in_place)
 
 
 def join_and_aggregate(
@@ -76,10 +66,9 @@ def join_and_aggregate(
             return rows.select(*keys).distinct()
         return rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in measures.items()])
 
-    if fits_broadcast(lookup):
-        return aggregate(facts.join(F.broadcast(lookup), on), by)
-    reduced = aggregate(facts, [on, *[name for name in by if name in facts.columns]])
-    return aggregate(reduced.join(lookup, on), by)
+    if not fits_in_memory(lookup):
+        facts = aggregate(facts, [on, *[name for name in by if name in facts.columns]])
+    return aggregate(facts.join(hashed_if_it_fits(lookup), on), by)
 
 
 def as_of_join(
@@ -115,6 +104,7 @@ def as_of_join(
     )
 
 
-def same_values(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """A join condition on ``columns`` under which null equals null."""
-    return [left[name].eqNullSafe(right[name]) for name in columns]
+def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose values in ``columns`` no ``known`` row has; null equals null."""
+    same = [F.col(f"candidate.{name}").eqNullSafe(F.col(f"known.{name}")) for name in columns]
+    return rows.alias("candidate").join(known.alias("known"), same, "left_anti")

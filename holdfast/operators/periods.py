@@ -8,14 +8,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def _in_order(by: Sequence[str], period: str):
+def _in_order(by: Sequence[str], period: str) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(period)
 
 
+def level_changes(spans: DataFrame, by: Sequence[str], first: Column, end: Column, amount: Column) -> DataFrame:
+    """Per group and ``period``, the non-zero ``change`` in the summed amounts of the spans that cover it.
+
+    A span covers the periods from ``first`` up to but not including ``end``; a null ``end`` never comes.
+    """
+    bookings = F.array(
+        F.struct(first.alias("period"), amount.alias("change")),
+        F.struct(end.alias("period"), (-amount).alias("change")),
+    )
+    return (
+        spans.where(end.isNull() | (first < end))
+        .select(*by, F.inline(bookings))
+        .where(F.col("period").isNotNull())
+        .groupBy(*by, "period")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+    )
+
+
 def repeat_until_next(changes: DataFrame, by: Sequence[str], period: str, through: Column) -> DataFrame:
     """Repeat each row for every period before the group's next row; the last one up to ``through``.
 

@@ -4,21 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import or_zero
+from holdfast.operators.joins import lookup_join
+from holdfast.operators.skew import has_hot_key
 from holdfast.session import materialize
 
+Ordering = Sequence[str | Column]
+
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order_by: Sequence[str | Column], totals: Mapping[str, Column]
+    rows: DataFrame, by: Sequence[str], order_by: Ordering, totals: Mapping[str, Column], is_hot: Column | None
 ) -> DataFrame:
     """Add a column per entry of ``totals``: its sum over the group up to and including the row.
 
-    A window would sort each group in one task. Here the rows are cut into ranges of even size, so a large
-    group spans many. Each range is summed on its own and then raised by what its group gathered in earlier
-    ranges. Nulls count as 0, and ``order_by`` must not have ties within a group.
+    Nulls count as 0, and ``order_by`` must not have ties within a group. ``is_hot``, from ``has_hot_key``,
+    marks the groups that are too large for the single task in which a window would sort them.
+    """
+    sums = {name: F.sum(or_zero(amount)).over(_so_far(by, order_by)) for name, amount in totals.items()}
+    if is_hot is None:
+        return rows.withColumns(sums)
+    spread = spread_running_totals(rows.where(is_hot), by, order_by, totals)
+    return rows.where(~is_hot).withColumns(sums).unionByName(spread)
+
+
+def spread_running_totals(
+    rows: DataFrame, by: Sequence[str], order_by: Ordering, totals: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals`` for huge groups, or without ``by`` for a whole table.
+
+    The rows are cut into ranges of even size, so a large group spans many. Each range is summed on its own
+    and then raised by what its group gathered in earlier ranges.
     """
     amounts = {name: or_zero(amount) for name, amount in totals.items()}
     # Range bounds come from a sample, so the rows are stored to make both readers see the same ranges.
@@ -38,7 +56,7 @@ def running_totals(
         .dropna()
     )
     # Only the first group of a range can have begun earlier: ``carried`` has at most one row per range.
-    piece = Window.partitionBy(*by, "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    piece = _so_far([*by, "_range"], order_by)
     return ranged.join(F.broadcast(carried), "_piece", "left").select(
         *rows.columns,
         *[(F.sum(name).over(piece) + or_zero(f"_carried_{name}")).alias(name) for name in totals],
@@ -46,24 +64,23 @@ def running_totals(
 
 
 def exact_percentiles(
-    counts: DataFrame, by: Sequence[str], value: str, count: str, percents: Mapping[str, int]
+    counts: DataFrame, group: str, value: str, count: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group, the smallest values with at least the given percentages of rows at or below them.
+    """Per non-null ``group``, the smallest values with at least the given percentages of rows at or below.
 
-    ``counts`` has one row per group and value, with the number of rows in column ``count``. Null values
-    are ignored, and groups without other values give no row.
+    ``counts`` has one row per group and value, with the number of rows in column ``count``, and should be
+    cheap to read again. Null values are ignored, and groups without other values give no row.
     """
-    known = counts.where(F.col(value).isNotNull()).select(F.struct(*by).alias("_group"), value, count)
-    cumulative = running_totals(known, ["_group"], [value], {"_at_or_below": F.col(count)})
-    sizes = known.groupBy("_group").agg(F.sum(count).alias("_size"))
-    return (
-        cumulative.join(sizes, "_group")
-        .groupBy("_group")
-        .agg(
-            *[
-                F.min(F.when(F.col("_at_or_below") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
-                for name, percent in percents.items()
-            ]
-        )
-        .select("_group.*", *percents)
+    known = counts.select(group, value, count).where(F.col(value).isNotNull())
+    sized = lookup_join(known, known.groupBy(group).agg(F.sum(count).alias("_size")), group)
+    cumulative = running_totals(sized, [group], [value], {"_reached": F.col(count)}, has_hot_key(known, [group]))
+    return cumulative.groupBy(group).agg(
+        *[
+            F.min(F.when(F.col("_reached") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ]
     )
+
+
+def _so_far(by: Sequence[str], order_by: Ordering) -> WindowSpec:
+    return Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -89,3 +90,7 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[st
 
     records = [record(row) for row in rows or [[None] * len(columns)]]
     return spark.range(1 if rows else 0, numPartitions=1).select(F.inline(F.array(*records)))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return literal_rows(spark, [], {field.name: field.dataType.simpleString() for field in schema})

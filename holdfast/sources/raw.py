@@ -84,7 +84,3 @@ class RawTables:
     def csv_lines(self) -> DataFrame:
         """The lines of a CSV delivery, unparsed; a greater ``line_id`` was delivered later."""
         return self.table("csv_lines")
-
-    def distinct_tickets(self, *columns: str) -> DataFrame:
-        """``ticket_id`` and ``columns`` of each ticket, once however often it was sent."""
-        return self.support_tickets.select("ticket_id", *columns).distinct()

@@ -14,28 +14,41 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.session import literal_rows, scratch_dir
+from holdfast.session import materialize, no_rows, scratch_dir
 from holdfast.sources.files import Folder
 
 # Layers of the warehouse, each a folder of tables.
-RAW, QUARANTINE, STAGING, SNAPSHOTS = "raw", "quarantine", "staging", "snapshots"
-ANALYTICS, AUDIT = "analytics", "audit"
-
+RAW = "raw"
+STAGING = "staging"
+INTERMEDIATE = "intermediate"
+ANALYTICS = "analytics"
+SNAPSHOTS = "snapshots"
+LIVE = "live"
+QUARANTINE = "quarantine"
+AUDIT = "audit"
+
+# The name of each row's partition (letters, digits and dashes), or one name for all rows.
+Partition = Column | str
+WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "part"
-_WHOLE_TABLE = "all"
+
+
+def partition_names(rows: DataFrame, partition: Column) -> set[str]:
+    """The partitions that the rows fall into."""
+    return {name for (name,) in rows.select(partition).distinct().collect()}
 
 
 class StoredTable:
     """One table of the warehouse, for one writer at a time.
 
     A table may be split into named partitions, such as months, so that a change rewrites only those it
-    touches. Writers pass ``partition``, an expression that gives each row's partition name (letters,
-    digits and dashes). They may also pass ``progress``, a marker of the input applied so far. It is
+    touches. Writers may pass ``progress``, a JSON value that marks the input applied so far. It is
     published together with the rows, which is how a restarted job knows what not to apply again.
     """
 
@@ -51,7 +64,7 @@ class StoredTable:
         return bool(self._version)
 
     @property
-    def progress(self):
+    def progress(self) -> Any:
         """The marker that was last published, or None."""
         return self._version.get("progress")
 
@@ -72,45 +85,60 @@ class StoredTable:
             for folder in folders
         ]
         if not paths:
-            return literal_rows(self._spark, [], {field.name: field.dataType for field in schema})
+            return no_rows(self._spark, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
-    def create_if_missing(self, schema: StructType) -> None:
-        if not self.exists:
-            self._publish(schema, {}, None)
+    def read_beside(self, rows: DataFrame, partition: Column) -> DataFrame:
+        """The published rows of just those partitions that ``rows`` fall into."""
+        return self.read(partition_names(rows, partition))
 
-    def replace(self, rows: DataFrame, partition: Column | None = None, progress=None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition: Partition = WHOLE_TABLE, progress: Any = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        self._publish(rows.schema, self._write(rows, partition), progress)
+        self.replace_partitions(rows, partition, self.partitions, progress)
         return self.read()
 
+    def append(self, rows: DataFrame, partition: Partition = WHOLE_TABLE, progress: Any = None) -> None:
+        self.replace_partitions(rows, partition, (), progress)
+
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, replaced: Collection[str], progress=None
+        self, rows: DataFrame, partition: Partition, replaced: Collection[str], progress: Any = None
     ) -> None:
         """Empty the ``replaced`` partitions and add ``rows``; all other files stay as they are."""
         partitions = {name: folders for name, folders in self.partitions.items() if name not in replaced}
-        for name, folders in self._write(rows, partition).items():
-            partitions[name] = partitions.get(name, []) + folders
+        for name, folder in self._write(rows, partition).items():
+            partitions[name] = [*partitions.get(name, []), folder]
         self._publish(rows.schema, partitions, progress)
 
-    def append(self, rows: DataFrame, partition: Column, progress=None) -> None:
-        self.replace_partitions(rows, partition, (), progress)
-
-    def _write(self, rows: DataFrame, partition: Column | None) -> dict[str, list[str]]:
+    def merge(
+        self,
+        changes: DataFrame,
+        partition: Column,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        progress: Any = None,
+    ) -> None:
+        """Rewrite just the partitions that ``changes`` fall into, as ``combine(stored rows, changes)``.
+
+        An empty table takes the changes as they are.
+        """
+        if not self.partitions:
+            self.append(changes, partition, progress)
+            return
+        changes = materialize(changes, "changes")
+        touched = partition_names(changes, partition)
+        self.replace_partitions(combine(self.read(touched), changes), partition, touched, progress)
+
+    def _write(self, rows: DataFrame, partition: Partition) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
-        if partition is None:
+        if isinstance(partition, str):
             rows.write.parquet(f"{self.path}/{folder}")
-            return {_WHOLE_TABLE: [folder]}
+            return {partition: folder}
         named = rows.withColumn(_PARTITION_COLUMN, partition)
         named.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.path}/{folder}")
         prefix = f"{_PARTITION_COLUMN}="
-        return {
-            name.removeprefix(prefix): [f"{folder}/{name}"]
-            for name in self._folder.list(folder)
-            if name.startswith(prefix)
-        }
+        written = [name for name in self._folder.list(folder) if name.startswith(prefix)]
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
 
-    def _publish(self, schema: StructType, partitions: dict[str, list[str]], progress) -> None:
+    def _publish(self, schema: StructType, partitions: dict[str, list[str]], progress: Any) -> None:
         version = {
             "number": self._version.get("number", 0) + 1,
             "schema": schema.jsonValue(),
@@ -129,7 +157,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
-        self.path = path.rstrip("/") if path else scratch_dir(spark, "warehouse")
+        self.path = str(path).rstrip("/") if path else scratch_dir(spark, "warehouse")
 
     def table(self, layer: str, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{layer}/{name}")
