@@ -47,7 +47,7 @@ def account_activity_fct(
             *ACCOUNT_DAY,
             *context.drop("account_id").columns,
             *measures,
-            (F.col("total_churn_events") > 0).alias("churned_today"),
+            (or_zero("total_churn_events") > 0).alias("churned_today"),
         )
     )
 
