@@ -30,7 +30,7 @@ def one_if(condition: str | Column) -> Column:
     return F.when(F.col(condition) if isinstance(condition, str) else condition, 1).otherwise(0)
 
 
-def distinct_text(column: str) -> Column:
+def distinct_text(column: str | Column) -> Column:
     """The distinct non-null values in code point order, joined by commas; null if there are none."""
     values = F.collect_set(column)
     return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ", "))

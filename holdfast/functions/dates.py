@@ -39,7 +39,7 @@ def days_between(start: Day, end: Day) -> Column:
 
 
 def day_number(day: Day) -> Column:
-    """The days since a Monday, so that consecutive days are consecutive integers and weeks start at sevens."""
+    """The days since a Monday: consecutive days are consecutive integers, and weeks start at sevens."""
     return days_between(_A_MONDAY, day)
 
 
@@ -64,5 +64,5 @@ def utc_date(timestamp: str) -> Column:
 
 
 def month_partition(day: str) -> Column:
-    """The name of a row's monthly partition: its month's first day, or ``undated``."""
-    return F.coalesce(F.trunc(day, "month").cast("string"), F.lit("undated"))
+    """A row's monthly partition, such as 202412, or 0 without a day. Writers sort numbers fastest."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))

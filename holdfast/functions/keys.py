@@ -10,7 +10,12 @@ NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
 KEY_SEPARATOR = "-"
 
 
+def surrogate_key_sql(*columns: str) -> str:
+    """``surrogate_key`` as SQL text, for the definition of a view."""
+    parts = ", ".join(f"coalesce(CAST(`{name}` AS STRING), '{NULL_IN_KEY}')" for name in columns)
+    return f"md5(concat_ws('{KEY_SEPARATOR}', {parts}))"
+
+
 def surrogate_key(*columns: str) -> Column:
     """The lowercase MD5 hex digest of the columns' text; never null."""
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_IN_KEY)) for name in columns]
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+    return F.expr(surrogate_key_sql(*columns))

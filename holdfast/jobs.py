@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from holdfast.models import graph
+from holdfast.models import previews
 from holdfast.plans import csv_load, refresh, snapshots, tables, tested_build, usage_delivery
 from holdfast.prediction import churn, odds, preparation, segments, workload
 from holdfast.quality import audits, suites, usage_keys
@@ -22,16 +23,17 @@ from holdfast.reports import (
     revenue,
     revenue_movements,
     support,
+    trials,
 )
 from holdfast.streaming import activity, alerts, mrr, usage
 
 Job = Callable[..., DataFrame]
 
 _TOPICS = {
-    "Warehouse": (refresh, tested_build, tables, graph),
+    "Warehouse": (refresh, tested_build, tables, previews),
     "Deliveries and history": (csv_load, usage_delivery, snapshots),
     "Data quality": (suites, usage_keys, audits),
-    "Revenue": (revenue, revenue_movements, lifetime_value, plan_changes),
+    "Revenue": (revenue, revenue_movements, lifetime_value, trials, plan_changes),
     "Churn": (retention, churn_causes),
     "Product usage": (engagement, beta, estimates),
     "Support": (support,),
@@ -40,16 +42,35 @@ _TOPICS = {
 }
 
 
-def _is_job(name: str, member: object, module_name: str) -> bool:
+def _jobs_in(module: ModuleType) -> list[Job]:
     """A job is a module's own public function of a session and a source."""
-    if name.startswith("_") or not inspect.isfunction(member) or member.__module__ != module_name:
-        return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+    return [
+        member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+    ]
+
+
+def purpose_of(job: Job) -> str:
+    """The first line of the job's documentation."""
+    return inspect.getdoc(job).splitlines()[0]
 
 
 JOBS_BY_TOPIC: dict[str, list[Job]] = {
-    topic: [job for module in modules for name, job in vars(module).items() if _is_job(name, job, module.__name__)]
-    for topic, modules in _TOPICS.items()
+    topic: [job for module in modules for job in _jobs_in(module)] for topic, modules in _TOPICS.items()
 }
 
 JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}
+
+# These jobs return one row per declared check, with a ``status`` that says whether the data passed.
+CHECKING_JOBS = (
+    tested_build.warehouse_tested_build,
+    suites.staging_data_tests,
+    suites.intermediate_data_tests,
+    suites.warehouse_data_tests,
+    suites.data_test_results,
+    usage_keys.usage_key_severity_check,
+)

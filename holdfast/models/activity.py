@@ -2,94 +2,116 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.aggregates import distinct_text, named, or_zero
 from holdfast.functions.business import is_cancellation
 from holdfast.functions.keys import surrogate_key
-from holdfast.operators.joins import hashed_if_it_fits, lookup_join
+from holdfast.operators.joins import hinted_by_size, lookup_join
+from holdfast.operators.reshape import union_all
 from holdfast.sources.schemas import PRIORITIES, USAGE_MEASURES
 
 ACCOUNT_DAY = ["account_id", "activity_date"]
 
 
 def account_activity_fct(
-    accounts: DataFrame, subscriptions: DataFrame, usage: DataFrame, tickets: DataFrame, churn_events: DataFrame
+    accounts: DataFrame,
+    subscriptions: DataFrame,
+    usage: DataFrame,
+    tickets: DataFrame,
+    churn_events: DataFrame,
 ) -> DataFrame:
     """One row per account and day with usage, a ticket or a cancellation; missing numbers are 0.
 
     Activity without an account or a day keeps a row, so that the data tests can report it, but has no
-    measures. The three daily aggregates share one partitioning and are joined without a further shuffle.
-    """
-    owned = lookup_join(usage, subscriptions.select("subscription_id", "account_id"), "subscription_id")
-    owned = owned.withColumnRenamed("usage_date", "activity_date")
-    tickets = tickets.withColumnRenamed("submitted_at", "activity_date")
-    cancellations = churn_events.where(is_cancellation()).withColumnRenamed("churn_date", "activity_date")
+    measures.
 
-    # The other sources' days pass through the usage aggregate as empty rows, which makes it list all days.
-    other_days = tickets.select(ACCOUNT_DAY).union(cancellations.select(ACCOUNT_DAY))
-    all_days = _daily_usage(owned.unionByName(other_days, allowMissingColumns=True))
-    support, churn = _daily_support(tickets), _daily_churn(cancellations)
+    Each source is aggregated first, which leaves even the largest account with one row per day and feature.
+    A single shuffle by account then both merges the sources and brings them to the account's attributes.
+    """
+    sources = [_daily_features(usage, subscriptions), _daily_support(tickets), _daily_churn(churn_events)]
+    days = (
+        union_all(sources)
+        .repartition("account_id")
+        .groupBy(ACCOUNT_DAY)
+        .agg(
+            F.first("support", ignorenulls=True).alias("support"),
+            _usage_of_all_features().alias("usage"),
+            F.first("churn", ignorenulls=True).alias("churn"),
+        )
+    )
     context = accounts.drop("churn_flag")
-    measures = [
-        or_zero(field.name).alias(field.name) if isinstance(field.dataType, NumericType) else field.name
-        for daily in (support, all_days, churn)
-        for field in daily.drop(*ACCOUNT_DAY).schema
-    ]
     return (
-        all_days.join(hashed_if_it_fits(support), ACCOUNT_DAY, "left")
-        .join(hashed_if_it_fits(churn), ACCOUNT_DAY, "left")
-        .join(hashed_if_it_fits(context), "account_id", "left")
+        days.join(hinted_by_size(context), "account_id", "left")
         .select(
             surrogate_key(*ACCOUNT_DAY).alias("account_date_pk"),
             *ACCOUNT_DAY,
             *context.drop("account_id").columns,
-            *measures,
-            (or_zero("total_churn_events") > 0).alias("churned_today"),
+            *[measure for source in ("support", "usage", "churn") for measure in _measures(days, source)],
         )
+        .withColumn("churned_today", F.col("total_churn_events") > 0)
+    )
+
+
+def _is_placed() -> Column:
+    return F.expr("account_id IS NOT NULL AND activity_date IS NOT NULL")
+
+
+def _measures(days: DataFrame, source: str) -> list[Column]:
+    """The fields of a source's struct as published columns."""
+    placed = F.when(_is_placed(), F.col(source))
+    measures = []
+    for field in days.schema[source].dataType:
+        value = placed[field.name]
+        is_number = isinstance(field.dataType, NumericType)
+        measures.append((or_zero(value) if is_number else value).alias(field.name))
+    return measures
+
+
+def _daily_features(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    owned = lookup_join(usage, subscriptions.select("subscription_id", "account_id"), "subscription_id")
+    return owned.groupBy("account_id", F.col("usage_date").alias("activity_date"), "feature_name").agg(
+        F.count_if("is_beta_feature").alias("beta_events"),
+        *[F.sum(measure).alias(measure) for measure in USAGE_MEASURES],
     )
 
 
-def _daily_usage(usage: DataFrame) -> DataFrame:
-    measures = {
-        "total_features_used": F.count_distinct("feature_name"),
-        "total_beta_features_used": F.count_if("is_beta_feature"),
-        **{f"total_{measure}": F.sum(measure) for measure in USAGE_MEASURES},
-    }
-    is_placed = F.col("account_id").isNotNull() & F.col("activity_date").isNotNull()
-    daily = usage.groupBy(ACCOUNT_DAY).agg(*named(**measures))
-    return daily.withColumns({name: F.when(is_placed, F.col(name)) for name in measures})
+def _usage_of_all_features() -> Column:
+    return F.struct(
+        F.count("feature_name").alias("total_features_used"),
+        F.sum("beta_events").alias("total_beta_features_used"),
+        *[F.sum(measure).alias(f"total_{measure}") for measure in USAGE_MEASURES],
+    )
 
 
 def _daily_support(tickets: DataFrame) -> DataFrame:
-    by_priority = {
-        f"total_{level}_priority_tickets": F.count_if(F.col("priority") == level) for level in sorted(PRIORITIES)
-    }
-    return tickets.groupBy(ACCOUNT_DAY).agg(
-        *named(
-            total_resolution_time_hours=F.sum("resolution_time_hours"),
-            avg_resolution_time_hours=F.avg("resolution_time_hours"),
-            total_first_response_time_minutes=F.sum("first_response_time_minutes"),
-            avg_first_response_time_minutes=F.avg("first_response_time_minutes"),
-            total_tickets=F.count("ticket_id"),
-            **by_priority,
-            total_escalated_ticket=F.count_if("escalation_flag"),
-            total_response_satisfaction_score=F.sum("satisfaction_score"),
-            average_response_satisfaction_score=F.avg("satisfaction_score"),
-        )
+    priority = F.col("priority")
+    measures = named(
+        total_resolution_time_hours=F.sum("resolution_time_hours"),
+        avg_resolution_time_hours=F.avg("resolution_time_hours"),
+        total_first_response_time_minutes=F.sum("first_response_time_minutes"),
+        avg_first_response_time_minutes=F.avg("first_response_time_minutes"),
+        total_tickets=F.count("ticket_id"),
+        **{f"total_{level}_priority_tickets": F.count_if(priority == level) for level in sorted(PRIORITIES)},
+        total_escalated_ticket=F.count_if("escalation_flag"),
+        total_response_satisfaction_score=F.sum("satisfaction_score"),
+        average_response_satisfaction_score=F.avg("satisfaction_score"),
     )
+    by_day = tickets.withColumnRenamed("submitted_at", "activity_date").groupBy(ACCOUNT_DAY)
+    return by_day.agg(F.struct(*measures).alias("support"))
 
 
-def _daily_churn(cancellations: DataFrame) -> DataFrame:
-    return cancellations.groupBy(ACCOUNT_DAY).agg(
-        *named(
-            total_churn_events=F.count("*"),
-            churn_reason_code=distinct_text("reason_code"),
-            refund_amount_usd=F.sum("refund_amount_usd"),
-            preceding_upgrade_flag=F.bool_or("preceding_upgrade_flag"),
-            preceding_downgrade_flag=F.bool_or("preceding_downgrade_flag"),
-            churn_feedback_text=distinct_text("feedback_text"),
-        )
+def _daily_churn(churn_events: DataFrame) -> DataFrame:
+    measures = named(
+        total_churn_events=F.count("*"),
+        churn_reason_code=distinct_text("reason_code"),
+        refund_amount_usd=F.sum("refund_amount_usd"),
+        preceding_upgrade_flag=F.bool_or("preceding_upgrade_flag"),
+        preceding_downgrade_flag=F.bool_or("preceding_downgrade_flag"),
+        # Events without an account can be many, and their free text would be gathered only to be dropped.
+        churn_feedback_text=distinct_text(F.when(_is_placed(), F.col("feedback_text"))),
     )
+    cancellations = churn_events.where(is_cancellation()).withColumnRenamed("churn_date", "activity_date")
+    return cancellations.groupBy(ACCOUNT_DAY).agg(F.struct(*measures).alias("churn"))

@@ -1,7 +1,4 @@
-"""The dimensions and facts of the star schema, which fix the published columns and their order.
-
-The daily activity fact is in ``holdfast.models.activity``.
-"""
+"""The dimensions and facts of the star schema. The daily activity fact is in ``holdfast.models.activity``."""
 
 from __future__ import annotations
 
@@ -12,10 +9,15 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.business import months_subscribed
 from holdfast.functions.dates import days_between
-from holdfast.models.intermediate import STANDARD_FEEDBACK
-from holdfast.sources.schemas import PRIORITIES, REASON_CODES, USAGE_MEASURES
 
-_ACCOUNT_CONTEXT = ("account_id", "industry", "country", "referral_source", "plan_tier", "is_trial", "churn_flag")
+# Facts repeat the attributes that dashboards filter by, and leave these to the dimensions.
+_ACCOUNT_DETAILS = ("account_name", "signup_date", "number_of_seats")
+_SUBSCRIPTION_DETAILS = ("start_date", "end_date", "number_of_seats", "mrr_amount", "arr_amount")
+
+
+def account_dim(accounts: DataFrame) -> DataFrame:
+    """One row per account, exactly as staged."""
+    return accounts
 
 
 def subscription_dim(subscriptions: DataFrame) -> DataFrame:
@@ -55,55 +57,14 @@ def revenue_fct(subscription_accounts: DataFrame, as_of: date) -> DataFrame:
 
 def churn_events_fct(account_churn_events: DataFrame) -> DataFrame:
     """One row per account with its churn events, refunds, reasons and feedback."""
-    return account_churn_events.select(
-        *_ACCOUNT_CONTEXT,
-        "total_churn_events",
-        "total_refunds",
-        "total_reactivations",
-        "total_refund_amount_usd",
-        "total_preceding_downgrade_flags",
-        "total_preceding_upgrade_flags",
-        *[f"total_{code}_reason_code" for code in REASON_CODES],
-        *STANDARD_FEEDBACK,
-        "total_feedback_not_given",
-        "average_refund_amount",
-        "last_churn_event_date",
-        "currently_active",
-    )
+    return account_churn_events.drop(*_ACCOUNT_DETAILS)
 
 
 def support_tickets_fct(account_support_tickets: DataFrame) -> DataFrame:
     """One row per account with its ticket volume, timing, escalations and satisfaction."""
-    return account_support_tickets.select(
-        *_ACCOUNT_CONTEXT,
-        "total_satisfaction_scores",
-        "total_support_tickets",
-        "total_resolution_time_hours",
-        "total_first_response_time_minutes",
-        "total_satisfaction_score",
-        "total_escalated_tickets",
-        "total_unescalated_tickets",
-        *[f"total_{level}_priority" for level in sorted(PRIORITIES)],
-        "average_resolution_time_hours",
-        "average_first_response_time_minutes",
-        "average_satisfaction_score",
-    )
+    return account_support_tickets.drop(*_ACCOUNT_DETAILS)
 
 
 def feature_usage_fct(subscription_feature_usage: DataFrame) -> DataFrame:
     """One row per subscription and feature it used."""
-    return subscription_feature_usage.select(
-        "subscription_feature_usage_pk",
-        "subscription_id",
-        "account_id",
-        "feature_fk",
-        "feature_name",
-        "plan_tier",
-        "is_trial",
-        "upgrade_flag",
-        "downgrade_flag",
-        "churn_flag",
-        "billing_frequency",
-        "auto_renew_flag",
-        *[f"total_{measure}" for measure in USAGE_MEASURES],
-    )
+    return subscription_feature_usage.drop(*_SUBSCRIPTION_DETAILS)

@@ -5,41 +5,42 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.models import activity, analytics, intermediate, staging
 from holdfast.sources.raw import RawTables, Source
+from holdfast.sources.schemas import BUSINESS_TABLES
 from holdfast.sources.warehouse import ANALYTICS, INTERMEDIATE, STAGING, Warehouse
 
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the models or raw tables named in ``reads``, and then the as-of date if ``dated``."""
+    """``build`` takes the models or raw tables named in ``reads``, and then the as-of date if ``dated``.
+
+    ``refers_to`` names the models whose keys this one holds without having to read them.
+    """
 
     layer: str
     build: Callable[..., DataFrame]
     reads: tuple[str, ...]
     dated: bool = False
-
-
-def _unchanged(rows: DataFrame) -> DataFrame:
-    return rows
+    refers_to: tuple[str, ...] = ()
 
 
 MODELS = {
-    "stg_accounts": Model(STAGING, staging.with_number_of_seats, ("accounts",)),
-    "stg_subscriptions": Model(STAGING, staging.with_number_of_seats, ("subscriptions",)),
-    "stg_feature_usage": Model(STAGING, staging.with_usage_key, ("feature_usage",)),
-    "stg_support_tickets": Model(STAGING, _unchanged, ("support_tickets",)),
-    "stg_churn_events": Model(STAGING, _unchanged, ("churn_events",)),
+    **{f"stg_{table}": Model(STAGING, partial(staging.stage, table), (table,)) for table in BUSINESS_TABLES},
     "int_features": Model(INTERMEDIATE, intermediate.features, ("stg_feature_usage",)),
     "int_subscription_accounts": Model(
         INTERMEDIATE, intermediate.subscription_accounts, ("stg_accounts", "stg_subscriptions")
     ),
     "int_subscription_feature_usage": Model(
-        INTERMEDIATE, intermediate.subscription_feature_usage, ("stg_subscriptions", "stg_feature_usage")
+        INTERMEDIATE,
+        intermediate.subscription_feature_usage,
+        ("stg_subscriptions", "stg_feature_usage"),
+        refers_to=("int_features",),
     ),
     "int_account_support_tickets": Model(
         INTERMEDIATE, intermediate.account_support_tickets, ("stg_accounts", "stg_support_tickets")
@@ -47,7 +48,7 @@ MODELS = {
     "int_account_churn_events": Model(
         INTERMEDIATE, intermediate.account_churn_events, ("stg_accounts", "stg_churn_events")
     ),
-    "account_dim": Model(ANALYTICS, _unchanged, ("stg_accounts",)),
+    "account_dim": Model(ANALYTICS, analytics.account_dim, ("stg_accounts",)),
     "subscription_dim": Model(ANALYTICS, analytics.subscription_dim, ("stg_subscriptions",)),
     "revenue_fct": Model(ANALYTICS, analytics.revenue_fct, ("int_subscription_accounts",), dated=True),
     "churn_events_fct": Model(ANALYTICS, analytics.churn_events_fct, ("int_account_churn_events",)),
@@ -60,9 +61,6 @@ MODELS = {
     ),
 }
 
-# Models whose keys another model hands out without reading them.
-_KEY_SOURCES = {"int_subscription_feature_usage": ("int_features",)}
-
 
 def models_in(layer: str) -> list[str]:
     return [name for name, model in MODELS.items() if model.layer == layer]
@@ -70,7 +68,7 @@ def models_in(layer: str) -> list[str]:
 
 def upstream_of(name: str) -> list[str]:
     """The models that must be sound for this one to be."""
-    return [other for other in (*MODELS[name].reads, *_KEY_SOURCES.get(name, ())) if other in MODELS]
+    return [other for other in (*MODELS[name].reads, *MODELS[name].refers_to) if other in MODELS]
 
 
 class Models(dict[str, DataFrame]):
@@ -78,12 +76,12 @@ class Models(dict[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> None:
         super().__init__()
+        self.raw = RawTables(spark, source)
         self._spark = spark
-        self._raw = RawTables(spark, source)
         self._as_of = as_of
 
     def stored_in(self, warehouse: str | None) -> Models:
-        """Take the analytics tables from ``warehouse``, if one is given, rather than compute them."""
+        """Take the analytics tables from ``warehouse``, if one is given, rather than build them."""
         if warehouse:
             store = Warehouse(self._spark, warehouse)
             self.update({name: store.table(ANALYTICS, name).read() for name in models_in(ANALYTICS)})
@@ -91,22 +89,8 @@ class Models(dict[str, DataFrame]):
 
     def __missing__(self, name: str) -> DataFrame:
         if name not in MODELS:
-            return self.setdefault(name, self._raw.table(name))
+            return self.setdefault(name, self.raw.table(name))
         model = MODELS[name]
         inputs = [self[other] for other in model.reads]
-        return self.setdefault(name, model.build(*inputs, self._as_of) if model.dated else model.build(*inputs))
-
-
-def stg_feature_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Every usage row, repeats included, with a surrogate key made of its usage and subscription ids."""
-    return Models(spark, source)["stg_feature_usage"]
-
-
-def int_features(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct features seen in usage, each with its surrogate key."""
-    return Models(spark, source)["int_features"]
-
-
-def int_subscription_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """Every account beside each of its subscriptions, or beside nulls if it has none."""
-    return Models(spark, source)["int_subscription_accounts"]
+        rows = model.build(*inputs, self._as_of) if model.dated else model.build(*inputs)
+        return self.setdefault(name, rows)

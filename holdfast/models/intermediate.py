@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, one_if
 from holdfast.functions.keys import surrogate_key
-from holdfast.operators.joins import hashed_if_it_fits, lookup_join
+from holdfast.operators.joins import hinted_by_size, lookup_join
 from holdfast.sources.schemas import PRIORITIES, REASON_CODES, USAGE_MEASURES
 
 # The answers offered on the cancellation form, by the published column that counts them.
@@ -77,9 +77,17 @@ def subscription_feature_usage(subscriptions: DataFrame, usage: DataFrame) -> Da
         .agg(*[F.sum(measure).alias(f"total_{measure}") for measure in USAGE_MEASURES])
     )
     return (
-        totals.join(hashed_if_it_fits(subscriptions), "subscription_id")
+        totals.join(hinted_by_size(subscriptions), "subscription_id")
         .withColumn("feature_fk", surrogate_key("feature_name"))
-        .select(surrogate_key("subscription_id", "feature_fk").alias("subscription_feature_usage_pk"), "*")
+        .select(
+            surrogate_key("subscription_id", "feature_fk").alias("subscription_feature_usage_pk"),
+            "subscription_id",
+            "account_id",
+            "feature_fk",
+            "feature_name",
+            *subscriptions.drop("subscription_id", "account_id").columns,
+            *[f"total_{measure}" for measure in USAGE_MEASURES],
+        )
     )
 
 
@@ -89,22 +97,22 @@ def account_support_tickets(accounts: DataFrame, tickets: DataFrame) -> DataFram
     Only ``total_support_tickets`` counts a repeated ticket once. The mean times divide by that count, so
     a ticket without a time lowers them; the mean score divides by the number of scores.
     """
-    counts = {
-        "total_satisfaction_scores": F.count("satisfaction_score"),
-        "total_support_tickets": F.count_distinct("ticket_id"),
-        "total_escalated_tickets": F.count_if("escalation_flag"),
-        "total_unescalated_tickets": F.count_if(~F.col("escalation_flag")),
-        **{f"total_{level}_priority": F.count_if(F.col("priority") == level) for level in PRIORITIES},
-    }
     divisors = {
         "resolution_time_hours": "total_support_tickets",
         "first_response_time_minutes": "total_support_tickets",
         "satisfaction_score": "total_satisfaction_scores",
     }
     sums = {f"total_{measure}": F.sum(measure) for measure in divisors}
-    return _with_event_totals(accounts, tickets, counts, sums).withColumns(
-        {f"average_{measure}": F.try_divide(f"total_{measure}", count) for measure, count in divisors.items()}
-    )
+    totals = {
+        "total_satisfaction_scores": F.count("satisfaction_score"),
+        "total_support_tickets": F.count_distinct("ticket_id"),
+        **sums,
+        "total_escalated_tickets": F.count_if("escalation_flag"),
+        "total_unescalated_tickets": F.count_if(~F.col("escalation_flag")),
+        **{f"total_{level}_priority": F.count_if(F.col("priority") == level) for level in sorted(PRIORITIES)},
+    }
+    means = {f"average_{name}": F.try_divide(f"total_{name}", count) for name, count in divisors.items()}
+    return _with_event_totals(accounts, tickets, totals, {name: None for name in sums}).withColumns(means)
 
 
 def account_churn_events(accounts: DataFrame, churn_events: DataFrame) -> DataFrame:
@@ -113,33 +121,37 @@ def account_churn_events(accounts: DataFrame, churn_events: DataFrame) -> DataFr
     Two published conventions surprise: an account without events has ``currently_active`` 0, because the
     column means "came back after leaving", and ``total_feedback_not_given`` 1.
     """
-    feedback = F.col("feedback_text")
-    counts = {
+    feedback, came_back = F.col("feedback_text"), one_if("is_reactivation").cast("long")
+    totals = {
         "total_churn_events": F.count("*"),
         "total_refunds": F.count("refund_amount_usd"),
         "total_reactivations": F.count_if("is_reactivation"),
+        "total_refund_amount_usd": F.sum("refund_amount_usd"),
         "total_preceding_downgrade_flags": F.count_if("preceding_downgrade_flag"),
         "total_preceding_upgrade_flags": F.count_if("preceding_upgrade_flag"),
         **{f"total_{code}_reason_code": F.count_if(F.col("reason_code") == code) for code in REASON_CODES},
         **{name: F.count_if(feedback == text) for name, text in STANDARD_FEEDBACK.items()},
-    }
-    others = {
         "total_feedback_not_given": F.count_if(feedback.isNull()),
-        "total_refund_amount_usd": F.sum("refund_amount_usd"),
         "average_refund_amount": F.avg("refund_amount_usd"),
         "last_churn_event_date": F.max("churn_date"),
-        "currently_active": F.max_by("is_reactivation", F.struct("churn_date", "churn_event_id")),
+        "currently_active": F.max_by(came_back, F.struct("churn_date", "churn_event_id")),
     }
-    return (
-        _with_event_totals(accounts, churn_events, counts, others)
-        .fillna({"total_feedback_not_given": 1})
-        .withColumn("currently_active", one_if("currently_active").cast("long"))
-    )
+    without_events = {
+        "total_feedback_not_given": 1,
+        "total_refund_amount_usd": None,
+        "average_refund_amount": None,
+        "last_churn_event_date": None,
+    }
+    return _with_event_totals(accounts, churn_events, totals, without_events)
 
 
 def _with_event_totals(
-    accounts: DataFrame, events: DataFrame, counts: Mapping[str, Column], others: Mapping[str, Column]
+    accounts: DataFrame,
+    events: DataFrame,
+    totals: Mapping[str, Column],
+    without_events: Mapping[str, int | None],
 ) -> DataFrame:
-    """Add aggregates of its events to each account; without events, counts are 0 and the others null."""
-    totals = events.groupBy("account_id").agg(*named(**counts, **others))
-    return accounts.join(totals, "account_id", "left").fillna(0, subset=list(counts))
+    """Add aggregates of its events to each account. One that has none gets ``without_events``, or else 0."""
+    defaults = {name: without_events.get(name, 0) for name in totals}
+    joined = accounts.join(events.groupBy("account_id").agg(*named(**totals)), "account_id", "left")
+    return joined.fillna({name: value for name, value in defaults.items() if value is not None})

@@ -46,7 +46,8 @@ def paying_accounts_change() -> Column:
 
 def mrr_movements_fct(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """The MRR log: ``mrr_changes``, and a flat row for each month in which an account pays the same."""
-    months = repeat_until_next(mrr_changes(subscriptions, as_of), ["account_id"], "month", month_number(as_of))
+    changes = mrr_changes(subscriptions, as_of)
+    months = repeat_until_next(changes, ["account_id"], "month", month_number(as_of))
     is_flat = F.col("is_repeat")
     return months.where(~is_flat | (F.col("mrr") > 0)).select(
         "account_id",

@@ -1 +1 @@
-SELECT * RENAME (seats AS number_of_seats) FROM accounts
+SELECT * FROM $stg_accounts

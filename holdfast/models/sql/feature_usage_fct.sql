@@ -1,11 +1,2 @@
-SELECT
-    md5(subscription_id || '-' || md5(feature_name)) AS subscription_feature_usage_pk,
-    subscription_id, account_id, md5(feature_name) AS feature_fk, feature_name,
-    plan_tier, is_trial, upgrade_flag, downgrade_flag, churn_flag, billing_frequency, auto_renew_flag,
-    sum(usage_count)::BIGINT AS total_usage_count,
-    sum(usage_duration_secs)::BIGINT AS total_usage_duration_secs,
-    sum(error_count)::BIGINT AS total_error_count
-FROM feature_usage
-JOIN subscriptions USING (subscription_id)
-WHERE feature_name IS NOT NULL
-GROUP BY ALL
+SELECT * EXCLUDE (start_date, end_date, number_of_seats, mrr_amount, arr_amount)
+FROM $int_subscription_feature_usage

@@ -1 +1 @@
-SELECT * EXCLUDE (account_id) RENAME (seats AS number_of_seats) FROM subscriptions
+SELECT * EXCLUDE (account_id) FROM $stg_subscriptions

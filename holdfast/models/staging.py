@@ -4,17 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from holdfast.functions.keys import surrogate_key
+from holdfast.functions.keys import surrogate_key_sql
+from holdfast.sources.schemas import BUSINESS_TABLES
 
+RENAMED_COLUMNS = {"seats": "number_of_seats"}
 
-def with_number_of_seats(rows: DataFrame) -> DataFrame:
-    """Stage accounts or subscriptions."""
-    return rows.withColumnRenamed("seats", "number_of_seats")
+# A usage id may recur under other subscriptions, so usage gets a key that is made of both ids.
+SURROGATE_KEYS = {"feature_usage": ("usage_id", "subscription_id")}
 
 
-def with_usage_key(usage: DataFrame) -> DataFrame:
-    """Stage usage. A ``usage_id`` may recur under other subscriptions, so the key is made of both ids."""
-    return usage.select(surrogate_key("usage_id", "subscription_id").alias("feature_usage_pk"), "*")
+def staged_columns(table: str) -> list[str]:
+    """The select list of a raw table's staging model. It is SQL so that views in a catalog can share it."""
+    columns = [
+        f"{name} AS {RENAMED_COLUMNS[name]}" if name in RENAMED_COLUMNS else name
+        for name in BUSINESS_TABLES[table].names
+    ]
+    if table in SURROGATE_KEYS:
+        return [f"{surrogate_key_sql(*SURROGATE_KEYS[table])} AS {table}_pk", *columns]
+    return columns
+
+
+def stage(table: str, rows: DataFrame) -> DataFrame:
+    """Every row of a raw table, repeats included, with its values unchanged."""
+    return rows.selectExpr(*staged_columns(table))
 
 
 def distinct_tickets(tickets: DataFrame, *columns: str | Column) -> DataFrame:

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.bitsets import as_bitset
 from holdfast.functions.dates import days_between
-from holdfast.operators.joins import hashed_if_it_fits, join_and_aggregate, lookup_join
-from holdfast.operators.skew import fits_in_memory, with_true_size
+from holdfast.operators.joins import hinted_by_size, join_and_aggregate, lookup_join
+from holdfast.operators.skew import aggregate_per_key, fits_in_memory, with_true_size
 from holdfast.sources.schemas import USAGE_MEASURES
 
 
+def named_and_dated(usage: DataFrame) -> DataFrame:
+    """The usage rows that say which feature was used and when."""
+    return usage.where("feature_name IS NOT NULL AND usage_date IS NOT NULL")
+
+
 def owners(subscriptions: DataFrame) -> DataFrame:
     """The account of each subscription that names one."""
     return subscriptions.select("subscription_id", "account_id").where(F.col("account_id").isNotNull())
@@ -38,7 +43,9 @@ def active_periods(usage: DataFrame, subscriptions: DataFrame, period: Column) -
     return per_account(dated, subscriptions, "block", bits=F.bit_or)
 
 
-def early_usage(usage: DataFrame, subscriptions: DataFrame, accounts: DataFrame, first_days: int) -> DataFrame:
+def early_usage(
+    usage: DataFrame, subscriptions: DataFrame, accounts: DataFrame, first_days: int
+) -> DataFrame:
     """The usage rows from their account's ``first_days``, that of its signup included, with its id."""
     signups = lookup_join(owners(subscriptions), accounts.select("account_id", "signup_date"), "account_id")
     if not fits_in_memory(usage):
@@ -49,27 +56,20 @@ def early_usage(usage: DataFrame, subscriptions: DataFrame, accounts: DataFrame,
 
 def usage_daily_fct(subscriptions: DataFrame, usage: DataFrame) -> DataFrame:
     """Cleaned usage per known subscription and day: exact copies of a row count once."""
-    daily = (
-        usage.where(F.col("usage_date").isNotNull())
-        .distinct()
-        .groupBy("subscription_id", "usage_date")
-        .agg(
-            *named(
-                events=F.count("*"),
-                beta_events=F.count_if("is_beta_feature"),
-                features_used=F.count_distinct("feature_name"),
-                **{measure: total(measure) for measure in USAGE_MEASURES},
-            )
-        )
-    )
-    accounts = hashed_if_it_fits(subscriptions.select("subscription_id", "account_id"))
-    return daily.join(accounts, "subscription_id").select(
-        "subscription_id",
-        "usage_date",
-        "account_id",
-        "events",
-        "beta_events",
-        "features_used",
-        *USAGE_MEASURES,
-        F.try_divide("error_count", "usage_count").alias("error_ratio"),
+    accounts = hinted_by_size(subscriptions.select("subscription_id", "account_id"))
+    measures = {
+        "events": F.count("*"),
+        "beta_events": F.count_if("is_beta_feature"),
+        "features_used": F.count_distinct("feature_name"),
+        **{measure: total(measure) for measure in USAGE_MEASURES},
+    }
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        daily = rows.distinct().groupBy("subscription_id", "usage_date").agg(*named(**measures))
+        return daily.join(accounts, "subscription_id")
+
+    return (
+        aggregate_per_key(usage.where(F.col("usage_date").isNotNull()), "subscription_id", by_day)
+        .select("subscription_id", "usage_date", "account_id", *measures)
+        .withColumn("error_ratio", F.try_divide("error_count", "usage_count"))
     )

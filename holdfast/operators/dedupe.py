@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from holdfast.operators.skew import has_hot_key
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int = 1) -> DataFrame:
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], count: int = 1
+) -> DataFrame:
     """The first ``count`` whole rows of each key in the given order.
 
     Spark applies a rank filter before the shuffle too, so a hot key sends that many rows per input task.
@@ -29,14 +31,21 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
 
 
+def without_hot_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop the copies among the rows of hot keys, before a window would gather them in one task.
+
+    Other keys keep their few copies, which spares most rows the shuffle of a ``distinct``.
+    """
+    is_hot = has_hot_key(rows, [key])
+    return rows if is_hot is None else rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+
+
 def one_row_per_day(rows: DataFrame, key: str, day: str) -> DataFrame:
     """Drop the copies from ``rows`` in which rows equal in ``key`` and ``day`` are equal throughout.
 
-    The result is partitioned by key and sorted by day, so a window over it needs no further shuffle. Only
-    the rows of hot keys pay for a shuffle of their own, which thins them before they meet in one task.
+    Days must not be null. The result is partitioned by key and sorted by day, so a window over it needs no
+    further shuffle.
     """
-    is_hot = has_hot_key(rows, [key])
-    if is_hot is not None:
-        rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
     is_copy = F.lag(day).over(Window.partitionBy(key).orderBy(day)).eqNullSafe(F.col(day))
-    return rows.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+    marked = without_hot_copies(rows, key).withColumn("_is_copy", is_copy)
+    return marked.where("NOT _is_copy").drop("_is_copy")

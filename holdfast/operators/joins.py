@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from holdfast.operators.skew import fits_in_memory, has_hot_key
 
 
-def hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
-    """Ask for a hash join, which spares the other side a sort, if each shuffled part of ``lookup`` is small.
+def hinted_by_size(lookup: DataFrame) -> DataFrame:
+    """The smaller side of a join, marked for the cheapest strategy that its size allows.
 
-    Spark's own choice stands for a lookup that it can broadcast, and for one too large to hash.
+    That is a broadcast if it is small, or a hash join, which spares the other side a sort, if each of its
+    shuffled parts is. Anything larger is left to a sort-merge join.
     """
+    if fits_in_memory(lookup):
+        return F.broadcast(lookup)
     tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if fits_in_memory(lookup, tasks) and not fits_in_memory(lookup):
-        return lookup.hint("shuffle_hash")
-    return lookup
+    return lookup.hint("shuffle_hash") if fits_in_memory(lookup, tasks) else lookup
 
 
 def lookup_join(
@@ -34,17 +35,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has at most one row per key.
 
-    ``how`` is inner, left, left_semi or left_anti. Spark broadcasts a small lookup whole. Otherwise the rows
-    of hot keys, null included, stay where they are and meet a broadcast of just their lookup rows, at most
+    ``how`` is inner, left, left_semi or left_anti. A small lookup is broadcast whole. Otherwise the rows of
+    hot keys, null included, stay where they are and meet a broadcast of just their lookup rows, at most
     ``MAX_HOT_KEYS`` of them, and only the rest is shuffled. Hot keys are sought in the facts or, if those are
     costly to compute, in the table that they are ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     is_hot = None if fits_in_memory(lookup) else has_hot_key(skewed_like or facts, keys)
     if is_hot is None:
-        return facts.join(hashed_if_it_fits(lookup), keys, how)
+        return facts.join(hinted_by_size(lookup), keys, how)
     in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(hashed_if_it_fits(lookup), keys, how).unionByName(in_place)
+    return facts.where(~is_hot).join(hinted_by_size(lookup), keys, how).unionByName(in_place)
 
 
 def join_and_aggregate(
@@ -68,7 +69,7 @@ def join_and_aggregate(
 
     if not fits_in_memory(lookup):
         facts = aggregate(facts, [on, *[name for name in by if name in facts.columns]])
-    return aggregate(facts.join(hashed_if_it_fits(lookup), on), by)
+    return aggregate(facts.join(hinted_by_size(lookup), on), by)
 
 
 def as_of_join(
@@ -85,8 +86,8 @@ def as_of_join(
 
     With ``forward`` it is the earliest right row from that day on; without ``same_day`` the day itself
     does not match. Null keys and days match nothing. Both sides are merged into one timeline per key, so
-    no pairs are formed. ``right`` must have one row per key and day, and ``left`` should be aggregated to
-    a few, which bounds each timeline by the calendar.
+    no pairs are formed. The rows of ``right`` that share a key and day must be equal. Both sides should have
+    only a few rows per key and day, which bounds each timeline by the calendar.
     """
     added = [name for name in right.columns if name != key]
     asks = left.withColumns({"_day": F.col(left_day), "_is_left": F.lit(True)})

@@ -16,7 +16,9 @@ def _in_order(by: Sequence[str], period: str) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(period)
 
 
-def level_changes(spans: DataFrame, by: Sequence[str], first: Column, end: Column, amount: Column) -> DataFrame:
+def level_changes(
+    spans: DataFrame, by: Sequence[str], first: Column, end: Column, amount: Column
+) -> DataFrame:
     """Per group and ``period``, the non-zero ``change`` in the summed amounts of the spans that cover it.
 
     A span covers the periods from ``first`` up to but not including ``end``; a null ``end`` never comes.

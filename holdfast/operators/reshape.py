@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -16,5 +18,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def stack(records: Iterable[Mapping[str, object]]) -> Column:
     """Turn each row into one row per record. A record's values are columns or constants."""
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
+    structs = [
+        F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records
+    ]
     return F.inline(F.array(*structs))
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A handful of tuples of text and numbers as a DataFrame.
+
+    ``createDataFrame`` would start a Python worker per core for them; these are a constant of the plan.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))

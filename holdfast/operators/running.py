@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import or_zero
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.skew import has_hot_key
-from holdfast.session import materialize
+from holdfast.sources.scratch import materialize
 
 Ordering = Sequence[str | Column]
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order_by: Ordering, totals: Mapping[str, Column], is_hot: Column | None
+    rows: DataFrame,
+    by: Sequence[str],
+    order_by: Ordering,
+    totals: Mapping[str, Column],
+    is_hot: Column | None,
 ) -> DataFrame:
     """Add a column per entry of ``totals``: its sum over the group up to and including the row.
 
@@ -73,7 +77,8 @@ def exact_percentiles(
     """
     known = counts.select(group, value, count).where(F.col(value).isNotNull())
     sized = lookup_join(known, known.groupBy(group).agg(F.sum(count).alias("_size")), group)
-    cumulative = running_totals(sized, [group], [value], {"_reached": F.col(count)}, has_hot_key(known, [group]))
+    is_hot = has_hot_key(known, [group])
+    cumulative = running_totals(sized, [group], [value], {"_reached": F.col(count)}, is_hot)
     return cumulative.groupBy(group).agg(
         *[
             F.min(F.when(F.col("_reached") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.session import materialize
+from holdfast.sources.scratch import materialize
 
 # A key is hot from about this many rows on, unless the session sets another number.
 HOT_KEY_ROWS_SETTING = "spark.holdfast.hotKeyRows"
@@ -22,7 +22,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether each of ``tasks`` even shares of the rows is within Spark's own limit for broadcasts.
 
-    The size is the optimizer's estimate, and the limit is ``spark.sql.autoBroadcastJoinThreshold``.
+    The size is the optimizer's, which starts from that of the files and credits nothing to filters. The
+    limit is ``spark.sql.autoBroadcastJoinThreshold``.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * tasks
@@ -51,3 +52,15 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     heaviest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count"))
     hot = [row.key for row in heaviest.limit(MAX_HOT_KEYS).collect()]
     return fingerprint.isin(hot) if hot else None
+
+
+def aggregate_per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a chain of aggregations, all grouped by ``key`` and more, with one shuffle for most rows.
+
+    Ordinary keys are shuffled by ``key``, which serves every step. Hot keys would overload their task, so
+    their rows are combined and shuffled anew by the finer groups of each step.
+    """
+    is_hot = has_hot_key(rows, [key])
+    if is_hot is None:
+        return aggregate(rows.repartition(key))
+    return aggregate(rows.where(~is_hot).repartition(key)).unionByName(aggregate(rows.where(is_hot)))

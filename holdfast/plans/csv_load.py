@@ -8,16 +8,19 @@ replaced by the next one.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.functions.aggregates import named, one_if, total
+from holdfast.functions.aggregates import named, one_if, or_zero, total
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import union_all
+from holdfast.operators.running import spread_running_totals
+from holdfast.operators.skew import with_true_size
 from holdfast.session import run_concurrently
-from holdfast.sources.csv_records import good_rows, header_of, parse_lines, rejected_lines
+from holdfast.sources.csv_records import is_header, rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import BUSINESS_TABLES, CHURN_EVENTS
 from holdfast.sources.warehouse import AUDIT, QUARANTINE, RAW, Warehouse
@@ -28,36 +31,63 @@ _LOG = (AUDIT, "loaded_files")
 _REJECTED = (QUARANTINE, "csv_lines")
 
 
+def receive_delivery(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
+    """Store the lines of the folder's new CSV files, unparsed, as ``csv_lines`` of the raw layer.
+
+    A file's name starts with that of its table, as in ``accounts_2025-01.csv``. Lines are numbered after
+    all earlier ones, by file name and position. Returns the number of lines of each file received so far.
+    """
+    inbox = Warehouse(spark, warehouse).table(RAW, "csv_lines")
+    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        *named(position=F.monotonically_increasing_id(), line=F.col("value")),
+    )
+    last_id = 0
+    if inbox.exists:
+        received = inbox.read().groupBy("file_name").agg(F.max("line_id").alias("last_id"))
+        received = with_true_size(received, "received-files")
+        (last_id,) = received.agg(or_zero(F.max("last_id"))).first()
+        lines = lookup_join(lines, received, "file_name", "left_anti")
+    in_order = ["file_name", "file_block_start", "position"]
+    meant_for = F.regexp_extract("file_name", rf"\A(?:{'|'.join(BUSINESS_TABLES)})", 0)
+    inbox.append(
+        spread_running_totals(lines, [], in_order, {"number": F.lit(1)}).select(
+            *named(line_id=F.col("number") + last_id, source_table=meant_for), "file_name", "line"
+        )
+    )
+    return inbox.read().groupBy(_FILE).agg(F.count("*").alias("total_lines"))
+
+
 def raw_csv_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Load the delivery into five typed raw tables, quarantine bad lines, and account for every file."""
-    lines, store = RawTables(spark, source).csv_lines, Warehouse(spark, warehouse)
-    load_lines(store, lines, BUSINESS_TABLES)
-    return store.table(*_LOG).read().join(lines.select(_FILE).distinct(), _FILE, "left_semi")
+    """Load the delivery into five typed raw tables, quarantine bad lines, and account for every file.
+
+    Returns the log of loaded files, which in a used warehouse includes those of earlier deliveries.
+    """
+    store = Warehouse(spark, warehouse)
+    load_lines(store, RawTables(spark, source).csv_lines, BUSINESS_TABLES)
+    return store.table(*_LOG).read()
 
 
 def churn_events_csv_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
-    """Load just the delivered churn events, free text intact, and return them with their line ids."""
+    """Load just the delivered churn events, free text intact, and return all loaded ones by line id."""
     lines = RawTables(spark, source).csv_lines.where(F.col("source_table") == "churn_events")
     store = Warehouse(spark, warehouse)
-    load_lines(store, lines, ["churn_events"])
-    stored = store.table(RAW, "churn_events").read()
-    delivered = lookup_join(stored, lines.select("file_name").distinct(), "file_name", "left_semi")
-    return delivered.select("line_id", *CHURN_EVENTS.names)
+    load_lines(store, lines, {"churn_events": CHURN_EVENTS})
+    return store.table(RAW, "churn_events").read().select("line_id", *CHURN_EVENTS.names)
 
 
-def load_lines(store: Warehouse, lines: DataFrame, tables: Collection[str]) -> None:
-    """Load the lines of new files into ``tables``; lines meant for any other table are rejected."""
+def load_lines(store: Warehouse, lines: DataFrame, schemas: Mapping[str, StructType]) -> None:
+    """Load the lines of new files into the tables in ``schemas``; lines meant for others are rejected."""
     log, load = store.table(*_LOG), f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
     if log.exists:
-        lines = lookup_join(lines, log.read().select(_FILE), _FILE, "left_anti").select(lines.columns)
-        if lines.isEmpty() and all(store.table(RAW, name).exists for name in tables):
+        lines = lookup_join(lines, log.read().select(_FILE), _FILE, "left_anti")
+        if lines.isEmpty() and all(store.table(RAW, name).exists for name in schemas):
             return
 
-    meant_for = F.col("source_table")
-    parsed = {name: parse_lines(lines.where(meant_for == name), BUSINESS_TABLES[name]) for name in tables}
-    strays = lines.where(~meant_for.isin(*tables)).withColumn("verdict", F.lit("unknown table"))
-    outputs = {(RAW, name): good_rows(rows) for name, rows in parsed.items()}
-    outputs[_REJECTED] = union_all(rejected_lines(rows) for rows in (*parsed.values(), strays))
+    outputs = {_REJECTED: rejected_lines(lines, schemas)}
+    for name, schema in schemas.items():
+        outputs[RAW, name] = typed_rows(lines.where(F.col("source_table") == name), schema)
 
     def add_to(place: tuple[str, str]) -> DataFrame:
         table = store.table(*place)
@@ -65,24 +95,24 @@ def load_lines(store: Warehouse, lines: DataFrame, tables: Collection[str]) -> N
         table.replace_partitions(outputs[place], load, replaced=loads - set(log.partitions))
         return table.read([load])
 
-    stored = dict(zip(outputs, run_concurrently(store.spark, add_to, outputs)))
-    log.append(_file_counts(lines, {name: stored[RAW, name] for name in tables}, stored[_REJECTED]), load)
+    rejected, *loaded = run_concurrently(store.spark, add_to, outputs)
+    log.append(_file_counts(lines, schemas, dict(zip(schemas, loaded)), rejected), load)
 
 
-def _file_counts(lines: DataFrame, loaded: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
+def _file_counts(
+    lines: DataFrame, schemas: Mapping[str, StructType], loaded: Mapping[str, DataFrame], rejected: DataFrame
+) -> DataFrame:
     """Count each file's lines as delivered, and its rows and rejects as stored."""
 
     def tally(rows: DataFrame, **counts: Column) -> DataFrame:
         return rows.select(*_FILE, *named(**counts))
 
     one = F.lit(1)
-    is_header = F.lit(False)
-    tallies = [tally(rejected, rejected_lines=one)]
+    tallies = [tally(lines, total_lines=one, header_lines=one_if(is_header(schemas)))]
+    tallies.append(tally(rejected, rejected_lines=one))
     for name, rows in loaded.items():
-        schema = BUSINESS_TABLES[name]
-        is_header |= (F.col("source_table") == name) & (F.col("line") == header_of(schema))
-        nulls = sum(F.isnull(column).cast("int") for column in schema.names)
-        tallies.append(tally(rows.withColumn("source_table", F.lit(name)), loaded_rows=one, null_fields=nulls))
-    tallies.append(tally(lines, total_lines=one, header_lines=one_if(is_header)))
+        nulls = F.expr(" + ".join(f"int({column} IS NULL)" for column in schemas[name].names))
+        of_table = rows.withColumn("source_table", F.lit(name))
+        tallies.append(tally(of_table, loaded_rows=one, null_fields=nulls))
     counts = ("total_lines", "header_lines", "loaded_rows", "rejected_lines", "null_fields")
     return union_all(tallies).groupBy(_FILE).agg(*[total(count).alias(count) for count in counts])

@@ -1,4 +1,8 @@
-"""The monthly full refresh: staging views over the raw tables, and the seven tables of the star schema."""
+"""The monthly full refresh: staging views over the raw tables, and the seven tables of the star schema.
+
+Staging views always belong to the session. Given the name of a Spark ``catalog``, a job also keeps the views
+``staging.<model>`` and ``analytics.<table>`` there, for other sessions and for dashboards.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,12 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.models.graph import MODELS, Models, models_in
-from holdfast.operators.reshape import stack, union_all
+from holdfast.models.staging import staged_columns
+from holdfast.operators.reshape import union_all
 from holdfast.session import run_concurrently
 from holdfast.sources.raw import Source
+from holdfast.sources.schemas import SCHEMAS
+from holdfast.sources.views import parquet_query, replace_view
 from holdfast.sources.warehouse import ANALYTICS, STAGING, Warehouse
 
 # The column of each table whose sum is reported, to compare one run with another.
@@ -27,27 +34,20 @@ CONTROL_COLUMNS = {
 }
 
 
-def publish(models: Models, store: Warehouse, name: str) -> None:
-    """Publish a staging model as a view of the session, and an analytics model as a stored table.
-
-    From then on ``models`` gives the table as stored. Intermediate models stay unpublished.
-    """
-    if MODELS[name].layer == STAGING:
-        models[name].createOrReplaceTempView(name)
-    elif MODELS[name].layer == ANALYTICS:
-        models[name] = store.table(ANALYTICS, name).replace(models[name])
-
-
-def staging_views_refresh(spark: SparkSession, source: Source) -> DataFrame:
+def staging_views_refresh(spark: SparkSession, source: Source, catalog: str | None = None) -> DataFrame:
     """Publish the five staging views, and count the rows and nulls in each of their columns."""
     models = Models(spark, source)
     for name in models_in(STAGING):
-        models[name].createOrReplaceTempView(name)
+        _publish_view(models, name, catalog)
     return union_all(_column_profile(name, spark.table(name)) for name in models_in(STAGING))
 
 
 def warehouse_full_refresh(
-    spark: SparkSession, source: Source, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    catalog: str | None = None,
 ) -> DataFrame:
     """Rebuild all seven analytics tables, and report the row count and a control total of each as stored.
 
@@ -55,24 +55,55 @@ def warehouse_full_refresh(
     """
     models, store = Models(spark, source, as_of), Warehouse(spark, warehouse)
     for layer in (STAGING, ANALYTICS):
-        run_concurrently(spark, lambda name: publish(models, store, name), models_in(layer))
+        publish(models, models_in(layer), store, catalog)
     return union_all(
         models[name].agg(*named(table_name=F.lit(name), row_count=F.count("*"), control_total=total(column)))
         for name, column in CONTROL_COLUMNS.items()
     )
 
 
+def publish(models: Models, names: list[str], store: Warehouse, catalog: str | None) -> None:
+    """Publish models that do not read each other: staging ones as views, analytics ones as stored tables.
+
+    From then on ``models`` gives the tables as stored. Intermediate models stay unpublished.
+    """
+
+    def publish_one(name: str) -> None:
+        if MODELS[name].layer == STAGING:
+            _publish_view(models, name, catalog)
+        elif MODELS[name].layer == ANALYTICS:
+            _publish_table(models, name, store, catalog)
+
+    run_concurrently(store.spark, publish_one, names)
+
+
+def _publish_view(models: Models, name: str, catalog: str | None) -> None:
+    view = models[name]
+    view.createOrReplaceTempView(name)
+    if catalog:
+        (table,) = MODELS[name].reads
+        raw_rows = parquet_query(models.raw.parquet_paths(table), SCHEMAS[table])
+        query = f"SELECT {', '.join(staged_columns(table))} FROM ({raw_rows})"
+        replace_view(view.sparkSession, catalog, STAGING, name, query)
+
+
+def _publish_table(models: Models, name: str, store: Warehouse, catalog: str | None) -> None:
+    table = store.table(ANALYTICS, name)
+    models[name] = table.replace(models[name])
+    if catalog:
+        replace_view(store.spark, catalog, ANALYTICS, name, parquet_query(table.paths(), models[name].schema))
+
+
 def _column_profile(name: str, view: DataFrame) -> DataFrame:
-    counts = view.agg(F.count("*").alias("_rows"), *[F.count(column).alias(column) for column in view.columns])
-    return counts.select(
-        stack(
-            {
-                "view_name": name,
-                "column_name": column,
-                "position": position,
-                "row_count": F.col("_rows"),
-                "null_count": F.col("_rows") - F.col(column),
-            }
-            for position, column in enumerate(view.columns, start=1)
+    filled = F.array(*[F.count(column) for column in view.columns])
+    return (
+        view.agg(*named(row_count=F.count("*"), filled=filled))
+        .select("row_count", F.posexplode("filled").alias("place", "values"))
+        .select(
+            F.lit(name).alias("view_name"),
+            F.get(F.lit(view.columns), "place").alias("column_name"),
+            (F.col("place") + 1).alias("position"),
+            "row_count",
+            (F.col("row_count") - F.col("values")).alias("null_count"),
         )
     )

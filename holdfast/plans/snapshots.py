@@ -23,7 +23,9 @@ def account_snapshot_history(spark: SparkSession, source: Source, warehouse: str
     return history.read()
 
 
-def subscription_snapshot_history(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+def subscription_snapshot_history(
+    spark: SparkSession, source: Source, warehouse: str | None = None
+) -> DataFrame:
     """Merge new subscription extracts into their type 2 history, closing the versions of rows that vanish."""
     history = Warehouse(spark, warehouse).table(SNAPSHOTS, "subscriptions")
     extracts = RawTables(spark, source).subscription_extracts
@@ -44,11 +46,12 @@ def merge_extracts(history: StoredTable, extracts: DataFrame, key: str, *, absen
         return
     if applied and pending[0] < applied[-1]:
         if not set(applied) <= set(available):
-            raise ValueError(f"The extract of {pending[0]} is late: supply all extracts to rebuild the history.")
+            raise ValueError(f"The extract of {pending[0]} is late; rebuilding the history needs all.")
         applied, pending = [], available
 
     attributes = extracts.drop(key, "extract_date").columns
-    sightings = extracts.where(F.col("extract_date").isin(pending)).withColumn("valid_from", F.col("extract_date"))
+    extract_date = F.col("extract_date")
+    sightings = extracts.where(extract_date.isin(pending)).withColumn("valid_from", extract_date)
     if applied:
         current = history.read([_CURRENT]).withColumn("extract_date", F.lit(applied[-1]))
         sightings = sightings.unionByName(current.select(sightings.columns))
@@ -64,8 +67,9 @@ def subscription_change_set(spark: SparkSession, source: Source) -> DataFrame:
     """What the next snapshot must record: subscriptions added, changed or removed since the last extract."""
     raw = RawTables(spark, source)
     key, *attributes = raw.subscriptions.columns
-    extracts = raw.subscription_extracts
-    latest = extracts.where(F.col("extract_date") == extracts.agg(F.max("extract_date")).scalar())
+    # As a constant, the date lets the scan skip the files of all other extracts.
+    (latest_date,) = raw.subscription_extracts.agg(F.max("extract_date")).first()
+    latest = raw.subscription_extracts.where(F.col("extract_date") == F.lit(latest_date))
     old = one_row_per_day(latest, key, "extract_date").select(key, F.struct(*attributes).alias("old"))
     new = raw.subscriptions.select(key, F.struct(*attributes).alias("new"))
 

@@ -1,4 +1,5 @@
--- Every delivered line with its unquoted fields. Types: s text, i bigint, n double, b boolean, d date, t timestamp.
+-- Every delivered line with its unquoted fields.
+-- Types: s text, i bigint, n double, b boolean, d date, t timestamp.
 WITH layouts(source_table, types, header) AS (
     VALUES
         ('accounts', 'ssssdssibb',
@@ -32,11 +33,11 @@ SELECT
         array_to_string(pieces, ',') = line AND len(f) = len(types) AND list_bool_and([
             f[i] IS NULL OR CASE types[i]
                 WHEN 's' THEN true
-                WHEN 'i' THEN f[i] ~ '-?[0-9]{1,18}'
-                WHEN 'n' THEN f[i] ~ '-?[0-9]{1,18}(\.[0-9]+)?'
+                WHEN 'i' THEN regexp_full_match(f[i], '-?[0-9]{1,18}')
+                WHEN 'n' THEN regexp_full_match(f[i], '-?[0-9]{1,18}(\.[0-9]+)?')
                 WHEN 'b' THEN lower(f[i]) IN ('true', 'false')
-                WHEN 'd' THEN len(f[i]) = 10 AND try_cast(f[i] AS DATE)::VARCHAR IS NOT DISTINCT FROM f[i]
-                WHEN 't' THEN len(f[i]) = 19 AND try_cast(f[i] AS TIMESTAMP)::VARCHAR IS NOT DISTINCT FROM f[i]
+                WHEN 'd' THEN len(f[i]) = 10 AND (try_cast(f[i] AS DATE)::VARCHAR = f[i]) IS TRUE
+                WHEN 't' THEN len(f[i]) = 19 AND (try_cast(f[i] AS TIMESTAMP)::VARCHAR = f[i]) IS TRUE
             END
             FOR i IN generate_series(1, len(f))
         ])

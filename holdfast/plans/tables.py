@@ -70,7 +70,9 @@ def account_health(
 ) -> DataFrame:
     """Rebuild the health table: support load, usage, spend and status in one row per account."""
     raw = RawTables(spark, source)
-    rows = health.account_health(raw.accounts, raw.subscriptions, raw.feature_usage, raw.support_tickets, as_of)
+    rows = health.account_health(
+        raw.accounts, raw.subscriptions, raw.feature_usage, raw.support_tickets, as_of
+    )
     return _store(spark, warehouse, "account_health", rows)
 
 

@@ -3,38 +3,46 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.models.graph import MODELS, Models, upstream_of
+from holdfast.operators.reshape import literal_rows
 from holdfast.plans.refresh import publish
-from holdfast.quality.data_tests import FAIL, RESULT_COLUMNS, run_tests
+from holdfast.quality.data_tests import FAIL, RESULT_SCHEMA, run_tests
 from holdfast.quality.suites import declared_tests
-from holdfast.session import literal_rows, run_concurrently
 from holdfast.sources.raw import Source
 from holdfast.sources.warehouse import AUDIT, Warehouse
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
-_STATUS_COLUMNS = {"model": "string", "layer": "string", "status": "string", "failed_tests": "long"}
+_STATUS_SCHEMA = "model string, layer string, status string, failed_tests bigint"
 
 
 def warehouse_tested_build(
-    spark: SparkSession, source: Source, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    warehouse: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    catalog: str | None = None,
+    warn_only: Collection[str] = (),
 ) -> DataFrame:
     """Build and test the models in dependency order, skipping those that read one that has not passed.
 
-    Skipped tables keep their earlier version. The result has one status per model, and is stored in the
-    audit layer as ``build_status`` beside the single tests' ``test_results``.
+    Skipped tables keep their earlier version. The tests named in ``warn_only`` hold nothing back. The result
+    has one status per model, and is stored in the audit layer as ``build_status`` beside the single tests'
+    ``test_results``.
     """
     models, store = Models(spark, source, as_of), Warehouse(spark, warehouse)
+    tests = declared_tests(MODELS, warn_only)
     failed_tests: dict[str, int] = {}
     results: list[Row] = []
     while ready := _ready_to_build(failed_tests):
-        run_concurrently(spark, lambda name: publish(models, store, name), ready)
-        results += run_tests(models, declared_tests(ready)).collect()
+        publish(models, ready, store, catalog)
+        results += run_tests(models, [test for test in tests if test.model in ready]).collect()
         failures = Counter(result.model for result in results if result.status == FAIL)
         failed_tests.update({name: failures[name] for name in ready})
 
@@ -42,8 +50,8 @@ def warehouse_tested_build(
         (name, model.layer, _status(failed_tests.get(name)), failed_tests.get(name))
         for name, model in MODELS.items()
     ]
-    store.table(AUDIT, "test_results").replace(literal_rows(spark, results, RESULT_COLUMNS))
-    return store.table(AUDIT, "build_status").replace(literal_rows(spark, statuses, _STATUS_COLUMNS))
+    store.table(AUDIT, "test_results").replace(literal_rows(spark, results, RESULT_SCHEMA))
+    return store.table(AUDIT, "build_status").replace(literal_rows(spark, statuses, _STATUS_SCHEMA))
 
 
 def _ready_to_build(failed_tests: dict[str, int]) -> list[str]:

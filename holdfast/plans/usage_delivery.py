@@ -12,10 +12,11 @@ from holdfast.functions.aggregates import total
 from holdfast.functions.dates import month_partition
 from holdfast.operators.dedupe import keep_latest
 from holdfast.operators.joins import lookup_join
-from holdfast.session import materialize
-from holdfast.sources.csv_records import GOOD, good_rows, parse_lines, rejected_lines
+from holdfast.operators.reshape import union_all
+from holdfast.sources.csv_records import rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import FEATURE_USAGE
+from holdfast.sources.scratch import materialized
 from holdfast.sources.warehouse import ANALYTICS, QUARANTINE, STAGING, StoredTable, Warehouse, partition_names
 
 _USAGE_KEY = ["usage_id", "subscription_id"]
@@ -23,30 +24,22 @@ _FEATURE_DAY = ["usage_date", "feature_name"]
 _TOTALS = ("events", "usage_count", "error_count")
 
 
-def feature_usage_delivery_upsert(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+def feature_usage_delivery_upsert(
+    spark: SparkSession, source: Source, warehouse: str | None = None
+) -> DataFrame:
     """Merge the usage delivery, with its late rows and corrections, into the stored usage table.
 
     For each pair of usage and subscription id, the line delivered last replaces all stored rows, whatever
     the order in which deliveries are merged. Returns the whole table; ``line_id`` marks delivered rows.
     """
     raw, store = RawTables(spark, source), Warehouse(spark, warehouse)
-    table, by_month = store.table(STAGING, "feature_usage"), month_partition("usage_date")
-    columns = [*FEATURE_USAGE.names, "line_id"]
-    delivered = _accept_delivery(raw, store).select(columns)
-    if table.exists:
-        # A correction may change the date, so the rows that it replaces can lie in any month.
-        keys = delivered.select(_USAGE_KEY).distinct()
-        matched = materialize(lookup_join(table.read(), keys, _USAGE_KEY, "left_semi"), "matched-usage")
-        touched = partition_names(delivered.unionByName(matched), by_month)
-        stored = table.read(touched)
-        delivered = delivered.unionByName(matched.where(F.col("line_id").isNotNull()))
-    else:
-        touched = set()
-        stored = raw.feature_usage.withColumn("line_id", F.lit(None).cast("long"))
-
-    winners = keep_latest(delivered, _USAGE_KEY, ["line_id"])
-    staying = lookup_join(stored, delivered.select(_USAGE_KEY).distinct(), _USAGE_KEY, "left_anti")
-    table.replace_partitions(staying.unionByName(winners), by_month, touched)
+    table = store.table(STAGING, "feature_usage")
+    delivered = _accept(_usage_lines(raw), store).select(*FEATURE_USAGE.names, "line_id")
+    with materialized(keep_latest(delivered, _USAGE_KEY, ["line_id"]), "delivered-usage") as winners:
+        if table.exists:
+            _merge_usage(table, winners)
+        else:
+            table.replace(_overwritten(raw.feature_usage, winners), month_partition("usage_date"))
     return table.read()
 
 
@@ -61,30 +54,60 @@ def usage_totals_incremental_refresh(
     raw, store = RawTables(spark, source), Warehouse(spark, warehouse)
     totals = store.table(ANALYTICS, "feature_daily_totals")
     increments = store.table(STAGING, "feature_daily_increments")
-    delivered = _accept_delivery(raw, store)
-    _record_new_files(increments, delivered)
+    lines = _usage_lines(raw)
+    _record_new_files(increments, _accept(lines, store))
 
     by_month = month_partition("usage_date")
     if not totals.exists:
-        totals.replace(_add_up(_as_events(raw.feature_usage)), by_month, progress=0)
+        totals.replace(_daily_totals(_as_events(raw.feature_usage)), by_month, progress=0)
     batches = len(increments.partitions)
     if totals.progress < batches:
         pending = increments.read([str(number) for number in range(totals.progress + 1, batches + 1)])
-        totals.merge(_add_up(pending), by_month, lambda old, new: _add_up(old.unionByName(new)), batches)
+        totals.merge(_add_up(pending), by_month, _daily_totals, progress=batches)
+
+    of_delivery = increments.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
+    return _touched_totals(totals.read(), of_delivery)
 
-    files = delivered.select("file_name").distinct()
-    return _touched_totals(totals.read(), increments.read().join(files, "file_name", "left_semi"))
 
+def _usage_lines(raw: RawTables) -> DataFrame:
+    return raw.csv_lines.where(F.col("source_table") == "feature_usage")
 
-def _accept_delivery(raw: RawTables, store: Warehouse) -> DataFrame:
-    """Parse the usage lines once, quarantine the bad ones that are not there yet, and return the good."""
-    parsed = parse_lines(raw.csv_lines.where("source_table = 'feature_usage'"), FEATURE_USAGE, _USAGE_KEY)
-    parsed = materialize(parsed.withColumn("line", F.when(F.col("verdict") != GOOD, F.col("line"))), "delivery")
-    quarantine, rejected = store.table(QUARANTINE, "usage_lines"), rejected_lines(parsed)
+
+def _accept(lines: DataFrame, store: Warehouse) -> DataFrame:
+    """Quarantine the bad lines that are not there yet, and return the good ones as rows."""
+    quarantine = store.table(QUARANTINE, "usage_lines")
+    rejected = rejected_lines(lines, {"feature_usage": FEATURE_USAGE}, required=_USAGE_KEY)
     if quarantine.exists:
         rejected = rejected.join(quarantine.read(), ["line_id", "source_table", "file_name"], "left_anti")
     quarantine.append(rejected)
-    return good_rows(parsed)
+    return typed_rows(lines, FEATURE_USAGE, required=_USAGE_KEY)
+
+
+def _merge_usage(table: StoredTable, winners: DataFrame) -> None:
+    """Apply the delivered rows that are later than the stored ones of their key."""
+    by_month = month_partition("usage_date")
+    # A correction may change the date, so the rows that it replaces can lie in any month.
+    matches = (
+        lookup_join(table.read(), winners.select(_USAGE_KEY), _USAGE_KEY, "left_semi")
+        .select(*_USAGE_KEY, "usage_date", F.col("line_id").alias("stored_line_id"))
+        .distinct()
+    )
+    with materialized(matches, "matched-usage") as stored:
+        # A key that was delivered before has exactly one stored row.
+        earlier = stored.where(F.col("stored_line_id").isNotNull()).drop("usage_date")
+        news = (
+            winners.join(earlier, _USAGE_KEY, "left")
+            .where("stored_line_id IS NULL OR stored_line_id < line_id")
+            .drop("stored_line_id")
+        )
+        replaced = stored.join(news, _USAGE_KEY, "left_semi")
+        if touched := partition_names(union_all([news, replaced]), by_month):
+            table.replace_partitions(_overwritten(table.read(touched), news), by_month, touched)
+
+
+def _overwritten(usage: DataFrame, winners: DataFrame) -> DataFrame:
+    staying = lookup_join(usage, winners.select(_USAGE_KEY), _USAGE_KEY, "left_anti")
+    return union_all([staying, winners])
 
 
 def _record_new_files(increments: StoredTable, delivered: DataFrame) -> None:
@@ -104,6 +127,11 @@ def _add_up(rows: DataFrame, *also_by: str) -> DataFrame:
     return rows.groupBy(*also_by, *_FEATURE_DAY).agg(*_sums())
 
 
+def _daily_totals(*parts: DataFrame) -> DataFrame:
+    """The totals over all parts. A month has only days times features of them, so it gets a single file."""
+    return _add_up(union_all(parts)).repartition(month_partition("usage_date"))
+
+
 def _sums() -> list[Column]:
     return [total(name).alias(name) for name in _TOTALS]
 
@@ -112,7 +140,7 @@ def _touched_totals(totals: DataFrame, increments: DataFrame) -> DataFrame:
     added = increments.select(*_FEATURE_DAY, F.col("events").alias("added_events"))
     action = F.when(F.col("events") > F.col("added_events"), "update").otherwise("insert")
     return (
-        totals.unionByName(added, allowMissingColumns=True)
+        union_all([totals, added])
         .groupBy(_FEATURE_DAY)
         .agg(F.sum("added_events").alias("added_events"), *_sums())
         .where("added_events > 0")

@@ -6,15 +6,26 @@ import uuid
 from datetime import date, timedelta
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.aggregates import total
+from holdfast.operators.reshape import literal_rows
 from holdfast.operators.running import spread_running_totals
-from holdfast.prediction import classifiers
-from holdfast.prediction.examples import EXAMPLE_KEY, HORIZON_DAYS, customers_on, month_end_examples
-from holdfast.session import literal_rows, materialize
+from holdfast.prediction.classifiers import boosted_trees, fit, random_forest, with_churn_probability
+from holdfast.prediction.examples import (
+    CATEGORIES,
+    EXAMPLE_KEY,
+    HORIZON_DAYS,
+    NUMBERS,
+    customers_on,
+    month_end_examples,
+)
+from holdfast.session import run_concurrently
 from holdfast.sources.files import Folder
 from holdfast.sources.raw import RawTables, Source
+from holdfast.sources.scratch import materialize, materialized
 from holdfast.sources.warehouse import ANALYTICS, Warehouse
 
 # The last cutoff that evaluations learn from, and the last whose outcome the reporting period shows.
@@ -34,6 +45,11 @@ FEATURE_GROUPS = {
     "country": "account",
 }
 
+_EVALUATION_SCHEMA = (
+    "model string, examples bigint, cancellations bigint, "
+    "brier_score double, area_under_roc double, area_under_pr double"
+)
+
 
 def churn_model_boosted_trees(
     spark: SparkSession,
@@ -41,8 +57,9 @@ def churn_model_boosted_trees(
     train_through: date = DEFAULT_TRAIN_THROUGH,
     last_cutoff: date = DEFAULT_LAST_CUTOFF,
 ) -> DataFrame:
-    """Train gradient-boosted trees on the earlier month ends, and score the later ones beside their labels."""
-    return _score_held_out(classifiers.boosted_trees(), RawTables(spark, source), train_through, last_cutoff)
+    """Train gradient-boosted trees on the earlier month ends, and score the later ones."""
+    examples = materialize(month_end_examples(RawTables(spark, source), last_cutoff), "churn-examples")
+    return _score_held_out(boosted_trees(), examples, train_through)
 
 
 def churn_model_random_forest(
@@ -51,41 +68,65 @@ def churn_model_random_forest(
     train_through: date = DEFAULT_TRAIN_THROUGH,
     last_cutoff: date = DEFAULT_LAST_CUTOFF,
 ) -> DataFrame:
-    """Train the random forest baseline on the earlier month ends, and score the later ones likewise."""
-    return _score_held_out(classifiers.random_forest(), RawTables(spark, source), train_through, last_cutoff)
+    """Train the random forest baseline on the earlier month ends, and score the later ones."""
+    examples = materialize(month_end_examples(RawTables(spark, source), last_cutoff), "churn-examples")
+    return _score_held_out(random_forest(), examples, train_through)
+
+
+def churn_model_evaluation(
+    spark: SparkSession,
+    source: Source,
+    train_through: date = DEFAULT_TRAIN_THROUGH,
+    last_cutoff: date = DEFAULT_LAST_CUTOFF,
+) -> DataFrame:
+    """Compare boosted trees with the random forest baseline on the month ends that neither learned from.
+
+    The Brier score is the mean squared error of the probabilities. The areas under the ROC and
+    precision-recall curves are null unless both outcomes occur.
+    """
+    candidates = {"boosted_trees": boosted_trees(), "random_forest": random_forest()}
+    all_examples = month_end_examples(RawTables(spark, source), last_cutoff)
+    with materialized(all_examples, "churn-examples") as examples:
+
+        def evaluate(name: str) -> tuple:
+            with materialized(_score_held_out(candidates[name], examples, train_through), "scores") as scores:
+                return name, *_accuracy(scores)
+
+        return literal_rows(spark, run_concurrently(spark, evaluate, candidates), _EVALUATION_SCHEMA)
 
 
 def churn_feature_importance(
     spark: SparkSession, source: Source, last_cutoff: date = DEFAULT_LAST_CUTOFF
 ) -> DataFrame:
     """How much a random forest relies on usage, support and account features to foresee churn."""
-    examples = materialize(month_end_examples(RawTables(spark, source), last_cutoff), "churn-examples")
-    numbers = [name for name in FEATURE_GROUPS if name in classifiers.NUMBERS]
-    categories = [name for name in FEATURE_GROUPS if name in classifiers.CATEGORIES]
-    forest = classifiers.fit(classifiers.random_forest(), examples, numbers, categories).stages[-1]
-    importances = zip([*numbers, *categories], forest.featureImportances.toArray().tolist())
-    return literal_rows(
-        spark,
-        [(name, FEATURE_GROUPS[name], importance) for name, importance in importances],
-        {"feature": "string", "feature_group": "string", "importance": "double"},
-    )
+    numbers = [name for name in FEATURE_GROUPS if name in NUMBERS]
+    categories = [name for name in FEATURE_GROUPS if name in CATEGORIES]
+    described = month_end_examples(RawTables(spark, source), last_cutoff)
+    with materialized(described.select(*EXAMPLE_KEY, "label", *FEATURE_GROUPS), "churn-examples") as examples:
+        forest = fit(random_forest(), examples, numbers, categories).stages[-1]
+    importances = zip([*numbers, *categories], forest.featureImportances.toArray().tolist(), strict=True)
+    rows = [(name, FEATURE_GROUPS[name], importance) for name, importance in importances]
+    return literal_rows(spark, rows, "feature string, feature_group string, importance double")
 
 
 def churn_risk_ranking(
     spark: SparkSession, source: Source, warehouse: str | None = None, as_of: date = DEFAULT_LAST_CUTOFF
 ) -> DataFrame:
-    """Rank the customers of ``as_of`` by their risk of cancelling, and store them with the revenue at stake.
+    """Rank the current customers by their risk of cancelling, and store them with the revenue at stake.
 
-    The first run for a date trains and saves its model; every run scores with the saved one.
+    The first run for an as-of date trains and saves its model; every run scores with the saved one.
     """
     raw, store = RawTables(spark, source), Warehouse(spark, warehouse)
-    scored = classifiers.with_churn_probability(saved_model(raw, store, as_of), customers_on(raw, as_of)).select(
-        "account_id", "mrr", "churn_probability", (F.col("mrr") * F.col("churn_probability")).alias("mrr_at_risk")
-    )
-    riskiest_first = [F.desc("churn_probability"), "account_id"]
-    ranked = spread_running_totals(materialize(scored, "scores"), [], riskiest_first, {"risk_rank": F.lit(1)})
     table, run = store.table(ANALYTICS, "churn_risk"), as_of.isoformat()
-    table.replace_partitions(ranked.withColumn("as_of", F.lit(as_of)), run, replaced=[run])
+    scored = (
+        with_churn_probability(saved_model(raw, store, as_of), customers_on(raw, as_of))
+        .select("account_id", "mrr", "churn_probability")
+        .withColumn("mrr_at_risk", F.col("mrr") * F.col("churn_probability"))
+    )
+    with materialized(scored, "scores") as scores:
+        riskiest_first = [F.desc("churn_probability"), "account_id"]
+        ranked = spread_running_totals(scores, [], riskiest_first, {"risk_rank": F.lit(1)})
+        table.replace_partitions(ranked.withColumn("as_of", F.lit(as_of)), run, replaced=[run])
     return table.read([run]).drop("as_of")
 
 
@@ -93,16 +134,27 @@ def saved_model(raw: RawTables, store: Warehouse, as_of: date) -> PipelineModel:
     """Load the model of ``as_of``. If there is none, first train it on the outcomes known by that day."""
     folder = Folder(store.spark, f"{store.path}/models/churn_risk/{as_of.isoformat()}")
     if not folder.has("published"):
-        examples = materialize(month_end_examples(raw, as_of - timedelta(HORIZON_DAYS)), "churn-examples")
-        attempt = uuid.uuid4().hex
-        classifiers.fit(classifiers.random_forest(), examples).save(f"{folder.path}/{attempt}")
+        attempt, decided = uuid.uuid4().hex, month_end_examples(raw, as_of - timedelta(HORIZON_DAYS))
+        with materialized(decided, "churn-examples") as examples:
+            fit(random_forest(), examples).save(f"{folder.path}/{attempt}")
         folder.create_text("published", attempt)
     return PipelineModel.load(f"{folder.path}/{folder.read_text('published')}")
 
 
-def _score_held_out(classifier: Estimator, raw: RawTables, train_through: date, last_cutoff: date) -> DataFrame:
-    examples = materialize(month_end_examples(raw, last_cutoff), "churn-examples")
+def _score_held_out(classifier: Estimator, examples: DataFrame, train_through: date) -> DataFrame:
     is_training = F.col("cutoff_date") <= train_through
-    model = classifiers.fit(classifier, examples.where(is_training))
-    scored = classifiers.with_churn_probability(model, examples.where(~is_training))
+    model = fit(classifier, examples.where(is_training))
+    scored = with_churn_probability(model, examples.where(~is_training))
     return scored.select(*EXAMPLE_KEY, "label", "churn_probability")
+
+
+def _accuracy(scores: DataFrame) -> tuple:
+    squared_error = F.pow(F.col("churn_probability") - F.col("label"), 2)
+    summary = scores.agg(F.count("*"), total("label"), F.avg(squared_error))
+    examples, cancellations, brier_score = summary.first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", numBins=0)
+    areas = [
+        evaluator.setMetricName(metric).evaluate(scores) if 0 < cancellations < examples else None
+        for metric in ("areaUnderROC", "areaUnderPR")
+    ]
+    return examples, cancellations, brier_score, *areas

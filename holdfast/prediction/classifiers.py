@@ -11,33 +11,9 @@ from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from holdfast.prediction.examples import EXAMPLE_KEY
-from holdfast.session import literal_rows
-
-SEED = 7
-
-CATEGORIES = ("plan_tier", "industry", "country", "referral_source")
-NUMBERS = (
-    "seats",
-    "tenure_days",
-    "events",
-    "usage_count",
-    "usage_duration_secs",
-    "error_count",
-    "recent_events",
-    "recent_usage_count",
-    "recent_usage_duration_secs",
-    "recent_error_count",
-    "recent_usage_share",
-    "days_since_use",
-    "uses_per_event",
-    "errors_per_use",
-    "tickets",
-    "escalations",
-    "recent_tickets",
-    "recent_escalations",
-    "avg_satisfaction_score",
-)
+from holdfast.operators.reshape import literal_rows
+from holdfast.prediction.examples import CATEGORIES, EXAMPLE_KEY, NUMBERS
+from holdfast.prediction.training import SEED, training_set
 
 # The most frequent values of a category get a level each. Rarer and unseen ones share one more, which keeps
 # the trees' bins bounded however many spellings there are.
@@ -47,7 +23,8 @@ _FREQUENT_VALUES = 10
 _MISSING_NUMBER = -1
 _MISSING_CATEGORY = "(missing)"
 
-_MIN_TASKS, _ROWS_PER_TASK = 8, 500_000
+# Declaring both classes keeps a probability for each even if the examples show only one.
+_BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def boosted_trees() -> GBTClassifier:
@@ -58,12 +35,6 @@ def random_forest() -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=50, maxDepth=7, minInstancesPerNode=20, seed=SEED)
 
 
-def in_fixed_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Lay the rows out in a way that depends only on them. MLlib seeds its sampling per partition."""
-    tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
-
-
 def fit(
     classifier: Estimator,
     examples: DataFrame,
@@ -71,19 +42,15 @@ def fit(
     categories: Sequence[str] = CATEGORIES,
 ) -> PipelineModel:
     """Train on all examples, which are read several times. Features are the numbers, then the categories."""
-    ranks, levels = ([f"{name}_{step}" for name in categories] for step in ("rank", "level"))
-    splits = [*range(_FREQUENT_VALUES + 1), math.inf]
-    stages = [
-        StringIndexer(inputCols=list(categories), outputCols=ranks, handleInvalid="keep"),
-        Bucketizer(inputCols=ranks, outputCols=levels, splitsArray=[splits] * len(ranks)),
-        VectorAssembler(inputCols=[*numbers, *levels], outputCol="features"),
-        classifier,
-    ]
     row_count = examples.count()
-    training = _without_nulls(in_fixed_order(examples if row_count else _blank(examples), EXAMPLE_KEY, row_count))
-    # Declaring both classes keeps a probability for each even if the examples show only one.
-    both_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    return Pipeline(stages=stages).fit(training.withMetadata("label", both_classes))
+    examples = _without_nulls(examples if row_count else _blank(examples))
+    encoder = _encoder(numbers, categories).fit(examples)
+    encoded = encoder.transform(examples).withMetadata("label", _BINARY_LABEL)
+    if row_count <= _FREQUENT_VALUES:
+        # MLlib refuses categories with more levels than there are examples, so these pass as numbers.
+        encoded = encoded.withMetadata("features", {})
+    model = classifier.fit(training_set(encoded, EXAMPLE_KEY, ["label", "features"], row_count))
+    return PipelineModel([*encoder.stages, model])
 
 
 def with_churn_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -91,11 +58,24 @@ def with_churn_probability(model: PipelineModel, examples: DataFrame) -> DataFra
     return scored.withColumn("churn_probability", vector_to_array("probability")[1])
 
 
+def _encoder(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
+    ranks = [f"{name}_rank" for name in categories]
+    levels = [f"{name}_level" for name in categories]
+    splits = [*range(_FREQUENT_VALUES + 1), math.inf]
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCols=list(categories), outputCols=ranks, handleInvalid="keep"),
+            Bucketizer(inputCols=ranks, outputCols=levels, splitsArray=[splits] * len(ranks)),
+            VectorAssembler(inputCols=[*numbers, *levels], outputCol="features"),
+        ]
+    )
+
+
 def _without_nulls(examples: DataFrame) -> DataFrame:
     return examples.fillna(_MISSING_NUMBER).fillna(_MISSING_CATEGORY)
 
 
 def _blank(examples: DataFrame) -> DataFrame:
     """One empty example that stayed. MLlib needs a row even to learn that it knows of no risk."""
-    row = tuple(0 if name == "label" else None for name in examples.columns)
-    return literal_rows(examples.sparkSession, [row], dict(examples.dtypes))
+    row = [0 if name == "label" else None for name in examples.columns]
+    return literal_rows(examples.sparkSession, [row], examples.schema)

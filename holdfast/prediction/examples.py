@@ -24,8 +24,32 @@ RECENT_DAYS = 14
 
 EXAMPLE_KEY = ["account_id", "cutoff_date"]
 
-# Gives the cutoffs whose lookback may contain a day.
-CutoffsNear = Callable[[Column], Column]
+# The columns of an example that models may learn from.
+CATEGORIES = ("plan_tier", "industry", "country", "referral_source")
+NUMBERS = (
+    "seats",
+    "tenure_days",
+    "events",
+    "usage_count",
+    "usage_duration_secs",
+    "error_count",
+    "recent_events",
+    "recent_usage_count",
+    "recent_usage_duration_secs",
+    "recent_error_count",
+    "recent_usage_share",
+    "days_since_use",
+    "uses_per_event",
+    "errors_per_use",
+    "tickets",
+    "escalations",
+    "recent_tickets",
+    "recent_escalations",
+    "avg_satisfaction_score",
+)
+
+# Given events and their date column, repeats each event for every ``cutoff_date`` that may look back on it.
+WithCutoffs = Callable[[DataFrame, str], DataFrame]
 
 
 def month_end_examples(raw: RawTables, through: date) -> DataFrame:
@@ -46,29 +70,43 @@ def month_end_examples(raw: RawTables, through: date) -> DataFrame:
     labelled = with_next_cancellation(customers, "cutoff_date", raw.churn_events, HORIZON_DAYS).select(
         *EXAMPLE_KEY, one_if(F.isnotnull("churn_date")).alias("label")
     )
-    return _describe(labelled, raw, lambda day: F.array(F.last_day(day), F.last_day(F.add_months(day, 1))))
 
+    def with_month_ends(events: DataFrame, day: str) -> DataFrame:
+        # February is shorter than the lookback, so its end also looks back on the last days of January.
+        month_ends = F.array(F.last_day(day), F.last_day(F.add_months(day, 1)))
+        return events.where(F.col(day) <= through).withColumn("cutoff_date", F.explode(month_ends))
 
-def customers_on(raw: RawTables, day: date) -> DataFrame:
-    """Every known account with a subscription running on ``day``, and the ``mrr`` of those subscriptions."""
+    return _describe(labelled, raw, with_month_ends)
+
+
+def customers_on(raw: RawTables, cutoff: date) -> DataFrame:
+    """Every known account with a subscription running on ``cutoff``, and those subscriptions' ``mrr``."""
     customers = (
-        raw.subscriptions.where(is_running_on(day))
+        raw.subscriptions.where(is_running_on(cutoff))
         .groupBy("account_id")
-        .agg(*named(cutoff_date=F.lit(day), mrr=total("mrr_amount")))
+        .agg(*named(cutoff_date=F.lit(cutoff), mrr=total("mrr_amount")))
     )
-    return _describe(customers, raw, lambda _: F.array(F.lit(day)))
+
+    def with_cutoff(events: DataFrame, day: str) -> DataFrame:
+        in_lookback = F.col(day).between(cutoff - timedelta(LOOKBACK_DAYS - 1), cutoff)
+        return events.where(in_lookback).withColumn("cutoff_date", F.lit(cutoff))
+
+    return _describe(customers, raw, with_cutoff)
 
 
-def _describe(customers: DataFrame, raw: RawTables, cutoffs_near: CutoffsNear) -> DataFrame:
+def _describe(customers: DataFrame, raw: RawTables, with_cutoffs: WithCutoffs) -> DataFrame:
     """Add the account's attributes, and its usage and tickets over the lookback and over the recent days."""
-    usage = _in_lookback(raw.feature_usage, "usage_date", cutoffs_near)
     usage_sums = _with_recent({"events": F.lit(1), **{name: F.col(name) for name in USAGE_MEASURES}})
     used = per_account(
-        usage.withColumns(usage_sums), raw.subscriptions, "cutoff_date", days_ago=F.min, **dict.fromkeys(usage_sums, F.sum)
+        _in_lookback(raw.feature_usage, "usage_date", with_cutoffs).withColumns(usage_sums),
+        raw.subscriptions,
+        "cutoff_date",
+        days_ago=F.min,
+        **dict.fromkeys(usage_sums, F.sum),
     )
     ticket_sums = _with_recent({"tickets": F.lit(1), "escalations": one_if("escalation_flag")})
     supported = (
-        _in_lookback(raw.support_tickets, "submitted_at", cutoffs_near)
+        _in_lookback(raw.support_tickets, "submitted_at", with_cutoffs)
         .groupBy(EXAMPLE_KEY)
         .agg(
             F.avg("satisfaction_score").alias("avg_satisfaction_score"),
@@ -77,7 +115,7 @@ def _describe(customers: DataFrame, raw: RawTables, cutoffs_near: CutoffsNear) -
     )
     tenure = days_between("signup_date", "cutoff_date")
     return (
-        customers.join(raw.accounts.drop("account_name", "is_trial", "churn_flag"), "account_id")
+        customers.join(raw.accounts.select("account_id", "signup_date", "seats", *CATEGORIES), "account_id")
         .join(used, EXAMPLE_KEY, "left")
         .join(supported, EXAMPLE_KEY, "left")
         .fillna(0, subset=[*usage_sums, *ticket_sums])
@@ -94,10 +132,10 @@ def _describe(customers: DataFrame, raw: RawTables, cutoffs_near: CutoffsNear) -
     )
 
 
-def _in_lookback(events: DataFrame, day: str, cutoffs_near: CutoffsNear) -> DataFrame:
+def _in_lookback(events: DataFrame, day: str, with_cutoffs: WithCutoffs) -> DataFrame:
     """Each event once for every ``cutoff_date`` whose lookback contains it, with its ``days_ago``."""
     return (
-        events.withColumn("cutoff_date", F.explode(cutoffs_near(F.col(day))))
+        with_cutoffs(events, day)
         .withColumn("days_ago", days_between(day, "cutoff_date"))
         .where(F.col("days_ago").between(0, LOOKBACK_DAYS - 1))
     )

@@ -9,11 +9,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import named, one_if
+from holdfast.functions.aggregates import one_if
 from holdfast.models.staging import distinct_tickets
 from holdfast.models.usage import early_usage
-from holdfast.session import literal_rows, materialize
+from holdfast.operators.reshape import literal_rows
 from holdfast.sources.raw import RawTables, Source
+from holdfast.sources.scratch import materialized
 
 FACTORS = ["early_usage", "low_score_share", "escalation_share", "annual_share", "had_trial"]
 EARLY_DAYS = 30
@@ -26,17 +27,14 @@ RIDGE_PENALTY = 0.0005
 def churn_odds_by_factor(spark: SparkSession, source: Source) -> DataFrame:
     """The odds ratio of each factor in a logistic regression of the accounts' churn flag.
 
-    Factors are not scaled, so a ratio is per unit of its factor. There are no rows unless both outcomes occur.
+    Factors are not scaled, so a ratio is per unit of its factor. Unless both outcomes occur, there is nothing
+    to fit and no row.
     """
-    accounts = materialize(churn_factors(RawTables(spark, source)), "churn-factors")
-    coefficients = {}
-    if accounts.select("label").distinct().count() == 2:
-        # MLlib halves the penalty that it is given.
-        regression = LogisticRegression(regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-14, maxIter=500)
-        model = regression.fit(VectorAssembler(inputCols=FACTORS, outputCol="features").transform(accounts))
-        coefficients = {"intercept": model.intercept, **dict(zip(FACTORS, model.coefficients.toArray()))}
+    with materialized(churn_factors(RawTables(spark, source)), "churn-factors") as accounts:
+        has_both_outcomes = accounts.select("label").distinct().count() == 2
+        coefficients = _fit_coefficients(accounts) if has_both_outcomes else {}
     odds = [(term, math.exp(coefficient)) for term, coefficient in coefficients.items()]
-    return literal_rows(spark, odds, {"term": "string", "odds_ratio": "double"})
+    return literal_rows(spark, odds, "term string, odds_ratio double")
 
 
 def churn_factors(raw: RawTables) -> DataFrame:
@@ -49,7 +47,8 @@ def churn_factors(raw: RawTables) -> DataFrame:
         F.avg(one_if("escalation_flag")).alias("escalation_share"),
     )
     terms = raw.subscriptions.groupBy("account_id").agg(
-        *named(annual_share=F.avg(one_if(F.col("billing_frequency") == "annual")), had_trial=F.max(one_if("is_trial")))
+        F.avg(one_if(F.col("billing_frequency") == "annual")).alias("annual_share"),
+        F.max(one_if("is_trial")).alias("had_trial"),
     )
     return (
         raw.accounts.where(F.col("churn_flag").isNotNull())
@@ -59,3 +58,10 @@ def churn_factors(raw: RawTables) -> DataFrame:
         .select(one_if("churn_flag").alias("label"), *FACTORS)
         .fillna(0)
     )
+
+
+def _fit_coefficients(accounts: DataFrame) -> dict[str, float]:
+    # MLlib halves the penalty that it is given.
+    regression = LogisticRegression(regParam=2 * RIDGE_PENALTY, standardization=False, tol=1e-9, maxIter=500)
+    model = regression.fit(VectorAssembler(inputCols=FACTORS, outputCol="features").transform(accounts))
+    return {"intercept": model.intercept, **dict(zip(FACTORS, model.coefficients.toArray(), strict=True))}

@@ -64,14 +64,19 @@ def churn_category_encoding(spark: SparkSession, source: Source) -> DataFrame:
     categories = ("industry", "country")
     for category in categories:
         # A struct as the key lets a null category match itself.
-        key = {"peers_of": F.struct(category, "signup_date")}
-        codes = with_true_size(_target_codes(accounts, category).withColumns(key), "target-codes")
+        key = F.struct(category, "signup_date").alias("peers_of")
+        codes = _target_codes(accounts, category).select(key, f"{category}_code")
         encoded = lookup_join(
-            encoded.withColumns(key), codes.select(*key, f"{category}_code"), *key, "left", accounts.withColumns(key)
+            encoded.withColumn("peers_of", key),
+            with_true_size(codes, "target-codes"),
+            "peers_of",
+            "left",
+            skewed_like=accounts.select(key),
         )
+    without_peers = _smoothed_rate(F.lit(0), F.lit(0))
     return encoded.select(
         "account_id",
-        *[F.coalesce(f"{name}_code", _smoothed_rate(F.lit(0), F.lit(0))).alias(f"{name}_code") for name in categories],
+        *[F.coalesce(f"{name}_code", without_peers).alias(f"{name}_code") for name in categories],
         *[one_if(F.col("plan_tier") == tier).alias(f"tier_{tier.lower()}") for tier in PLAN_TIERS],
     )
 
@@ -89,14 +94,16 @@ def downgrade_flag_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
         .withColumn("previous", F.lag("latest").over(Window.partitionBy("account_id").orderBy("latest")))
     )
-    evidence = as_of_join(flagged.select(account_day).distinct(), downgrades, "account_id", "churn_date", "latest")
+    flagged_days = flagged.select(account_day).distinct()
+    evidence = as_of_join(flagged_days, downgrades, "account_id", "churn_date", "latest")
     is_same_day = F.col("latest") == F.col("churn_date")
     days = days_between(F.when(is_same_day, F.col("previous")).otherwise(F.col("latest")), "churn_date")
     is_historical = days <= PRECEDING_DAYS
+    verdict = F.when(is_historical, "historical").when(is_same_day, "simultaneous").otherwise("unsupported")
     return lookup_join(flagged, evidence, account_day, "left").select(
         "churn_event_id",
         "account_id",
-        F.when(is_historical, "historical").when(is_same_day, "simultaneous").otherwise("unsupported").alias("verdict"),
+        verdict.alias("verdict"),
         F.when(is_historical, days).alias("days_before"),
     )
 

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, or_zero
-from holdfast.models.usage import with_account
-from holdfast.prediction.classifiers import SEED, in_fixed_order
-from holdfast.session import materialize, run_concurrently
+from holdfast.models.usage import per_account
+from holdfast.prediction.training import SEED, training_set
+from holdfast.session import run_concurrently
 from holdfast.sources.raw import RawTables, Source
+from holdfast.sources.scratch import materialize
 
 # K-means can settle in a poor optimum or leave a segment empty, so the best of several starts is kept.
 STARTS = 3
 
 
-def account_usage_segments(spark: SparkSession, source: Source, segments: int = 5, min_events: int = 20) -> DataFrame:
+def account_usage_segments(
+    spark: SparkSession, source: Source, segments: int = 5, min_events: int = 20
+) -> DataFrame:
     """Split the accounts with enough usage into segments by k-means on their shares of each feature.
 
     ``distance`` is the squared distance from an account's shares to the mean of its segment.
@@ -29,36 +32,40 @@ def account_usage_segments(spark: SparkSession, source: Source, segments: int =
         return profiles.select("account_id", "events", *named(segment=F.lit(0), distance=F.lit(0.0)))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
-    assigned = _best_clustering(in_fixed_order(points, ["account_id"], accounts), segments).transform(points)
+    model = _best_clustering(training_set(points, ["account_id"], ["features"], accounts), segments)
+    assigned = model.transform(points)
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     gaps = F.zip_with("profile", "mean", lambda share, mean: share - mean)
     distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-    return assigned.join(F.broadcast(means), "segment").select(
-        "account_id", "events", "segment", distance.alias("distance")
-    )
+    # The broadcast has one row per segment.
+    with_means = assigned.join(F.broadcast(means), "segment")
+    return with_means.select("account_id", "events", "segment", distance.alias("distance"))
 
 
 def usage_profiles(raw: RawTables, min_events: int) -> DataFrame:
-    """Each known account's usage ``events``, and its ``profile``: their share for each feature by name."""
+    """Each known account's usage ``events``, and its ``profile``: their share for each feature by name.
+
+    The lists here have one entry per feature of the product, however many accounts and events there are.
+    """
     usage = raw.feature_usage.where(F.col("feature_name").isNotNull())
     features = usage.select("feature_name").distinct().agg(F.sort_array(F.collect_list("feature_name")))
-    profile = F.transform("features", lambda name: or_zero(F.try_element_at("counts", name)) / F.col("events"))
+    counts = F.map_from_entries(F.collect_list(F.struct("feature_name", "events")))
+    shares = F.transform("features", lambda name: or_zero(F.try_element_at("counts", name)) / F.col("events"))
     return (
-        with_account(usage, raw.subscriptions)
-        .groupBy("account_id", "feature_name")
-        .count()
+        per_account(usage.withColumn("events", F.lit(1)), raw.subscriptions, "feature_name", events=F.sum)
         .groupBy("account_id")
-        .agg(*named(events=F.sum("count"), counts=F.map_from_entries(F.collect_list(F.struct("feature_name", "count")))))
+        .agg(*named(events=F.sum("events"), counts=counts))
         .where(F.col("events") >= min_events)
         .join(raw.accounts.select("account_id"), "account_id")
         .withColumn("features", features.scalar())
-        .select("account_id", "events", profile.alias("profile"))
+        .select("account_id", "events", shares.alias("profile"))
     )
 
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, predictionCol="segment", initSteps=4, maxIter=100, tol=1e-5, seed=seed).fit(points)
+        k_means = KMeans(k=segments, predictionCol="segment", initSteps=4, maxIter=100, tol=1e-5, seed=seed)
+        return k_means.fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

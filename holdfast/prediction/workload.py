@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, or_zero, total, whole_report
 from holdfast.functions.dates import days_between
 from holdfast.models.staging import distinct_tickets
-from holdfast.operators.reshape import union_all
-from holdfast.session import literal_rows
+from holdfast.operators.reshape import literal_rows, union_all
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import PRIORITIES
 
@@ -36,7 +35,7 @@ def support_workload_forecast(
     tickets = RawTables(spark, source).support_tickets
     tickets = tickets.where(F.col("priority").isin(*PRIORITIES) & (F.col("submitted_at") <= last))
     submitted = distinct_tickets(tickets, "priority", F.col("submitted_at").alias("day"))
-    horizon = literal_rows(spark, [(level,) for level in PRIORITIES], {"priority": "string"}).withColumn(
+    horizon = literal_rows(spark, [(level,) for level in PRIORITIES], "priority string").withColumn(
         "day", F.explode(F.sequence(F.lit(first), F.lit(last)))
     )
     daily = (

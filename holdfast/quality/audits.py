@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, total
+from holdfast.functions.business import is_active, is_cancellation
 from holdfast.functions.dates import days_between
 from holdfast.models.graph import Models
 from holdfast.operators.joins import lookup_join
@@ -47,12 +48,12 @@ def orphan_rows_report(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables(spark, source)
 
     def orphans(child: str, key: str, parent: str) -> DataFrame:
-        rows = raw.table(child)
-        unmatched = lookup_join(rows.select(rows.columns[0], key), raw.table(parent).select(key), key, "left_anti")
-        return unmatched.select(
+        row_id = schemas.SCHEMAS[child].names[0]
+        references = raw.table(child).select(row_id, key)
+        return lookup_join(references, raw.table(parent).select(key), key, "left_anti").select(
             *named(
                 child_table=F.lit(child),
-                row_id=F.col(rows.columns[0]),
+                row_id=F.col(row_id),
                 missing_key=F.col(key),
                 problem=F.when(F.isnull(key), "null_key").otherwise("no_parent"),
             )
@@ -119,7 +120,9 @@ def mart_reconciliation(spark: SparkSession, source: Source, warehouse: str | No
         [
             _measured(tables["subscriptions"], mrr_amount=total("mrr_amount")),
             _measured(tables["feature_usage"], usage_count=total("usage_count")),
-            _measured(tables["support_tickets"], ticket_rows=F.count("*"), tickets=F.count_distinct("ticket_id")),
+            _measured(
+                tables["support_tickets"], ticket_rows=F.count("*"), tickets=F.count_distinct("ticket_id")
+            ),
             _measured(tables["churn_events"], churn_events=F.count("*")),
         ]
     ).withColumnRenamed("total", "raw_total")
@@ -134,6 +137,43 @@ def mart_reconciliation(spark: SparkSession, source: Source, warehouse: str | No
     )
 
 
+def account_churn_status(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each account is still a customer, and where its flag, events and subscriptions disagree.
+
+    ``currently_active_corrected`` is true unless the latest event of a known kind is a cancellation. Unlike
+    ``currently_active`` of the churn table, it is therefore true for an account that never left.
+    """
+    raw = RawTables(spark, source)
+    events = (
+        raw.churn_events.where(F.col("is_reactivation").isNotNull())
+        .groupBy("account_id")
+        .agg(
+            F.count_if(is_cancellation()).alias("cancellations"),
+            F.max_by("is_reactivation", F.struct("churn_date", "churn_event_id")).alias("is_on_board"),
+        )
+    )
+    billing = raw.subscriptions.where(is_active()).groupBy("account_id").count()
+    has_cancelled, is_flagged = F.col("cancellations") > 0, F.col("churn_flag")
+    conflict = (
+        F.when(is_flagged & ~has_cancelled, "flag_without_cancellation")
+        .when(~is_flagged & has_cancelled, "cancellation_without_flag")
+        .when(~F.col("is_on_board") & (F.col("count") > 0), "billed_after_cancellation")
+    )
+    return (
+        raw.accounts.join(events, "account_id", "left")
+        .join(billing, "account_id", "left")
+        .fillna({"cancellations": 0, "count": 0, "is_on_board": True})
+        .select(
+            "account_id",
+            "churn_flag",
+            "cancellations",
+            F.col("count").alias("active_subscriptions"),
+            F.col("is_on_board").alias("currently_active_corrected"),
+            conflict.alias("conflict"),
+        )
+    )
+
+
 def _out_of_order(records: DataFrame, record_id: str, **rules: tuple[str, str]) -> DataFrame:
     """One row for each rule whose first date lies before its second."""
     checked = stack(

@@ -1,16 +1,20 @@
-"""Declarative tests of a model's keys: unique, not null, and present in a parent."""
+"""Declarative tests of a model's keys: unique, not null, and present in a parent.
+
+Any number of tests take one pass over each model and one shuffle. Every tested value is counted together
+with its parent's keys, so nothing is joined, and a hot value leaves each task as a single row.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import total_where
-from holdfast.operators.reshape import stack, union_all
+from holdfast.functions.aggregates import named, one_if, total
+from holdfast.operators.reshape import literal_rows, stack, union_all
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 
@@ -18,14 +22,8 @@ UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 ERROR, WARN = "error", "warn"
 PASS, FAIL = "pass", "fail"
 
-RESULT_COLUMNS = {
-    "test_name": "string",
-    "model": "string",
-    "column_name": "string",
-    "test": "string",
-    "failures": "long",
-    "status": "string",
-}
+_TEST_SCHEMA = "test_name string, model string, column_name string, test string"
+RESULT_SCHEMA = f"{_TEST_SCHEMA}, failures bigint, status string"
 
 
 @dataclass(frozen=True)
@@ -38,10 +36,20 @@ class DataTest:
     parent: tuple[str, str] | None = None
     severity: str = ERROR
 
+    def __post_init__(self) -> None:
+        if self.kind not in (UNIQUE, NOT_NULL, RELATIONSHIPS) or self.severity not in (ERROR, WARN):
+            raise ValueError(f"Unknown kind or severity in {self}")
+        if (self.kind == RELATIONSHIPS) != (self.parent is not None):
+            raise ValueError(f"Relationships tests, and only they, need a parent: {self}")
+
     @property
     def name(self) -> str:
         return f"{self.kind}_{self.model}_{self.column}"
 
+    @property
+    def target(self) -> tuple[str, str]:
+        return self.model, self.column
+
 
 def primary_key(model: str, column: str) -> list[DataTest]:
     return [DataTest(UNIQUE, model, column), DataTest(NOT_NULL, model, column)]
@@ -52,60 +60,81 @@ def foreign_key(model: str, column: str, parent: str, parent_column: str | None
     return [DataTest(NOT_NULL, model, column), DataTest(RELATIONSHIPS, model, column, target)]
 
 
-def status_of(failures: Column, severity: str) -> Column:
-    return F.when(failures == 0, PASS).otherwise(WARN if severity == WARN else FAIL)
+def status_of(failures: Column, only_warns: Column | bool) -> Column:
+    return F.when(failures == 0, PASS).when(F.lit(only_warns), WARN).otherwise(FAIL)
 
 
-def run_tests(models: Mapping[str, DataFrame], tests: Iterable[DataTest]) -> DataFrame:
+def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test with its number of failures and its status. A failure never stops other tests.
 
     Failures are the non-null values that repeat (unique), the rows with null (not_null), or the rows whose
-    non-null value the parent lacks (relationships). All tests of a column share one pass over it.
+    non-null value the parent lacks (relationships).
     """
-    by_column = defaultdict(list)
-    for test in tests:
-        by_column[test.model, test.column].append(test)
-    return union_all(
-        _test_column(models, models[model].select(F.col(column).alias("value")), column_tests)
-        for (model, column), column_tests in by_column.items()
+    failing = failing_values(models, tests)
+    descriptions = [(test.name, test.model, test.column, test.kind) for test in tests]
+    declared = literal_rows(failing.sparkSession, descriptions, _TEST_SCHEMA)
+    failures = F.when(F.col("test") == UNIQUE, 1).otherwise(F.col("row_count"))
+    only_warns = F.col("test_name").isin([test.name for test in tests if test.severity == WARN])
+    return (
+        union_all([declared, failing.withColumn("failures", failures)])
+        .groupBy(declared.columns)
+        .agg(total("failures").alias("failures"))
+        .withColumn("status", status_of(F.col("failures"), only_warns))
     )
 
 
-def _test_column(models: Mapping[str, DataFrame], values: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
-    # Counting each value first means that a hot value meets its parent as a single row.
-    if all(test.kind == NOT_NULL for test in tests):
-        values = values.withColumn("count", F.lit(1))
-    else:
-        values = values.groupBy("value").count()
-
-    is_known = F.col("value").isNotNull()
-    failures = []
-    for number, test in enumerate(tests):
-        if test.kind == NOT_NULL:
-            count = total_where(~is_known, "count")
-        elif test.kind == UNIQUE:
-            count = F.count_if(is_known & (F.col("count") > 1))
-        elif test.kind == RELATIONSHIPS:
-            parent, parent_column = test.parent
-            key = f"parent_{number}"
-            keys = models[parent].select(F.col(parent_column).alias(key)).distinct()
-            values = values.join(keys, F.col("value") == F.col(key), "left")
-            count = total_where(is_known & F.isnull(key), "count")
-        else:
-            raise ValueError(f"Unknown kind of data test: {test.kind}")
-        failures.append(count.alias(f"failures_{number}"))
-
-    counted = values.agg(*failures)
-    return counted.select(
-        stack(
-            {
-                "test_name": test.name,
-                "model": test.model,
-                "column_name": test.column,
-                "test": test.kind,
-                "failures": F.col(count),
-                "status": status_of(F.col(count), test.severity),
-            }
-            for test, count in zip(tests, counted.columns)
+def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """One row per test and ``value`` that breaks it, as text, with the number of rows that have it."""
+    if len({test.name for test in tests}) < len(tests):
+        raise ValueError("A column can have only one test of each kind.")
+    # Rows carry the position of their column in this list through the shuffle, not its name.
+    targets = list(dict.fromkeys(test.target for test in tests))
+    is_null = F.isnull("value")
+    breaks = {
+        UNIQUE: ~is_null & (F.col("row_count") > 1),
+        NOT_NULL: is_null & (F.col("row_count") > 0),
+        RELATIONSHIPS: ~is_null & ~F.col("in_parent"),
+    }
+
+    def has_test(kind: str) -> Column:
+        return F.col("target").isin([targets.index(test.target) for test in tests if test.kind == kind])
+
+    broken = [F.when(has_test(kind) & is_broken, kind) for kind, is_broken in breaks.items()]
+    model, column = (F.get(F.lit(list(names)), "target") for names in zip(*targets))
+    return (
+        _count_values(models, tests, targets)
+        .where(F.coalesce(*broken).isNotNull())
+        .withColumn("test", F.explode(F.array(*broken)))
+        .where(F.col("test").isNotNull())
+        .select(
+            *named(test_name=F.concat_ws("_", "test", model, column), model=model, column_name=column),
+            "test",
+            "value",
+            "row_count",
         )
     )
+
+
+def _count_values(
+    models: Mapping[str, DataFrame], tests: Sequence[DataTest], targets: list[tuple[str, str]]
+) -> DataFrame:
+    """Per tested column and value, its ``row_count`` and whether it is ``in_parent``."""
+    sightings = defaultdict(list)
+
+    def sight(model: str, column: str, target: int, row_count: Column | int, in_parent: bool) -> None:
+        value = F.col(column).cast("string")
+        sighting = {"target": target, "value": value, "row_count": row_count, "in_parent": in_parent}
+        sightings[model].append(sighting)
+
+    for number, (model, column) in enumerate(targets):
+        only_nulls_matter = all(test.kind == NOT_NULL for test in tests if test.target == (model, column))
+        sight(model, column, number, one_if(F.isnull(column)) if only_nulls_matter else 1, in_parent=False)
+    for test in tests:
+        if test.parent:
+            sight(*test.parent, targets.index(test.target), row_count=0, in_parent=True)
+    return (
+        union_all(models[model].select(stack(records)) for model, records in sightings.items())
+        .where("row_count > 0 OR in_parent")
+        .groupBy("target", "value")
+        .agg(*named(row_count=F.sum("row_count"), in_parent=F.bool_or("in_parent")))
+    )

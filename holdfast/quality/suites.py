@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.models.graph import Models, models_in
-from holdfast.quality.data_tests import NOT_NULL, DataTest, foreign_key, primary_key, run_tests
+from holdfast.models.graph import MODELS, Models, models_in
+from holdfast.quality.data_tests import (
+    NOT_NULL,
+    WARN,
+    DataTest,
+    failing_values,
+    foreign_key,
+    primary_key,
+    run_tests,
+)
 from holdfast.sources.raw import Source
 from holdfast.sources.warehouse import ANALYTICS, INTERMEDIATE, STAGING
 
@@ -42,8 +51,12 @@ DATA_TESTS = (
 )
 
 
-def declared_tests(models: Collection[str]) -> list[DataTest]:
-    return [test for test in DATA_TESTS if test.model in models]
+def declared_tests(models: Collection[str], warn_only: Collection[str] = ()) -> list[DataTest]:
+    """The tests of these models, with those named in ``warn_only`` lowered to warnings."""
+    if unknown := set(warn_only) - {test.name for test in DATA_TESTS}:
+        raise ValueError(f"No data test is named {', '.join(sorted(unknown))}")
+    tests = [test for test in DATA_TESTS if test.model in models]
+    return [replace(test, severity=WARN) if test.name in warn_only else test for test in tests]
 
 
 def staging_data_tests(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,3 +72,15 @@ def intermediate_data_tests(spark: SparkSession, source: Source) -> DataFrame:
 def warehouse_data_tests(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Test the keys of the seven analytics tables: those stored in ``warehouse``, or else freshly built."""
     return run_tests(Models(spark, source).stored_in(warehouse), declared_tests(models_in(ANALYTICS)))
+
+
+def data_test_results(
+    spark: SparkSession, source: Source, warehouse: str | None = None, warn_only: Collection[str] = ()
+) -> DataFrame:
+    """Run the tests of all three layers at once, to see everything that would stop a guarded build."""
+    return run_tests(Models(spark, source).stored_in(warehouse), declared_tests(MODELS, warn_only))
+
+
+def staging_test_failures(spark: SparkSession, source: Source) -> DataFrame:
+    """Every value that breaks a staging test, with its number of rows: the list to send to the source."""
+    return failing_values(Models(spark, source), declared_tests(models_in(STAGING)))

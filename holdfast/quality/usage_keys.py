@@ -12,8 +12,8 @@ from holdfast.operators.dedupe import keep_latest, repeated_keys
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import union_all
 from holdfast.quality.data_tests import ERROR, WARN, status_of
-from holdfast.session import materialize
 from holdfast.sources.raw import RawTables, Source
+from holdfast.sources.scratch import materialized
 from holdfast.sources.warehouse import QUARANTINE, Warehouse
 
 # The columns that might identify a usage event, and how serious it is if they do not.
@@ -43,9 +43,9 @@ def usage_key_severity_check(spark: SparkSession, source: Source, warehouse: str
     only the quarantined rows need to be looked at again.
     """
     usage = RawTables(spark, source).feature_usage
-    repeated_ids = materialize(repeated_keys(usage, ["usage_id"]).drop("n"), "repeated-usage-ids")
     quarantine = Warehouse(spark, warehouse).table(QUARANTINE, "repeated_usage")
-    suspects = quarantine.replace(lookup_join(usage, repeated_ids, "usage_id", "left_semi"))
+    with materialized(repeated_keys(usage, ["usage_id"]).drop("n"), "repeated-usage-ids") as repeated_ids:
+        suspects = quarantine.replace(lookup_join(usage, repeated_ids, "usage_id", "left_semi"))
     unique_rows = usage.count() - suspects.count()
     return union_all(_judge_key(suspects, unique_rows, key, level) for key, level in CANDIDATE_KEYS.items())
 
@@ -58,6 +58,6 @@ def _judge_key(suspects: DataFrame, unique_rows: int, key: Sequence[str], severi
         distinct_keys=F.count("*") + unique_rows,
         repeated_keys=F.count_if(repeats),
         affected_rows=total_where(repeats, "count"),
-        status=status_of(F.count_if(repeats), severity),
+        status=status_of(F.count_if(repeats), only_warns=severity == WARN),
     )
     return suspects.groupBy(*key).count().agg(*verdict)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import correlation, named, one_if, or_zero
 from holdfast.models.staging import distinct_tickets
-from holdfast.models.usage import per_account, with_account
+from holdfast.models.usage import named_and_dated, per_account, with_account
 from holdfast.operators.periods import to_date_total
 from holdfast.sources.raw import RawTables, Source
 
@@ -55,7 +55,7 @@ def beta_use_correlation(spark: SparkSession, source: Source) -> DataFrame:
 def beta_adoption_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """How each feature gains accounts, month by month, while it is in beta."""
     raw = RawTables(spark, source)
-    beta_usage = raw.feature_usage.where("is_beta_feature AND feature_name IS NOT NULL AND usage_date IS NOT NULL")
+    beta_usage = named_and_dated(raw.feature_usage).where("is_beta_feature")
     first_month = F.min("month").over(Window.partitionBy("feature_name", "account_id"))
     return (
         with_account(beta_usage, raw.subscriptions)
@@ -63,7 +63,11 @@ def beta_adoption_monthly(spark: SparkSession, source: Source) -> DataFrame:
         .count()
         .withColumn("is_new", F.col("month") == first_month)
         .groupBy("feature_name", "month")
-        .agg(*named(beta_events=F.sum("count"), beta_accounts=F.count("*"), new_accounts=F.count_if("is_new")))
+        .agg(
+            F.sum("count").alias("beta_events"),
+            F.count("*").alias("beta_accounts"),
+            F.count_if("is_new").alias("new_accounts"),
+        )
         .withColumn("cumulative_accounts", to_date_total("new_accounts", ["feature_name"], "month"))
     )
 
@@ -72,8 +76,9 @@ def beta_usage_spikes(
     spark: SparkSession, source: Source, lookback_days: int = 14, min_events: int = 3, min_ratio: float = 3.0
 ) -> DataFrame:
     """The days on which a feature's beta events exceed ``min_ratio`` times its recent daily events."""
-    usage = RawTables(spark, source).feature_usage.where("feature_name IS NOT NULL AND usage_date IS NOT NULL")
-    before = Window.partitionBy("feature_name").orderBy(F.unix_date("usage_date")).rangeBetween(-lookback_days, -1)
+    usage = named_and_dated(RawTables(spark, source).feature_usage)
+    timeline = Window.partitionBy("feature_name").orderBy(F.unix_date("usage_date"))
+    before = timeline.rangeBetween(-lookback_days, -1)
     at_this_rate = F.col("beta_events") * lookback_days
     return (
         usage.groupBy("feature_name", "usage_date")
@@ -86,15 +91,16 @@ def beta_usage_spikes(
 
 
 def _beta_use_by_account(raw: RawTables) -> DataFrame:
-    """``beta_share``, mean satisfaction ``csat`` and ``upgraded`` (1 or 0) of each known account with usage."""
+    """``beta_share``, mean score ``csat`` and ``upgraded`` (1 or 0) of each known account with usage."""
     usage = raw.feature_usage.withColumns({"events": F.lit(1), "beta_events": one_if("is_beta_feature")})
     scored = raw.support_tickets.where(F.col("satisfaction_score").isNotNull())
     scores = distinct_tickets(scored, "account_id", "satisfaction_score")
+    satisfaction = scores.groupBy("account_id").agg(F.avg("satisfaction_score").alias("csat"))
     upgrades = raw.subscriptions.groupBy("account_id").agg(F.max(one_if("upgrade_flag")).alias("upgraded"))
     return (
         per_account(usage, raw.subscriptions, events=F.sum, beta_events=F.sum)
         .withColumn("beta_share", F.col("beta_events") / F.col("events"))
         .join(raw.accounts.select("account_id"), "account_id")
         .join(upgrades, "account_id")
-        .join(scores.groupBy("account_id").agg(F.avg("satisfaction_score").alias("csat")), "account_id", "left")
+        .join(satisfaction, "account_id", "left")
     )

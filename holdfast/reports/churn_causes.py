@@ -20,7 +20,9 @@ def churn_reason_by_plan_tier(spark: SparkSession, source: Source) -> DataFrame:
     raw = RawTables(spark, source)
     events = raw.churn_events.where(is_cancellation()).withColumn("cancellations", F.lit(1))
     tiers = raw.accounts.select("account_id", "plan_tier")
-    counts = join_and_aggregate(events, tiers, "account_id", ["plan_tier", "reason_code"], {"cancellations": F.sum})
+    counts = join_and_aggregate(
+        events, tiers, "account_id", by=["plan_tier", "reason_code"], measures={"cancellations": F.sum}
+    )
     cancellations = F.sum("cancellations")
     overall_share = cancellations.over(Window.partitionBy("reason_code")) / cancellations.over(whole_report())
     return counts.withColumns(
@@ -61,9 +63,10 @@ def plan_change_churn_lead(
             total_where(F.col("churn_date").isNotNull(), "count").alias("followed_by_churn"),
         )
     )
-    rate = F.col("followed_by_churn") / F.col("subscription_count")
-    overall = F.sum("followed_by_churn").over(whole_report()) / F.sum("subscription_count").over(whole_report())
-    return outcomes.withColumns({"churn_rate": rate, "lift": F.try_divide(rate, overall)})
+    followed, taken = F.col("followed_by_churn"), F.col("subscription_count")
+    rate = followed / taken
+    overall_rate = F.sum(followed).over(whole_report()) / F.sum(taken).over(whole_report())
+    return outcomes.withColumns({"churn_rate": rate, "lift": F.try_divide(rate, overall_rate)})
 
 
 def churn_reason_by_auto_renew(spark: SparkSession, source: Source) -> DataFrame:
@@ -72,7 +75,8 @@ def churn_reason_by_auto_renew(spark: SparkSession, source: Source) -> DataFrame
     Without a log of failed payments, this is the nearest that the data gets to involuntary churn.
     """
     raw = RawTables(spark, source)
-    events = raw.churn_events.where(is_cancellation()).groupBy("account_id", "churn_date", "reason_code").count()
+    cancellations = raw.churn_events.where(is_cancellation())
+    events = cancellations.groupBy("account_id", "churn_date", "reason_code").count()
     starts = keep_latest(raw.subscriptions, ["account_id", "start_date"], ["subscription_id"])
     settings = starts.select("account_id", "start_date", "auto_renew_flag")
     renewal = (

@@ -52,7 +52,10 @@ def daily_weekly_active_accounts(spark: SparkSession, source: Source) -> DataFra
     days = active_periods(raw.feature_usage, raw.subscriptions, day_number("usage_date"))
     block, bits, nothing = F.col("block"), F.col("bits"), F.lit(0).cast("long")
     in_own_and_next_block = stack(
-        [{"block": block, "own": bits, "before": nothing}, {"block": block + 1, "own": nothing, "before": bits}]
+        [
+            {"block": block, "own": bits, "before": nothing},
+            {"block": block + 1, "own": nothing, "before": bits},
+        ]
     )
     weeks = (
         days.select("account_id", in_own_and_next_block)
@@ -71,13 +74,14 @@ def daily_weekly_active_accounts(spark: SparkSession, source: Source) -> DataFra
 def feature_adoption_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of all accounts that have used each feature, and the feature's rank by it."""
     raw = RawTables(spark, source)
-    known_owners = lookup_join(owners(raw.subscriptions), raw.accounts.select("account_id"), "account_id", "left_semi")
-    used = raw.feature_usage.select("subscription_id", "feature_name").where(F.col("feature_name").isNotNull())
+    accounts = raw.accounts.select("account_id")
+    known_owners = lookup_join(owners(raw.subscriptions), accounts, "account_id", "left_semi")
+    used = raw.feature_usage.where("feature_name IS NOT NULL").select("subscription_id", "feature_name")
     return (
         lookup_join(used, known_owners, "subscription_id", "left")
         .groupBy("feature_name")
         .agg(F.count_distinct("account_id").alias("adopting_accounts"))
-        .withColumn("adoption_rate", F.try_divide("adopting_accounts", raw.accounts.agg(F.count("*")).scalar()))
+        .withColumn("adoption_rate", F.try_divide("adopting_accounts", accounts.agg(F.count("*")).scalar()))
         .withColumn("adoption_rank", F.rank().over(whole_report().orderBy(F.desc("adopting_accounts"))))
     )
 
@@ -114,9 +118,9 @@ def early_usage_threshold(spark: SparkSession, source: Source, first_days: int =
         "churn_rate_at_or_above": rising.rowsBetween(0, Window.unboundedFollowing),
         "churn_rate_below": rising.rowsBetween(Window.unboundedPreceding, -1),
     }
-    return buckets.withColumns(
-        {name: F.sum("churned_accounts").over(span) / F.sum("account_count").over(span) for name, span in spans.items()}
-    )
+    churned, everyone = F.sum("churned_accounts"), F.sum("account_count")
+    rates = {name: churned.over(span) / everyone.over(span) for name, span in spans.items()}
+    return buckets.withColumns(rates)
 
 
 def usage_decline_watchlist(

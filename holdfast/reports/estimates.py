@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, whole_report
 from holdfast.functions.bitsets import explode_bitset
 from holdfast.functions.dates import day_number, numbered_day
-from holdfast.models.usage import active_periods, with_account
+from holdfast.models.usage import active_periods, named_and_dated, with_account
 from holdfast.sources.raw import RawTables, Source
 
 # HyperLogLog sketches have 2 ** 12 registers, for a standard error of 1.6%.
@@ -24,10 +24,9 @@ ROLLING_DAYS = {"approx_wau": 7, "approx_mau": 30}
 def approx_feature_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many distinct accounts use each feature in each month."""
     raw = RawTables(spark, source)
-    usage = raw.feature_usage.where("feature_name IS NOT NULL AND usage_date IS NOT NULL")
     accounts = F.hll_sketch_estimate(F.hll_sketch_agg("account_id", SKETCH_PRECISION))
     return (
-        with_account(usage, raw.subscriptions)
+        with_account(named_and_dated(raw.feature_usage), raw.subscriptions)
         .groupBy("feature_name", F.trunc("usage_date", "month").alias("month"))
         .agg(*named(events=F.count("*"), approx_accounts=accounts))
     )
@@ -39,19 +38,22 @@ def approx_rolling_active_accounts(spark: SparkSession, source: Source) -> DataF
     There is one sketch per day, and any span is the union of its days' sketches.
     """
     raw = RawTables(spark, source)
-    days = explode_bitset(active_periods(raw.feature_usage, raw.subscriptions, day_number("usage_date")), "day")
-    sketches = days.groupBy("day").agg(F.hll_sketch_agg("account_id", SKETCH_PRECISION).alias("accounts"))
-    spans = {name: whole_report().orderBy("day").rangeBetween(1 - length, 0) for name, length in ROLLING_DAYS.items()}
-    return sketches.select(
-        numbered_day("day").alias("activity_date"),
-        *[F.hll_sketch_estimate(F.hll_union_agg("accounts").over(span)).alias(name) for name, span in spans.items()],
-    )
+    active = active_periods(raw.feature_usage, raw.subscriptions, day_number("usage_date"))
+    sketch = F.hll_sketch_agg("account_id", SKETCH_PRECISION)
+    sketches = explode_bitset(active, "day").groupBy("day").agg(sketch.alias("accounts"))
+
+    def in_last(days: int) -> Column:
+        span = whole_report().orderBy("day").rangeBetween(1 - days, 0)
+        return F.hll_sketch_estimate(F.hll_union_agg("accounts").over(span))
+
+    estimates = [in_last(days).alias(name) for name, days in ROLLING_DAYS.items()]
+    return sketches.select(numbered_day("day").alias("activity_date"), *estimates)
 
 
 def approx_usage_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """About how long typical and extreme usage events of each feature take."""
-    usage = RawTables(spark, source).feature_usage
-    quantiles = F.percentile_approx("usage_duration_secs", list(DURATION_QUANTILES.values()), QUANTILE_ACCURACY)
+    usage, levels = RawTables(spark, source).feature_usage, list(DURATION_QUANTILES.values())
+    quantiles = F.percentile_approx("usage_duration_secs", levels, QUANTILE_ACCURACY)
     return (
         usage.where("feature_name IS NOT NULL AND usage_duration_secs IS NOT NULL")
         .groupBy("feature_name")

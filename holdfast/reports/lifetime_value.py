@@ -63,7 +63,8 @@ def reactivation_effectiveness(spark: SparkSession, source: Source, as_of: date
         *named(returned=F.bool_or("is_reactivation"), left_again=last_cancellation > first_return)
     )
     values = raw.subscriptions.groupBy("account_id").agg(F.sum(lifetime_value(as_of)).alias("value"))
-    group = F.when(F.col("returned"), "reactivated").when(~F.col("returned"), "churned").otherwise("never_churned")
+    returned = F.col("returned")
+    group = F.when(returned, "reactivated").when(~returned, "churned").otherwise("never_churned")
     return (
         raw.accounts.join(histories, "account_id", "left")
         .join(values, "account_id", "left")

@@ -1,4 +1,4 @@
-"""How customers move between trials, plans and tiers."""
+"""How customers move between plans and tiers."""
 
 from __future__ import annotations
 
@@ -7,40 +7,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, share_of, total
 from holdfast.functions.business import is_active
-from holdfast.functions.dates import days_between, latest_on_or_before
-from holdfast.operators.dedupe import one_row_per_day
+from holdfast.functions.dates import latest_on_or_before
+from holdfast.operators.dedupe import one_row_per_day, without_hot_copies
 from holdfast.operators.history import extract_dates
 from holdfast.operators.joins import as_of_join
 from holdfast.sources.raw import RawTables, Source
 
 
-def trial_conversion_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of trial accounts that later start a paid subscription, by referral channel."""
-    raw = RawTables(spark, source)
-    start, is_trial = F.col("start_date"), F.col("is_trial")
-    trials = (
-        raw.subscriptions.select("account_id", start, is_trial)
-        .distinct()
-        .withColumn("trial_start", F.min(F.when(is_trial, start)).over(Window.partitionBy("account_id")))
-        .where(F.col("trial_start").isNotNull())
-        .withColumn("days", days_between("trial_start", start))
-        .groupBy("account_id")
-        .agg(F.min(F.when(~is_trial & (F.col("days") > 0), F.col("days"))).alias("days_to_convert"))
-    )
-    return (
-        raw.accounts.join(trials, "account_id")
-        .groupBy("referral_source")
-        .agg(
-            *named(
-                trial_accounts=F.count("*"),
-                converted_accounts=F.count("days_to_convert"),
-                conversion_rate=F.count("days_to_convert") / F.count("*"),
-                avg_days_to_convert=F.avg("days_to_convert"),
-            )
-        )
-    )
-
-
 def downgrade_share_by_billing_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Whether annual subscriptions are downgraded less often than monthly ones."""
     subscriptions = RawTables(spark, source).subscriptions
@@ -81,7 +54,8 @@ def upgrade_funnel_by_industry(spark: SparkSession, source: Source) -> DataFrame
 
 def plan_tier_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """The moves between plan tiers, staying included, from each account's appearance to its next."""
-    extracts = RawTables(spark, source).account_extracts.select("account_id", "extract_date", "plan_tier", "seats")
+    raw = RawTables(spark, source)
+    extracts = raw.account_extracts.select("account_id", "extract_date", "plan_tier", "seats")
     timeline = Window.partitionBy("account_id").orderBy("extract_date")
     moves = one_row_per_day(extracts, "account_id", "extract_date").withColumns(
         {
@@ -96,7 +70,8 @@ def plan_tier_transitions(spark: SparkSession, source: Source) -> DataFrame:
         moves.where("seen_before")
         .groupBy(*origin, "to_tier")
         .agg(*named(account_count=F.count("*"), seat_change=total("seat_change")))
-        .select(*origin, "to_tier", "account_count", share_of("account_count", *origin).alias("share"), "seat_change")
+        .withColumn("share", share_of("account_count", *origin))
+        .select(*origin, "to_tier", "account_count", "share", "seat_change")
     )
 
 
@@ -106,8 +81,9 @@ def usage_by_plan_at_the_time(spark: SparkSession, source: Source) -> DataFrame:
     A tier can change only on an extract date, so usage is first summed between those dates.
     """
     raw = RawTables(spark, source)
-    tiers = raw.subscription_extracts.select("subscription_id", "extract_date", "plan_tier").distinct()
-    period = latest_on_or_before("usage_date", extract_dates(raw.subscription_extracts))
+    extracts = raw.subscription_extracts.select("subscription_id", "extract_date", "plan_tier")
+    tiers = without_hot_copies(extracts, "subscription_id")
+    period = latest_on_or_before("usage_date", extract_dates(extracts))
     usage = (
         raw.feature_usage.where(F.col("usage_date").isNotNull())
         .groupBy("subscription_id", *named(month=F.trunc("usage_date", "month"), period=period))

@@ -24,9 +24,10 @@ def logo_churn_monthly(spark: SparkSession, source: Source, as_of: date = DEFAUL
     """Of the accounts that were paying when a month began, the share that cancelled in it."""
     raw = RawTables(spark, source)
     changes = mrr_changes(raw.subscriptions, as_of)
-    cancelled = dated_cancellations(raw.churn_events).select("account_id", month_number("churn_date").alias("month"))
+    cancellations = dated_cancellations(raw.churn_events)
+    cancelled = cancellations.select("account_id", month_number("churn_date").alias("month")).distinct()
     paid = changes.select("account_id", F.col("month").alias("since"), "mrr")
-    lost = as_of_join(cancelled.distinct(), paid, "account_id", "month", "since", same_day=False).where("mrr > 0")
+    lost = as_of_join(cancelled, paid, "account_id", "month", "since", same_day=False).where("mrr > 0")
     monthly = (
         union_all([changes.withColumn("paying", paying_accounts_change()), lost.withColumn("lost", F.lit(1))])
         .groupBy("month")
@@ -73,7 +74,7 @@ def account_survival_curve(spark: SparkSession, source: Source, as_of: date = DE
     An account that has not cancelled by ``as_of`` is at risk for as long as it has been observed.
     """
     raw = RawTables(spark, source)
-    accounts = raw.accounts.where(F.col("signup_date") <= as_of).select("account_id", "plan_tier", "signup_date")
+    accounts = raw.accounts.where(F.col("signup_date") <= as_of)
     cancellations = dated_cancellations(raw.churn_events).where(F.col("churn_date") <= as_of).distinct()
     tenure = days_between("signup_date", F.coalesce("churn_date", F.lit(as_of)))
     leaving = (

@@ -52,10 +52,11 @@ def revenue_dashboard_rollup(spark: SparkSession, source: Source, as_of: date =
         "lifetime_value": total(lifetime_value(as_of)),
     }
     sums = [F.sum(name).alias(name) for name in measures]
+    tiers_of_account = Window.partitionBy("account_id").orderBy("plan_tier")
     finest = (
         raw.subscriptions.groupBy("account_id", "plan_tier")
         .agg(*named(**measures))
-        .withColumn("is_first", F.row_number().over(Window.partitionBy("account_id").orderBy("plan_tier")) == 1)
+        .withColumn("is_first", F.row_number().over(tiers_of_account) == 1)
         .join(raw.accounts.select("account_id", "industry", "country"), "account_id")
         .groupBy(*dimensions.values())
         .agg(*sums, *named(in_tier=F.count("*"), first_in_tier=F.count_if("is_first")))
@@ -65,5 +66,12 @@ def revenue_dashboard_rollup(spark: SparkSession, source: Source, as_of: date =
     return (
         finest.cube(*dimensions.values())
         .agg(*sums, *named(**totalled_over, account_count=account_count))
-        .select(*dimensions, *dimensions.values(), "subscription_count", "account_count", "active_mrr", "lifetime_value")
+        .select(
+            *dimensions,
+            *dimensions.values(),
+            "subscription_count",
+            "account_count",
+            "active_mrr",
+            "lifetime_value",
+        )
     )

@@ -37,15 +37,16 @@ def mrr_bridge_monthly(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 
 def nrr_by_segment(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Monthly net revenue retention by plan tier and industry, over the accounts that paid the month before."""
+    """Monthly net revenue retention by plan tier and industry, among accounts that paid the month before."""
     raw, segment = RawTables(spark, source), ["plan_tier", "industry"]
     bridge = _bridge(mrr_changes(raw.subscriptions, as_of).join(raw.accounts, "account_id"), segment, as_of)
-    return bridge.where("base_accounts > 0").select(
-        "month", *segment, "base_accounts", "starting_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr", "nrr"
-    )
+    amounts = ["starting_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr"]
+    return bridge.where("base_accounts > 0").select("month", *segment, "base_accounts", *amounts, "nrr")
 
 
-def revenue_cohorts_by_referral(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def revenue_cohorts_by_referral(
+    spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """The recurring revenue of each signup month and referral channel, followed month by month."""
     raw, cohort = RawTables(spark, source), ["cohort", "referral_source"]
     members = raw.accounts.dropna(subset="signup_date").withColumn("cohort", month_number("signup_date"))
@@ -54,7 +55,8 @@ def revenue_cohorts_by_referral(spark: SparkSession, source: Source, as_of: date
     changes = (
         mrr_changes(raw.subscriptions, as_of)
         .join(members, "account_id")
-        .select(*cohort, "mrr_change", *named(month=F.greatest("month", "cohort"), paying=paying_accounts_change()))
+        .withColumns({"month": F.greatest("month", "cohort"), "paying": paying_accounts_change()})
+        .select(*cohort, "month", "mrr_change", "paying")
     )
     monthly = (
         union_all([joinings, changes])
@@ -110,8 +112,10 @@ def revenue_churn_monthly(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("period_start", "seen_next")
         .agg(*[F.sum(name).alias(name) for name in ("started", "ended", "lowered")])
     )
-    later_extracts = whole_report().orderBy(F.unix_date("period_start").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    latest_first = whole_report().orderBy(F.unix_date("period_start").desc())
+    later_extracts = latest_first.rangeBetween(Window.unboundedPreceding, -1)
     is_present = F.equal_null("seen_next", "period_end")
+    lost = F.col("churned_mrr") + F.col("downgrade_mrr")
     return (
         steps.withColumn("period_end", F.min("period_start").over(later_extracts))
         .where(F.col("period_end").isNotNull())
@@ -124,7 +128,7 @@ def revenue_churn_monthly(spark: SparkSession, source: Source) -> DataFrame:
                 missing_mrr=total_where(~is_present, "started"),
             )
         )
-        .withColumn("revenue_churn_rate", F.try_divide(F.col("churned_mrr") + F.col("downgrade_mrr"), "starting_mrr"))
+        .withColumn("revenue_churn_rate", F.try_divide(lost, "starting_mrr"))
     )
 
 

@@ -1,21 +1,8 @@
-WITH trials AS (
-    SELECT account_id, min(start_date) AS trial_start
-    FROM subscriptions
-    WHERE is_trial AND start_date IS NOT NULL
-    GROUP BY 1
-),
-outcomes AS (
-    SELECT t.account_id, min(start_date - trial_start) AS days_to_convert
-    FROM trials t
-    LEFT JOIN subscriptions s ON s.account_id = t.account_id AND NOT is_trial AND start_date > trial_start
-    GROUP BY 1
-)
 SELECT
     referral_source,
     count(*) AS trial_accounts,
-    count(days_to_convert) AS converted_accounts,
+    count(converted_on) AS converted_accounts,
     converted_accounts / trial_accounts AS conversion_rate,
-    avg(days_to_convert) AS avg_days_to_convert
-FROM accounts
-JOIN outcomes USING (account_id)
+    avg(converted_on - trial_start) AS avg_days_to_convert
+FROM $trial_outcomes
 GROUP BY 1

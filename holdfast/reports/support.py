@@ -21,8 +21,8 @@ from holdfast.operators.periods import fill_gaps, to_date_total
 from holdfast.operators.reshape import stack
 from holdfast.operators.running import exact_percentiles, running_totals
 from holdfast.operators.skew import has_hot_key
-from holdfast.session import materialize
 from holdfast.sources.raw import RawTables, Source
+from holdfast.sources.scratch import materialize
 
 PRESSING_PRIORITIES = ("high", "urgent")
 
@@ -59,17 +59,21 @@ def support_tipping_point(
     telling = raw.support_tickets.where("account_id IS NOT NULL AND submitted_at IS NOT NULL").where(
         F.col(_SCORE).isNotNull() | F.col("escalation_flag")
     )
-    so_far = running_totals(
-        distinct_tickets(telling, "account_id", "submitted_at", _SCORE, "escalation_flag"),
-        ["account_id"],
-        in_order,
-        {"points": F.col(_SCORE), "scores": one_if(F.isnotnull(_SCORE)), "escalations": one_if("escalation_flag")},
-        has_hot_key(telling, ["account_id"]),
-    )
-    is_unhappy, is_escalating = F.try_divide("points", "scores") < min_csat, F.col("escalations") > max_escalations
+    tickets = distinct_tickets(telling, "account_id", "submitted_at", _SCORE, "escalation_flag")
+    amounts = {
+        "points": F.col(_SCORE),
+        "scores": one_if(F.isnotnull(_SCORE)),
+        "escalations": one_if("escalation_flag"),
+    }
+    so_far = running_totals(tickets, ["account_id"], in_order, amounts, has_hot_key(telling, ["account_id"]))
+    is_unhappy = F.try_divide("points", "scores") < min_csat
+    is_escalating = F.col("escalations") > max_escalations
     cause = F.when(is_unhappy & is_escalating, "both").when(is_unhappy, "low_csat").otherwise("escalations")
     triggers = keep_first(so_far.where(is_unhappy | is_escalating), ["account_id"], in_order).select(
-        "account_id", *named(trigger_ticket_id=F.col("ticket_id"), trigger_date=F.col("submitted_at"), cause=cause)
+        "account_id",
+        F.col("ticket_id").alias("trigger_ticket_id"),
+        F.col("submitted_at").alias("trigger_date"),
+        cause.alias("cause"),
     )
     followed = with_next_cancellation(triggers, "trigger_date", raw.churn_events, within_days=60)
     return followed.withColumn("churned_within_60_days", F.col("churn_date").isNotNull())
@@ -121,7 +125,8 @@ def support_latency_by_seats(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     percents = {"p50_resolution_hours": 50, "p90_resolution_hours": 90}
-    return means.join(exact_percentiles(by_hours, "segment", _HOURS, "tickets", percents), "segment", "left").select(
+    percentiles = exact_percentiles(by_hours, "segment", _HOURS, "tickets", percents)
+    return means.join(percentiles, "segment", "left").select(
         "segment.*", "ticket_count", "avg_resolution_hours", *percents, "avg_first_response_minutes"
     )
 
@@ -130,6 +135,7 @@ def support_workload_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """Tickets, escalations and hours per month and priority, with the change from the month before."""
     dated = RawTables(spark, source).support_tickets.where(F.col("submitted_at").isNotNull())
     month_before = Window.partitionBy("priority").orderBy(month_number("month")).rangeBetween(-1, -1)
+    previous_count = or_zero(F.sum("ticket_count").over(month_before))
     return (
         distinct_tickets(dated, "account_id", "submitted_at", "priority", "escalation_flag", _HOURS)
         .groupBy(F.trunc("submitted_at", "month").alias("month"), "priority")
@@ -141,7 +147,7 @@ def support_workload_monthly(spark: SparkSession, source: Source) -> DataFrame:
                 resolution_hours=total(_HOURS),
             )
         )
-        .withColumn("ticket_change", F.col("ticket_count") - or_zero(F.sum("ticket_count").over(month_before)))
+        .withColumn("ticket_change", F.col("ticket_count") - previous_count)
     )
 
 

@@ -1,29 +1,25 @@
-"""The Spark session and what jobs need around it: shared scratch space and concurrent actions."""
+"""The Spark session, and running a few of its actions at once."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_DIR_SETTING = "spark.checkpoint.dir"
-
 # Results depend on none of these. Master, memory and shuffle partitions belong to the deployment.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A build generates more classes than the default of 100, and every evicted one is compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,37 +30,6 @@ def build_session(app_name: str = "holdfast", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_DIR_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
-    return context.getCheckpointDir()
-
-
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark).rstrip('/')}/holdfast/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into shared storage and read them back.
-
-    Unlike a cache, the copy survives the loss of executors, and Spark knows its true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -75,22 +40,3 @@ def run_concurrently(
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: Mapping[str, str]) -> DataFrame:
-    """A handful of Python tuples as a DataFrame, without starting Python workers.
-
-    ``columns`` maps each column name to its type.
-    """
-
-    def record(row: Sequence) -> Column:
-        return F.struct(
-            *[F.lit(value).cast(kind).alias(name) for value, (name, kind) in zip(row, columns.items())]
-        )
-
-    records = [record(row) for row in rows or [[None] * len(columns)]]
-    return spark.range(1 if rows else 0, numPartitions=1).select(F.inline(F.array(*records)))
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return literal_rows(spark, [], {field.name: field.dataType.simpleString() for field in schema})

@@ -1,95 +1,119 @@
 """Strict typing of delivered CSV lines.
 
 Spark's CSV reader is forgiving in ways that corrupt a load quietly: it accepts stray and unclosed quotes,
-and spellings such as ``1e3`` or ``2025-1-5``. These expressions accept RFC 4180 records in the delivery's
-own formats and nothing else, judge every line on its own, and say what is wrong with the others.
+and spellings such as ``1e3`` or ``2025-1-5``. Here one pattern per table accepts RFC 4180 records in the
+delivery's own formats and nothing else. Every line is judged on its own; only good lines are converted, and
+only bad ones are searched for what is wrong with them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from holdfast.sources.schemas import DATE, FLAG, NUMBER, TEXT, TIMESTAMP, WHOLE
 
-# The verdicts on lines that are not rejected.
-GOOD, HEADER = "good", "header"
-
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
+
+# The days that exist: 1 to 28 of any month, 29 and 30 outside February, 31 in long months, and leap days.
+_EVERY_YEAR = r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_MULTIPLE_OF_FOUR = r"(?:[02468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d(?!00){_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DAY = rf"(?!0000)(?:\d{{4}}-(?:{_EVERY_YEAR})|(?:{_LEAP_YEAR})-02-29)"
 
-# How each type is spelled. Whether a well-spelled date exists is left to the cast.
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+# How the values of each type but text are spelled.
 _SPELLINGS = {
-    WHOLE: r"-?\d{1,18}",
-    NUMBER: r"-?\d{1,18}(?:\.\d+)?",
+    WHOLE: r"-?\d{1,18}+",
+    NUMBER: r"-?\d{1,18}+(?:\.\d++)?",
     FLAG: r"(?i:true|false)",
     DATE: _DAY,
     TIMESTAMP: rf"{_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
 }
 
 
-def header_of(schema: StructType) -> str:
-    return ",".join(schema.names)
-
+def typed_rows(lines: DataFrame, schema: StructType, required: Collection[str] = ()) -> DataFrame:
+    """The good lines as rows of ``schema``, each after the ``line_id`` and ``file_name`` it came from.
 
-def parse_lines(lines: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
-    """Add to each ``line`` the typed columns of ``schema`` and a ``verdict``.
-
-    The verdict is ``GOOD``, ``HEADER`` or the first reason to reject the line. An empty field is null, even
-    if quoted, which the ``required`` columns may not be.
+    An empty field is null, even if quoted. A line is not good if a ``required`` column is null.
     """
-    texts = {name: F.col(f"_{name}_text") for name in schema.names}
-    typed = (
-        lines.withColumn("_fields", _split(F.col("line")))
-        .withColumns({f"_{name}_text": _unquote(F.get("_fields", place)) for place, name in enumerate(texts)})
-        .withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schema})
-    )
-    verdict = (
-        F.when(F.col("line") == header_of(schema), HEADER)
-        .when(F.col("_fields").isNull(), "misplaced quote or line break")
-        .when(F.size("_fields") < len(schema), "too few fields")
-        .when(F.size("_fields") > len(schema), "too many fields")
+    good = lines.where(_is_record_of(schema, required)).withColumn("_fields", _split(F.col("line")))
+    values = [
+        _convert(F.get("_fields", place), field.dataType).alias(field.name)
+        for place, field in enumerate(schema)
+    ]
+    return good.select("line_id", "file_name", *values)
+
+
+def rejected_lines(
+    lines: DataFrame, schemas: Mapping[str, StructType], required: Collection[str] = ()
+) -> DataFrame:
+    """The lines that are neither good nor headers under their table's schema, each with the ``reason``."""
+    is_good, reason = F.lit(False), F.lit("unknown table")
+    for table, schema in schemas.items():
+        is_meant = F.col("source_table") == table
+        is_good |= is_meant & _is_record_of(schema, required)
+        reason = F.when(is_meant, _first_fault("_fields", schema, required)).otherwise(reason)
+    fields = F.when(_matches(F.col("line"), _RECORD), _split(F.col("line")))
+    return (
+        lines.where(~is_good & ~is_header(schemas))
+        .withColumn("_fields", fields)
+        .select("line_id", "source_table", "file_name", "line", reason.alias("reason"))
     )
-    for name, text in texts.items():
-        verdict = verdict.when(text.isNotNull() & F.col(name).isNull(), f"invalid {name}")
-    for name in required:
-        verdict = verdict.when(F.col(name).isNull(), f"missing {name}")
-    # Filters are not pushed through a generator, which keeps Spark from parsing a line again for each.
-    record = F.struct(*schema.names, verdict.otherwise(GOOD).alias("verdict"))
-    return typed.select(*lines.columns, F.inline(F.array(record)))
 
 
-def good_rows(parsed: DataFrame) -> DataFrame:
-    """The typed rows, each with the ``line_id`` and ``file_name`` it came from."""
-    return parsed.where(F.col("verdict") == GOOD).drop("source_table", "line", "verdict")
+def is_header(schemas: Mapping[str, StructType]) -> Column:
+    """Of a line: it lists the columns of the table that it is meant for."""
+    found = F.lit(False)
+    for table, schema in schemas.items():
+        found |= (F.col("source_table") == table) & (F.col("line") == ",".join(schema.names))
+    return found
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The lines that are neither good nor headers, each with the ``reason``."""
-    rejected = parsed.where(~F.col("verdict").isin(GOOD, HEADER))
-    return rejected.select("line_id", "source_table", "file_name", "line", F.col("verdict").alias("reason"))
+def _is_record_of(schema: StructType, required: Collection[str]) -> Column:
+    return _matches(F.col("line"), ",".join(_pattern_of(field, required) for field in schema))
+
+
+def _pattern_of(field: StructField, required: Collection[str]) -> str:
+    spelling = _SPELLINGS.get(field.dataType)
+    pattern = _FIELD if field.dataType == TEXT else f'(?:{spelling}|"(?:{spelling})?")?'
+    return _NOT_EMPTY + pattern if field.name in required else pattern
+
+
+def _first_fault(fields: str, schema: StructType, required: Collection[str]) -> Column:
+    fault = (
+        F.when(F.isnull(fields), "misplaced quote or line break")
+        .when(F.size(fields) < len(schema), "too few fields")
+        .when(F.size(fields) > len(schema), "too many fields")
+    )
+    for place, field in enumerate(schema):
+        if field.name in required:
+            fault = fault.when(F.get(fields, place).isin("", '""'), f"missing {field.name}")
+        if field.dataType != TEXT:
+            is_valid = _matches(F.get(fields, place), _pattern_of(field, required))
+            fault = fault.when(~is_valid, f"invalid {field.name}")
+    return fault
 
 
-def _split(line: Column) -> Column:
-    """The fields of a line with their quotes still on; null unless the line is one whole record."""
-    is_plain = ~(line.contains('"') | line.contains("\n") | line.contains("\r"))
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+def _split(record: Column) -> Column:
+    """The fields of a whole record, with their quotes still on."""
+    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(record.contains('"'), quoted_fields).otherwise(F.split(record, ","))
 
 
-def _convert(text: Column, kind: DataType) -> Column:
-    """The value that ``text`` spells, or null if it spells none."""
+def _convert(field: Column, kind: DataType) -> Column:
+    """The value of a well-spelled field; null if it is empty."""
     if kind == TEXT:
-        return text
-    zoned = F.concat(text, F.lit("Z")) if kind == TIMESTAMP else text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[kind]}\z"), zoned.try_cast(kind))
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    text = F.replace(field, F.lit('"'))
+    return (F.concat(text, F.lit("Z")) if kind == TIMESTAMP else text).try_cast(kind)

@@ -4,29 +4,35 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's client for the file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
-    """A folder reached through Hadoop's file system client. It can be added to, never deleted from."""
+    """A folder that can be read and added to, but never deleted from."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._location = locate(spark, self.path)
 
-    def _child(self, name: str):
-        return self._to_path(f"{self.path}/{name}")
+    def _child(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def list(self, subfolder: str) -> list[str]:
-        """Names in ``subfolder``; none if it does not exist."""
+    def names_in(self, subfolder: str) -> list[str]:
+        """The entries of ``subfolder`` in order; none if it does not exist."""
         if not self.has(subfolder):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder))]
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

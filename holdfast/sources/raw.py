@@ -36,14 +36,29 @@ class RawTables:
         schema = SCHEMAS[name]
         if isinstance(self._source, Mapping):
             return self._source[name].to(schema)
-        folder = Folder(self._spark, str(self._source))
         reader = self._spark.read.schema(schema)
-        if folder.has(f"{name}.parquet"):
-            return reader.parquet(f"{folder.path}/{name}.parquet").select(*schema.names)
-        if folder.has(f"{name}.csv"):
+        if self._is_csv(name):
             reader = reader.options(**CSV_OPTIONS, multiLine=name in FREE_TEXT_TABLES)
-            return reader.csv(f"{folder.path}/{name}.csv")
-        return StoredTable(self._spark, f"{folder.path}/{name}").read().select(*schema.names)
+            return reader.csv(f"{self._folder.path}/{name}.csv")
+        return reader.parquet(*self.parquet_paths(name)).select(*schema.names)
+
+    def parquet_paths(self, name: str) -> list[str]:
+        """Where the table's Parquet files lie."""
+        if isinstance(self._source, Mapping) or self._is_csv(name):
+            raise ValueError(f"The raw table {name} is not held in Parquet files.")
+        if self._folder.has(f"{name}.parquet"):
+            return [f"{self._folder.path}/{name}.parquet"]
+        stored = StoredTable(self._spark, f"{self._folder.path}/{name}")
+        if not stored.exists:
+            raise FileNotFoundError(f"{self._folder.path} has no {name}.parquet, {name}.csv or table {name}.")
+        return stored.paths()
+
+    def _is_csv(self, name: str) -> bool:
+        return self._folder.has(f"{name}.csv") and not self._folder.has(f"{name}.parquet")
+
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self._spark, str(self._source))
 
     @cached_property
     def accounts(self) -> DataFrame:

@@ -20,10 +20,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.session import materialize, no_rows, scratch_dir
+from holdfast.operators.reshape import literal_rows
 from holdfast.sources.files import Folder
+from holdfast.sources.scratch import materialized, scratch_dir
 
-# Layers of the warehouse, each a folder of tables.
+# Layers of the warehouse. Each is a folder of tables, except that intermediate models are never stored.
 RAW = "raw"
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
@@ -32,16 +33,17 @@ SNAPSHOTS = "snapshots"
 LIVE = "live"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
+STORED_LAYERS = (RAW, STAGING, ANALYTICS, SNAPSHOTS, LIVE, QUARANTINE, AUDIT)
 
-# The name of each row's partition (letters, digits and dashes), or one name for all rows.
+# Each row's partition (a number, or letters, digits and dashes), or one partition name for all rows.
 Partition = Column | str
 WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "part"
 
 
 def partition_names(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions that the rows fall into."""
-    return {name for (name,) in rows.select(partition).distinct().collect()}
+    """The partitions that the rows fall into; there are no more than the table has folders."""
+    return {str(name) for (name,) in rows.select(partition).distinct().collect()}
 
 
 class StoredTable:
@@ -56,8 +58,8 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        published = [name for name in self._folder.list("versions") if name.endswith(".json")]
-        self._version = json.loads(self._folder.read_text(f"versions/{max(published)}")) if published else {}
+        published = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
+        self._version = json.loads(self._folder.read_text(f"versions/{published[-1]}")) if published else {}
 
     @property
     def exists(self) -> bool:
@@ -73,19 +75,23 @@ class StoredTable:
         """The data folders of each partition, relative to the table."""
         return self._version.get("partitions", {})
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The published rows, of all partitions or of those named."""
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that hold the published rows, of all partitions or of those named."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been published at {self.path}")
-        schema = StructType.fromJson(self._version["schema"])
-        paths = [
+        return [
             f"{self.path}/{folder}"
             for name, folders in self.partitions.items()
             if partitions is None or name in partitions
             for folder in folders
         ]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The published rows, of all partitions or of those named."""
+        paths = self.paths(partitions)
+        schema = StructType.fromJson(self._version["schema"])
         if not paths:
-            return no_rows(self._spark, schema)
+            return literal_rows(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
     def read_beside(self, rows: DataFrame, partition: Column) -> DataFrame:
@@ -123,9 +129,14 @@ class StoredTable:
         if not self.partitions:
             self.append(changes, partition, progress)
             return
-        changes = materialize(changes, "changes")
-        touched = partition_names(changes, partition)
-        self.replace_partitions(combine(self.read(touched), changes), partition, touched, progress)
+        with materialized(changes, "changes") as settled:
+            touched = partition_names(settled, partition)
+            self.replace_partitions(combine(self.read(touched), settled), partition, touched, progress)
+
+    def unused_paths(self) -> list[str]:
+        """The folders of earlier versions and of unfinished writes, for a retention policy to remove."""
+        in_use = {folder.split("/")[1] for folders in self.partitions.values() for folder in folders}
+        return [f"{self.path}/data/{name}" for name in self._folder.names_in("data") if name not in in_use]
 
     def _write(self, rows: DataFrame, partition: Partition) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
@@ -135,7 +146,7 @@ class StoredTable:
         named = rows.withColumn(_PARTITION_COLUMN, partition)
         named.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.path}/{folder}")
         prefix = f"{_PARTITION_COLUMN}="
-        written = [name for name in self._folder.list(folder) if name.startswith(prefix)]
+        written = [name for name in self._folder.names_in(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}
 
     def _publish(self, schema: StructType, partitions: dict[str, list[str]], progress: Any) -> None:
@@ -161,3 +172,8 @@ class Warehouse:
 
     def table(self, layer: str, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{layer}/{name}")
+
+    def tables_in(self, layer: str) -> dict[str, StoredTable]:
+        """The published tables of a layer by name."""
+        tables = {name: self.table(layer, name) for name in Folder(self.spark, self.path).names_in(layer)}
+        return {name: table for name, table in tables.items() if table.exists}

@@ -43,13 +43,16 @@ def stream_escalation_alerts(
         .select("ticket_id", "account_id", "submitted_at")
         .dropna()
     )
-    return consume(escalations, alerts, add, pace).where(F.col("escalated_tickets") >= ALERT_AT).drop("earliest")
+    accounts = consume(escalations, alerts, add, pace)
+    return accounts.where(F.col("escalated_tickets") >= ALERT_AT).drop("earliest")
 
 
 def _advance(stored: DataFrame | None, unseen: DataFrame) -> DataFrame:
     """One row per account that has an escalation; its alert columns are null until it has enough."""
     tickets = unseen
-    tallies = unseen.select("account_id", *named(escalated_tickets=F.lit(1), last_escalation_date=F.col("submitted_at")))
+    tallies = unseen.select(
+        "account_id", *named(escalated_tickets=F.lit(1), last_escalation_date=F.col("submitted_at"))
+    )
     if stored is not None:
         tickets = tickets.unionByName(stored.select("account_id", F.inline("earliest")))
         tallies = tallies.unionByName(stored.select(tallies.columns))
@@ -59,7 +62,8 @@ def _advance(stored: DataFrame | None, unseen: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(*_IN_ORDER))).alias("earliest"))
     )
     totals = tallies.groupBy("account_id").agg(
-        *named(escalated_tickets=F.sum("escalated_tickets"), last_escalation_date=F.max("last_escalation_date"))
+        F.sum("escalated_tickets").alias("escalated_tickets"),
+        F.max("last_escalation_date").alias("last_escalation_date"),
     )
     alert = F.get("earliest", ALERT_AT - 1)
     return totals.join(earliest, "account_id").select(

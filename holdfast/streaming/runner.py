@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.session import no_rows
+from holdfast.operators.reshape import literal_rows
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.warehouse import StoredTable
 
@@ -16,11 +16,17 @@ _BEFORE_FIRST_BATCH = -1
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is consumed. With ``poll_seconds`` it looks for new files that often until it is stopped."""
+    """How a stream is consumed. With ``poll_seconds`` it looks for new files that often until stopped."""
 
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        if self.poll_seconds:
+            return {"processingTime": f"{self.poll_seconds} seconds"}
+        return {"availableNow": True}
+
 
 CATCH_UP = Pace()
 
@@ -46,11 +52,10 @@ def consume(
 
     The checkpoint lies in the table's folder, because neither is of use without the other.
     """
-    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/checkpoint")
-        .trigger(**trigger)
+        .trigger(**pace.trigger)
         .foreachBatch(apply_batch)
         .start()
     )
@@ -59,5 +64,5 @@ def consume(
     finally:
         query.stop()
     if not table.exists:
-        apply_batch(no_rows(stream.sparkSession, stream.schema), _BEFORE_FIRST_BATCH)
+        apply_batch(literal_rows(stream.sparkSession, [], stream.schema), _BEFORE_FIRST_BATCH)
     return table.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.dates import month_partition
-from holdfast.models.staging import with_usage_key
+from holdfast.models.staging import stage
 from holdfast.operators.joins import rows_not_in
 from holdfast.sources.schemas import USAGE_MEASURES
 from holdfast.sources.warehouse import LIVE, Warehouse
@@ -28,7 +28,7 @@ def stream_usage_ingest(
         unseen = batch.distinct()
         if table.exists:
             unseen = rows_not_in(unseen, table.read_beside(batch, by_month), batch.columns)
-        table.append(with_usage_key(unseen), by_month)
+        table.append(stage("feature_usage", unseen), by_month)
 
     return consume(read_stream(spark, source, "feature_usage", pace), table, append_unseen, pace)
 
@@ -37,7 +37,8 @@ def stream_feature_usage_daily(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily usage and error totals per feature up to date. The state is one row per day and feature."""
-    table, key = Warehouse(spark, warehouse).table(LIVE, "feature_usage_daily"), ["usage_date", "feature_name"]
+    table = Warehouse(spark, warehouse).table(LIVE, "feature_usage_daily")
+    key, by_month = ["usage_date", "feature_name"], month_partition("usage_date")
     totals = (
         read_stream(spark, source, "feature_usage", pace)
         .dropna(subset=key)
@@ -53,6 +54,6 @@ def stream_feature_usage_daily(
         return stored.join(changed, key, "left_anti").unionByName(changed)
 
     def upsert(changed: DataFrame, _: int) -> None:
-        table.merge(changed.repartition(F.trunc("usage_date", "month")), month_partition("usage_date"), overwrite)
+        table.merge(changed.repartition(by_month), by_month, overwrite)
 
     return consume(totals, table, upsert, pace)
