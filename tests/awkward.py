@@ -30,22 +30,24 @@ NUMBERS = {
     "satisfaction_score": [0.0, 2.0, 3.0, 4.0, 4.0, 5.0, 5.0, 10.0],
     "usage_duration_secs": [-300, 0, 1, 63, 64, 2**53 - 1],
 }
+OTHERS = {FLAG: [True, False], WHOLE: [0, 1, 2, 7], NUMBER: [0.0, 0.25, 1.5, 7.75, 99.0]}
 EDGES = ["2023-01-31", "2024-02-29", "2024-06-30", "2024-10-02", "2024-11-01", "2024-12-01", "2024-12-31"]
 OFFSETS = [0, 0, 0, 1, -1, 6, 7, -13, -14, -15, 29, -29, 30, -30, 31, -59, -60, -61, -90, -91]
 EXTRACT_DATES = [date(2024, 8, 1), date(2024, 10, 2), date(2024, 10, 31), date(2024, 12, 1)]
 BAD_FIELDS = [
-    "2025-02-30", "2025-1-5", "1e3", "+1", " 1", "1.", ".5", "1234567890123456789", "yes", "t", 'a"b', '"open',
-    '"a"b', "2025-01-01 24:00:00", "2025-01-01T10:00:00", "１２", "1\n", "a\rb", "NaN",
+    *["2025-02-30", "2025-1-5", "1e3", "+1", " 1", "1.", ".5", "1234567890123456789", "yes", "t"],
+    *['a"b', '"open', '"a"b', "2025-01-01 24:00:00", "2025-01-01T10:00:00", "１２", "1\n", "a\rb", "NaN"],
 ]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = _Draw(seed)
     accounts, subscriptions = draw.rows("accounts", 40), draw.rows("subscriptions", 150)
+    usage = [draw.row("feature_usage", draw.randrange(400)) for _ in range(900)]
     return {
         "accounts": accounts,
         "subscriptions": subscriptions,
-        "feature_usage": draw.with_copies([draw.row("feature_usage", draw.randrange(400)) for _ in range(900)]),
+        "feature_usage": draw.with_copies(usage),
         "support_tickets": draw.with_copies(draw.rows("support_tickets", 300)),
         "churn_events": draw.rows("churn_events", 120),
         "account_extracts": draw.extracts("accounts", accounts),
@@ -67,7 +69,7 @@ class _Draw(random.Random):
         if kind in (DATE, TIMESTAMP):
             day = date.fromisoformat(self.choice(EDGES)) + timedelta(self.choice(OFFSETS))
             return day if kind == DATE else datetime.combine(day, time(self.choice([0, 23]), 30), UTC)
-        return self.choice({FLAG: [True, False], WHOLE: [0, 1, 2, 7], NUMBER: [0.0, 0.25, 1.5, 7.75, 99.0]}[kind])
+        return self.choice(OTHERS[kind])
 
     def row(self, table: str, number: int) -> dict:
         key, *others = SCHEMAS[table].names
@@ -94,7 +96,8 @@ class _Draw(random.Random):
         for table, schema in BUSINESS_TABLES.items():
             for file_name in (f"{table}_0.csv", f"{table}_1.csv"):
                 records = [self.csv_line(self.row(table, self.randrange(40))) for _ in range(80)]
-                lines += [(table, file_name, line) for line in (",".join(schema.names), *records, "", records[0])]
+                content = [",".join(schema.names), *records, "", records[0]]
+                lines += [(table, file_name, line) for line in content]
         return [dict(zip(SCHEMAS["csv_lines"].names, (number, *line))) for number, line in enumerate(lines)]
 
     def csv_line(self, row: dict) -> str:
@@ -102,8 +105,8 @@ class _Draw(random.Random):
         for value in row.values():
             text = "" if value is None else str(value).removesuffix("+00:00")
             text = text.upper() if isinstance(value, bool) and self.random() < 0.3 else text
-            needs_quotes = any(mark in text for mark in ',"\n')
-            fields.append('"' + text.replace('"', '""') + '"' if needs_quotes or self.random() < 0.05 else text)
+            is_quoted = any(mark in text for mark in ',"\n') or self.random() < 0.05
+            fields.append('"' + text.replace('"', '""') + '"' if is_quoted else text)
         if self.random() < 0.3:
             place = self.randrange(len(fields))
             fields[place : place + 1] = self.choice([[], ["", ""], [""], *[[field] for field in BAD_FIELDS]])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
-from holdfast.session import SHARED_DIR_SETTING, build_session
+from holdfast.session import build_session
+from holdfast.sources.scratch import SHARED_DIR_SETTING
 from tests.awkward import awkward_tables
 from tests.helpers import settings, write_tables
 
@@ -19,6 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny queries never repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -54,8 +57,13 @@ def large_sample() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def awkward_rows() -> dict[str, list[dict]]:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory, awkward_rows) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
 @pytest.fixture(scope="session")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import math
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from datetime import date
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -22,7 +24,7 @@ from holdfast.sources.schemas import SCHEMAS
 
 day = date.fromisoformat
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
 def add_file(source: str | Path, table: str, rows: Iterable[Mapping]) -> None:
@@ -30,7 +32,9 @@ def add_file(source: str | Path, table: str, rows: Iterable[Mapping]) -> None:
     folder = Path(source, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
-    pq.write_table(content, folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark skips hidden files, so a running stream never sees this one half written.
+    pq.write_table(content, folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(source: str | Path, **rows: Iterable[Mapping]) -> str:
@@ -39,6 +43,28 @@ def write_tables(source: str | Path, **rows: Iterable[Mapping]) -> str:
     return str(source)
 
 
+def rows_of(columns: str, *values: Sequence) -> list[dict]:
+    """Rows with the space-separated ``columns``."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in values]
+
+
+def lines_of(table: str, file_name: str, first_id: int, *lines: str) -> list[dict]:
+    """A delivered file as rows of ``csv_lines``, beginning with its header."""
+    numbered = enumerate([",".join(SCHEMAS[table].names), *lines], start=first_id)
+    return rows_of("line_id line source_table file_name", *[(*line, table, file_name) for line in numbered])
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable_plan(result: DataFrame) -> None:
+    """No operator pairs every row with every other, or hands rows to Python."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(result))
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table."""
     connection = duckdb.connect()
@@ -63,10 +89,11 @@ def assert_matches_sql(result: DataFrame, name: str, source: str) -> None:
 
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """Compare in any order, with a tolerance for doubles only."""
-    rows, wanted = sorted(map(tuple, result.collect()), key=_order), sorted(map(tuple, expected), key=_order)
-    assert len(rows) == len(wanted), f"{len(rows)} rows, not {len(wanted)}: {list(set(rows) ^ set(wanted))[:4]}"
+    rows, wanted = _sorted(result.collect()), _sorted(expected)
+    assert len(rows) == len(wanted), f"{len(rows)} rows, not {len(wanted)}: {list({*rows} ^ {*wanted})[:4]}"
     for row, wanted_row in zip(rows, wanted):
-        assert all(_is_same(*pair) for pair in zip(row, wanted_row, strict=True)), f"{row} is not {wanted_row}"
+        pairs = zip(row, wanted_row, strict=True)
+        assert all(_is_same(*pair) for pair in pairs), f"{row} is not {wanted_row}"
 
 
 def by(key: str, result: DataFrame) -> dict:
@@ -92,21 +119,38 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-@contextmanager
-def stopped_before_publishing(table: str) -> Iterator[None]:
+def stopped_before_publishing(table: str) -> AbstractContextManager[None]:
     """Expect a job to die just before it publishes ``layer/name``, as if its machine had been lost."""
+    return _stopped(table, is_published=False)
+
+
+def stopped_after_publishing(table: str) -> AbstractContextManager[None]:
+    return _stopped(table, is_published=True)
+
+
+@contextmanager
+def _stopped(table: str, is_published: bool) -> Iterator[None]:
     create_text = Folder.create_text
 
-    def fail(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(table):
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        stops = folder.path.endswith(table)
+        if is_published or not stops:
+            create_text(folder, name, text)
+        if stops:
             raise OSError("stopped on purpose")
-        create_text(folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Folder, "create_text", fail)
+        patch.setattr(Folder, "create_text", create_or_stop)
         yield
 
 
+def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
+    def in_utc(value: object) -> object:
+        return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+    return sorted((tuple(map(in_utc, row)) for row in rows), key=_order)
+
+
 def _order(row: tuple) -> tuple[list, list]:
     exact = [repr(None if isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]
