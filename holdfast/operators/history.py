@@ -27,12 +27,13 @@ def versions(
     """
     timeline = Window.partitionBy(key).orderBy("extract_date")
     seen_next = F.lead("extract_date").over(timeline)
-    holds_until = seen_next
+    values = F.struct(*attributes)
+    holds_until, goes_on = seen_next, F.lead(values).over(timeline) == values
     if absence_closes_on is not None:
         calendar = F.lit(list(absence_closes_on)).cast("array<date>")
         holds_until = F.get(calendar, F.array_position(calendar, F.col("extract_date")).cast("int"))
-    values = F.struct(*attributes)
-    goes_on = (seen_next == holds_until) & (F.lead(values).over(timeline) == values)
+        goes_on &= seen_next == holds_until
+    # Only the last sighting of each run is kept. The run began where the one before it was next seen.
     last_sightings = (
         one_row_per_day(sightings, key, "extract_date")
         .withColumns(

@@ -103,9 +103,3 @@ def as_of_join(
         .where("_is_left")
         .select(*left.columns, "_match.*")
     )
-
-
-def rows_not_in(rows: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose values in ``columns`` no ``known`` row has; null equals null."""
-    same = [F.col(f"candidate.{name}").eqNullSafe(F.col(f"known.{name}")) for name in columns]
-    return rows.alias("candidate").join(known.alias("known"), same, "left_anti")

@@ -8,11 +8,12 @@ only bad ones are searched for what is wrong with them.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from holdfast.sources.schemas import DATE, FLAG, NUMBER, TEXT, TIMESTAMP, WHOLE
 
@@ -54,50 +55,58 @@ def rejected_lines(
     lines: DataFrame, schemas: Mapping[str, StructType], required: Collection[str] = ()
 ) -> DataFrame:
     """The lines that are neither good nor headers under their table's schema, each with the ``reason``."""
-    is_good, reason = F.lit(False), F.lit("unknown table")
-    for table, schema in schemas.items():
-        is_meant = F.col("source_table") == table
-        is_good |= is_meant & _is_record_of(schema, required)
-        reason = F.when(is_meant, _first_fault("_fields", schema, required)).otherwise(reason)
+    is_good = _per_table(schemas, lambda schema: _is_record_of(schema, required))
+    columns = _per_table(schemas, _names_and_types)
+    faults = F.zip_with("_fields", "_columns", lambda field, column: _fault(field, column, required))
+    reason = (
+        F.when(F.isnull("_columns"), "unknown table")
+        .when(F.isnull("_fields"), "misplaced quote or line break")
+        .when(F.size("_fields") < F.size("_columns"), "too few fields")
+        .when(F.size("_fields") > F.size("_columns"), "too many fields")
+        .otherwise(F.get(F.array_compact(faults), 0))
+    )
     fields = F.when(_matches(F.col("line"), _RECORD), _split(F.col("line")))
     return (
-        lines.where(~is_good & ~is_header(schemas))
-        .withColumn("_fields", fields)
+        lines.where(~F.coalesce(is_good | is_header(schemas), F.lit(False)))
+        .withColumns({"_fields": fields, "_columns": columns})
         .select("line_id", "source_table", "file_name", "line", reason.alias("reason"))
     )
 
 
 def is_header(schemas: Mapping[str, StructType]) -> Column:
     """Of a line: it lists the columns of the table that it is meant for."""
-    found = F.lit(False)
-    for table, schema in schemas.items():
-        found |= (F.col("source_table") == table) & (F.col("line") == ",".join(schema.names))
-    return found
+    return F.col("line") == _per_table(schemas, lambda schema: ",".join(schema.names))
+
+
+def _per_table(schemas: Mapping[str, StructType], value_of: Callable[[StructType], Column | str]) -> Column:
+    """Of a line: the value for the schema of its table, or null if that is unknown."""
+    meant_for = F.col("source_table")
+    return F.coalesce(*[F.when(meant_for == table, value_of(schema)) for table, schema in schemas.items()])
 
 
 def _is_record_of(schema: StructType, required: Collection[str]) -> Column:
-    return _matches(F.col("line"), ",".join(_pattern_of(field, required) for field in schema))
+    patterns = [
+        (_NOT_EMPTY if field.name in required else "") + _pattern_of(field.dataType) for field in schema
+    ]
+    return _matches(F.col("line"), ",".join(patterns))
 
 
-def _pattern_of(field: StructField, required: Collection[str]) -> str:
-    spelling = _SPELLINGS.get(field.dataType)
-    pattern = _FIELD if field.dataType == TEXT else f'(?:{spelling}|"(?:{spelling})?")?'
-    return _NOT_EMPTY + pattern if field.name in required else pattern
+def _pattern_of(kind: DataType) -> str:
+    return _FIELD if kind == TEXT else f'(?:{_SPELLINGS[kind]}|"(?:{_SPELLINGS[kind]})?")?'
 
 
-def _first_fault(fields: str, schema: StructType, required: Collection[str]) -> Column:
-    fault = (
-        F.when(F.isnull(fields), "misplaced quote or line break")
-        .when(F.size(fields) < len(schema), "too few fields")
-        .when(F.size(fields) > len(schema), "too many fields")
-    )
-    for place, field in enumerate(schema):
-        if field.name in required:
-            fault = fault.when(F.get(fields, place).isin("", '""'), f"missing {field.name}")
-        if field.dataType != TEXT:
-            is_valid = _matches(F.get(fields, place), _pattern_of(field, required))
-            fault = fault.when(~is_valid, f"invalid {field.name}")
-    return fault
+def _names_and_types(schema: StructType) -> Column:
+    columns = [{"name": field.name, "type": field.dataType.typeName()} for field in schema]
+    return F.from_json(F.lit(json.dumps(columns)), "array<struct<name: string, type: string>>")
+
+
+def _fault(field: Column, column: Column, required: Collection[str]) -> Column:
+    """What is wrong with the field of a column, if anything."""
+    problem = F.when(column["name"].isin(list(required)) & field.isin("", '""'), "missing ")
+    for kind in _SPELLINGS:
+        is_misspelled = (column["type"] == kind.typeName()) & ~_matches(field, _pattern_of(kind))
+        problem = problem.when(is_misspelled, "invalid ")
+    return F.concat(problem, column["name"])
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -40,6 +40,9 @@ Partition = Column | str
 WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "part"
 
+# Every append adds a folder to its partitions. This bounds what readers of a long-running stream must list.
+MAX_APPENDS = 100
+
 
 def partition_names(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions that the rows fall into; there are no more than the table has folders."""
@@ -104,7 +107,13 @@ class StoredTable:
         return self.read()
 
     def append(self, rows: DataFrame, partition: Partition = WHOLE_TABLE, progress: Any = None) -> None:
-        self.replace_partitions(rows, partition, (), progress)
+        """Add ``rows``. Partitions that many appends have scattered are written anew along with them."""
+        scattered = {name for name, folders in self.partitions.items() if len(folders) >= MAX_APPENDS}
+        if isinstance(partition, str):
+            scattered &= {partition}
+        if scattered:
+            rows = rows.unionByName(self.read(scattered))
+        self.replace_partitions(rows, partition, scattered, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partition: Partition, replaced: Collection[str], progress: Any = None

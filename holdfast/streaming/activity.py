@@ -11,6 +11,7 @@ from holdfast.functions.dates import month_partition
 from holdfast.models.activity import ACCOUNT_DAY
 from holdfast.models.usage import owners
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.merges import merge_by_key
 from holdfast.operators.reshape import union_all
 from holdfast.sources.raw import RawTables
 from holdfast.sources.warehouse import LIVE, Warehouse
@@ -76,6 +77,10 @@ def _account_days(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def _add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return merge_by_key(stored, arrived, ACCOUNT_DAY, _summed)
+
+
+def _summed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     features = F.array_union(*[F.coalesce(f"{side}.features", F.array()) for side in ("old", "new")])
     sums = {name: or_zero(f"old.{name}") + or_zero(f"new.{name}") for name in _SUMS}
     both = stored.alias("old").join(arrived.alias("new"), ACCOUNT_DAY, "full")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named
 from holdfast.functions.dates import month_partition
 from holdfast.operators.dedupe import keep_first
+from holdfast.operators.merges import merge_by_key, rows_not_in
+from holdfast.operators.reshape import union_all
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, has_batch, read_stream
 
@@ -28,13 +30,18 @@ def stream_escalation_alerts(
     store, by_month = Warehouse(spark, warehouse), month_partition("submitted_at")
     seen, alerts = store.table(LIVE, "escalations"), store.table(LIVE, "escalation_alerts")
 
+    def with_added(tickets: DataFrame) -> DataFrame:
+        if not alerts.exists:
+            return _per_account(_as_tallies(tickets))
+        return merge_by_key(alerts.read(), _as_tallies(tickets), ["account_id"], _per_account)
+
     def add(batch: DataFrame, batch_id: int) -> None:
         unseen = batch.distinct()
         if seen.exists:
-            unseen = unseen.join(seen.read_beside(batch, by_month), "ticket_id", "left_anti")
+            unseen = rows_not_in(unseen, seen.read_beside(batch, by_month), ["ticket_id"])
         # Tickets are listed as seen last, so a batch that is repeated after a stop finds the same ones new.
         if not has_batch(alerts, batch_id):
-            alerts.replace(_advance(alerts.read() if alerts.exists else None, unseen), progress=batch_id)
+            alerts.replace(with_added(unseen), progress=batch_id)
         seen.append(unseen, by_month)
 
     escalations = (
@@ -47,17 +54,21 @@ def stream_escalation_alerts(
     return accounts.where(F.col("escalated_tickets") >= ALERT_AT).drop("earliest")
 
 
-def _advance(stored: DataFrame | None, unseen: DataFrame) -> DataFrame:
-    """One row per account that has an escalation; its alert columns are null until it has enough."""
-    tickets = unseen
-    tallies = unseen.select(
-        "account_id", *named(escalated_tickets=F.lit(1), last_escalation_date=F.col("submitted_at"))
+def _as_tallies(tickets: DataFrame) -> DataFrame:
+    """Each ticket as the tally of an account that has no other."""
+    return tickets.select(
+        "account_id",
+        F.lit(1).alias("escalated_tickets"),
+        F.col("submitted_at").alias("last_escalation_date"),
+        F.array(F.struct(*_IN_ORDER)).alias("earliest"),
     )
-    if stored is not None:
-        tickets = tickets.unionByName(stored.select("account_id", F.inline("earliest")))
-        tallies = tallies.unionByName(stored.select(tallies.columns))
+
+
+def _per_account(*parts: DataFrame) -> DataFrame:
+    """The tallies added up to one per account, whose alert columns are null until it has enough tickets."""
+    tallies = union_all(parts)
     earliest = (
-        keep_first(tickets, ["account_id"], _IN_ORDER, ALERT_AT)
+        keep_first(tallies.select("account_id", F.inline("earliest")), ["account_id"], _IN_ORDER, ALERT_AT)
         .groupBy("account_id")
         .agg(F.sort_array(F.collect_list(F.struct(*_IN_ORDER))).alias("earliest"))
     )

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.business import is_active
 from holdfast.operators.dedupe import keep_latest
+from holdfast.operators.merges import merge_by_key
+from holdfast.operators.reshape import union_all
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
+_KEY = ["subscription_id"]
+
 
 def stream_current_mrr(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = CATCH_UP
@@ -23,14 +27,17 @@ def stream_current_mrr(
     states, tiers = store.table(LIVE, "subscriptions"), store.table(LIVE, "current_mrr")
 
     def upsert(batch: DataFrame, _: int) -> None:
-        known = batch.unionByName(states.read()) if states.exists else batch
-        latest = states.replace(keep_latest(known, ["subscription_id"], ["extract_date"]))
-        tiers.replace(_mrr_by_tier(latest))
+        latest = merge_by_key(states.read(), batch, _KEY, _latest) if states.exists else _latest(batch)
+        tiers.replace(_mrr_by_tier(states.replace(latest)))
 
     consume(read_stream(spark, source, "subscription_extracts", pace), states, upsert, pace)
     return tiers.read()
 
 
+def _latest(*parts: DataFrame) -> DataFrame:
+    return keep_latest(union_all(parts), _KEY, ["extract_date"])
+
+
 def _mrr_by_tier(subscriptions: DataFrame) -> DataFrame:
     measures = named(
         active_subscriptions=F.count("*"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.dates import month_partition
 from holdfast.models.staging import stage
-from holdfast.operators.joins import rows_not_in
+from holdfast.operators.merges import rows_not_in
 from holdfast.sources.schemas import USAGE_MEASURES
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import skew
 from holdfast.operators.dedupe import keep_latest, one_row_per_day
-from holdfast.operators.joins import as_of_join, hinted_by_size, join_and_aggregate, lookup_join, rows_not_in
+from holdfast.operators.joins import as_of_join, hinted_by_size, join_and_aggregate, lookup_join
+from holdfast.operators.merges import merge_by_key, rows_not_in
 from holdfast.operators.periods import fill_gaps, level_changes, to_date_total
 from holdfast.operators.reshape import literal_rows
 from holdfast.operators.running import exact_percentiles, running_totals
@@ -112,10 +113,18 @@ def test_as_of_join_finds_the_nearest_match(spark, forward, same_day, matches):
     assert_same_rows(result, [(*ask, nearest(*ask)) for ask in asks])
 
 
-def test_rows_not_in_treats_nulls_as_equal(spark):
-    rows = literal_rows(spark, [(1, None), (None, None), (2, None)], "a int, b int")
-    known = literal_rows(spark, [(1, None), (None, None), (2, 2)], "a int, b int")
-    assert_same_rows(rows_not_in(rows, known, ["a", "b"]), [(2, None)])
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_merges_treat_nulls_as_equal_at_any_size(spark, broadcast_limit):
+    stored = literal_rows(spark, [(1, None), (None, 5), (2, 2), (3, 3)], "key int, amount bigint")
+    changes = literal_rows(spark, [(1, None), (None, 5), (2, 7), (4, 4)], "key int, amount bigint")
+
+    def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.union(new).groupBy("key").agg(F.sum("amount").alias("amount"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(rows_not_in(changes, stored, stored.columns), [(2, 7), (4, 4)])
+        merged = merge_by_key(stored, changes, ["key"], add_up)
+        assert_same_rows(merged, [(1, None), (None, 10), (2, 9), (3, 3), (4, 4)])
 
 
 def test_running_totals_equal_a_loop(spark):

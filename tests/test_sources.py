@@ -91,6 +91,16 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert table.unused_paths() == []
 
 
+def test_appends_do_not_scatter_a_partition_without_bound(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.sources.warehouse.MAX_APPENDS", 2)
+    table = StoredTable(spark, warehouse)
+    for number in (0, 1, 3, 5, 7, 2):
+        table.append(spark.range(number, number + 1), parity())
+        assert all(len(folders) <= 2 for folders in table.partitions.values())
+    assert ids(table) == [0, 1, 2, 3, 5, 7]
+    assert table.read(["0"]).count() == 2
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
     stored = StoredTable(spark, warehouse).replace(spark.range(0), parity())
     assert (stored.dtypes, stored.count()) == ([("id", "bigint")], 0)
