@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +22,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in documented] == []
+
+
 def test_from_delivered_files_to_an_answer(tmp_path, warehouse, capsys):
     files = {
         "accounts_2024.csv": [",".join(ACCOUNTS.names), "a1,Example,,,2024-01-01,,Pro,3,False,False", "a2"],
