@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs import CHECKING_JOBS, JOBS, JOBS_BY_TOPIC, Job, purpose_of
-from holdfast.operators.reshape import literal_rows
 from holdfast.plans.csv_load import receive_delivery
 from holdfast.plans.explore import attach_source, attach_warehouse
 from holdfast.plans.tested_build import FAILED
 from holdfast.quality.data_tests import FAIL
 from holdfast.session import build_session
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.warehouse import STORED_LAYERS, Warehouse
 from holdfast.streaming.runner import Pace
 
-# Crashes end with 1 and wrong arguments with 2, so a scheduler can tell bad data from both.
-EXIT_OK, EXIT_FAILED_TESTS = 0, 3
+# Wrong arguments end with 2. Failed data tests have a status of their own, as trying again will not help.
+EXIT_OK = 0
+EXIT_ERROR = 1
+EXIT_FAILED_TESTS = 3
 
 _HELP = {
     "source": "the folder of the raw tables",
     "warehouse": "the folder of the stored tables",
-    "catalog": "a Spark catalog in which to keep views of what is published, such as spark_catalog",
     "as_of": "the last day of the reporting period, or 'today'",
     "warn_only": "data tests whose failures are only warnings",
 }
@@ -33,7 +35,11 @@ _HELP = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    return options.command(options) or EXIT_OK
+    try:
+        return options.command(options) or EXIT_OK
+    except FileNotFoundError as missing:
+        print(f"holdfast: {missing}", file=sys.stderr)
+        return EXIT_ERROR
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -45,7 +51,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> int:
-    job, spark = JOBS[options.job], _session(options)
+    job = JOBS[options.job]
+    spark = _session(options)
     if "pace" in _parameters(job):
         options.pace = Pace(options.files_per_batch, options.poll_seconds)
     result = job(spark, **{name: getattr(options, name) for name in _parameters(job)})
@@ -134,7 +141,8 @@ def _parameters(job: Job) -> dict[str, inspect.Parameter]:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a job's parameter as an option, whose type follows from the default."""
-    flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+    flag = f"--{parameter.name.replace('_', '-')}"
+    default = parameter.default
     text = _HELP.get(parameter.name, "")
     if default is parameter.empty or default is None:
         parser.add_argument(flag, required=default is parameter.empty, help=text)

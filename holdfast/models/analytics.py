@@ -27,7 +27,8 @@ def subscription_dim(subscriptions: DataFrame) -> DataFrame:
 
 def revenue_fct(subscription_accounts: DataFrame, as_of: date) -> DataFrame:
     """Each subscription with its months subscribed, lifetime value and, once ended, its days to churn."""
-    start, end = "subscription_start_date", "subscription_end_date"
+    start = "subscription_start_date"
+    end = "subscription_end_date"
     months = months_subscribed(as_of, start, end)
     return subscription_accounts.select(
         "account_id",

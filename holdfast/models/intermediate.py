@@ -121,7 +121,8 @@ def account_churn_events(accounts: DataFrame, churn_events: DataFrame) -> DataFr
     Two published conventions surprise: an account without events has ``currently_active`` 0, because the
     column means "came back after leaving", and ``total_feedback_not_given`` 1.
     """
-    feedback, came_back = F.col("feedback_text"), one_if("is_reactivation").cast("long")
+    feedback = F.col("feedback_text")
+    came_back = one_if("is_reactivation").cast("long")
     totals = {
         "total_churn_events": F.count("*"),
         "total_refunds": F.count("refund_amount_usd"),

@@ -28,7 +28,8 @@ def versions(
     timeline = Window.partitionBy(key).orderBy("extract_date")
     seen_next = F.lead("extract_date").over(timeline)
     values = F.struct(*attributes)
-    holds_until, goes_on = seen_next, F.lead(values).over(timeline) == values
+    holds_until = seen_next
+    goes_on = F.lead(values).over(timeline) == values
     if absence_closes_on is not None:
         calendar = F.lit(list(absence_closes_on)).cast("array<date>")
         holds_until = F.get(calendar, F.array_position(calendar, F.col("extract_date")).cast("int"))

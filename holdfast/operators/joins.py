@@ -41,6 +41,8 @@ def lookup_join(
     costly to compute, in the table that they are ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if any(dict(facts.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
+        raise TypeError(f"Hot keys are recognized by their hash, so {keys} need one type on both sides.")
     is_hot = None if fits_in_memory(lookup) else has_hot_key(skewed_like or facts, keys)
     if is_hot is None:
         return facts.join(hinted_by_size(lookup), keys, how)

@@ -79,7 +79,8 @@ def churn_events_csv_load(spark: SparkSession, source: Source, warehouse: str |
 
 def load_lines(store: Warehouse, lines: DataFrame, schemas: Mapping[str, StructType]) -> None:
     """Load the lines of new files into the tables in ``schemas``; lines meant for others are rejected."""
-    log, load = store.table(*_LOG), f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+    log = store.table(*_LOG)
+    load = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
     if log.exists:
         lines = lookup_join(lines, log.read().select(_FILE), _FILE, "left_anti")
         if lines.isEmpty() and all(store.table(RAW, name).exists for name in schemas):

@@ -1,7 +1,7 @@
 """The monthly full refresh: staging views over the raw tables, and the seven tables of the star schema.
 
-Staging views always belong to the session. Given the name of a Spark ``catalog``, a job also keeps the views
-``staging.<model>`` and ``analytics.<table>`` there, for other sessions and for dashboards.
+Staging views always belong to the session. If it sets ``spark.holdfast.catalog``, that catalog also keeps the
+views ``staging.<model>`` and ``analytics.<table>``, for other sessions and for dashboards.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from holdfast.operators.reshape import union_all
 from holdfast.session import run_concurrently
 from holdfast.sources.raw import Source
 from holdfast.sources.schemas import SCHEMAS
-from holdfast.sources.views import parquet_query, replace_view
+from holdfast.sources.views import parquet_query, replace_view, view_catalog
 from holdfast.sources.warehouse import ANALYTICS, STAGING, Warehouse
 
 # The column of each table whose sum is reported, to compare one run with another.
@@ -34,35 +34,32 @@ CONTROL_COLUMNS = {
 }
 
 
-def staging_views_refresh(spark: SparkSession, source: Source, catalog: str | None = None) -> DataFrame:
+def staging_views_refresh(spark: SparkSession, source: Source) -> DataFrame:
     """Publish the five staging views, and count the rows and nulls in each of their columns."""
     models = Models(spark, source)
     for name in models_in(STAGING):
-        _publish_view(models, name, catalog)
+        _publish_view(models, name, view_catalog(spark))
     return union_all(_column_profile(name, spark.table(name)) for name in models_in(STAGING))
 
 
 def warehouse_full_refresh(
-    spark: SparkSession,
-    source: Source,
-    warehouse: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
-    catalog: str | None = None,
+    spark: SparkSession, source: Source, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Rebuild all seven analytics tables, and report the row count and a control total of each as stored.
 
     Dirty rows stop nothing; ``warehouse_tested_build`` is the build that holds tables back.
     """
-    models, store = Models(spark, source, as_of), Warehouse(spark, warehouse)
+    models = Models(spark, source, as_of)
+    store = Warehouse(spark, warehouse)
     for layer in (STAGING, ANALYTICS):
-        publish(models, models_in(layer), store, catalog)
+        publish(models, models_in(layer), store)
     return union_all(
         models[name].agg(*named(table_name=F.lit(name), row_count=F.count("*"), control_total=total(column)))
         for name, column in CONTROL_COLUMNS.items()
     )
 
 
-def publish(models: Models, names: list[str], store: Warehouse, catalog: str | None) -> None:
+def publish(models: Models, names: list[str], store: Warehouse) -> None:
     """Publish models that do not read each other: staging ones as views, analytics ones as stored tables.
 
     From then on ``models`` gives the tables as stored. Intermediate models stay unpublished.
@@ -70,28 +67,21 @@ def publish(models: Models, names: list[str], store: Warehouse, catalog: str | N
 
     def publish_one(name: str) -> None:
         if MODELS[name].layer == STAGING:
-            _publish_view(models, name, catalog)
+            _publish_view(models, name, store.catalog)
         elif MODELS[name].layer == ANALYTICS:
-            _publish_table(models, name, store, catalog)
+            models[name] = store.rebuild(name, models[name])
 
     run_concurrently(store.spark, publish_one, names)
 
 
 def _publish_view(models: Models, name: str, catalog: str | None) -> None:
-    view = models[name]
-    view.createOrReplaceTempView(name)
+    spark = models[name].sparkSession
+    models[name].createOrReplaceTempView(name)
     if catalog:
         (table,) = MODELS[name].reads
-        raw_rows = parquet_query(models.raw.parquet_paths(table), SCHEMAS[table])
+        raw_rows = parquet_query(spark, models.raw.parquet_paths(table), SCHEMAS[table])
         query = f"SELECT {', '.join(staged_columns(table))} FROM ({raw_rows})"
-        replace_view(view.sparkSession, catalog, STAGING, name, query)
-
-
-def _publish_table(models: Models, name: str, store: Warehouse, catalog: str | None) -> None:
-    table = store.table(ANALYTICS, name)
-    models[name] = table.replace(models[name])
-    if catalog:
-        replace_view(store.spark, catalog, ANALYTICS, name, parquet_query(table.paths(), models[name].schema))
+        replace_view(spark, catalog, STAGING, name, query)
 
 
 def _column_profile(name: str, view: DataFrame) -> DataFrame:

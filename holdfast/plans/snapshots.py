@@ -47,7 +47,8 @@ def merge_extracts(history: StoredTable, extracts: DataFrame, key: str, *, absen
     if applied and pending[0] < applied[-1]:
         if not set(applied) <= set(available):
             raise ValueError(f"The extract of {pending[0]} is late; rebuilding the history needs all.")
-        applied, pending = [], available
+        applied = []
+        pending = available
 
     attributes = extracts.drop(key, "extract_date").columns
     extract_date = F.col("extract_date")

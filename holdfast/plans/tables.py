@@ -10,7 +10,7 @@ from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.models import health, mrr, usage
 from holdfast.models.graph import Models
 from holdfast.sources.raw import RawTables, Source
-from holdfast.sources.warehouse import ANALYTICS, Warehouse
+from holdfast.sources.warehouse import Warehouse
 
 
 def account_dim(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ def usage_daily_fct(spark: SparkSession, source: Source, warehouse: str | None =
     """Rebuild the cleaned daily usage of each subscription, in which copied rows count once."""
     raw = RawTables(spark, source)
     rows = usage.usage_daily_fct(raw.subscriptions, raw.feature_usage)
-    return _store(spark, warehouse, "usage_daily_fct", rows)
+    return Warehouse(spark, warehouse).rebuild("usage_daily_fct", rows)
 
 
 def mrr_movements_fct(
@@ -62,7 +62,7 @@ def mrr_movements_fct(
 ) -> DataFrame:
     """Rebuild the MRR log: each account's recurring revenue per month, and how it moved."""
     rows = mrr.mrr_movements_fct(RawTables(spark, source).subscriptions, as_of)
-    return _store(spark, warehouse, "mrr_movements_fct", rows)
+    return Warehouse(spark, warehouse).rebuild("mrr_movements_fct", rows)
 
 
 def account_health(
@@ -73,14 +73,10 @@ def account_health(
     rows = health.account_health(
         raw.accounts, raw.subscriptions, raw.feature_usage, raw.support_tickets, as_of
     )
-    return _store(spark, warehouse, "account_health", rows)
+    return Warehouse(spark, warehouse).rebuild("account_health", rows)
 
 
 def _rebuild(
     spark: SparkSession, source: Source, warehouse: str | None, name: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    return _store(spark, warehouse, name, Models(spark, source, as_of)[name])
-
-
-def _store(spark: SparkSession, warehouse: str | None, name: str, rows: DataFrame) -> DataFrame:
-    return Warehouse(spark, warehouse).table(ANALYTICS, name).replace(rows)
+    return Warehouse(spark, warehouse).rebuild(name, Models(spark, source, as_of)[name])

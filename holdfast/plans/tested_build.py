@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.models.graph import MODELS, Models, upstream_of
-from holdfast.operators.reshape import literal_rows
 from holdfast.plans.refresh import publish
 from holdfast.quality.data_tests import FAIL, RESULT_SCHEMA, run_tests
 from holdfast.quality.suites import declared_tests
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.raw import Source
 from holdfast.sources.warehouse import AUDIT, Warehouse
 
@@ -27,7 +27,6 @@ def warehouse_tested_build(
     source: Source,
     warehouse: str | None = None,
     as_of: date = DEFAULT_AS_OF,
-    catalog: str | None = None,
     warn_only: Collection[str] = (),
 ) -> DataFrame:
     """Build and test the models in dependency order, skipping those that read one that has not passed.
@@ -36,12 +35,13 @@ def warehouse_tested_build(
     has one status per model, and is stored in the audit layer as ``build_status`` beside the single tests'
     ``test_results``.
     """
-    models, store = Models(spark, source, as_of), Warehouse(spark, warehouse)
+    models = Models(spark, source, as_of)
+    store = Warehouse(spark, warehouse)
     tests = declared_tests(MODELS, warn_only)
     failed_tests: dict[str, int] = {}
     results: list[Row] = []
     while ready := _ready_to_build(failed_tests):
-        publish(models, ready, store, catalog)
+        publish(models, ready, store)
         results += run_tests(models, [test for test in tests if test.model in ready]).collect()
         failures = Counter(result.model for result in results if result.status == FAIL)
         failed_tests.update({name: failures[name] for name in ready})

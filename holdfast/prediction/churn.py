@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import total
-from holdfast.operators.reshape import literal_rows
 from holdfast.operators.running import spread_running_totals
 from holdfast.prediction.classifiers import boosted_trees, fit, random_forest, with_churn_probability
 from holdfast.prediction.examples import (
@@ -24,6 +23,7 @@ from holdfast.prediction.examples import (
 )
 from holdfast.session import run_concurrently
 from holdfast.sources.files import Folder
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.scratch import materialize, materialized
 from holdfast.sources.warehouse import ANALYTICS, Warehouse
@@ -116,8 +116,10 @@ def churn_risk_ranking(
 
     The first run for an as-of date trains and saves its model; every run scores with the saved one.
     """
-    raw, store = RawTables(spark, source), Warehouse(spark, warehouse)
-    table, run = store.table(ANALYTICS, "churn_risk"), as_of.isoformat()
+    raw = RawTables(spark, source)
+    store = Warehouse(spark, warehouse)
+    table = store.table(ANALYTICS, "churn_risk")
+    run = as_of.isoformat()
     scored = (
         with_churn_probability(saved_model(raw, store, as_of), customers_on(raw, as_of))
         .select("account_id", "mrr", "churn_probability")
@@ -134,7 +136,8 @@ def saved_model(raw: RawTables, store: Warehouse, as_of: date) -> PipelineModel:
     """Load the model of ``as_of``. If there is none, first train it on the outcomes known by that day."""
     folder = Folder(store.spark, f"{store.path}/models/churn_risk/{as_of.isoformat()}")
     if not folder.has("published"):
-        attempt, decided = uuid.uuid4().hex, month_end_examples(raw, as_of - timedelta(HORIZON_DAYS))
+        attempt = uuid.uuid4().hex
+        decided = month_end_examples(raw, as_of - timedelta(HORIZON_DAYS))
         with materialized(decided, "churn-examples") as examples:
             fit(random_forest(), examples).save(f"{folder.path}/{attempt}")
         folder.create_text("published", attempt)

@@ -11,9 +11,9 @@ from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from holdfast.operators.reshape import literal_rows
 from holdfast.prediction.examples import CATEGORIES, EXAMPLE_KEY, NUMBERS
 from holdfast.prediction.training import SEED, training_set
+from holdfast.sources.literals import literal_rows
 
 # The most frequent values of a category get a level each. Rarer and unseen ones share one more, which keeps
 # the trees' bins bounded however many spellings there are.

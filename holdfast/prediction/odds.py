@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import one_if
 from holdfast.models.staging import distinct_tickets
 from holdfast.models.usage import early_usage
-from holdfast.operators.reshape import literal_rows
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.scratch import materialized
 

@@ -86,7 +86,8 @@ def downgrade_flag_leak_audit(spark: SparkSession, source: Source) -> DataFrame:
 
     A downgrade on the very day is part of closing the account, and would give the outcome away to a model.
     """
-    raw, account_day = RawTables(spark, source), ["account_id", "churn_date"]
+    raw = RawTables(spark, source)
+    account_day = ["account_id", "churn_date"]
     flagged = raw.churn_events.where(is_cancellation() & F.col("preceding_downgrade_flag"))
     downgrades = (
         raw.subscriptions.where("downgrade_flag")

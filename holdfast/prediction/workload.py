@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, or_zero, total, whole_report
 from holdfast.functions.dates import days_between
 from holdfast.models.staging import distinct_tickets
-from holdfast.operators.reshape import literal_rows, union_all
+from holdfast.operators.reshape import union_all
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import PRIORITIES
 
@@ -31,7 +32,8 @@ def support_workload_forecast(
     Each priority's weekly volume follows Brown's linear exponential smoothing with a damped trend. It is
     spread over the week in a pattern that all priorities share, as rare ones have too few tickets for theirs.
     """
-    first, last = train_through + timedelta(1), train_through + timedelta(days)
+    first = train_through + timedelta(1)
+    last = train_through + timedelta(days)
     tickets = RawTables(spark, source).support_tickets
     tickets = tickets.where(F.col("priority").isin(*PRIORITIES) & (F.col("submitted_at") <= last))
     submitted = distinct_tickets(tickets, "priority", F.col("submitted_at").alias("day"))
@@ -63,7 +65,8 @@ def _discounted_tickets(decay: float) -> Column:
 
 def _weekly_volume() -> Column:
     """The weighted least squares line through the priority's weekly totals, carried on to the row's week."""
-    priority, weighted = Window.partitionBy("priority"), _discounted_tickets(VOLUME_DECAY)
+    priority = Window.partitionBy("priority")
+    weighted = _discounted_tickets(VOLUME_DECAY)
     mean_age = VOLUME_DECAY / (1 - VOLUME_DECAY)
     age_variance = mean_age / (1 - VOLUME_DECAY)
     growth = F.sum(weighted * (mean_age - F.col("weeks_ago"))).over(priority) / age_variance

@@ -153,7 +153,8 @@ def account_churn_status(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     billing = raw.subscriptions.where(is_active()).groupBy("account_id").count()
-    has_cancelled, is_flagged = F.col("cancellations") > 0, F.col("churn_flag")
+    has_cancelled = F.col("cancellations") > 0
+    is_flagged = F.col("churn_flag")
     conflict = (
         F.when(is_flagged & ~has_cancelled, "flag_without_cancellation")
         .when(~is_flagged & has_cancelled, "cancellation_without_flag")

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, one_if, total
-from holdfast.operators.reshape import literal_rows, stack, union_all
+from holdfast.operators.reshape import stack, union_all
+from holdfast.sources.literals import literal_rows
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 

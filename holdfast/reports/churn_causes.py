@@ -52,7 +52,8 @@ def plan_change_churn_lead(
 
     Subscriptions that are too recent for their outcome to be known are left out.
     """
-    raw, flags = RawTables(spark, source), ["upgrade_flag", "downgrade_flag"]
+    raw = RawTables(spark, source)
+    flags = ["upgrade_flag", "downgrade_flag"]
     is_decided = F.col("account_id").isNotNull() & (F.col("start_date") <= as_of - timedelta(within_days))
     starts = raw.subscriptions.where(is_decided).groupBy("account_id", "start_date", *flags).count()
     outcomes = (
@@ -63,7 +64,8 @@ def plan_change_churn_lead(
             total_where(F.col("churn_date").isNotNull(), "count").alias("followed_by_churn"),
         )
     )
-    followed, taken = F.col("followed_by_churn"), F.col("subscription_count")
+    followed = F.col("followed_by_churn")
+    taken = F.col("subscription_count")
     rate = followed / taken
     overall_rate = F.sum(followed).over(whole_report()) / F.sum(taken).over(whole_report())
     return outcomes.withColumns({"churn_rate": rate, "lift": F.try_divide(rate, overall_rate)})

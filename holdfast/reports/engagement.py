@@ -50,7 +50,9 @@ def daily_weekly_active_accounts(spark: SparkSession, source: Source) -> DataFra
     """The exact number of accounts active on each day and in the seven days ending with it."""
     raw = RawTables(spark, source)
     days = active_periods(raw.feature_usage, raw.subscriptions, day_number("usage_date"))
-    block, bits, nothing = F.col("block"), F.col("bits"), F.lit(0).cast("long")
+    block = F.col("block")
+    bits = F.col("bits")
+    nothing = F.lit(0).cast("long")
     in_own_and_next_block = stack(
         [
             {"block": block, "own": bits, "before": nothing},
@@ -101,7 +103,8 @@ def early_usage_threshold(spark: SparkSession, source: Source, first_days: int =
 
     Accounts fall into buckets that double in size; each bucket also shows the churn on either side of it.
     """
-    raw, measures = RawTables(spark, source), ["usage_count", "usage_duration_secs"]
+    raw = RawTables(spark, source)
+    measures = ["usage_count", "usage_duration_secs"]
     early = early_usage(raw.feature_usage, raw.subscriptions, raw.accounts, first_days)
     totals = early.groupBy("account_id").agg(*[F.sum(measure).alias(measure) for measure in measures])
     power_of_two = bitsets.single_bit(bitsets.highest_bit("total"))
@@ -118,7 +121,8 @@ def early_usage_threshold(spark: SparkSession, source: Source, first_days: int =
         "churn_rate_at_or_above": rising.rowsBetween(0, Window.unboundedFollowing),
         "churn_rate_below": rising.rowsBetween(Window.unboundedPreceding, -1),
     }
-    churned, everyone = F.sum("churned_accounts"), F.sum("account_count")
+    churned = F.sum("churned_accounts")
+    everyone = F.sum("account_count")
     rates = {name: churned.over(span) / everyone.over(span) for name, span in spans.items()}
     return buckets.withColumns(rates)
 
@@ -127,7 +131,8 @@ def usage_decline_watchlist(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF, period_days: int = 30
 ) -> DataFrame:
     """The paying accounts whose usage has at least halved since the period before: an early warning."""
-    raw, period = RawTables(spark, source), timedelta(period_days)
+    raw = RawTables(spark, source)
+    period = timedelta(period_days)
     day = F.col("usage_date")
     usage = raw.feature_usage.where((day > as_of - 2 * period) & (day <= as_of)).withColumns(
         {

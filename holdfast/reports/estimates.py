@@ -52,7 +52,8 @@ def approx_rolling_active_accounts(spark: SparkSession, source: Source) -> DataF
 
 def approx_usage_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """About how long typical and extreme usage events of each feature take."""
-    usage, levels = RawTables(spark, source).feature_usage, list(DURATION_QUANTILES.values())
+    usage = RawTables(spark, source).feature_usage
+    levels = list(DURATION_QUANTILES.values())
     quantiles = F.percentile_approx("usage_duration_secs", levels, QUANTILE_ACCURACY)
     return (
         usage.where("feature_name IS NOT NULL AND usage_duration_secs IS NOT NULL")

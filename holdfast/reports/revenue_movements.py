@@ -38,7 +38,8 @@ def mrr_bridge_monthly(spark: SparkSession, source: Source, as_of: date = DEFAUL
 
 def nrr_by_segment(spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Monthly net revenue retention by plan tier and industry, among accounts that paid the month before."""
-    raw, segment = RawTables(spark, source), ["plan_tier", "industry"]
+    raw = RawTables(spark, source)
+    segment = ["plan_tier", "industry"]
     bridge = _bridge(mrr_changes(raw.subscriptions, as_of).join(raw.accounts, "account_id"), segment, as_of)
     amounts = ["starting_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr"]
     return bridge.where("base_accounts > 0").select("month", *segment, "base_accounts", *amounts, "nrr")
@@ -48,7 +49,8 @@ def revenue_cohorts_by_referral(
     spark: SparkSession, source: Source, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """The recurring revenue of each signup month and referral channel, followed month by month."""
-    raw, cohort = RawTables(spark, source), ["cohort", "referral_source"]
+    raw = RawTables(spark, source)
+    cohort = ["cohort", "referral_source"]
     members = raw.accounts.dropna(subset="signup_date").withColumn("cohort", month_number("signup_date"))
     joinings = members.select(*cohort, F.col("cohort").alias("month"), F.lit(1).alias("joined"))
     # Revenue that began before the signup month is there from the cohort's first month.
@@ -97,7 +99,8 @@ def revenue_churn_monthly(spark: SparkSession, source: Source) -> DataFrame:
     def upcoming(column: str) -> Column:
         return F.lead(column).over(Window.partitionBy("subscription_id").orderBy("extract_date"))
 
-    mrr, next_mrr = F.col("active_mrr"), upcoming("active_mrr")
+    mrr = F.col("active_mrr")
+    next_mrr = upcoming("active_mrr")
     steps = (
         one_row_per_day(extracts, "subscription_id", "extract_date")
         .select(

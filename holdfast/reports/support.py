@@ -54,7 +54,8 @@ def support_tipping_point(
 
     That is its first ticket with a mean score so far below ``min_csat``, or over ``max_escalations``.
     """
-    raw, in_order = RawTables(spark, source), ["submitted_at", "ticket_id"]
+    raw = RawTables(spark, source)
+    in_order = ["submitted_at", "ticket_id"]
     # A ticket without a score or an escalation changes nothing, so it cannot be the first.
     telling = raw.support_tickets.where("account_id IS NOT NULL AND submitted_at IS NOT NULL").where(
         F.col(_SCORE).isNotNull() | F.col("escalation_flag")
@@ -81,7 +82,8 @@ def support_tipping_point(
 
 def high_priority_ticket_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each segment's share of high and urgent tickets beside its share of accounts."""
-    raw, segment = RawTables(spark, source), ["industry", "plan_tier"]
+    raw = RawTables(spark, source)
+    segment = ["industry", "plan_tier"]
     pressing = (
         raw.support_tickets.where(F.col("priority").isin(*PRESSING_PRIORITIES))
         .groupBy("account_id")

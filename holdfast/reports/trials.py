@@ -34,7 +34,8 @@ def trial_conversion_by_feature(spark: SparkSession, source: Source) -> DataFram
     Only usage under a trial subscription, and before the day of the conversion, counts as trying.
     """
     raw = RawTables(spark, source)
-    trials, trial_subscriptions = _trials(raw), raw.subscriptions.where("is_trial")
+    trials = _trials(raw)
+    trial_subscriptions = raw.subscriptions.where("is_trial")
     usage = named_and_dated(raw.feature_usage).withColumnRenamed("usage_date", "first_used")
     rate = F.try_divide(F.count("converted_on"), F.count("*"))
     return (
@@ -53,7 +54,8 @@ def trial_conversion_by_feature(spark: SparkSession, source: Source) -> DataFram
 
 def _trials(raw: RawTables) -> DataFrame:
     """Each known account that had a trial, with its ``trial_start`` and the day it ``converted_on``."""
-    start, is_trial = F.col("start_date"), F.col("is_trial")
+    start = F.col("start_date")
+    is_trial = F.col("is_trial")
     return (
         raw.subscriptions.select("account_id", start, is_trial)
         .distinct()

@@ -7,14 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.sources.files import locate
 
-def parquet_query(paths: Sequence[str], schema: StructType) -> str:
+# Names the catalog that keeps the views, such as ``spark_catalog``. Without it there are none.
+CATALOG_SETTING = "spark.holdfast.catalog"
+
+
+def view_catalog(spark: SparkSession) -> str | None:
+    return spark.conf.get(CATALOG_SETTING, None)
+
+
+def parquet_query(spark: SparkSession, paths: Sequence[str], schema: StructType) -> str:
     """SQL for the rows of these Parquet files or folders, with the columns and types of ``schema``."""
     columns = ", ".join(
         f"CAST({_quoted(field.name)} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
         for field in schema
     )
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{_quoted(path)}" for path in paths)
+    selects = [f"SELECT {columns} FROM parquet.{_quoted(_absolute(spark, path))}" for path in paths]
+    return " UNION ALL ".join(selects)
 
 
 def replace_view(spark: SparkSession, catalog: str, layer: str, name: str, query: str) -> None:
@@ -24,5 +34,11 @@ def replace_view(spark: SparkSession, catalog: str, layer: str, name: str, query
     spark.sql(f"CREATE OR REPLACE VIEW {database}.{_quoted(name)} AS {query}")
 
 
+def _absolute(spark: SparkSession, path: str) -> str:
+    """The path as any other session finds it, whatever its working folder or default file system."""
+    files, location = locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -20,9 +20,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.operators.reshape import literal_rows
 from holdfast.sources.files import Folder
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.scratch import materialized, scratch_dir
+from holdfast.sources.views import parquet_query, replace_view, view_catalog
 
 # Layers of the warehouse. Each is a folder of tables, except that intermediate models are never stored.
 RAW = "raw"
@@ -172,16 +173,27 @@ class StoredTable:
 class Warehouse:
     """The folder that holds all stored tables.
 
-    Without a ``path`` it is a new, empty folder in the cluster's shared space, which suits trial runs.
+    Without a ``path`` it is a new, empty folder in the cluster's shared space. That suits trial runs, which
+    also leave the views in the session's catalog alone.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else scratch_dir(spark, "warehouse")
+        self.catalog = view_catalog(spark) if path else None
 
     def table(self, layer: str, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.path}/{layer}/{name}")
 
+    def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace an analytics table, point its view at the new version, and return the rows as stored."""
+        table = self.table(ANALYTICS, name)
+        stored = table.replace(rows)
+        if self.catalog:
+            query = parquet_query(self.spark, table.paths(), stored.schema)
+            replace_view(self.spark, self.catalog, ANALYTICS, name, query)
+        return stored
+
     def tables_in(self, layer: str) -> dict[str, StoredTable]:
         """The published tables of a layer by name."""
         tables = {name: self.table(layer, name) for name in Folder(self.spark, self.path).names_in(layer)}

@@ -27,8 +27,10 @@ def stream_escalation_alerts(
     One table lists the escalations seen, so that a repeat never counts again. Another holds each account's
     count and its first three escalations, which is all that a later batch needs to know.
     """
-    store, by_month = Warehouse(spark, warehouse), month_partition("submitted_at")
-    seen, alerts = store.table(LIVE, "escalations"), store.table(LIVE, "escalation_alerts")
+    store = Warehouse(spark, warehouse)
+    by_month = month_partition("submitted_at")
+    seen = store.table(LIVE, "escalations")
+    alerts = store.table(LIVE, "escalation_alerts")
 
     def with_added(tickets: DataFrame) -> DataFrame:
         if not alerts.exists:

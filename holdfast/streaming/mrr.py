@@ -24,7 +24,8 @@ def stream_current_mrr(
     The row with the greatest extract date wins, so neither an old extract nor a repeated batch does harm.
     """
     store = Warehouse(spark, warehouse)
-    states, tiers = store.table(LIVE, "subscriptions"), store.table(LIVE, "current_mrr")
+    states = store.table(LIVE, "subscriptions")
+    tiers = store.table(LIVE, "current_mrr")
 
     def upsert(batch: DataFrame, _: int) -> None:
         latest = merge_by_key(states.read(), batch, _KEY, _latest) if states.exists else _latest(batch)

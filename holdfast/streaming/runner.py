@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.reshape import literal_rows
+from holdfast.session import session_settings
+from holdfast.sources.files import Folder
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.schemas import SCHEMAS
 from holdfast.sources.warehouse import StoredTable
 
@@ -33,6 +35,8 @@ CATCH_UP = Pace()
 
 def read_stream(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
     """The rows of ``<folder>/<table>.parquet`` as they arrive, under the declared schema."""
+    if not Folder(spark, str(folder)).has(f"{table}.parquet"):
+        raise FileNotFoundError(f"{folder} has no {table}.parquet to read as a stream.")
     reader = spark.readStream.schema(SCHEMAS[table])
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
@@ -46,19 +50,25 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
 
 
 def consume(
-    stream: DataFrame, table: StoredTable, apply_batch: Callable[[DataFrame, int], None], pace: Pace
+    stream: DataFrame,
+    table: StoredTable,
+    apply_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
+    settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Pass the stream's new and changed rows to ``apply_batch``, which writes ``table``; return its rows.
 
-    The checkpoint lies in the table's folder, because neither is of use without the other.
+    ``settings`` apply to this stream only, which copies the session as it starts. The checkpoint lies in the
+    table's folder, because neither is of use without the other.
     """
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/checkpoint")
         .trigger(**pace.trigger)
         .foreachBatch(apply_batch)
-        .start()
     )
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -13,6 +13,10 @@ from holdfast.sources.schemas import USAGE_MEASURES
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
+# Spark keeps a state store per shuffle partition and saves each after every batch. The daily totals are few,
+# and would drown in the thousands of partitions that the batch jobs need.
+MAX_STATE_STORES = 16
+
 
 def stream_usage_ingest(
     spark: SparkSession, source: str, warehouse: str | None = None, pace: Pace = CATCH_UP
@@ -22,7 +26,8 @@ def stream_usage_ingest(
     The table itself remembers what has been seen, where ``dropDuplicates`` would keep a second copy of every
     row as state. A copy has the same date, so a batch is compared only with the months that it touches.
     """
-    table, by_month = Warehouse(spark, warehouse).table(LIVE, "feature_usage"), month_partition("usage_date")
+    table = Warehouse(spark, warehouse).table(LIVE, "feature_usage")
+    by_month = month_partition("usage_date")
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         unseen = batch.distinct()
@@ -38,7 +43,8 @@ def stream_feature_usage_daily(
 ) -> DataFrame:
     """Keep daily usage and error totals per feature up to date. The state is one row per day and feature."""
     table = Warehouse(spark, warehouse).table(LIVE, "feature_usage_daily")
-    key, by_month = ["usage_date", "feature_name"], month_partition("usage_date")
+    key = ["usage_date", "feature_name"]
+    by_month = month_partition("usage_date")
     totals = (
         read_stream(spark, source, "feature_usage", pace)
         .dropna(subset=key)
@@ -56,4 +62,5 @@ def stream_feature_usage_daily(
     def upsert(changed: DataFrame, _: int) -> None:
         table.merge(changed.repartition(by_month), by_month, overwrite)
 
-    return consume(totals, table, upsert, pace)
+    state_stores = min(MAX_STATE_STORES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return consume(totals, table, upsert, pace, {"spark.sql.shuffle.partitions": str(state_stores)})

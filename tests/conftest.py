@@ -6,11 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
-from holdfast.session import build_session
+from holdfast.session import build_session, session_settings
 from holdfast.sources.scratch import SHARED_DIR_SETTING
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,14 +34,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and modest keys are hot."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        HOT_KEY_ROWS_SETTING: "12",
-    }
-    with settings(spark, large):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

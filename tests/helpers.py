@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import io
 import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -15,15 +14,24 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
 from holdfast.plain_sql import plain_sql
 from holdfast.sources.files import Folder
 from holdfast.sources.schemas import SCHEMAS
 
 day = date.fromisoformat
 
+# These make small tables take the paths of large ones: nothing fits a broadcast, and modest keys are hot.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    HOT_KEY_ROWS_SETTING: "12",
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
 
 
@@ -55,9 +63,8 @@ def lines_of(table: str, file_name: str, first_id: int, *lines: str) -> list[dic
 
 
 def plan_of(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable_plan(result: DataFrame) -> None:
@@ -104,21 +111,6 @@ def by(key: str, result: DataFrame) -> dict:
     return found
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in changed}
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def stopped_before_publishing(table: str) -> AbstractContextManager[None]:
     """Expect a job to die just before it publishes ``layer/name``, as if its machine had been lost."""
     return _stopped(table, is_published=False)

@@ -6,9 +6,12 @@ import pytest
 
 from holdfast.models.graph import MODELS, Models, models_in
 from holdfast.plans.refresh import staging_views_refresh, warehouse_full_refresh
+from holdfast.plans.tables import account_dim
 from holdfast.plans.tested_build import warehouse_tested_build
 from holdfast.quality.audits import mart_reconciliation
 from holdfast.quality.suites import DATA_TESTS, warehouse_data_tests
+from holdfast.session import session_settings
+from holdfast.sources.views import CATALOG_SETTING
 from holdfast.sources.warehouse import ANALYTICS, AUDIT, INTERMEDIATE, STAGING, Warehouse
 from tests.helpers import assert_matches_sql, assert_same_rows, by, day, rows_of, stopped_before_publishing
 
@@ -63,9 +66,13 @@ def test_staging_views_are_replaced(spark, awkward, empty):
         assert_matches_sql(spark.table(name), name, awkward)
 
 
-def test_catalog_views_show_other_sessions_the_latest_build(spark, empty, awkward, warehouse):
-    for source in (empty, awkward):
-        warehouse_full_refresh(spark, source, warehouse, catalog="spark_catalog")
+def test_catalog_views_follow_every_rebuild_but_no_trial_run(spark, empty, awkward, warehouse):
+    with session_settings(spark, {CATALOG_SETTING: "spark_catalog"}):
+        warehouse_full_refresh(spark, awkward, warehouse)
+        account_dim(spark, empty, warehouse)
+        assert spark.table("analytics.account_dim").isEmpty()
+        account_dim(spark, awkward, warehouse)
+        warehouse_full_refresh(spark, empty)
     other_session, models = spark.newSession(), Models(spark, awkward)
     for name in (*models_in(STAGING), *models_in(ANALYTICS)):
         view = other_session.table(f"{MODELS[name].layer}.{name}")

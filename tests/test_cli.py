@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.cli import EXIT_FAILED_TESTS, EXIT_OK, main
+from holdfast.cli import EXIT_ERROR, EXIT_FAILED_TESTS, EXIT_OK, main
 from holdfast.jobs import JOBS
 from holdfast.sources.schemas import ACCOUNTS, SUBSCRIPTIONS
 from tests.helpers import assert_matches_sql
@@ -50,6 +50,12 @@ def test_failed_tests_set_the_exit_status(spark, awkward, tmp_path):
     assert_matches_sql(spark.read.parquet(output), "staging_data_tests", awkward)
 
 
+@pytest.mark.parametrize("job", ["int_features", "stream_usage_ingest"])
+def test_a_missing_table_is_an_error(tmp_path, capsys, job):
+    assert main(["run", job, "--source", str(tmp_path)]) == EXIT_ERROR
+    assert "has no feature_usage.parquet" in capsys.readouterr().err
+
+
 def test_a_result_never_overwrites_a_folder(awkward, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(["run", "int_features", "--source", awkward, "--output", str(tmp_path)])

@@ -10,10 +10,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from holdfast.operators.reshape import literal_rows
+from holdfast.session import session_settings
 from holdfast.sources.csv_records import rejected_lines, typed_rows
+from holdfast.sources.literals import literal_rows
 from holdfast.sources.schemas import DATE, FLAG, NUMBER, SCHEMAS, TEXT, TIMESTAMP, WHOLE
-from tests.helpers import assert_same_rows, settings
+from tests.helpers import assert_same_rows
 
 EVERY_TYPE = (
     StructType()
@@ -67,7 +68,7 @@ def test_every_type_is_read_as_spelled(spark):
         ('x,"y"', 10**18 - 1, 2.0, False, date(1, 1, 1), datetime(2024, 12, 31, 23, 59, 59, tzinfo=UTC)),
         (None,) * 6,
     ]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_same_rows(typed_rows(as_lines(spark, lines), EVERY_TYPE).select(EVERY_TYPE.names), expected)
 
 

@@ -7,7 +7,6 @@ from collections import Counter
 import pytest
 
 from holdfast.models.graph import MODELS
-from holdfast.operators.reshape import literal_rows
 from holdfast.quality.data_tests import (
     NOT_NULL,
     RELATIONSHIPS,
@@ -20,6 +19,7 @@ from holdfast.quality.data_tests import (
     run_tests,
 )
 from holdfast.quality.suites import declared_tests
+from holdfast.sources.literals import literal_rows
 from tests.helpers import assert_same_rows
 
 TESTS = [

@@ -6,6 +6,7 @@ import pytest
 
 from holdfast.plans.csv_load import churn_events_csv_load, raw_csv_load, receive_delivery
 from holdfast.plans.usage_delivery import feature_usage_delivery_upsert, usage_totals_incremental_refresh
+from holdfast.session import session_settings
 from holdfast.sources.raw import RawTables
 from holdfast.sources.schemas import BUSINESS_TABLES
 from holdfast.sources.warehouse import ANALYTICS, QUARANTINE, RAW, STAGING, Warehouse
@@ -15,7 +16,6 @@ from tests.helpers import (
     day,
     lines_of,
     rows_of,
-    settings,
     stopped_before_publishing,
 )
 
@@ -63,7 +63,7 @@ def test_received_lines_are_numbered_in_order_and_only_once(spark, tmp_path, war
     (folder / "feature_usage_01.csv").write_text("\r\n".join([*january, "", "last"]))
     (folder / "invoices.csv").write_text("i1\n")
     (folder / "notes.txt").write_text("not a delivery\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         receive_delivery(spark, str(folder), warehouse)
     (folder / "accounts_02.csv").write_text("a1\n")
     files = receive_delivery(spark, str(folder), warehouse)

@@ -21,8 +21,9 @@ from holdfast.functions.dates import (
     utc_date,
 )
 from holdfast.functions.keys import NULL_IN_KEY, surrogate_key
-from holdfast.operators.reshape import literal_rows
-from tests.helpers import assert_same_rows, day, settings
+from holdfast.session import session_settings
+from holdfast.sources.literals import literal_rows
+from tests.helpers import assert_same_rows, day
 
 
 def test_surrogate_key_hashes_the_joined_text(spark):
@@ -55,7 +56,7 @@ def test_day_and_month_numbers_lead_back_to_their_dates(spark):
 
 def test_utc_date_ignores_the_session_time_zone(spark):
     rows = literal_rows(spark, [("2024-12-31T23:59:59Z",), ("1969-12-31T23:59:59.5Z",)], "at timestamp")
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         assert_same_rows(rows.select(utc_date("at")), [(day("2024-12-31"),), (day("1969-12-31"),)])
 
 

@@ -16,10 +16,11 @@ from holdfast.operators.dedupe import keep_latest, one_row_per_day
 from holdfast.operators.joins import as_of_join, hinted_by_size, join_and_aggregate, lookup_join
 from holdfast.operators.merges import merge_by_key, rows_not_in
 from holdfast.operators.periods import fill_gaps, level_changes, to_date_total
-from holdfast.operators.reshape import literal_rows
 from holdfast.operators.running import exact_percentiles, running_totals
 from holdfast.operators.skew import HOT_KEY_ROWS_SETTING, aggregate_per_key, has_hot_key
-from tests.helpers import assert_same_rows, plan_of, settings
+from holdfast.session import session_settings
+from holdfast.sources.literals import literal_rows
+from tests.helpers import assert_same_rows, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -39,7 +40,7 @@ def largest_task_share(rows: DataFrame) -> float:
 def lopsided(spark):
     """60,000 rows, a third of them with one key, in a session that shuffles to 16 tasks."""
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 5_000)
-    with settings(spark, {"spark.sql.shuffle.partitions": "16", HOT_KEY_ROWS_SETTING: "2000"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16", HOT_KEY_ROWS_SETTING: "2000"}):
         yield spark.range(60_000, numPartitions=16).withColumn("key", key)
 
 
@@ -50,6 +51,11 @@ def test_lookup_join_equals_a_plain_join(spark, how):
     assert_same_rows(lookup_join(facts, lookup, "key", how), facts.join(lookup, "key", how).collect())
 
 
+def test_lookup_join_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="one type"):
+        lookup_join(literal_rows(spark, [(1,)], "id int"), spark.range(3), "id")
+
+
 def test_hot_keys_beyond_the_bound_take_the_ordinary_path(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
     facts = spark.range(200).select((F.col("id") % 5).alias("key"))
@@ -78,7 +84,7 @@ def test_running_totals_spread_a_hot_key(lopsided):
     ("rows", "strategy"), [(100, "BroadcastHashJoin"), (300, "ShuffledHashJoin"), (900, "SortMergeJoin")]
 )
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, rows, strategy):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         assert strategy in plan_of(spark.range(10_000).join(hinted_by_size(spark.range(rows)), "id"))
 
 
@@ -121,7 +127,7 @@ def test_merges_treat_nulls_as_equal_at_any_size(spark, broadcast_limit):
     def add_up(old: DataFrame, new: DataFrame) -> DataFrame:
         return old.union(new).groupBy("key").agg(F.sum("amount").alias("amount"))
 
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         assert_same_rows(rows_not_in(changes, stored, stored.columns), [(2, 7), (4, 4)])
         merged = merge_by_key(stored, changes, ["key"], add_up)
         assert_same_rows(merged, [(1, None), (None, 10), (2, 9), (3, 3), (4, 4)])

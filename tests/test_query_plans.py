@@ -9,7 +9,8 @@ import pytest
 from holdfast.jobs import JOBS
 from holdfast.models.graph import MODELS, Models
 from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
-from tests.helpers import assert_scalable_plan, plan_of, settings
+from holdfast.session import session_settings
+from tests.helpers import assert_scalable_plan, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -25,7 +26,7 @@ def scans(plan: str, table: str) -> list[str]:
 
 @pytest.fixture
 def without_hot_keys(spark):
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "1000000"}):
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "1000000"}):
         yield
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.session import session_settings
 from holdfast.sources.raw import RawTables
 from holdfast.sources.schemas import ACCOUNTS, CHURN_EVENTS
 from holdfast.sources.scratch import SHARED_DIR_SETTING, materialize, materialized, shared_dir
 from holdfast.sources.warehouse import ANALYTICS, StoredTable, Warehouse
-from tests.helpers import assert_same_rows, day, settings
+from tests.helpers import assert_same_rows, day
 
 
 def parity() -> Column:
@@ -114,8 +115,8 @@ def test_a_warehouse_without_a_path_is_new_and_shared(spark):
 
 
 def test_only_the_scratch_folder_of_the_block_is_removed(spark, tmp_path):
-    core_settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
-    with settings(spark, core_settings), settings(spark, {SHARED_DIR_SETTING: str(tmp_path)}):
+    unlocked = session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    with unlocked, session_settings(spark, {SHARED_DIR_SETTING: str(tmp_path)}):
         kept = materialize(spark.range(2), "kept")
         with pytest.raises(ZeroDivisionError), materialized(spark.range(3), "passing") as rows:
             rows.count() / 0

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from holdfast.jobs import JOBS
+from holdfast.operators.skew import fits_in_memory
+from holdfast.session import session_settings
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.alerts import stream_escalation_alerts
-from holdfast.streaming.runner import Pace
-from holdfast.streaming.usage import stream_usage_ingest
+from holdfast.streaming.runner import Pace, consume, read_stream
+from holdfast.streaming.usage import MAX_STATE_STORES, stream_feature_usage_daily, stream_usage_ingest
 from tests.helpers import (
     add_file,
     assert_matches_sql,
@@ -53,6 +56,26 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
     assert not spark.streams.active
 
 
+def test_the_size_of_a_batch_is_known(spark, awkward, warehouse):
+    table = Warehouse(spark, warehouse).table(LIVE, "copy")
+    is_small = []
+
+    def note_size(batch, _):
+        is_small.append(fits_in_memory(batch.distinct()))
+        table.append(batch)
+
+    consume(read_stream(spark, awkward, "feature_usage", Pace()), table, note_size, Pace())
+    assert is_small == [True]
+
+
+def test_daily_totals_keep_few_state_stores_in_a_wide_session(spark, awkward, warehouse):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        stream_feature_usage_daily(spark, awkward, warehouse)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    state = Path(warehouse, LIVE, "feature_usage_daily", "checkpoint", "state", "0")
+    assert len(list(state.glob("[0-9]*"))) == MAX_STATE_STORES
+
+
 def test_a_late_ticket_corrects_an_alert_and_a_repeat_does_not(spark, tmp_path, warehouse):
     def alerts_after(*days_of_may: int):
         tickets = [(f"t{number}", "a", day(f"2024-05-{number:02}"), True) for number in days_of_may]
