@@ -64,8 +64,9 @@ def usage_profiles(raw: RawTables, min_events: int) -> DataFrame:
 
 def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     def cluster(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, predictionCol="segment", initSteps=4, maxIter=100, tol=1e-5, seed=seed)
-        return k_means.fit(points)
+        # MLlib's other solver, its default for dense vectors, can fail on fewer than k distinct points.
+        k_means = KMeans(k=segments, solver="row", initSteps=4, maxIter=100, tol=1e-5, seed=seed)
+        return k_means.setPredictionCol("segment").fit(points)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)

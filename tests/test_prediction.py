@@ -17,6 +17,7 @@ from holdfast.prediction.workload import support_workload_forecast
 from holdfast.sources.raw import RawTables
 from holdfast.sources.schemas import BUSINESS_TABLES
 from holdfast.sources.warehouse import ANALYTICS, Warehouse
+from tests.awkward import awkward_tables
 from tests.helpers import assert_matches_sql, assert_same_rows, by, day, rows_of, sql_rows
 
 
@@ -154,16 +155,28 @@ def test_every_account_is_nearest_to_the_mean_of_its_segment(spark, request, tab
     assert sum(reported) <= 0.75 * ((shares - shares.mean(axis=0)) ** 2).sum()
 
 
-def test_there_are_no_more_segments_than_profiles(spark, tables, empty):
-    features = {"a": "search", "b": "search", "c": "export"}
+@pytest.mark.parametrize("profiles", [0, 1, 5, 6])
+def test_there_are_five_segments_unless_there_are_fewer_profiles(spark, tables, profiles):
+    # Most accounts share the first profile, and the others differ from it only a little.
+    exports = {f"a{number}": max(0, number - 30) for number in range(30 + profiles)} if profiles else {}
+    usage = [
+        (account, feature)
+        for account, count in exports.items()
+        for feature in ["search"] * 13 + ["share"] * 7 + ["print"] * 3 + ["export"] * count
+    ]
     source = tables(
-        accounts=rows_of("account_id", *features),
-        subscriptions=rows_of("subscription_id account_id", *zip(features, features)),
-        feature_usage=rows_of("subscription_id feature_name", *features.items()) * 20,
+        accounts=rows_of("account_id", *zip(exports)),
+        subscriptions=rows_of("subscription_id account_id", *zip(exports, exports)),
+        feature_usage=rows_of("subscription_id feature_name", *usage),
     )
-    segments = by("account_id", account_usage_segments(spark, source))
-    assert segments["a"].segment == segments["b"].segment != segments["c"].segment
-    assert account_usage_segments(spark, empty).collect() == []
+    segments = account_usage_segments(spark, source).collect()
+    assert len(segments) == len(exports)
+    assert len({row.segment for row in segments}) == min(5, profiles)
+
+
+def test_a_few_accounts_with_mixed_usage_get_a_segment_each(spark, tables):
+    segments = account_usage_segments(spark, tables(**awkward_tables(seed=5)))
+    assert_same_rows(segments.select("segment", "distance"), [(0, 0.0), (1, 0.0)])
 
 
 @pytest.mark.parametrize("tables_name", ["sample", "large_sample"])
