@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.operators.skew import fits_in_memory, has_hot_key
+from holdfast.session import shuffle_tasks
 
 
 def hinted_by_size(lookup: DataFrame) -> DataFrame:
@@ -22,8 +23,9 @@ def hinted_by_size(lookup: DataFrame) -> DataFrame:
     """
     if fits_in_memory(lookup):
         return F.broadcast(lookup)
-    tasks = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lookup.hint("shuffle_hash") if fits_in_memory(lookup, tasks) else lookup
+    if fits_in_memory(lookup, shuffle_tasks(lookup.sparkSession)):
+        return lookup.hint("shuffle_hash")
+    return lookup
 
 
 def lookup_join(

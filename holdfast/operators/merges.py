@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.skew import fits_in_memory
+from holdfast.session import shuffle_tasks
+
+# Up to this many tasks may each write a small file to every partition of a table.
+MAX_SCATTERED_WRITERS = 256
 
 
 def rows_not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +39,17 @@ def merge_by_key(
     return _by_presence(stored, changed_keys, keys, "left_anti").unionByName(combine(touched, changes))
 
 
+def gathered_by(rows: DataFrame, partition: Column) -> DataFrame:
+    """Prepare rows that were shuffled by key for a write by ``partition``.
+
+    Every task holds a sliver of every partition. On a large cluster that would make millions of tiny files,
+    so there the rows are shuffled once more, with large partitions split over many tasks.
+    """
+    if shuffle_tasks(rows.sparkSession) <= MAX_SCATTERED_WRITERS:
+        return rows
+    return rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
+
+
 def _by_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     is_same = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in keys]
     return rows.alias("own").join(others.alias("other"), is_same, how)

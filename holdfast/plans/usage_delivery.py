@@ -12,7 +12,9 @@ from holdfast.functions.aggregates import total
 from holdfast.functions.dates import month_partition
 from holdfast.operators.dedupe import keep_latest
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.merges import gathered_by
 from holdfast.operators.reshape import union_all
+from holdfast.operators.skew import fits_in_memory
 from holdfast.sources.csv_records import rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import FEATURE_USAGE
@@ -109,7 +111,9 @@ def _merge_usage(table: StoredTable, winners: DataFrame) -> None:
 
 def _overwritten(usage: DataFrame, winners: DataFrame) -> DataFrame:
     staying = lookup_join(usage, winners.select(_USAGE_KEY), _USAGE_KEY, "left_anti")
-    return union_all([staying, winners])
+    merged = union_all([staying, winners])
+    # A delivery small enough to broadcast leaves the stored rows where they were.
+    return merged if fits_in_memory(winners) else gathered_by(merged, month_partition("usage_date"))
 
 
 def _record_new_files(increments: StoredTable, delivered: DataFrame) -> None:

@@ -32,6 +32,10 @@ def build_session(app_name: str = "holdfast", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

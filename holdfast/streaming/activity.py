@@ -11,7 +11,7 @@ from holdfast.functions.dates import month_partition
 from holdfast.models.activity import ACCOUNT_DAY
 from holdfast.models.usage import owners
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.merges import merge_by_key
+from holdfast.operators.merges import gathered_by, merge_by_key
 from holdfast.operators.reshape import union_all
 from holdfast.sources.raw import RawTables
 from holdfast.sources.warehouse import LIVE, Warehouse
@@ -29,11 +29,12 @@ def stream_account_activity(
     rewrites only the months that it touches. Each row keeps its feature names to count them exactly.
     """
     table = Warehouse(spark, warehouse).table(LIVE, "account_activity")
+    by_month = month_partition("activity_date")
 
     def add(events: DataFrame, batch_id: int) -> None:
         if not has_batch(table, batch_id):
             days = _account_days(events, RawTables(spark, source).subscriptions)
-            table.merge(days, month_partition("activity_date"), _add_days, batch_id)
+            table.merge(gathered_by(days, by_month), by_month, _add_days, batch_id)
 
     return consume(_events(spark, source, pace), table, add, pace).select(
         *ACCOUNT_DAY,
@@ -84,4 +85,5 @@ def _summed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     features = F.array_union(*[F.coalesce(f"{side}.features", F.array()) for side in ("old", "new")])
     sums = {name: or_zero(f"old.{name}") + or_zero(f"new.{name}") for name in _SUMS}
     both = stored.alias("old").join(arrived.alias("new"), ACCOUNT_DAY, "full")
-    return both.select(*ACCOUNT_DAY, *named(features=features, **sums))
+    days = both.select(*ACCOUNT_DAY, *named(features=features, **sums))
+    return gathered_by(days, month_partition("activity_date"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named
 from holdfast.functions.dates import month_partition
 from holdfast.operators.dedupe import keep_first
-from holdfast.operators.merges import merge_by_key, rows_not_in
+from holdfast.operators.merges import gathered_by, merge_by_key, rows_not_in
 from holdfast.operators.reshape import union_all
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, has_batch, read_stream
@@ -44,7 +44,7 @@ def stream_escalation_alerts(
         # Tickets are listed as seen last, so a batch that is repeated after a stop finds the same ones new.
         if not has_batch(alerts, batch_id):
             alerts.replace(with_added(unseen), progress=batch_id)
-        seen.append(unseen, by_month)
+        seen.append(gathered_by(unseen, by_month), by_month)
 
     escalations = (
         read_stream(spark, source, "support_tickets", pace)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.dates import month_partition
 from holdfast.models.staging import stage
-from holdfast.operators.merges import rows_not_in
+from holdfast.operators.merges import gathered_by, rows_not_in
+from holdfast.session import shuffle_tasks
 from holdfast.sources.schemas import USAGE_MEASURES
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
@@ -33,7 +34,7 @@ def stream_usage_ingest(
         unseen = batch.distinct()
         if table.exists:
             unseen = rows_not_in(unseen, table.read_beside(batch, by_month), batch.columns)
-        table.append(stage("feature_usage", unseen), by_month)
+        table.append(stage("feature_usage", gathered_by(unseen, by_month)), by_month)
 
     return consume(read_stream(spark, source, "feature_usage", pace), table, append_unseen, pace)
 
@@ -62,5 +63,5 @@ def stream_feature_usage_daily(
     def upsert(changed: DataFrame, _: int) -> None:
         table.merge(changed.repartition(by_month), by_month, overwrite)
 
-    state_stores = min(MAX_STATE_STORES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    state_stores = min(MAX_STATE_STORES, shuffle_tasks(spark))
     return consume(totals, table, upsert, pace, {"spark.sql.shuffle.partitions": str(state_stores)})

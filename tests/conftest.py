@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             # Thousands of tiny queries never repay the JVM's optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

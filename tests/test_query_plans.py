@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from holdfast.jobs import JOBS
 from holdfast.models.graph import MODELS, Models
 from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
 from holdfast.session import session_settings
-from tests.helpers import assert_scalable_plan, plan_of
+from tests.helpers import assert_matches_sql, assert_scalable_plan, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,6 +54,16 @@ def test_a_whole_suite_of_data_tests_is_one_pass_without_joins(spark, awkward):
     assert "Join" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", ["feature_usage_delivery_upsert", "stream_usage_ingest", "stream_account_activity"]
+)
+def test_a_wide_shuffle_does_not_scatter_a_month_over_files(spark, awkward, warehouse, monkeypatch, job):
+    monkeypatch.setattr("holdfast.operators.merges.MAX_SCATTERED_WRITERS", 2)
+    assert_matches_sql(JOBS[job](spark, awkward, warehouse), job, awkward)
+    months = Path(warehouse).glob("*/*/data/*/part=*")
+    assert {len(list(month.glob("*.parquet"))) for month in months} == {1}
+
+
 def test_keeping_the_latest_row_thins_each_key_before_the_shuffle(spark, awkward):
     limits = operators(plan_of(JOBS["feature_usage_dedupe_latest"](spark, awkward)), "WindowGroupLimit")
     assert any("Partial" in limit for limit in limits)
