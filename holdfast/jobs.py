@@ -9,7 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from holdfast.models import previews
-from holdfast.plans import csv_load, refresh, snapshots, tables, tested_build, usage_delivery
+from holdfast.plans import corrections, csv_load, refresh, snapshots, tables, tested_build, usage_delivery
 from holdfast.prediction import churn, odds, preparation, segments, workload
 from holdfast.quality import audits, suites, usage_keys
 from holdfast.reports import (
@@ -31,7 +31,7 @@ Job = Callable[..., DataFrame]
 
 _TOPICS = {
     "Warehouse": (refresh, tested_build, tables, previews),
-    "Deliveries and history": (csv_load, usage_delivery, snapshots),
+    "Deliveries and history": (csv_load, corrections, usage_delivery, snapshots),
     "Data quality": (suites, usage_keys, audits),
     "Revenue": (revenue, revenue_movements, lifetime_value, trials, plan_changes),
     "Churn": (retention, churn_causes),

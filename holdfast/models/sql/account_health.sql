@@ -20,7 +20,8 @@ LATERAL (
     SELECT
         coalesce(sum(lifetime_value), 0)::BIGINT AS lifetime_spend,
         coalesce(sum(mrr_amount) FILTER (is_active), 0)::BIGINT AS current_mrr,
-        CASE bool_or(is_active) WHEN true THEN 'active' WHEN false THEN 'inactive' ELSE 'never_subscribed' END AS status
+        CASE bool_or(is_active) WHEN true THEN 'active' WHEN false THEN 'inactive' ELSE 'never_subscribed' END
+            AS status
     FROM $valued_subscriptions s
     WHERE s.account_id = a.account_id
 ) billing

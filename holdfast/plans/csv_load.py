@@ -23,7 +23,7 @@ from holdfast.session import run_concurrently
 from holdfast.sources.csv_records import is_header, rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import BUSINESS_TABLES, CHURN_EVENTS
-from holdfast.sources.warehouse import AUDIT, QUARANTINE, RAW, Warehouse
+from holdfast.sources.warehouse import AUDIT, INBOX, QUARANTINE, RAW, Warehouse
 
 _FILE = ["source_table", "file_name"]
 _LOAD_PREFIX = "load-"
@@ -32,12 +32,12 @@ _REJECTED = (QUARANTINE, "csv_lines")
 
 
 def receive_delivery(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
-    """Store the lines of the folder's new CSV files, unparsed, as ``csv_lines`` of the raw layer.
+    """Store the lines of the folder's new CSV files, unparsed, as ``csv_lines`` of the inbox layer.
 
     A file's name starts with that of its table, as in ``accounts_2025-01.csv``. Lines are numbered after
     all earlier ones, by file name and position. Returns the number of lines of each file received so far.
     """
-    inbox = Warehouse(spark, warehouse).table(RAW, "csv_lines")
+    inbox = Warehouse(spark, warehouse).table(INBOX, "csv_lines")
     lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
         "_metadata.file_name",
         "_metadata.file_block_start",

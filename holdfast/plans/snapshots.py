@@ -46,7 +46,9 @@ def merge_extracts(history: StoredTable, extracts: DataFrame, key: str, *, absen
         return
     if applied and pending[0] < applied[-1]:
         if not set(applied) <= set(available):
-            raise ValueError(f"The extract of {pending[0]} is late; rebuilding the history needs all.")
+            raise ValueError(
+                f"The extract of {pending[0]} is late. Supply all extracts to rebuild the history."
+            )
         applied = []
         pending = available
 

@@ -1,5 +1,6 @@
 WITH filled(view_name, counts) AS (
-    SELECT 'stg_accounts', to_json(c) FROM (SELECT count(*) AS all_rows, count(COLUMNS(*)) FROM $account_dim) c
+    SELECT 'stg_accounts', to_json(c)
+    FROM (SELECT count(*) AS all_rows, count(COLUMNS(*)) FROM $stg_accounts) c
     UNION ALL
     SELECT 'stg_subscriptions', to_json(c)
     FROM (
@@ -13,7 +14,8 @@ WITH filled(view_name, counts) AS (
     SELECT 'stg_support_tickets', to_json(c)
     FROM (SELECT count(*) AS all_rows, count(COLUMNS(*)) FROM support_tickets) c
     UNION ALL
-    SELECT 'stg_churn_events', to_json(c) FROM (SELECT count(*) AS all_rows, count(COLUMNS(*)) FROM churn_events) c
+    SELECT 'stg_churn_events', to_json(c)
+    FROM (SELECT count(*) AS all_rows, count(COLUMNS(*)) FROM churn_events) c
 )
 SELECT
     view_name, column_name,

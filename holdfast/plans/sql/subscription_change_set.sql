@@ -9,7 +9,8 @@ SELECT
     subscription_id,
     CASE WHEN old_row IS NULL THEN 'insert' WHEN new_row IS NULL THEN 'delete' ELSE 'update' END AS change,
     CASE WHEN change = 'update' THEN
-        array_to_string([c FOR c IN json_keys(new_row) IF (old_row ->> c) IS DISTINCT FROM (new_row ->> c)], ',')
+        array_to_string([c FOR c IN json_keys(new_row) IF (old_row ->> c) IS DISTINCT FROM (new_row ->> c)],
+            ',')
     END AS changed_columns,
     old_mrr_amount, new_mrr_amount
 FROM was

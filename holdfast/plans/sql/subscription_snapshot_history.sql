@@ -5,7 +5,8 @@ WITH calendar AS (
 ),
 seen AS (
     SELECT DISTINCT
-        subscription_id, extract_date, struct_pack(*COLUMNS(* EXCLUDE (subscription_id, extract_date))) AS state
+        subscription_id, extract_date,
+        struct_pack(*COLUMNS(* EXCLUDE (subscription_id, extract_date))) AS state
     FROM subscription_extracts
 ),
 runs AS (

@@ -13,7 +13,8 @@ WITH RECURSIVE reads(model, inputs) AS (
         ('feature_usage_fct', ['int_subscription_feature_usage']),
         (
             'account_activity_fct',
-            ['stg_accounts', 'stg_subscriptions', 'stg_feature_usage', 'stg_support_tickets', 'stg_churn_events']
+            ['stg_accounts', 'stg_subscriptions', 'stg_feature_usage', 'stg_support_tickets',
+            'stg_churn_events']
         )
 ),
 ancestors(model, ancestor) AS (
@@ -23,10 +24,10 @@ ancestors(model, ancestor) AS (
 ),
 outcomes AS (
     SELECT model, count(*) FILTER (failures > 0) AS failed
-    FROM (FROM $staging_data_tests UNION ALL FROM $intermediate_data_tests UNION ALL FROM $warehouse_data_tests)
+    FROM $data_test_results
     GROUP BY 1
 ),
-judged AS (
+classified AS (
     SELECT
         *,
         model IN (SELECT a.model FROM ancestors a JOIN outcomes o ON o.model = a.ancestor WHERE o.failed > 0)
@@ -35,7 +36,8 @@ judged AS (
 )
 SELECT
     model,
-    CASE left(model, 4) WHEN 'stg_' THEN 'staging' WHEN 'int_' THEN 'intermediate' ELSE 'analytics' END AS layer,
+    CASE left(model, 4) WHEN 'stg_' THEN 'staging' WHEN 'int_' THEN 'intermediate' ELSE 'analytics' END
+        AS layer,
     CASE WHEN is_skipped THEN 'skipped' WHEN failed > 0 THEN 'failed' ELSE 'passed' END AS status,
     if(is_skipped, NULL, failed) AS failed_tests
-FROM judged
+FROM classified

@@ -10,18 +10,14 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import total
 from holdfast.functions.dates import month_partition
-from holdfast.operators.dedupe import keep_latest
-from holdfast.operators.joins import lookup_join
-from holdfast.operators.merges import gathered_by
 from holdfast.operators.reshape import union_all
-from holdfast.operators.skew import fits_in_memory
+from holdfast.plans.corrections import KEYS, upsert
 from holdfast.sources.csv_records import rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import FEATURE_USAGE
-from holdfast.sources.scratch import materialized
-from holdfast.sources.warehouse import ANALYTICS, QUARANTINE, STAGING, StoredTable, Warehouse, partition_names
+from holdfast.sources.warehouse import ANALYTICS, QUARANTINE, STAGING, StoredTable, Warehouse
 
-_USAGE_KEY = ["usage_id", "subscription_id"]
+_USAGE_KEY = KEYS["feature_usage"]
 _FEATURE_DAY = ["usage_date", "feature_name"]
 _TOTALS = ("events", "usage_count", "error_count")
 
@@ -37,12 +33,7 @@ def feature_usage_delivery_upsert(
     raw = RawTables(spark, source)
     store = Warehouse(spark, warehouse)
     table = store.table(STAGING, "feature_usage")
-    delivered = _accept(_usage_lines(raw), store).select(*FEATURE_USAGE.names, "line_id")
-    with materialized(keep_latest(delivered, _USAGE_KEY, ["line_id"]), "delivered-usage") as winners:
-        if table.exists:
-            _merge_usage(table, winners)
-        else:
-            table.replace(_overwritten(raw.feature_usage, winners), month_partition("usage_date"))
+    upsert(table, "feature_usage", _accept(_usage_lines(raw), store), raw)
     return table.read()
 
 
@@ -87,35 +78,6 @@ def _accept(lines: DataFrame, store: Warehouse) -> DataFrame:
     return typed_rows(lines, FEATURE_USAGE, required=_USAGE_KEY)
 
 
-def _merge_usage(table: StoredTable, winners: DataFrame) -> None:
-    """Apply the delivered rows that are later than the stored ones of their key."""
-    by_month = month_partition("usage_date")
-    # A correction may change the date, so the rows that it replaces can lie in any month.
-    matches = (
-        lookup_join(table.read(), winners.select(_USAGE_KEY), _USAGE_KEY, "left_semi")
-        .select(*_USAGE_KEY, "usage_date", F.col("line_id").alias("stored_line_id"))
-        .distinct()
-    )
-    with materialized(matches, "matched-usage") as stored:
-        # A key that was delivered before has exactly one stored row.
-        earlier = stored.where(F.col("stored_line_id").isNotNull()).drop("usage_date")
-        news = (
-            winners.join(earlier, _USAGE_KEY, "left")
-            .where("stored_line_id IS NULL OR stored_line_id < line_id")
-            .drop("stored_line_id")
-        )
-        replaced = stored.join(news, _USAGE_KEY, "left_semi")
-        if touched := partition_names(union_all([news, replaced]), by_month):
-            table.replace_partitions(_overwritten(table.read(touched), news), by_month, touched)
-
-
-def _overwritten(usage: DataFrame, winners: DataFrame) -> DataFrame:
-    staying = lookup_join(usage, winners.select(_USAGE_KEY), _USAGE_KEY, "left_anti")
-    merged = union_all([staying, winners])
-    # A delivery small enough to broadcast leaves the stored rows where they were.
-    return merged if fits_in_memory(winners) else gathered_by(merged, month_partition("usage_date"))
-
-
 def _record_new_files(increments: StoredTable, delivered: DataFrame) -> None:
     by_file = _add_up(_as_events(delivered), "file_name")
     if increments.exists:

@@ -19,9 +19,11 @@ SELECT
     sum(p.points) / sum(p.scores) AS csat_30d,
     sum(if(p.activity_date > d.activity_date - 15, p.tickets, -p.tickets))::BIGINT AS ticket_trend_30d,
     CASE WHEN d.activity_date <= DATE '2024-12-01' THEN EXISTS (
-        FROM $cancellations c WHERE c.account_id = d.account_id AND churn_date - d.activity_date BETWEEN 1 AND 30
+        FROM $cancellations c WHERE c.account_id = d.account_id
+            AND churn_date - d.activity_date BETWEEN 1 AND 30
     )::INTEGER END AS label
 FROM daily d
 JOIN accounts a ON a.account_id = d.account_id
-JOIN daily p ON p.account_id = d.account_id AND p.activity_date BETWEEN d.activity_date - 29 AND d.activity_date
+JOIN daily p ON p.account_id = d.account_id
+    AND p.activity_date BETWEEN d.activity_date - 29 AND d.activity_date
 GROUP BY 1, 2, 3, 4, 5, 6

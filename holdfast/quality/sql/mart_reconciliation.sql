@@ -2,11 +2,13 @@ WITH totals(mart, measure, in_raw, in_mart) AS (
     SELECT 'revenue_fct', 'mrr_amount', (SELECT sum(mrr_amount) FROM subscriptions), sum(mrr_amount)
     FROM $revenue_fct
     UNION ALL
-    SELECT 'feature_usage_fct', 'usage_count', (SELECT sum(usage_count) FROM feature_usage), sum(total_usage_count)
+    SELECT 'feature_usage_fct', 'usage_count', (SELECT sum(usage_count) FROM feature_usage),
+        sum(total_usage_count)
     FROM $feature_usage_fct
     UNION ALL
     SELECT
-        'account_activity_fct', 'usage_count', (SELECT sum(usage_count) FROM feature_usage), sum(total_usage_count)
+        'account_activity_fct', 'usage_count', (SELECT sum(usage_count) FROM feature_usage),
+        sum(total_usage_count)
     FROM $account_activity_fct
     UNION ALL
     SELECT 'account_activity_fct', 'ticket_rows', (SELECT count(*) FROM support_tickets), sum(total_tickets)

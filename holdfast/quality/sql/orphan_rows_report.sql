@@ -1,5 +1,6 @@
 WITH offending(child_table, row_id, missing_key) AS (
-    SELECT 'subscriptions', subscription_id, account_id FROM subscriptions ANTI JOIN accounts USING (account_id)
+    SELECT 'subscriptions', subscription_id, account_id
+    FROM subscriptions ANTI JOIN accounts USING (account_id)
     UNION ALL
     SELECT 'support_tickets', ticket_id, account_id FROM support_tickets ANTI JOIN accounts USING (account_id)
     UNION ALL

@@ -47,10 +47,10 @@ def usage_key_severity_check(spark: SparkSession, source: Source, warehouse: str
     with materialized(repeated_keys(usage, ["usage_id"]).drop("n"), "repeated-usage-ids") as repeated_ids:
         suspects = quarantine.replace(lookup_join(usage, repeated_ids, "usage_id", "left_semi"))
     unique_rows = usage.count() - suspects.count()
-    return union_all(_judge_key(suspects, unique_rows, key, level) for key, level in CANDIDATE_KEYS.items())
+    return union_all(_test_key(suspects, unique_rows, key, level) for key, level in CANDIDATE_KEYS.items())
 
 
-def _judge_key(suspects: DataFrame, unique_rows: int, key: Sequence[str], severity: str) -> DataFrame:
+def _test_key(suspects: DataFrame, unique_rows: int, key: Sequence[str], severity: str) -> DataFrame:
     repeats = F.col("count") > 1
     verdict = named(
         candidate_key=F.lit(",".join(key)),

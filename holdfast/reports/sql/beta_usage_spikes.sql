@@ -9,6 +9,7 @@ SELECT
     coalesce(sum(p.events), 0)::BIGINT AS prior_events,
     d.beta_events / (nullif(prior_events, 0) / 14) AS spike_ratio
 FROM daily d
-LEFT JOIN daily p ON p.feature_name = d.feature_name AND p.usage_date BETWEEN d.usage_date - 14 AND d.usage_date - 1
+LEFT JOIN daily p ON p.feature_name = d.feature_name
+    AND p.usage_date BETWEEN d.usage_date - 14 AND d.usage_date - 1
 GROUP BY 1, 2, 3
 HAVING d.beta_events >= 3 AND 14 * d.beta_events > 3 * prior_events

@@ -1,8 +1,10 @@
 WITH paying AS (
-    SELECT account_id, sum(coalesce(mrr_amount, 0)) AS mrr FROM $valued_subscriptions WHERE is_active GROUP BY 1
+    SELECT account_id, sum(coalesce(mrr_amount, 0)) AS mrr FROM $valued_subscriptions WHERE is_active
+    GROUP BY 1
 ),
 lifetimes AS (
-    SELECT account_id, date_diff('month', min(start_date), max(coalesce(end_date, DATE '2024-12-31'))) AS lifetime
+    SELECT account_id, date_diff('month', min(start_date), max(coalesce(end_date, DATE '2024-12-31')))
+        AS lifetime
     FROM subscriptions
     WHERE start_date IS NOT NULL
     GROUP BY 1

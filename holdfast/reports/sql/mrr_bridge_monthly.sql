@@ -1,6 +1,7 @@
 WITH movements AS $mrr_movements_fct,
 months AS (
-    SELECT unnest(generate_series(min(month), DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month FROM movements
+    SELECT unnest(generate_series(min(month), DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month
+    FROM movements
 ),
 bridge AS (
     SELECT

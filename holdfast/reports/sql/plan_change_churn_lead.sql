@@ -2,7 +2,8 @@ WITH taken AS (
     SELECT
         upgrade_flag, downgrade_flag,
         EXISTS (
-            FROM $cancellations c WHERE c.account_id = s.account_id AND churn_date - start_date BETWEEN 1 AND 90
+            FROM $cancellations c
+            WHERE c.account_id = s.account_id AND churn_date - start_date BETWEEN 1 AND 90
         )::INTEGER AS followed
     FROM subscriptions s
     WHERE account_id IS NOT NULL AND DATE '2024-12-31' - start_date >= 90

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT
         CASE
             WHEN account_id IN (SELECT account_id FROM churn_events WHERE is_reactivation) THEN 'reactivated'
@@ -11,7 +11,8 @@ WITH judged AS (
             JOIN $cancellations gone USING (account_id)
             WHERE back.is_reactivation AND gone.churn_date > back.churn_date
         ) AS left_again,
-        (SELECT coalesce(sum(lifetime_value), 0) FROM $valued_subscriptions s WHERE s.account_id = a.account_id)
+        (SELECT coalesce(sum(lifetime_value), 0) FROM $valued_subscriptions s
+            WHERE s.account_id = a.account_id)
             AS worth
     FROM accounts a
 )
@@ -21,5 +22,5 @@ SELECT
     count(*) FILTER (left_again) AS churned_again,
     sum(worth)::BIGINT AS total_lifetime_value,
     avg(worth) AS avg_lifetime_value
-FROM judged
+FROM classified
 GROUP BY 1

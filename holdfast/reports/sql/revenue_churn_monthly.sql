@@ -13,7 +13,8 @@ SELECT
     period_start, period_end,
     coalesce(sum(a.mrr), 0)::BIGINT AS starting_mrr,
     coalesce(sum(a.mrr) FILTER (NOT b.is_active), 0)::BIGINT AS churned_mrr,
-    coalesce(sum(greatest(a.mrr - b.mrr, 0)) FILTER (b.is_active AND b.downgrade_flag), 0)::BIGINT AS downgrade_mrr,
+    coalesce(sum(greatest(a.mrr - b.mrr, 0)) FILTER (b.is_active AND b.downgrade_flag), 0)::BIGINT
+        AS downgrade_mrr,
     coalesce(sum(a.mrr) FILTER (b.subscription_id IS NULL), 0)::BIGINT AS missing_mrr,
     (churned_mrr + downgrade_mrr) / nullif(starting_mrr, 0) AS revenue_churn_rate
 FROM periods

@@ -1,7 +1,8 @@
 WITH tickets AS (
     SELECT
         submitted_at,
-        CASE WHEN closed_at IS NOT NULL THEN greatest(make_timestamp(epoch_us(closed_at))::DATE, submitted_at) END
+        CASE WHEN closed_at IS NOT NULL THEN greatest(make_timestamp(epoch_us(closed_at))::DATE,
+            submitted_at) END
             AS closed_on
     FROM $distinct_tickets
 ),

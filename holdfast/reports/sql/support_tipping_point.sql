@@ -15,9 +15,11 @@ tipped AS (
 )
 SELECT
     t.account_id, ticket_id AS trigger_ticket_id, submitted_at AS trigger_date,
-    CASE WHEN is_low AND is_escalating THEN 'both' WHEN is_low THEN 'low_csat' ELSE 'escalations' END AS cause,
+    CASE WHEN is_low AND is_escalating THEN 'both' WHEN is_low THEN 'low_csat' ELSE 'escalations' END
+        AS cause,
     min(c.churn_date) AS churn_date,
     count(c.churn_date) > 0 AS churned_within_60_days
 FROM tipped t
-LEFT JOIN $cancellations c ON c.account_id = t.account_id AND c.churn_date BETWEEN submitted_at + 1 AND submitted_at + 60
+LEFT JOIN $cancellations c ON c.account_id = t.account_id
+    AND c.churn_date BETWEEN submitted_at + 1 AND submitted_at + 60
 GROUP BY ALL

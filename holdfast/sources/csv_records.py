@@ -2,8 +2,8 @@
 
 Spark's CSV reader is forgiving in ways that corrupt a load quietly: it accepts stray and unclosed quotes,
 and spellings such as ``1e3`` or ``2025-1-5``. Here one pattern per table accepts RFC 4180 records in the
-delivery's own formats and nothing else. Every line is judged on its own; only good lines are converted, and
-only bad ones are searched for what is wrong with them.
+delivery's own formats and nothing else. Every line is checked on its own; only good lines are converted,
+and only bad ones are searched for what is wrong with them.
 """
 
 from __future__ import annotations

@@ -25,7 +25,7 @@ class RawTables:
     """The raw tables of one source, as lazy DataFrames.
 
     In a folder, table ``t`` is ``t.parquet`` or ``t.csv`` (a file or a folder of files), or a stored
-    table ``t`` such as those in the raw layer of a warehouse.
+    table ``t`` such as those in the current layer of a warehouse.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
@@ -42,6 +42,11 @@ class RawTables:
             return reader.csv(f"{self._folder.path}/{name}.csv")
         return reader.parquet(*self.parquet_paths(name)).select(*schema.names)
 
+    def has(self, name: str) -> bool:
+        if isinstance(self._source, Mapping):
+            return name in self._source
+        return any(self._folder.has(entry) for entry in (f"{name}.parquet", f"{name}.csv", name))
+
     def parquet_paths(self, name: str) -> list[str]:
         """Where the table's Parquet files lie."""
         if isinstance(self._source, Mapping) or self._is_csv(name):

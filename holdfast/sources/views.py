@@ -19,10 +19,11 @@ def view_catalog(spark: SparkSession) -> str | None:
 
 def parquet_query(spark: SparkSession, paths: Sequence[str], schema: StructType) -> str:
     """SQL for the rows of these Parquet files or folders, with the columns and types of ``schema``."""
-    columns = ", ".join(
-        f"CAST({_quoted(field.name)} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
-        for field in schema
-    )
+    types = {_quoted(field.name): field.dataType.simpleString() for field in schema}
+    if not paths:
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+        return f"SELECT {nulls} WHERE false"
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
     selects = [f"SELECT {columns} FROM parquet.{_quoted(_absolute(spark, path))}" for path in paths]
     return " UNION ALL ".join(selects)
 

@@ -26,7 +26,9 @@ from holdfast.sources.scratch import materialized, scratch_dir
 from holdfast.sources.views import parquet_query, replace_view, view_catalog
 
 # Layers of the warehouse. Each is a folder of tables, except that intermediate models are never stored.
+INBOX = "inbox"
 RAW = "raw"
+CURRENT = "current"
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
 ANALYTICS = "analytics"
@@ -34,7 +36,7 @@ SNAPSHOTS = "snapshots"
 LIVE = "live"
 QUARANTINE = "quarantine"
 AUDIT = "audit"
-STORED_LAYERS = (RAW, STAGING, ANALYTICS, SNAPSHOTS, LIVE, QUARANTINE, AUDIT)
+STORED_LAYERS = (INBOX, RAW, CURRENT, STAGING, ANALYTICS, SNAPSHOTS, LIVE, QUARANTINE, AUDIT)
 
 # Each row's partition (a number, or letters, digits and dashes), or one partition name for all rows.
 Partition = Column | str

@@ -9,7 +9,9 @@ import pytest
 
 from holdfast.cli import EXIT_ERROR, EXIT_FAILED_TESTS, EXIT_OK, main
 from holdfast.jobs import JOBS
+from holdfast.session import session_settings
 from holdfast.sources.schemas import ACCOUNTS, SUBSCRIPTIONS
+from holdfast.sources.views import CATALOG_SETTING
 from tests.helpers import assert_matches_sql
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -27,20 +29,24 @@ def test_every_job_is_documented():
     assert [name for name in JOBS if f"| `{name}` |" not in documented] == []
 
 
-def test_from_delivered_files_to_an_answer(tmp_path, warehouse, capsys):
+def test_from_delivered_files_to_an_answer(spark, tmp_path, warehouse, capsys):
     files = {
         "accounts_2024.csv": [",".join(ACCOUNTS.names), "a1,Example,,,2024-01-01,,Pro,3,False,False", "a2"],
-        "subscriptions_2024.csv": [",".join(SUBSCRIPTIONS.names), "s1,a1,2024-01-15,,Pro,3,111,,,,,,,"],
+        "subscriptions_1.csv": [",".join(SUBSCRIPTIONS.names), "s1,a1,2024-01-15,,Pro,3,100,,,,,,,"],
+        "subscriptions_2.csv": [",".join(SUBSCRIPTIONS.names), "s1,a1,2024-01-15,,Pro,3,111,,,,,,,"],
     }
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
-    places = ["--source", f"{warehouse}/raw", "--warehouse", warehouse]
+    received = ["--source", f"{warehouse}/inbox", "--warehouse", warehouse]
+    current = ["--source", f"{warehouse}/current", "--warehouse", warehouse]
     assert main(["receive", str(tmp_path), "--warehouse", warehouse]) == EXIT_OK
-    assert main(["run", "raw_csv_load", *places]) == EXIT_OK
-    assert main(["run", "warehouse_tested_build", *places, "--as-of", "2024-08-01"]) == EXIT_OK
+    assert main(["run", "delivery_merge", *received]) == EXIT_OK
+    with session_settings(spark, {CATALOG_SETTING: "spark_catalog"}):
+        assert main(["run", "warehouse_tested_build", *current, "--as-of", "2024-08-01"]) == EXIT_OK
+    assert spark.table("staging.stg_churn_events").isEmpty()
     capsys.readouterr()
     query = "SELECT lifetime_value, (SELECT max(reason) FROM quarantine_csv_lines) AS reason FROM revenue_fct"
-    assert main(["sql", f"{query} JOIN stg_accounts USING (account_id)", *places]) == EXIT_OK
+    assert main(["sql", f"{query} JOIN stg_accounts USING (account_id)", *current]) == EXIT_OK
     assert "|777           |too few fields|" in capsys.readouterr().out
 
 

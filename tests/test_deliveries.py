@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from holdfast.plans.corrections import delivery_merge
 from holdfast.plans.csv_load import churn_events_csv_load, raw_csv_load, receive_delivery
 from holdfast.plans.usage_delivery import feature_usage_delivery_upsert, usage_totals_incremental_refresh
 from holdfast.session import session_settings
 from holdfast.sources.raw import RawTables
 from holdfast.sources.schemas import BUSINESS_TABLES
-from holdfast.sources.warehouse import ANALYTICS, QUARANTINE, RAW, STAGING, Warehouse
+from holdfast.sources.warehouse import ANALYTICS, CURRENT, INBOX, QUARANTINE, RAW, STAGING, Warehouse
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -69,7 +70,7 @@ def test_received_lines_are_numbered_in_order_and_only_once(spark, tmp_path, war
     files = receive_delivery(spark, str(folder), warehouse)
 
     assert_same_rows(files.drop("file_name"), [("feature_usage", 302), ("", 1), ("accounts", 1)])
-    lines = RawTables(spark, f"{warehouse}/{RAW}").csv_lines
+    lines = RawTables(spark, f"{warehouse}/{INBOX}").csv_lines
     assert_same_rows(lines.select("line_id", "line"), enumerate([*january, "", "last", "i1", "a1"], start=1))
 
 
@@ -99,6 +100,29 @@ def test_a_stopped_upsert_ends_as_if_never_stopped(spark, tables, awkward, awkwa
     assert_matches_sql(merged, "feature_usage_delivery_upsert", awkward)
 
 
+def test_corrections_replace_rows_in_every_current_table(spark, tables, warehouse):
+    first = tables(
+        accounts=rows_of("account_id signup_date seats", ("a1", day("2024-03-01"), 1), ("a2", None, 2)),
+        support_tickets=rows_of("ticket_id priority", ("t1", "low"), ("t1", "low")),
+        csv_lines=lines_of("accounts", "a_01.csv", 0, "a1,,,,2024-04-01,,,10,,", "a3,,,,,,,3,,", ",,,,,,,,,"),
+    )
+    second = tables(
+        csv_lines=[
+            *lines_of("accounts", "a_02.csv", 10, "a3,,,,,,,29,,", "a3,,,,,,,30,,"),
+            *lines_of("support_tickets", "t_02.csv", 20, "t1,,,,,urgent,,,"),
+        ]
+    )
+    delivery_merge(spark, first, warehouse)
+    with stopped_before_publishing("current/accounts"):
+        delivery_merge(spark, second, warehouse)
+    delivery_merge(spark, second, warehouse)
+
+    current = RawTables(spark, f"{warehouse}/{CURRENT}")
+    assert_same_rows(current.accounts.select("account_id", "seats"), [("a1", 10), ("a2", 2), ("a3", 30)])
+    assert_same_rows(current.support_tickets.select("ticket_id", "priority"), [("t1", "urgent")])
+    assert current.churn_events.isEmpty()
+
+
 def test_totals_take_each_file_once(spark, tables, warehouse):
     def totals():
         return Warehouse(spark, warehouse).table(ANALYTICS, "feature_daily_totals")
