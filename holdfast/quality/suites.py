@@ -77,7 +77,10 @@ def warehouse_data_tests(spark: SparkSession, source: Source, warehouse: str | N
 def data_test_results(
     spark: SparkSession, source: Source, warehouse: str | None = None, warn_only: Collection[str] = ()
 ) -> DataFrame:
-    """Run the tests of all three layers at once, to see everything that would stop a guarded build."""
+    """Run the tests of all three layers at once, to see everything that would stop a guarded build.
+
+    The analytics tables are those stored in ``warehouse``, or else freshly built.
+    """
     return run_tests(Models(spark, source).stored_in(warehouse), declared_tests(MODELS, warn_only))
 
 

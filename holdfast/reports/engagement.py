@@ -18,7 +18,10 @@ from holdfast.sources.raw import RawTables, Source
 
 
 def active_usage_days(spark: SparkSession, source: Source) -> DataFrame:
-    """The distinct days and weeks on which each subscription was used, and the days of its whole account."""
+    """The distinct days and weeks on which each subscription was used, and the days of its whole account.
+
+    Days are held as bit masks, so an account's days are the union of its subscriptions' masks.
+    """
     raw = RawTables(spark, source)
     subscriptions = raw.subscriptions.select("subscription_id", "account_id")
     used = (
@@ -47,7 +50,11 @@ def active_usage_days(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_weekly_active_accounts(spark: SparkSession, source: Source) -> DataFrame:
-    """The exact number of accounts active on each day and in the seven days ending with it."""
+    """The exact number of accounts active on each day and in the seven days ending with it.
+
+    Each account's days are held as bit masks. Smearing a mask six days forward gives the days on which the
+    account counts as weekly active, so no usage is repeated seven times before a shuffle.
+    """
     raw = RawTables(spark, source)
     days = active_periods(raw.feature_usage, raw.subscriptions, day_number("usage_date"))
     block = F.col("block")

@@ -32,7 +32,7 @@ AS_IF_LARGE = {
     HOT_KEY_ROWS_SETTING: "12",
 }
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def add_file(source: str | Path, table: str, rows: Iterable[Mapping]) -> None:
@@ -91,7 +91,7 @@ def assert_matches_sql(result: DataFrame, name: str, source: str) -> None:
         expected = connection.sql(plain_sql(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(result, [tuple(map(_taken_as_utc, row)) for row in expected.fetchall()])
 
 
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -136,6 +136,10 @@ def _stopped(table: str, is_published: bool) -> Iterator[None]:
         yield
 
 
+def _taken_as_utc(value: object) -> object:
+    return value.replace(tzinfo=UTC) if isinstance(value, datetime) else value
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     def in_utc(value: object) -> object:
         return value.astimezone(UTC) if isinstance(value, datetime) else value

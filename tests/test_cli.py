@@ -1,4 +1,4 @@
-"""The command line, run inside the tests' session."""
+"""The command line, run inside the tests' session. The delivered files are made up for the tests."""
 
 from __future__ import annotations
 

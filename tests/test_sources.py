@@ -1,4 +1,4 @@
-"""Reading raw tables, storing tables, and scratch space."""
+"""Reading raw tables, storing tables, and scratch space. The CSV records are made up for the tests."""
 
 from __future__ import annotations
 
