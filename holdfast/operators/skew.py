@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.sources.scratch import materialize
@@ -19,13 +19,17 @@ MAX_HOT_KEYS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
     """Whether each of ``tasks`` even shares of the rows is within Spark's own limit for broadcasts.
 
-    The size is the optimizer's, which starts from that of the files and credits nothing to filters. The
-    limit is ``spark.sql.autoBroadcastJoinThreshold``.
+    The size is the optimizer's, which starts from that of the files and credits nothing to filters.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * tasks
 
 

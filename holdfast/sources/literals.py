@@ -5,11 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
+def literal(value: object, data_type: str) -> Column:
+    """A list or dict as one constant of the plan; ``F.lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Tuples of text and numbers as a constant of the plan.
 
