@@ -50,3 +50,15 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         edges = store(moved, "edges")
         if edges.where("has_moved").isEmpty():
             return parents
+
+
+def with_copies(rows: DataFrame, store: Store) -> DataFrame:
+    """Add ``node``, the first ``row`` with the same ``fingerprint``, and the number of such ``copies``.
+
+    Only nodes need to be compared. A row without a fingerprint is a node of its own.
+    """
+    alike = rows.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
+    repeated = alike.agg(F.min("row").alias("node"), F.count("*").alias("copies")).where(F.col("copies") > 1)
+    return attach(rows, store(repeated, "copies"), "fingerprint", "left").withColumns(
+        {"node": F.coalesce("node", "row"), "copies": F.coalesce("copies", F.lit(1))}
+    )

@@ -45,3 +45,10 @@ def locator(id_column: str, *content: str) -> Column:
 def located(rows: DataFrame, key: Column) -> DataFrame:
     """Each row as ``locator`` and the struct ``original``, so that none of its column names can clash."""
     return rows.select(key.alias("locator"), F.struct("*").alias("original"))
+
+
+def bounded_sample(rows: DataFrame, key: Column, limit: int, total: int) -> DataFrame:
+    """The ``limit`` rows, out of ``total``, whose keys hash lowest: a repeatable sample to fit a model on."""
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 48))
+    # Thinning first keeps every partition from sending ``limit`` rows of its own to the final cut.
+    return rows.where(draw / (1 << 48) < 2 * limit / max(total, 1)).orderBy(draw).limit(limit)

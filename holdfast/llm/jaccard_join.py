@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import numbers
-from holdfast.llm.components import connected_components, smallest_reachable
+from holdfast.llm.components import connected_components, smallest_reachable, with_copies
 from holdfast.llm.count_tree import CountTree, as_points, reaches
 from holdfast.llm.frames import Store, attach, located, locator, workspace
 from holdfast.llm.shingles import distinct, shingle_hashes, sketches
@@ -97,7 +97,7 @@ class JaccardJoin:
         texts = docs.select(self._locator.alias("locator"), F.col(self.text_column).alias("text"))
         with workspace() as store:
             sketched = sketches(texts, self.width, self._ratio)
-            rows = _with_copies(store(sketched.withColumn("row", F.monotonically_increasing_id()), "sets"), store)
+            rows = with_copies(store(sketched.withColumn("row", F.monotonically_increasing_id()), "sets"), store)
             sets = rows.where((F.col("row") == F.col("node")) & (F.col("size") > 0))
             links = self._links(sets, texts, count_links, store)
 
@@ -199,15 +199,6 @@ def _cluster(family: str) -> Column:
     return F.xxhash64(F.lit(family), family, F.floor(F.log2("size"))).alias("cluster")
 
 
-def _with_copies(rows: DataFrame, store: Store) -> DataFrame:
-    """Add ``node``, the first row with the same non-empty set, and the number of such ``copies``."""
-    sets = rows.where(F.col("size") > 0).groupBy("fingerprint")
-    repeated = sets.agg(F.min("row").alias("node"), F.count("*").alias("copies")).where(F.col("copies") > 1)
-    return attach(rows, store(repeated, "copies"), "fingerprint", "left").withColumns(
-        {"node": F.coalesce("node", "row"), "copies": F.coalesce("copies", F.lit(1))}
-    )
-
-
 def _with_leaders(rows: DataFrame, store: Store) -> DataFrame:
     first = F.min(F.struct(F.col("locator.id").isNull(), "locator"))["locator"]
     leaders = rows.groupBy("component").agg(first.alias("leader"), F.count("*").alias("component_size"))

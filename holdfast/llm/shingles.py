@@ -75,7 +75,7 @@ def sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
             columns = {
                 "locator": batch["locator"],
                 "size": pa.array(map(len, sets), pa.int64()),
-                "fingerprint": pa.array([xxhash.xxh3_128_digest(each.tobytes()) for each in sets]),
+                "fingerprint": pa.array(map(_fingerprint, sets), pa.binary()),
                 "counts": pa.array(map(count_vector, sets), pa.binary()),
                 "rarest": pa.array([each.view(np.int64) for each in rarest], pa.list_(pa.int64())),
             }
@@ -85,6 +85,10 @@ def sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return texts.mapInArrow(sketch, StructType([texts.schema["locator"], *added]))
 
 
+def _fingerprint(shingles: np.ndarray) -> bytes | None:
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
+
+
 def _rarity_ranks(texts: DataFrame, width: int) -> np.ndarray:
     """The rank of each hash cell by its number of shingles in all texts, the emptiest first."""
     schema = "part long, counts binary"
