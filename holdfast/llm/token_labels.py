@@ -6,22 +6,26 @@ Its occurrences in marked documents are tagged, and all other words are not.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import portions
 from holdfast.llm.crf import CACHED_WORDS, word_features
 
 WORD = re.compile(r"\w+")
-_LEAST_PRECISION = 0.8
+_LEAST_PRECISION = 0.75
+_PHRASES = 4
+_TEXTS, _FLAGS = pa.list_(pa.string()), pa.list_(pa.bool_())
 
 
 def label_tokens(examples: DataFrame, max_cues: int = 20_000) -> DataFrame:
@@ -37,9 +41,7 @@ def label_tokens(examples: DataFrame, max_cues: int = 20_000) -> DataFrame:
             texts = [_words(text) for text in batch["text"].to_pylist()]
             marks = batch["is_marked"].to_pylist()
             tags = [[is_marked and is_cue(word) for word in words] for words, is_marked in zip(texts, marks)]
-            yield pa.record_batch(
-                {"words": pa.array(texts, pa.list_(pa.string())), "tags": pa.array(tags, pa.list_(pa.bool_()))}
-            )
+            yield pa.record_batch({"words": pa.array(texts, _TEXTS), "tags": pa.array(tags, _FLAGS)})
 
     return examples.mapInArrow(tag, "words array<string>, tags array<boolean>")
 
@@ -75,49 +77,60 @@ def _cues(examples: DataFrame, max_cues: int) -> frozenset[str]:
     )
     unmarked = {feature: seen - marked for feature, marked, seen in suspects.collect()}
 
-    def find_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features_of = _feature_reader()
         for batch in portions(batches, "text"):
-            found = [sorted(features_of(text) & unmarked.keys()) for text in batch["text"].to_pylist()]
-            yield pa.record_batch({"suspects": pa.array(found, pa.list_(pa.string()))})
+            texts = batch["text"].to_pylist()
+            found = pa.array([sorted(unmarked.keys() & features_of(text)) for text in texts], _TEXTS)
+            yield pa.record_batch({"suspects": found, "phrases": pa.array(map(_phrases, texts), _TEXTS)})
 
-    documents = examples.where("is_marked").mapInArrow(find_suspects, "suspects array<string>").collect()
-    return _explain([suspects for (suspects,) in documents], unmarked, examples.where("NOT is_marked").count())
+    marked = examples.where("is_marked").mapInArrow(describe, "suspects array<string>, phrases array<string>")
+    return _choose_cues(marked.collect(), unmarked, examples.where("NOT is_marked").count())
 
 
-def _explain(documents: Sequence[Sequence[str]], unmarked: Mapping[str, int], clean: int) -> frozenset[str]:
-    """Choose the cues among the suspects of the marked ``documents``, given ``clean`` unmarked documents.
+def _phrases(text: str) -> list[str]:
+    """A few runs of three words, picked by their hashes so that near copies pick mostly the same."""
+    words = text.split()
+    runs = {" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))}
+    return heapq.nsmallest(_PHRASES, runs, key=lambda run: (zlib.crc32(run.encode()), run))
 
-    A harmless word looks guilty if it happens to stand in many copies of a marked text. So cues are first
-    chosen greedily, each for the documents that no earlier one explains. Any other suspect must then stand
-    out even if all documents that have the same cues count as one.
+
+def _choose_cues(documents: Sequence[Row], unmarked: Mapping[str, int], clean: int) -> frozenset[str]:
+    """Choose among the suspects of the marked ``documents``, given ``clean`` unmarked documents.
+
+    A harmless word would look guilty if it stood in many copies of a marked text, so documents count once
+    per family, that of their most shared phrase. A word is a cue if it stands out beyond chance, or nearly so
+    and begins like one that does. A stem must stand out among the families that no cue explains yet.
     """
-    holders = defaultdict(set)
-    for number, suspects in enumerate(documents):
+    popularity = Counter(phrase for _, phrases in documents for phrase in phrases)
+    families, holders = set(), defaultdict(set)
+    for suspects, phrases in documents:
+        families.add(family := max(phrases, key=lambda phrase: (popularity[phrase], phrase)))
         for suspect in suspects:
-            holders[suspect].add(number)
+            holders[suspect].add(family)
     # Every document brings some tens of features that could stand out by chance.
-    beyond_chance = math.log(20 * (len(documents) + clean + 1))
+    beyond_chance = math.log(20 * (len(families) + clean + 1))
 
-    def evidence(suspect: str, hits: int, marked: int) -> float:
+    def evidence(suspect: str, among: set[str]) -> float:
         """The log-likelihood ratio of the suspect's own share of marked documents against the general one."""
-        misses = unmarked[suspect]
-        if not hits or hits < _LEAST_PRECISION * (hits + misses) or hits * clean <= misses * marked:
+        hits, misses = len(holders[suspect] & among), unmarked[suspect]
+        if hits < _LEAST_PRECISION * (hits + misses) or hits * clean <= misses * len(among):
             return 0.0
-        scale = (marked + clean) / (hits + misses)
-        return sum(n * math.log(n * scale / total) for n, total in ((hits, marked), (misses, clean)) if n)
+        scale = (len(among) + clean) / (hits + misses)
+        return sum(n * math.log(n * scale / total) for n, total in ((hits, len(among)), (misses, clean)) if n)
 
-    cues, unexplained, contenders = set(), set(range(len(documents))), list(holders)
+    words = {name: evidence(name, families) for name in holders if not name.endswith("-")}
+    beginnings = {word[:5] for word, weight in words.items() if weight >= beyond_chance}
+    cues = {word for word, weight in words.items() if word[:5] in beginnings and weight >= beyond_chance / 3}
+
+    unexplained, contenders = families.difference(*(holders[cue] for cue in cues)), list(holders)
     while contenders:
-        scores = {name: evidence(name, len(holders[name] & unexplained), len(unexplained)) for name in contenders}
-        contenders = [name for name in contenders if scores[name] > 0]
+        weights = {name: evidence(name, unexplained) for name in contenders}
+        contenders = [name for name in contenders if weights[name] > 0]
         # Among equals, a whole word is a safer cue than a stem, and a long stem than a short one.
-        best = max(scores, key=lambda name: (scores[name], not name.endswith("-"), len(name), name))
-        if scores[best] < beyond_chance:
+        best = max(weights, key=lambda name: (weights[name], name in words, len(name), name))
+        if weights[best] < beyond_chance:
             break
         cues.add(best)
         unexplained -= holders[best]
-
-    reasons = [frozenset(cues.intersection(suspects)) for suspects in documents]
-    cases = {name: len({reasons[number] for number in held}) for name, held in holders.items()}
-    return frozenset(cues | {name for name, n in cases.items() if evidence(name, n, len(reasons)) >= beyond_chance})
+    return frozenset(cues)
