@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from holdfast.functions.aggregates import distinct_text, named, or_zero
 from holdfast.functions.business import is_cancellation
+from holdfast.functions.dates import day_number
 from holdfast.functions.keys import surrogate_key
-from holdfast.operators.joins import hinted_by_size, lookup_join
+from holdfast.operators.joins import hinted_by_size, join_lanes, salted_join
 from holdfast.operators.reshape import union_all
+from holdfast.operators.skew import LANE, fits_in_memory, hot_in_sample, in_lanes, sampled_counts
 from holdfast.sources.schemas import PRIORITIES, USAGE_MEASURES
+from holdfast.sources.scratch import materialized
 
 ACCOUNT_DAY = ["account_id", "activity_date"]
 
+_ACCOUNT, _SUBSCRIPTION = ["account_id"], ["subscription_id"]
+_USAGE_SUMS = ("beta_events", *USAGE_MEASURES)
+
 
 def account_activity_fct(
     accounts: DataFrame,
@@ -28,31 +34,52 @@ def account_activity_fct(
     Activity without an account or a day keeps a row, so that the data tests can report it, but has no
     measures.
 
-    Each source is aggregated first, which leaves even the largest account with one row per day and feature.
-    A single shuffle by account then both merges the sources and brings them to the account's attributes.
+    Usage is read once and shuffled at most twice: to its subscriptions, and then by account. That second
+    shuffle also merges the three sources and brings them to the account's attributes. The days of a hot
+    account are dealt over all tasks.
     """
-    sources = [_daily_features(usage, subscriptions), _daily_support(tickets), _daily_churn(churn_events)]
-    days = (
-        union_all(sources)
-        .repartition("account_id")
-        .groupBy(ACCOUNT_DAY)
-        .agg(
-            F.first("support", ignorenulls=True).alias("support"),
-            _usage_of_all_features().alias("usage"),
-            F.first("churn", ignorenulls=True).alias("churn"),
-        )
-    )
+    owners = subscriptions.select("subscription_id", "account_id")
+    is_hot_subscription, is_hot_account = _hot_users(usage, owners)
+    used = salted_join(_usage_events(usage), owners, _SUBSCRIPTION, "inner", is_hot_subscription)
+    if is_hot_account is not None:
+        # Summing pays only where usage is dense. After a shuffled join it needs no shuffle of its own.
+        used = used.groupBy(used.drop(*_USAGE_SUMS).columns).agg(*[F.sum(n).alias(n) for n in _USAGE_SUMS])
+    events = union_all([used.drop("subscription_id", LANE), _daily_support(tickets), _daily_churn(churn_events)])
+
     context = accounts.drop("churn_flag")
-    return (
-        days.join(hinted_by_size(context), "account_id", "left")
-        .select(
-            surrogate_key(*ACCOUNT_DAY).alias("account_date_pk"),
-            *ACCOUNT_DAY,
-            *context.drop("account_id").columns,
-            *[measure for source in ("support", "usage", "churn") for measure in _measures(days, source)],
-        )
-        .withColumn("churned_today", F.col("total_churn_events") > 0)
+    if is_hot_account is None:
+        days = _by_day(events.repartition(*_ACCOUNT)).join(hinted_by_size(context), _ACCOUNT, "left")
+    else:
+        spread = in_lanes(events, _ACCOUNT, is_hot_account, day_number("activity_date"))
+        days = join_lanes(_by_day(spread, LANE), context, _ACCOUNT, "left", is_hot_account)
+    return days.select(
+        surrogate_key(*ACCOUNT_DAY).alias("account_date_pk"),
+        *ACCOUNT_DAY,
+        *context.drop("account_id").columns,
+        *[measure for source in ("support", "usage", "churn") for measure in _measures(days, source)],
+    ).withColumn("churned_today", F.col("total_churn_events") > 0)
+
+
+def _hot_users(usage: DataFrame, owners: DataFrame) -> tuple[Column | None, Column | None]:
+    """Which subscriptions and which accounts are hot, both from one sample of the usage."""
+    if fits_in_memory(usage):
+        return None, None
+    counts = sampled_counts(usage, _SUBSCRIPTION).join(hinted_by_size(owners), _SUBSCRIPTION, "left")
+    with materialized(counts, "usage-sample") as sample:
+        return hot_in_sample(sample, _SUBSCRIPTION), hot_in_sample(sample, _ACCOUNT)
+
+
+def _by_day(events: DataFrame, *also_by: str) -> DataFrame:
+    """One row per account and day, with a struct for each source. One sort serves all of it."""
+    keys = [*ACCOUNT_DAY, *also_by]
+    previous = F.lag("feature_name").over(Window.partitionBy(keys).orderBy("feature_name"))
+    usage = F.struct(
+        F.count(F.nullif("feature_name", "previous_feature")).alias("total_features_used"),
+        F.sum("beta_events").alias("total_beta_features_used"),
+        *[F.sum(measure).alias(f"total_{measure}") for measure in USAGE_MEASURES],
     )
+    daily = [F.first(source, ignorenulls=True).alias(source) for source in ("support", "churn")]
+    return events.withColumn("previous_feature", previous).groupBy(keys).agg(usage.alias("usage"), *daily)
 
 
 def _is_placed() -> Column:
@@ -70,20 +97,9 @@ def _measures(days: DataFrame, source: str) -> list[Column]:
     return measures
 
 
-def _daily_features(usage: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    owned = lookup_join(usage, subscriptions.select("subscription_id", "account_id"), "subscription_id")
-    return owned.groupBy("account_id", F.col("usage_date").alias("activity_date"), "feature_name").agg(
-        F.count_if("is_beta_feature").alias("beta_events"),
-        *[F.sum(measure).alias(measure) for measure in USAGE_MEASURES],
-    )
-
-
-def _usage_of_all_features() -> Column:
-    return F.struct(
-        F.count("feature_name").alias("total_features_used"),
-        F.sum("beta_events").alias("total_beta_features_used"),
-        *[F.sum(measure).alias(f"total_{measure}") for measure in USAGE_MEASURES],
-    )
+def _usage_events(usage: DataFrame) -> DataFrame:
+    renamed = named(activity_date=F.col("usage_date"), beta_events=F.col("is_beta_feature").cast("long"))
+    return usage.select("subscription_id", "feature_name", *renamed, *USAGE_MEASURES)
 
 
 def _daily_support(tickets: DataFrame) -> DataFrame:

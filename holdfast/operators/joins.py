@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.operators.skew import fits_in_memory, has_hot_key
+from holdfast.operators.skew import LANE, fits_in_memory, has_hot_key, in_all_lanes, in_lanes
 from holdfast.session import shuffle_tasks
 
 
@@ -37,19 +37,35 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has at most one row per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A small lookup is broadcast whole. Otherwise the rows of
-    hot keys, null included, stay where they are and meet a broadcast of just their lookup rows, at most
-    ``MAX_HOT_KEYS`` of them, and only the rest is shuffled. Hot keys are sought in the facts or, if those are
-    costly to compute, in the table that they are ``skewed_like``.
+    ``how`` is inner, left, left_semi or left_anti. A small lookup is broadcast whole. Otherwise the facts are
+    read and shuffled once, with the rows of hot keys, null included, spread over all tasks. Hot keys are
+    sought in the facts or, if those are costly to compute, in the table that they are ``skewed_like``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if any(dict(facts.dtypes)[key] != dict(lookup.dtypes)[key] for key in keys):
         raise TypeError(f"Hot keys are recognized by their hash, so {keys} need one type on both sides.")
     is_hot = None if fits_in_memory(lookup) else has_hot_key(skewed_like or facts, keys)
-    if is_hot is None:
-        return facts.join(hinted_by_size(lookup), keys, how)
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return facts.where(~is_hot).join(hinted_by_size(lookup), keys, how).unionByName(in_place)
+    return salted_join(facts, lookup, keys, how, is_hot).drop(LANE)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """``lookup_join`` for known hot keys. If it spreads any, the result has the ``LANE`` it is shuffled by."""
+    if is_hot is None or fits_in_memory(lookup):
+        return facts.join(hinted_by_size(lookup), list(keys), how)
+    # Unlike a random salt, this one is the same when a task is repeated; unlike a hash, it parts equal rows.
+    return join_lanes(in_lanes(facts, keys, is_hot, F.spark_partition_id()), lookup, keys, how, is_hot)
+
+
+def join_lanes(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, is_hot: Column) -> DataFrame:
+    """Join facts that are ``in_lanes`` already, without shuffling them again."""
+    if fits_in_memory(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    repeated = in_all_lanes(lookup, keys, is_hot)
+    if fits_in_memory(lookup, shuffle_tasks(lookup.sparkSession)):
+        repeated = repeated.hint("shuffle_hash")
+    return facts.join(repeated, [*keys, LANE], how)
 
 
 def join_and_aggregate(

@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.session import shuffle_tasks
 from holdfast.sources.scratch import materialize
 
 # A key is hot from about this many rows on, unless the session sets another number.
 HOT_KEY_ROWS_SETTING = "spark.holdfast.hotKeyRows"
 HOT_KEY_ROWS = 200_000
 
-# Only the heaviest keys are singled out, which bounds what is collected and broadcast for them. Any other
+# Only the heaviest keys are singled out, which bounds what is collected and repeated for them. Any other
 # key then holds less than 1 / MAX_HOT_KEYS of the rows and takes the ordinary path.
 MAX_HOT_KEYS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+LANE = "_lane"
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
@@ -47,17 +50,45 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Unless the rows are few, this counts a sample of the key columns at once.
     """
-    if fits_in_memory(rows):
-        return None
-    hot_key_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+    return None if fits_in_memory(rows) else hot_in_sample(sampled_counts(rows, keys), keys)
+
+
+def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``count`` of each key in a sample that is just large enough to show the hot ones."""
+    return rows.select(*keys).sample(_sampling(rows.sparkSession)[0], seed=0).groupBy(*keys).count()
+
+
+def hot_in_sample(counts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """``has_hot_key`` from ``sampled_counts``, by their own keys or by any that were joined to them."""
     fingerprint = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(fingerprint.alias("key")).count()
-    heaviest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count"))
-    hot = [row.key for row in heaviest.limit(MAX_HOT_KEYS).collect()]
+    summed = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+    heaviest = summed.where(F.col("count") >= _sampling(counts.sparkSession)[1]).orderBy(F.desc("count"))
+    hot = [key for key, _ in heaviest.select(fingerprint, "count").limit(MAX_HOT_KEYS).collect()]
     return fingerprint.isin(hot) if hot else None
 
 
+def _sampling(spark: SparkSession) -> tuple[float, float]:
+    """The share of the rows that is sampled, and the count in the sample from which a key is hot."""
+    hot_key_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
+    return fraction, hot_key_rows * fraction
+
+
+def in_lanes(rows: DataFrame, keys: Sequence[str], is_hot: Column, salt: Column) -> DataFrame:
+    """Shuffle the rows by key into one ``LANE`` per task. A hot key's rows are dealt out by ``salt``."""
+    tasks = shuffle_tasks(rows.sparkSession)
+    lane = F.pmod(F.hash(*keys).cast("long") + F.coalesce(F.when(is_hot, salt), F.lit(0)), tasks)
+    return rows.withColumn(LANE, lane.cast("int")).repartitionById(tasks, LANE)
+
+
+def in_all_lanes(lookup: DataFrame, keys: Sequence[str], is_hot: Column) -> DataFrame:
+    """The counterpart of ``in_lanes`` for a join: the row of a hot key is repeated in every lane."""
+    tasks = shuffle_tasks(lookup.sparkSession)
+    own = F.array(F.pmod(F.hash(*keys), tasks))
+    lanes = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(own)
+    return lookup.withColumn(LANE, F.explode(lanes)).repartitionById(tasks, LANE)
+
+
 def aggregate_per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply a chain of aggregations, all grouped by ``key`` and more, with one shuffle for most rows.
 

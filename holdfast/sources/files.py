@@ -34,6 +34,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,9 @@ from holdfast.sources.files import locate
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
+# Takes rows and a label for their folder, and returns them as stored.
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -50,6 +53,13 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         files.delete(location, True)
 
 
+@contextmanager
+def workspace() -> Iterator[Store]:
+    """A ``materialize`` whose folders are all removed when the block ends."""
+    with ExitStack() as stack:
+        yield lambda rows, label: stack.enter_context(materialized(rows, label))
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping every partition and its order exactly as they are."""
     context = rows.sparkSession.sparkContext

@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from holdfast.functions.dates import month_partition
 from holdfast.sources.files import Folder
 from holdfast.sources.literals import literal_rows
 from holdfast.sources.scratch import materialized, scratch_dir
@@ -43,6 +44,9 @@ Partition = Column | str
 WHOLE_TABLE = "all"
 _PARTITION_COLUMN = "part"
 
+# The analytics tables that are stored by the month of a column, so that a reader can open just one.
+MONTHLY_TABLES = {"account_activity_fct": "activity_date", "usage_daily_fct": "usage_date"}
+
 # Every append adds a folder to its partitions. This bounds what readers of a long-running stream must list.
 MAX_APPENDS = 100
 
@@ -60,12 +64,19 @@ class StoredTable:
     published together with the rows, which is how a restarted job knows what not to apply again.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
+        """Open the latest version, or an earlier ``version`` to read it."""
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         published = [name for name in self._folder.names_in("versions") if name.endswith(".json")]
-        self._version = json.loads(self._folder.read_text(f"versions/{published[-1]}")) if published else {}
+        chosen = f"{version:08d}.json" if version else max(published, default=None)
+        self._version = json.loads(self._folder.read_text(f"versions/{chosen}")) if chosen else {}
+
+    @property
+    def version(self) -> int:
+        """How often the table has been published."""
+        return self._version.get("number", 0)
 
     @property
     def exists(self) -> bool:
@@ -94,15 +105,15 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, of all partitions or of those named."""
-        paths = self.paths(partitions)
-        schema = StructType.fromJson(self._version["schema"])
-        if not paths:
-            return literal_rows(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        return self._read(self.paths(partitions))
 
-    def read_beside(self, rows: DataFrame, partition: Column) -> DataFrame:
-        """The published rows of just those partitions that ``rows`` fall into."""
-        return self.read(partition_names(rows, partition))
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the folders of ``partitions``."""
+        return self._read([f"{self.path}/{folder}" for folder in folders])
+
+    def size_of(self, folder: str) -> int:
+        """The bytes in one of the folders of ``partitions``."""
+        return self._folder.size_of(folder)
 
     def replace(self, rows: DataFrame, partition: Partition = WHOLE_TABLE, progress: Any = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -150,6 +161,12 @@ class StoredTable:
         in_use = {folder.split("/")[1] for folders in self.partitions.values() for folder in folders}
         return [f"{self.path}/data/{name}" for name in self._folder.names_in("data") if name not in in_use]
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._version["schema"])
+        if not paths:
+            return literal_rows(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*paths)
+
     def _write(self, rows: DataFrame, partition: Partition) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         if isinstance(partition, str):
@@ -163,7 +180,7 @@ class StoredTable:
 
     def _publish(self, schema: StructType, partitions: dict[str, list[str]], progress: Any) -> None:
         version = {
-            "number": self._version.get("number", 0) + 1,
+            "number": self.version + 1,
             "schema": schema.jsonValue(),
             "partitions": partitions,
             "progress": self.progress if progress is None else progress,
@@ -184,13 +201,14 @@ class Warehouse:
         self.path = str(path).rstrip("/") if path else scratch_dir(spark, "warehouse")
         self.catalog = view_catalog(spark) if path else None
 
-    def table(self, layer: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{layer}/{name}")
+    def table(self, layer: str, name: str, version: int | None = None) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{layer}/{name}", version)
 
     def rebuild(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an analytics table, point its view at the new version, and return the rows as stored."""
         table = self.table(ANALYTICS, name)
-        stored = table.replace(rows)
+        partition = month_partition(MONTHLY_TABLES[name]) if name in MONTHLY_TABLES else WHOLE_TABLE
+        stored = table.replace(rows, partition)
         if self.catalog:
             query = parquet_query(self.spark, table.paths(), stored.schema)
             replace_view(self.spark, self.catalog, ANALYTICS, name, query)

@@ -14,7 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
@@ -67,9 +67,25 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
-def assert_scalable_plan(result: DataFrame) -> None:
-    """No operator pairs every row with every other, or hands rows to Python."""
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan_of(result))
+def assert_scalable_plan(result: DataFrame) -> str:
+    """No operator pairs every row with every other, or hands rows to Python. Returns the plan."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+    return plan
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans behind all tables that the block stores, each checked by ``assert_scalable_plan``."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(assert_scalable_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield plans
 
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
