@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from holdfast.models.graph import Models, models_in
 from holdfast.sources.raw import Source
 from holdfast.sources.warehouse import ANALYTICS, STAGING, STORED_LAYERS, Warehouse
+from holdfast.streaming.activity import live_activity
+from holdfast.streaming.alerts import live_alerts
+from holdfast.streaming.mrr import live_subscriptions, mrr_by_tier
 
 
 def attach_source(spark: SparkSession, source: Source) -> None:
@@ -20,8 +23,14 @@ def attach_warehouse(spark: SparkSession, warehouse: str) -> None:
     """Create a view of every stored table as it is now.
 
     Analytics tables go by their own names, and the others by layer and name, as in ``snapshots_accounts``.
+    Live tables show their current rows, and ``live_current_mrr`` sums up the live subscriptions.
     """
     store = Warehouse(spark, warehouse)
+    subscriptions = live_subscriptions(store)
+    live = {table.stored.path: table for table in (subscriptions, live_activity(store), live_alerts(store))}
     for layer in STORED_LAYERS:
         for name, table in store.tables_in(layer).items():
-            table.read().createOrReplaceTempView(name if layer == ANALYTICS else f"{layer}_{name}")
+            rows = live.get(table.path, table).read()
+            rows.createOrReplaceTempView(name if layer == ANALYTICS else f"{layer}_{name}")
+    if subscriptions.stored.exists:
+        mrr_by_tier(subscriptions.read()).createOrReplaceTempView("live_current_mrr")

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import named, or_zero, total
+from holdfast.functions.aggregates import named, total
 from holdfast.functions.business import is_cancellation
 from holdfast.functions.dates import month_partition
 from holdfast.models.activity import ACCOUNT_DAY
 from holdfast.models.usage import owners
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.merges import gathered_by, merge_by_key
 from holdfast.operators.reshape import union_all
 from holdfast.sources.raw import RawTables
 from holdfast.sources.warehouse import LIVE, Warehouse
-from holdfast.streaming.runner import CATCH_UP, Pace, consume, has_batch, read_stream
+from holdfast.streaming.live import LiveTable
+from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 _SUMS = ("total_usage_count", "total_error_count", "total_tickets", "total_churn_events")
 
@@ -26,17 +26,15 @@ def stream_account_activity(
     """Add arriving usage, tickets and cancellations to the stored row of their account and day.
 
     Account days grow without bound, so they live in the table rather than in streaming state, and a batch
-    rewrites only the months that it touches. Each row keeps its feature names to count them exactly.
+    writes only the days that it changes. Each row keeps its feature names to count them exactly.
     """
-    table = Warehouse(spark, warehouse).table(LIVE, "account_activity")
-    by_month = month_partition("activity_date")
+    table = live_activity(Warehouse(spark, warehouse))
 
     def add(events: DataFrame, batch_id: int) -> None:
-        if not has_batch(table, batch_id):
-            days = _account_days(events, RawTables(spark, source).subscriptions)
-            table.merge(gathered_by(days, by_month), by_month, _add_days, batch_id)
+        table.add(_account_days(events, RawTables(spark, source).subscriptions), batch_id)
 
-    return consume(_events(spark, source, pace), table, add, pace).select(
+    consume(_events(spark, source, pace), table.stored, add, pace)
+    return table.read().select(
         *ACCOUNT_DAY,
         "total_usage_count",
         "total_error_count",
@@ -47,6 +45,11 @@ def stream_account_activity(
     )
 
 
+def live_activity(store: Warehouse) -> LiveTable:
+    by_month = month_partition("activity_date")
+    return LiveTable(store.table(LIVE, "account_activity"), ACCOUNT_DAY, _summed, by_month)
+
+
 def _events(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The three streams as one. Usage names a subscription, and the other events an account."""
     usage = read_stream(spark, source, "feature_usage", pace).select(
@@ -77,13 +80,7 @@ def _account_days(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _add_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return merge_by_key(stored, arrived, ACCOUNT_DAY, _summed)
-
-
-def _summed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    features = F.array_union(*[F.coalesce(f"{side}.features", F.array()) for side in ("old", "new")])
-    sums = {name: or_zero(f"old.{name}") + or_zero(f"new.{name}") for name in _SUMS}
-    both = stored.alias("old").join(arrived.alias("new"), ACCOUNT_DAY, "full")
-    days = both.select(*ACCOUNT_DAY, *named(features=features, **sums))
-    return gathered_by(days, month_partition("activity_date"))
+def _summed(days: DataFrame) -> DataFrame:
+    """Fold the stored rows of each account day, of which every delta has at most one."""
+    features = F.array_distinct(F.flatten(F.collect_list("features"))).alias("features")
+    return days.groupBy(ACCOUNT_DAY).agg(features, *[total(name).alias(name) for name in _SUMS])

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named
 from holdfast.functions.dates import month_partition
 from holdfast.operators.dedupe import keep_first
-from holdfast.operators.merges import gathered_by, merge_by_key, rows_not_in
-from holdfast.operators.reshape import union_all
+from holdfast.operators.merges import gathered_by, rows_not_in
+from holdfast.sources.scratch import materialized
 from holdfast.sources.warehouse import LIVE, Warehouse
-from holdfast.streaming.runner import CATCH_UP, Pace, consume, has_batch, read_stream
+from holdfast.streaming.live import LiveTable, stored_on_same_days
+from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 # An account's alert is raised by this escalated ticket.
 ALERT_AT = 3
@@ -25,26 +26,21 @@ def stream_escalation_alerts(
     """Keep one alert for each account with more than two escalated tickets; a late ticket may correct it.
 
     One table lists the escalations seen, so that a repeat never counts again. Another holds each account's
-    count and its first three escalations, which is all that a later batch needs to know.
+    count and its first three escalations, to which a batch adds those of its own accounts only.
     """
     store = Warehouse(spark, warehouse)
     by_month = month_partition("submitted_at")
     seen = store.table(LIVE, "escalations")
-    alerts = store.table(LIVE, "escalation_alerts")
-
-    def with_added(tickets: DataFrame) -> DataFrame:
-        if not alerts.exists:
-            return _per_account(_as_tallies(tickets))
-        return merge_by_key(alerts.read(), _as_tallies(tickets), ["account_id"], _per_account)
+    alerts = live_alerts(store)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct()
+        tickets = batch.distinct()
         if seen.exists:
-            unseen = rows_not_in(unseen, seen.read_beside(batch, by_month), ["ticket_id"])
+            tickets = rows_not_in(tickets, stored_on_same_days(seen, batch, "submitted_at"), ["ticket_id"])
         # Tickets are listed as seen last, so a batch that is repeated after a stop finds the same ones new.
-        if not has_batch(alerts, batch_id):
-            alerts.replace(with_added(unseen), progress=batch_id)
-        seen.append(gathered_by(unseen, by_month), by_month)
+        with materialized(tickets, "escalations") as unseen:
+            alerts.add(_per_account(_as_tallies(unseen)), batch_id)
+            seen.append(gathered_by(unseen, by_month), by_month)
 
     escalations = (
         read_stream(spark, source, "support_tickets", pace)
@@ -52,8 +48,12 @@ def stream_escalation_alerts(
         .select("ticket_id", "account_id", "submitted_at")
         .dropna()
     )
-    accounts = consume(escalations, alerts, add, pace)
-    return accounts.where(F.col("escalated_tickets") >= ALERT_AT).drop("earliest")
+    consume(escalations, alerts.stored, add, pace)
+    return alerts.read().where(F.col("escalated_tickets") >= ALERT_AT).drop("earliest")
+
+
+def live_alerts(store: Warehouse) -> LiveTable:
+    return LiveTable(store.table(LIVE, "escalation_alerts"), ["account_id"], _per_account)
 
 
 def _as_tallies(tickets: DataFrame) -> DataFrame:
@@ -66,9 +66,8 @@ def _as_tallies(tickets: DataFrame) -> DataFrame:
     )
 
 
-def _per_account(*parts: DataFrame) -> DataFrame:
+def _per_account(tallies: DataFrame) -> DataFrame:
     """The tallies added up to one per account, whose alert columns are null until it has enough tickets."""
-    tallies = union_all(parts)
     earliest = (
         keep_first(tallies.select("account_id", F.inline("earliest")), ["account_id"], _IN_ORDER, ALERT_AT)
         .groupBy("account_id")

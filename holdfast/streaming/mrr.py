@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.functions.business import is_active
 from holdfast.operators.dedupe import keep_latest
-from holdfast.operators.merges import merge_by_key
-from holdfast.operators.reshape import union_all
 from holdfast.sources.warehouse import LIVE, Warehouse
+from holdfast.streaming.live import LiveTable
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 _KEY = ["subscription_id"]
@@ -22,24 +21,26 @@ def stream_current_mrr(
     """Keep the latest state of every subscription, and the MRR of the active ones per plan tier.
 
     The row with the greatest extract date wins, so neither an old extract nor a repeated batch does harm.
+    A batch writes only its own subscriptions; the tiers are added up when they are read.
     """
-    store = Warehouse(spark, warehouse)
-    states = store.table(LIVE, "subscriptions")
-    tiers = store.table(LIVE, "current_mrr")
+    states = live_subscriptions(Warehouse(spark, warehouse))
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        latest = merge_by_key(states.read(), batch, _KEY, _latest) if states.exists else _latest(batch)
-        tiers.replace(_mrr_by_tier(states.replace(latest)))
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        states.add(_latest(batch), batch_id)
 
-    consume(read_stream(spark, source, "subscription_extracts", pace), states, upsert, pace)
-    return tiers.read()
+    consume(read_stream(spark, source, "subscription_extracts", pace), states.stored, upsert, pace)
+    return mrr_by_tier(states.read())
 
 
-def _latest(*parts: DataFrame) -> DataFrame:
-    return keep_latest(union_all(parts), _KEY, ["extract_date"])
+def live_subscriptions(store: Warehouse) -> LiveTable:
+    return LiveTable(store.table(LIVE, "subscriptions"), _KEY, _latest)
 
 
-def _mrr_by_tier(subscriptions: DataFrame) -> DataFrame:
+def _latest(extracts: DataFrame) -> DataFrame:
+    return keep_latest(extracts, _KEY, ["extract_date"])
+
+
+def mrr_by_tier(subscriptions: DataFrame) -> DataFrame:
     measures = named(
         active_subscriptions=F.count("*"),
         active_accounts=F.count_distinct("account_id"),

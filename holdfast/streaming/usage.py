@@ -12,6 +12,7 @@ from holdfast.operators.merges import gathered_by, rows_not_in
 from holdfast.session import shuffle_tasks
 from holdfast.sources.schemas import USAGE_MEASURES
 from holdfast.sources.warehouse import LIVE, Warehouse
+from holdfast.streaming.live import stored_on_same_days
 from holdfast.streaming.runner import CATCH_UP, Pace, consume, read_stream
 
 # Spark keeps a state store per shuffle partition and saves each after every batch. The daily totals are few,
@@ -25,7 +26,7 @@ def stream_usage_ingest(
     """Append arriving usage to a staged table, dropping rows that were delivered before.
 
     The table itself remembers what has been seen, where ``dropDuplicates`` would keep a second copy of every
-    row as state. A copy has the same date, so a batch is compared only with the months that it touches.
+    row as state. A copy has the same date, so a batch is compared only with the days that it touches.
     """
     table = Warehouse(spark, warehouse).table(LIVE, "feature_usage")
     by_month = month_partition("usage_date")
@@ -33,7 +34,7 @@ def stream_usage_ingest(
     def append_unseen(batch: DataFrame, _: int) -> None:
         unseen = batch.distinct()
         if table.exists:
-            unseen = rows_not_in(unseen, table.read_beside(batch, by_month), batch.columns)
+            unseen = rows_not_in(unseen, stored_on_same_days(table, batch, "usage_date"), batch.columns)
         table.append(stage("feature_usage", gathered_by(unseen, by_month)), by_month)
 
     return consume(read_stream(spark, source, "feature_usage", pace), table, append_unseen, pace)

@@ -10,6 +10,7 @@ import pytest
 
 from holdfast.jobs import JOBS
 from holdfast.operators.skew import fits_in_memory
+from holdfast.plans.explore import attach_warehouse
 from holdfast.session import session_settings
 from holdfast.sources.warehouse import LIVE, Warehouse
 from holdfast.streaming.alerts import stream_escalation_alerts
@@ -31,7 +32,7 @@ STREAMS = {
     "stream_feature_usage_daily": ("feature_usage_daily", ["feature_usage"]),
     "stream_account_activity": ("account_activity", ["feature_usage", "support_tickets", "churn_events"]),
     "stream_escalation_alerts": ("escalations", ["support_tickets"]),
-    "stream_current_mrr": ("current_mrr", ["subscription_extracts"]),
+    "stream_current_mrr": ("subscriptions", ["subscription_extracts"]),
 }
 
 
@@ -56,6 +57,35 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize("name", ["stream_account_activity", "stream_escalation_alerts", "stream_current_mrr"])
+def test_a_batch_of_one_row_leaves_all_stored_files_in_place(spark, tables, awkward_rows, warehouse, name):
+    def stored_paths() -> set[str]:
+        return {path for table in Warehouse(spark, warehouse).tables_in(LIVE).values() for path in table.paths()}
+
+    source, late = tables(**awkward_rows), day("2024-11-01")
+    JOBS[name](spark, source, warehouse)
+    before = stored_paths()
+    ticket = rows_of("ticket_id account_id submitted_at escalation_flag", ("late", "a5", late, True))
+    add_file(source, "support_tickets", ticket)
+    extract = rows_of("subscription_id extract_date mrr_amount churn_flag", ("s5", day("2025-01-01"), 7, False))
+    add_file(source, "subscription_extracts", extract)
+    assert_matches_sql(JOBS[name](spark, source, warehouse), name, source)
+    assert before < stored_paths()
+    assert {spark.read.parquet(path).count() for path in stored_paths() - before} == {1}
+
+
+def test_deltas_are_folded_away_once_they_outweigh_the_base(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("holdfast.streaming.live.MIN_DELTAS", 2)
+    columns = "subscription_id extract_date mrr_amount churn_flag"
+    for month in (1, 2, 4, 3):
+        add_file(tmp_path, "subscription_extracts", rows_of(columns, ("s", day(f"2024-0{month}-01"), month, False)))
+    JOBS["stream_current_mrr"](spark, str(tmp_path), warehouse, Pace(files_per_batch=1))
+    assert len(Warehouse(spark, warehouse).table(LIVE, "subscriptions").paths()) == 2
+    attach_warehouse(spark, warehouse)
+    assert_same_rows(spark.table("live_subscriptions").select("mrr_amount"), [(4,)])
+    assert_same_rows(spark.table("live_current_mrr"), [(None, 1, 0, 4)])
+
+
 def test_the_size_of_a_batch_is_known(spark, awkward, warehouse):
     table = Warehouse(spark, warehouse).table(LIVE, "copy")
     is_small = []
