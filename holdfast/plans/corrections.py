@@ -19,7 +19,7 @@ from holdfast.session import run_concurrently
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import BUSINESS_TABLES
 from holdfast.sources.scratch import materialized
-from holdfast.sources.warehouse import CURRENT, RAW, StoredTable, Warehouse, partition_names
+from holdfast.sources.warehouse import CURRENT, QUARANTINE, RAW, StoredTable, Warehouse, partition_names
 
 # The columns by which a delivered row names the rows that it corrects.
 KEYS = {
@@ -43,23 +43,37 @@ PARTITION_DATES = {
 def delivery_merge(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Load the delivery and apply it, corrections included, to all five tables of the current layer.
 
-    That layer is a source for any other job. Loaded rows that lack a key stay in the raw layer only. Returns
-    the number of rows of each table, and how many of them came from deliveries.
+    That layer is a source for any other job. Rows that lack a key cannot be applied, and are quarantined as
+    ``keyless_<table>``. Returns each table's rows, those of them that were delivered, and the keyless ones.
     """
-    raw = RawTables(spark, source)
     store = Warehouse(spark, warehouse)
+    merge_delivery(store, RawTables(spark, source))
+
+    def counts(name: str) -> DataFrame:
+        keyless = F.lit(store.table(QUARANTINE, f"keyless_{name}").read().count()).cast("long")
+        sizes = named(row_count=F.count("*"), delivered_rows=F.count("line_id"), keyless_rows=keyless)
+        return store.table(CURRENT, name).read().agg(F.lit(name).alias("table_name"), *sizes)
+
+    return union_all(run_concurrently(spark, counts, BUSINESS_TABLES))
+
+
+def merge_delivery(store: Warehouse, raw: RawTables) -> None:
+    """Load the source's lines, and apply to the current layer every load that it does not have yet."""
     load_lines(store, raw.csv_lines, BUSINESS_TABLES)
 
-    def merge(name: str) -> DataFrame:
+    def merge(name: str) -> None:
         loaded = store.table(RAW, name)
-        current = store.table(CURRENT, name)
         loads = list(loaded.partitions)
+        current = store.table(CURRENT, name)
         if pending := set(loads) - set(current.progress or []):
             upsert(current, name, loaded.read(pending).dropna(subset=KEYS[name]), raw, progress=loads)
-        counts = named(table_name=F.lit(name), row_count=F.count("*"), delivered_rows=F.count("line_id"))
-        return current.read().agg(*counts)
+        quarantine = store.table(QUARANTINE, f"keyless_{name}")
+        if pending := set(loads) - set(quarantine.progress or []):
+            reason = F.coalesce(*[F.when(F.isnull(column), f"missing {column}") for column in KEYS[name]])
+            keyless = loaded.read(pending).withColumn("reason", reason).dropna(subset="reason")
+            quarantine.append(keyless, progress=loads)
 
-    return union_all(run_concurrently(spark, merge, BUSINESS_TABLES))
+    run_concurrently(store.spark, merge, BUSINESS_TABLES)
 
 
 def upsert(

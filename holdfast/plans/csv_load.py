@@ -1,8 +1,8 @@
 """Loading a CSV delivery into the typed tables of the raw layer.
 
 A load adds one partition to each table and to the quarantine, and is complete once the log of loaded files
-has that partition too. Files in the log are never loaded again, and what a stopped load left in a table is
-replaced by the next one.
+has that partition too. What a stopped load left in a table is replaced by the next one. No line is loaded
+twice; a line is known by its file, id and content, so the same file name may come back every month.
 """
 
 from __future__ import annotations
@@ -16,57 +16,80 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.aggregates import named, one_if, or_zero, total
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.merges import rows_not_in
 from holdfast.operators.reshape import union_all
 from holdfast.operators.running import spread_running_totals
-from holdfast.operators.skew import with_true_size
 from holdfast.session import run_concurrently
+from holdfast.sources.csv_files import read_records
 from holdfast.sources.csv_records import is_header, rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
-from holdfast.sources.schemas import BUSINESS_TABLES, CHURN_EVENTS
+from holdfast.sources.schemas import BUSINESS_TABLES, CHURN_EVENTS, TEXT
+from holdfast.sources.scratch import materialized, workspace
 from holdfast.sources.warehouse import AUDIT, INBOX, QUARANTINE, RAW, Warehouse
 
+LINE_KEY = ["file_name", "line_id", "digest"]
+
 _FILE = ["source_table", "file_name"]
 _LOAD_PREFIX = "load-"
 _LOG = (AUDIT, "loaded_files")
+_LOADED_LINES = (AUDIT, "loaded_lines")
 _REJECTED = (QUARANTINE, "csv_lines")
+_COUNTS = ("total_lines", "header_lines", "loaded_rows", "rejected_lines", "null_fields")
 
 
 def receive_delivery(spark: SparkSession, folder: str, warehouse: str) -> DataFrame:
-    """Store the lines of the folder's new CSV files, unparsed, as ``csv_lines`` of the inbox layer.
+    """Store the records of the folder's new CSV files, unparsed, as ``csv_lines`` of the inbox layer.
 
-    A file's name starts with that of its table, as in ``accounts_2025-01.csv``. Lines are numbered after
-    all earlier ones, by file name and position. Returns the number of lines of each file received so far.
+    A file's name starts with that of its table, as in ``accounts_2025-01.csv``. A file is skipped only if it
+    was received before with the same name and content; a changed one is received whole. Records are numbered
+    after all earlier ones, by file name and position. Returns the records so far under each file name.
     """
     inbox = Warehouse(spark, warehouse).table(INBOX, "csv_lines")
-    lines = spark.read.text(folder, pathGlobFilter="*.csv").select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        *named(position=F.monotonically_increasing_id(), line=F.col("value")),
-    )
-    last_id = 0
-    if inbox.exists:
-        received = inbox.read().groupBy("file_name").agg(F.max("line_id").alias("last_id"))
-        received = with_true_size(received, "received-files")
-        (last_id,) = received.agg(or_zero(F.max("last_id"))).first()
-        lines = lookup_join(lines, received, "file_name", "left_anti")
-    in_order = ["file_name", "file_block_start", "position"]
-    meant_for = F.regexp_extract("file_name", rf"\A(?:{'|'.join(BUSINESS_TABLES)})", 0)
-    inbox.append(
-        spread_running_totals(lines, [], in_order, {"number": F.lit(1)}).select(
-            *named(line_id=F.col("number") + last_id, source_table=meant_for), "file_name", "line"
-        )
-    )
+    with workspace() as store:
+        records = read_records(spark, folder, store)
+        files = records.groupBy("file_name").agg(F.bit_xor(F.xxhash64("number", "line")).alias("file_digest"))
+        last_id = 0
+        if inbox.exists:
+            received = store(inbox.read().groupBy(files.columns).agg(F.max("line_id").alias("last")), "files")
+            (last_id,) = received.agg(or_zero(F.max("last"))).first()
+            files = files.join(received, files.columns, "left_anti")
+        new = lookup_join(records, store(files, "new-files"), "file_name")
+        numbered = spread_running_totals(new, [], ["file_name", "number"], {"place": F.lit(1)})
+        line_id = (F.col("place") + last_id).alias("line_id")
+        inbox.append(numbered.select(line_id, *_FILE, "line", "file_digest"))
     return inbox.read().groupBy(_FILE).agg(F.count("*").alias("total_lines"))
 
 
+def load_files(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Receive a folder of CSV files, load them into the raw layer, and profile what each table now holds."""
+    store = Warehouse(spark, warehouse)
+    receive_delivery(spark, folder, store.path)
+    load_lines(store, store.table(INBOX, "csv_lines").read(), BUSINESS_TABLES)
+
+    def profile(name: str, schema: StructType) -> DataFrame:
+        texts = F.concat_ws("", *[field.name for field in schema if field.dataType == TEXT])
+        rejected = store.table(*_REJECTED).read().where(F.col("source_table") == name).count()
+        measures = named(
+            source_table=F.lit(name),
+            loaded_rows=F.count("*"),
+            rejected_records=F.lit(rejected).cast("long"),
+            multiline_rows=F.count_if(texts.rlike(r"[\r\n]")),
+            null_fields=total(_null_fields(schema)),
+            text_characters=total(F.length(texts)),
+        )
+        return store.table(RAW, name).read().agg(*measures)
+
+    return union_all(profile(name, schema) for name, schema in BUSINESS_TABLES.items())
+
+
 def raw_csv_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
     """Load the delivery into five typed raw tables, quarantine bad lines, and account for every file.
 
-    Returns the log of loaded files, which in a used warehouse includes those of earlier deliveries.
+    Returns the log of loaded files, which in a used warehouse adds up all deliveries under each name.
     """
     store = Warehouse(spark, warehouse)
     load_lines(store, RawTables(spark, source).csv_lines, BUSINESS_TABLES)
-    return store.table(*_LOG).read()
+    return _summed_by_file(store.table(*_LOG).read())
 
 
 def churn_events_csv_load(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
@@ -78,15 +101,22 @@ def churn_events_csv_load(spark: SparkSession, source: Source, warehouse: str |
 
 
 def load_lines(store: Warehouse, lines: DataFrame, schemas: Mapping[str, StructType]) -> None:
-    """Load the lines of new files into the tables in ``schemas``; lines meant for others are rejected."""
+    """Load the new lines into the tables in ``schemas``; lines meant for others are rejected."""
     log = store.table(*_LOG)
-    load = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
-    if log.exists:
-        lines = lookup_join(lines, log.read().select(_FILE), _FILE, "left_anti")
-        if lines.isEmpty() and all(store.table(RAW, name).exists for name in schemas):
-            return
+    lines = lines.withColumn("digest", F.xxhash64("source_table", "line"))
+    if not log.exists:
+        _load(store, lines, schemas)
+        return
+    unloaded = unapplied_lines(lines, store.table(*_LOADED_LINES).read(log.partitions))
+    with materialized(unloaded, "new-lines") as new:
+        if not new.isEmpty() or not all(store.table(RAW, name).exists for name in schemas):
+            _load(store, new, schemas)
+
 
-    outputs = {_REJECTED: rejected_lines(lines, schemas)}
+def _load(store: Warehouse, lines: DataFrame, schemas: Mapping[str, StructType]) -> None:
+    log = store.table(*_LOG)
+    load = f"{_LOAD_PREFIX}{uuid.uuid4().hex}"
+    outputs = {_LOADED_LINES: lines.select(LINE_KEY), _REJECTED: rejected_lines(lines, schemas)}
     for name, schema in schemas.items():
         outputs[RAW, name] = typed_rows(lines.where(F.col("source_table") == name), schema)
 
@@ -96,10 +126,17 @@ def load_lines(store: Warehouse, lines: DataFrame, schemas: Mapping[str, StructT
         table.replace_partitions(outputs[place], load, replaced=loads - set(log.partitions))
         return table.read([load])
 
-    rejected, *loaded = run_concurrently(store.spark, add_to, outputs)
+    _, rejected, *loaded = run_concurrently(store.spark, add_to, outputs)
     log.append(_file_counts(lines, schemas, dict(zip(schemas, loaded)), rejected), load)
 
 
+def unapplied_lines(lines: DataFrame, applied: DataFrame) -> DataFrame:
+    """The lines whose ``LINE_KEY`` is not in ``applied``, of which only their range of ids is read."""
+    first, last = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    nearby = applied.where(F.col("line_id").between(first, last) | F.col("line_id").isNull())
+    return rows_not_in(lines, nearby.select(LINE_KEY), LINE_KEY)
+
+
 def _file_counts(
     lines: DataFrame, schemas: Mapping[str, StructType], loaded: Mapping[str, DataFrame], rejected: DataFrame
 ) -> DataFrame:
@@ -112,8 +149,14 @@ def _file_counts(
     tallies = [tally(lines, total_lines=one, header_lines=one_if(is_header(schemas)))]
     tallies.append(tally(rejected, rejected_lines=one))
     for name, rows in loaded.items():
-        nulls = F.expr(" + ".join(f"int({column} IS NULL)" for column in schemas[name].names))
         of_table = rows.withColumn("source_table", F.lit(name))
-        tallies.append(tally(of_table, loaded_rows=one, null_fields=nulls))
-    counts = ("total_lines", "header_lines", "loaded_rows", "rejected_lines", "null_fields")
-    return union_all(tallies).groupBy(_FILE).agg(*[total(count).alias(count) for count in counts])
+        tallies.append(tally(of_table, loaded_rows=one, null_fields=_null_fields(schemas[name])))
+    return _summed_by_file(union_all(tallies))
+
+
+def _null_fields(schema: StructType) -> Column:
+    return F.expr(" + ".join(f"int({column} IS NULL)" for column in schema.names))
+
+
+def _summed_by_file(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(_FILE).agg(*[total(count).alias(count) for count in _COUNTS])

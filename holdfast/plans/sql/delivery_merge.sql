@@ -20,7 +20,13 @@ merged AS (
     UNION ALL
     SELECT table_name, true FROM delivered
 )
-SELECT table_name, count(is_delivered) AS row_count, count(*) FILTER (is_delivered) AS delivered_rows
+SELECT
+    table_name, count(is_delivered) AS row_count, count(*) FILTER (is_delivered) AS delivered_rows,
+    (
+        SELECT count(*) FROM $checked_lines
+        WHERE is_good AND source_table = t.table_name
+            AND (f[1] IS NULL OR source_table = 'feature_usage' AND f[2] IS NULL)
+    ) AS keyless_rows
 FROM unnest(['accounts', 'subscriptions', 'feature_usage', 'support_tickets', 'churn_events']) t(table_name)
 LEFT JOIN merged USING (table_name)
 GROUP BY 1

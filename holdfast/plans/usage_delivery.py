@@ -12,6 +12,7 @@ from holdfast.functions.aggregates import total
 from holdfast.functions.dates import month_partition
 from holdfast.operators.reshape import union_all
 from holdfast.plans.corrections import KEYS, upsert
+from holdfast.plans.csv_load import LINE_KEY, unapplied_lines
 from holdfast.sources.csv_records import rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import FEATURE_USAGE
@@ -42,15 +43,15 @@ def usage_totals_incremental_refresh(
 ) -> DataFrame:
     """Add the usage delivery to the stored daily totals per feature, and return the totals it touched.
 
-    Each new file's increments are first stored as a numbered batch. The totals are published with the number
-    of the last batch they contain, so neither a rerun nor a restart can add a file twice.
+    The increments of new lines, whatever their file is called, are first stored as a numbered batch. The
+    totals are published with the number of their last batch, so no rerun or restart can add a line twice.
     """
     raw = RawTables(spark, source)
     store = Warehouse(spark, warehouse)
     totals = store.table(ANALYTICS, "feature_daily_totals")
     increments = store.table(STAGING, "feature_daily_increments")
-    lines = _usage_lines(raw)
-    _record_new_files(increments, _accept(lines, store))
+    delivered = _as_events(_accept(_usage_lines(raw), store))
+    _record_new_lines(increments, delivered)
 
     by_month = month_partition("usage_date")
     if not totals.exists:
@@ -59,9 +60,7 @@ def usage_totals_incremental_refresh(
     if totals.progress < batches:
         pending = increments.read([str(number) for number in range(totals.progress + 1, batches + 1)])
         totals.merge(_add_up(pending), by_month, _daily_totals, progress=batches)
-
-    of_delivery = increments.read().join(lines.select("file_name").distinct(), "file_name", "left_semi")
-    return _touched_totals(totals.read(), of_delivery)
+    return _touched_totals(totals.read(), delivered)
 
 
 def _usage_lines(raw: RawTables) -> DataFrame:
@@ -73,18 +72,19 @@ def _accept(lines: DataFrame, store: Warehouse) -> DataFrame:
     quarantine = store.table(QUARANTINE, "usage_lines")
     rejected = rejected_lines(lines, {"feature_usage": FEATURE_USAGE}, required=_USAGE_KEY)
     if quarantine.exists:
-        rejected = rejected.join(quarantine.read(), ["line_id", "source_table", "file_name"], "left_anti")
+        rejected = rejected.join(quarantine.read(), ["line_id", "file_name", "line"], "left_anti")
     quarantine.append(rejected)
     return typed_rows(lines, FEATURE_USAGE, required=_USAGE_KEY)
 
 
-def _record_new_files(increments: StoredTable, delivered: DataFrame) -> None:
-    by_file = _add_up(_as_events(delivered), "file_name")
+def _record_new_lines(increments: StoredTable, delivered: DataFrame) -> None:
+    lines = delivered.withColumn("digest", F.xxhash64(F.to_json(F.struct(FEATURE_USAGE.names))))
+    lines = lines.select(*LINE_KEY, *_FEATURE_DAY, *_TOTALS)
     if increments.exists:
-        by_file = by_file.join(increments.read().select("file_name").distinct(), "file_name", "left_anti")
-        if by_file.isEmpty():
+        lines = unapplied_lines(lines, increments.read())
+        if lines.isEmpty():
             return
-    increments.append(by_file, str(len(increments.partitions) + 1))
+    increments.append(lines, str(len(increments.partitions) + 1))
 
 
 def _as_events(usage: DataFrame) -> DataFrame:

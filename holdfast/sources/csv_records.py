@@ -18,7 +18,8 @@ from pyspark.sql.types import DataType, StructType
 from holdfast.sources.schemas import DATE, FLAG, NUMBER, TEXT, TIMESTAMP, WHOLE
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NOT_EMPTY = r'(?!(?:"")?(?:,|\z))'
 
@@ -78,6 +79,21 @@ def is_header(schemas: Mapping[str, StructType]) -> Column:
     return F.col("line") == _per_table(schemas, lambda schema: ",".join(schema.names))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """The line could begin a record whose last field so far goes on in the next line."""
+    return _matches(line, rf'(?:{_FIELD},)*+"{_QUOTED}')
+
+
+def closes_quote(line: Column) -> Column:
+    """The line could end a record, beginning inside one of its quoted fields."""
+    return _matches(line, rf'{_QUOTED}"(?:,{_FIELD})*+')
+
+
+def has_all_fields(record: Column, schemas: Mapping[str, StructType]) -> Column:
+    """The record is well quoted and has as many fields as its table, whatever they hold."""
+    return _per_table(schemas, lambda schema: _matches(record, ",".join([_FIELD] * len(schema))))
+
+
 def _per_table(schemas: Mapping[str, StructType], value_of: Callable[[StructType], Column | str]) -> Column:
     """Of a line: the value for the schema of its table, or null if that is unknown."""
     meant_for = F.col("source_table")

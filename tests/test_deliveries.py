@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+
 import pytest
 
 from holdfast.plans.corrections import delivery_merge
-from holdfast.plans.csv_load import churn_events_csv_load, raw_csv_load, receive_delivery
+from holdfast.plans.csv_load import churn_events_csv_load, load_files, raw_csv_load, receive_delivery
 from holdfast.plans.usage_delivery import feature_usage_delivery_upsert, usage_totals_incremental_refresh
 from holdfast.session import session_settings
 from holdfast.sources.raw import RawTables
@@ -121,6 +123,8 @@ def test_corrections_replace_rows_in_every_current_table(spark, tables, warehous
     assert_same_rows(current.accounts.select("account_id", "seats"), [("a1", 10), ("a2", 2), ("a3", 30)])
     assert_same_rows(current.support_tickets.select("ticket_id", "priority"), [("t1", "urgent")])
     assert current.churn_events.isEmpty()
+    keyless = Warehouse(spark, warehouse).table(QUARANTINE, "keyless_accounts").read()
+    assert_same_rows(keyless.select("file_name", "line_id", "reason"), [("a_01.csv", 3, "missing account_id")])
 
 
 def test_totals_take_each_file_once(spark, tables, warehouse):
@@ -138,3 +142,51 @@ def test_totals_take_each_file_once(spark, tables, warehouse):
     usage_totals_incremental_refresh(spark, tables(csv_lines=JANUARY + FEBRUARY), warehouse)
     assert [row.usage_count for row in totals().read().orderBy("usage_date").collect()] == [1, 6, 8, 176, 64]
     assert totals().paths(["202412"]) == december
+
+
+def under_fixed_names(month: int) -> list[dict]:
+    usage = [f"u{month},s,2025-0{month}-05,search,{month},,,", "again,s,2025-01-05,search,8,,,", "broken"]
+    return [
+        *lines_of("feature_usage", "feature_usage.csv", 100 * month, *usage, ",s,2025-01-05,search,1,,,"),
+        *lines_of("churn_events", "churn_events.csv", 100 * month + 50, f"c{month},a,,,,,,,"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "layer", "table"),
+    [
+        (raw_csv_load, RAW, "feature_usage"),
+        (churn_events_csv_load, RAW, "churn_events"),
+        (delivery_merge, CURRENT, "feature_usage"),
+        (usage_totals_incremental_refresh, ANALYTICS, "feature_daily_totals"),
+    ],
+)
+def test_two_deliveries_under_one_name_equal_a_full_rebuild(spark, tables, tmp_path, job, layer, table):
+    january, february = under_fixed_names(1), under_fixed_names(2)
+    monthly, rebuilt = (Warehouse(spark, tmp_path / name) for name in ("monthly", "rebuilt"))
+    both = tables(feature_usage=STORED_USAGE, csv_lines=january + february)
+    job(spark, both, rebuilt.path)
+    for lines in (january, february):
+        job(spark, tables(feature_usage=STORED_USAGE, csv_lines=lines), monthly.path)
+    assert_same_rows(monthly.table(layer, table).read(), rebuilt.table(layer, table).read().collect())
+    assert_matches_sql(job(spark, both, monthly.path), job.__name__, both)
+
+
+def test_a_file_is_received_again_only_if_its_content_has_changed(spark, tmp_path, warehouse):
+    for content, lines_so_far in [("a1\na2\n", 2), ("a1\na2\n", 2), ("a2\na1\n", 4)]:
+        (tmp_path / "accounts.csv").write_text(content)
+        assert receive_delivery(spark, str(tmp_path), warehouse).first().total_lines == lines_so_far
+
+
+def test_quoted_line_breaks_survive_and_an_unclosed_quote_harms_no_neighbour(spark, tmp_path, warehouse):
+    texts = ["a\nb", "a\r\nb\r", "\n", "\n\n", 'x,\n"y"\n,', ",", "plain", "\r", '"\n"', "\n", "c9,a,,,,,,,\n" * 40]
+    with (tmp_path / "churn_events.csv").open("w", newline="") as file:
+        file.write('open,a,,,,,,,"never closed\r\nbetween,a,,,,,,,fine\r\nstray",a,,,,,,,\r\n')
+        csv.writer(file).writerows([f"c{number}", "a", *[""] * 6, text] for number, text in enumerate(texts))
+        file.write('bad,a,2025-13-01,,,,,,"two\nlines"\r\nopen,a,,,,,,,"never closed\r\nlast,a,,,,,,,fine')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        profile = load_files(spark, str(tmp_path), warehouse).where("source_table = 'churn_events'").first()
+    assert (profile.loaded_rows, profile.rejected_records, profile.multiline_rows) == (13, 4, 9)
+    loaded = RawTables(spark, f"{warehouse}/{RAW}").churn_events.select("churn_event_id", "feedback_text")
+    written = [(f"c{number}", text) for number, text in enumerate(texts)]
+    assert_same_rows(loaded, [*written, ("between", "fine"), ("last", "fine")])
