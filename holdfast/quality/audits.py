@@ -140,8 +140,9 @@ def mart_reconciliation(spark: SparkSession, source: Source, warehouse: str | No
 def account_churn_status(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each account is still a customer, and where its flag, events and subscriptions disagree.
 
-    ``currently_active_corrected`` is true unless the latest event of a known kind is a cancellation. Unlike
-    ``currently_active`` of the churn table, it is therefore true for an account that never left.
+    ``status`` is ``never_subscribed`` without any subscription, ``cancelled`` if the latest event of a known
+    kind is a cancellation, ``lapsed`` if not but no subscription is active, and otherwise ``customer``. Only
+    then is ``currently_active_corrected`` true. Each conflict has a column, as an account can have several.
     """
     raw = RawTables(spark, source)
     events = (
@@ -152,26 +153,32 @@ def account_churn_status(spark: SparkSession, source: Source) -> DataFrame:
             F.max_by("is_reactivation", F.struct("churn_date", "churn_event_id")).alias("is_on_board"),
         )
     )
-    billing = raw.subscriptions.where(is_active()).groupBy("account_id").count()
-    has_cancelled = F.col("cancellations") > 0
-    is_flagged = F.col("churn_flag")
-    conflict = (
-        F.when(is_flagged & ~has_cancelled, "flag_without_cancellation")
-        .when(~is_flagged & has_cancelled, "cancellation_without_flag")
-        .when(~F.col("is_on_board") & (F.col("count") > 0), "billed_after_cancellation")
+    billing = raw.subscriptions.groupBy("account_id").agg(
+        *named(subscriptions=F.count("*"), active_subscriptions=F.count_if(is_active()))
+    )
+    has_cancelled, has_subscribed, is_billed = (
+        F.col(count) > 0 for count in ("cancellations", "subscriptions", "active_subscriptions")
+    )
+    status = (
+        F.when(~has_subscribed, "never_subscribed")
+        .when(~F.col("is_on_board"), "cancelled")
+        .when(~is_billed, "lapsed")
+        .otherwise("customer")
+    )
+    findings = named(
+        status=status,
+        currently_active_corrected=status == "customer",
+        flag_without_cancellation=F.col("churn_flag").eqNullSafe(True) & ~has_cancelled,
+        cancellation_without_flag=F.col("churn_flag").eqNullSafe(False) & has_cancelled,
+        billed_after_cancellation=~F.col("is_on_board") & is_billed,
+        ended_without_cancellation=status == "lapsed",
+        cancellation_without_subscription=has_cancelled & ~has_subscribed,
     )
     return (
         raw.accounts.join(events, "account_id", "left")
         .join(billing, "account_id", "left")
-        .fillna({"cancellations": 0, "count": 0, "is_on_board": True})
-        .select(
-            "account_id",
-            "churn_flag",
-            "cancellations",
-            F.col("count").alias("active_subscriptions"),
-            F.col("is_on_board").alias("currently_active_corrected"),
-            conflict.alias("conflict"),
-        )
+        .fillna({"cancellations": 0, "subscriptions": 0, "active_subscriptions": 0, "is_on_board": True})
+        .select("account_id", "churn_flag", "cancellations", "subscriptions", "active_subscriptions", *findings)
     )
 
 

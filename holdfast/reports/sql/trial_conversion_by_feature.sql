@@ -4,12 +4,20 @@ WITH tried AS (
     JOIN subscriptions USING (subscription_id)
     JOIN $trial_outcomes USING (account_id)
     WHERE is_trial AND feature_name IS NOT NULL AND usage_date < coalesce(converted_on, DATE 'infinity')
+),
+compared AS (
+    SELECT
+        feature_name, converted_on,
+        EXISTS (FROM tried t WHERE t.feature_name = f.feature_name AND t.account_id = a.account_id) AS has_tried
+    FROM (SELECT DISTINCT feature_name FROM tried) f, (SELECT DISTINCT account_id, converted_on FROM tried) a
 )
 SELECT
     feature_name,
-    count(*) AS trial_accounts,
-    count(converted_on) AS converted_accounts,
+    count(*) FILTER (has_tried) AS trial_accounts,
+    count(converted_on) FILTER (has_tried) AS converted_accounts,
     converted_accounts / trial_accounts AS conversion_rate,
-    conversion_rate / (SELECT nullif(count(converted_on), 0) / count(*) FROM $trial_outcomes) AS lift
-FROM tried
+    count(*) FILTER (NOT has_tried) AS other_accounts,
+    count(converted_on) FILTER (NOT has_tried) / nullif(other_accounts, 0) AS other_conversion_rate,
+    conversion_rate / nullif(other_conversion_rate, 0) AS lift
+FROM compared
 GROUP BY 1

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import named
+from holdfast.functions.aggregates import named, whole_report
 from holdfast.functions.dates import days_between
 from holdfast.models.usage import named_and_dated, per_account
 from holdfast.sources.raw import RawTables, Source
@@ -29,27 +29,37 @@ def trial_conversion_rate(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def trial_conversion_by_feature(spark: SparkSession, source: Source) -> DataFrame:
-    """How often trial accounts convert after trying each feature; a lift above 1 beats trials at large.
+    """How often trial accounts convert after trying each feature, against those that tried only others.
 
-    Only usage under a trial subscription, and before the day of the conversion, counts as trying.
+    Only usage under a trial subscription, and before the day of the conversion, counts as trying. Trials that
+    tried nothing convert less, and would flatter every feature, so they are in neither group. ``lift`` is the
+    ratio of the two rates: 1 for a feature that makes no difference.
     """
     raw = RawTables(spark, source)
-    trials = _trials(raw)
-    trial_subscriptions = raw.subscriptions.where("is_trial")
     usage = named_and_dated(raw.feature_usage).withColumnRenamed("usage_date", "first_used")
-    rate = F.try_divide(F.count("converted_on"), F.count("*"))
-    return (
-        per_account(usage, trial_subscriptions, "feature_name", first_used=F.min)
-        .join(trials, "account_id")
+    is_first_of_account = F.row_number().over(Window.partitionBy("account_id").orderBy("feature_name")) == 1
+    is_converted = F.col("converted_on").isNotNull()
+    features = (
+        per_account(usage, raw.subscriptions.where("is_trial"), "feature_name", first_used=F.min)
+        .join(_trials(raw), "account_id")
         .where("converted_on IS NULL OR first_used < converted_on")
+        .withColumn("is_first", is_first_of_account)
         .groupBy("feature_name")
         .agg(
-            F.count("*").alias("trial_accounts"),
-            F.count("converted_on").alias("converted_accounts"),
-            rate.alias("conversion_rate"),
+            *named(trial_accounts=F.count("*"), converted_accounts=F.count_if(is_converted)),
+            *named(firsts=F.count_if("is_first"), converted_firsts=F.count_if(F.col("is_first") & is_converted)),
         )
-        .withColumn("lift", F.try_divide("conversion_rate", trials.agg(rate).scalar()))
     )
+    # Each account that tried anything has one first feature, so the firsts add up to all of them.
+    others = F.sum("firsts").over(whole_report()) - F.col("trial_accounts")
+    converted_others = F.sum("converted_firsts").over(whole_report()) - F.col("converted_accounts")
+    rates = named(
+        conversion_rate=F.col("converted_accounts") / F.col("trial_accounts"),
+        other_accounts=others,
+        other_conversion_rate=F.try_divide(converted_others, others),
+    )
+    compared = features.select("feature_name", "trial_accounts", "converted_accounts", *rates)
+    return compared.withColumn("lift", F.try_divide("conversion_rate", "other_conversion_rate"))
 
 
 def _trials(raw: RawTables) -> DataFrame:
