@@ -2,7 +2,7 @@
 
 1. Texts with equal shingle sets are collapsed into one.
 2. One tree over the whole corpus would fit no task, so the sets are dealt into clusters, by the most shared
-   of their rarest shingles. Two clusters meet only if they have such a shingle in common, which loses no link.
+   of their rarest shingles. A set meets only the clusters that have one of those too, which loses no link.
 3. Clusters meet in tiles of bounded size. One side's count vectors are indexed in an R-tree, and the other
    side probes it with the summed-minima bound.
 4. Only the texts of surviving pairs are fetched, and their true overlap is counted.
@@ -14,12 +14,13 @@ not compared with each other again, so the work grows with the cluster and not w
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import numbers
@@ -28,6 +29,7 @@ from holdfast.llm.count_tree import CountTree, as_points, reaches
 from holdfast.llm.frames import Store, attach, located, locator, workspace
 from holdfast.llm.shingles import distinct, shingle_hashes, sketches
 from holdfast.llm.tiles import PIECES, tiled
+from holdfast.operators.skew import has_hot_key
 from holdfast.sources.scratch import materialize
 
 # A text takes one place in a tile for every so many shingles.
@@ -112,38 +114,55 @@ class JaccardJoin:
 
     def _links(self, sets: DataFrame, texts: DataFrame, count_links: bool, store: Store) -> DataFrame:
         """Rows of ``node``, ``other`` and ``partners`` that connect all linked sets."""
-        postings = sets.select("node", "size", F.explode("rarest").alias("shingle"))
-        shared = store(postings.groupBy("shingle").count().where(F.col("count") > 1), "shared-shingles")
-        postings = store(attach(postings, shared, "shingle"), "postings")
-        anchored = postings.groupBy("node", "size").agg(F.max(F.struct("count", "shingle")).alias("anchor"))
+        postings = store(self._shared_postings(sets), "postings")
+        anchored = postings.groupBy("node", "size").agg(F.max(F.struct("sets", "shingle")).alias("anchor"))
         clusters = store(anchored.select("node", "size", _cluster("anchor.shingle")), "clusters")
-        points = sets.select("node", "copies", "locator", "counts")
+        points = attach(sets.select("node", "copies", "locator", "counts"), clusters, "node", "left_semi")
 
-        early = None if count_links else self._links_in_crowds(points, clusters, texts, store)
+        early = None if count_links else self._links_in_crowds(clusters, points, texts, store)
         if early is None:
             clusters = clusters.withColumn("component", F.lit(None).cast("long"))
         else:
             clusters = self._with_settled_clusters(clusters, connected_components(early, store), store)
-        meetings = store(self._meetings(attach(postings, clusters.drop("size"), "node")), "meetings")
-        seats = meetings.select(*_MEETING, F.posexplode(F.array(*_MEETING)).alias("side", "cluster"))
-        sides = attach(points, clusters, "node").join(seats, "cluster")
-        links = self._compare(sides.withColumn("is_left", F.col("side") == 0), texts, store)
+        seats = store(_seats(attach(postings, clusters.drop("size"), "node")), "seats")
+        links = self._compare(seats, points, texts, store)
         return links if early is None else links.unionByName(early)
 
+    def _shared_postings(self, sets: DataFrame) -> DataFrame:
+        """A row for each rare ``shingle`` of a set that other ``sets`` count among their rarest too.
+
+        If it is the first that a partner shares, the rarer ones are lost to their overlap. The partner can
+        then be no larger than ``reach``.
+        """
+        above, below = self._ratio.as_integer_ratio()
+        reach = F.floor((F.col("size") - F.col("place")) * (above + below) / above) - F.col("size")
+        postings = sets.select("node", "size", F.posexplode("rarest").alias("place", "shingle"))
+        is_hot = has_hot_key(postings, ["shingle"])
+        if is_hot is None:
+            holders = F.count("*").over(Window.partitionBy("shingle"))
+        else:
+            # A hot shingle is known to be shared widely, so its rows need not come together to be counted.
+            counted = F.count("*").over(Window.partitionBy("shingle", F.when(is_hot, F.col("node"))))
+            holders = F.when(is_hot, sys.maxsize).otherwise(counted)
+        return postings.withColumn("sets", holders).where("sets > 1").withColumn("reach", reach).drop("place")
+
     def _links_in_crowds(
-        self, points: DataFrame, clusters: DataFrame, texts: DataFrame, store: Store
+        self, clusters: DataFrame, points: DataFrame, texts: DataFrame, store: Store
     ) -> DataFrame | None:
         """The links between each crowded cluster and one piece of it; None if no cluster is crowded."""
         sized = clusters.groupBy("cluster").agg(F.ceil(F.sum(_places()) / self.tile_texts).alias("pieces"))
         crowds = store(sized.where(F.col("pieces") > _CROWDED_PIECES), "crowds")
         if crowds.isEmpty():
             return None
-        members = attach(attach(points, clusters, "node"), crowds, "cluster").withColumns(
-            {"left_cluster": F.bitwise_not("cluster"), "right_cluster": F.col("cluster")}
+        is_pivot = F.pmod(F.xxhash64("cluster", "node"), F.col("pieces")) == 0
+        seats = attach(clusters, crowds, "cluster").select(
+            "node",
+            "size",
+            F.bitwise_not("cluster").alias("left_cluster"),
+            F.col("cluster").alias("right_cluster"),
+            _sides(left=is_pivot, right=F.lit(True)),
         )
-        pivots = members.where(F.pmod(F.xxhash64("locator"), F.col("pieces")) == 0)
-        sides = pivots.withColumn("is_left", F.lit(True)).union(members.withColumn("is_left", F.lit(False)))
-        return self._compare(sides, texts, store)
+        return self._compare(seats, points, texts, store)
 
     def _with_settled_clusters(self, clusters: DataFrame, components: DataFrame, store: Store) -> DataFrame:
         """Move the sets of each large known ``component`` into clusters of their own."""
@@ -152,28 +171,15 @@ class JaccardJoin:
         cluster = F.when(F.col("component").isNull(), F.col("cluster")).otherwise(_cluster("component"))
         return store(attach(clusters, settled, "node", "left").withColumn("cluster", cluster), "clusters")
 
-    def _meetings(self, postings: DataFrame) -> DataFrame:
-        """The pairs of clusters that share a rare shingle, have fitting sizes and are not connected yet."""
-        present = postings.groupBy("shingle", "cluster", "component").agg(
-            F.min("size").alias("least"), F.max("size").alias("most"), F.count("*").alias("sets")
-        )
-        left, right = (present.select("shingle", F.struct("*").alias(side)) for side in "ab")
-        a, b = F.col("a"), F.col("b")
-        is_new = (a.cluster < b.cluster) | ((a.cluster == b.cluster) & (a.sets > 1))
-        is_connected = F.coalesce(a.component == b.component, F.lit(False))
-        smaller, larger = F.least(a.most, b.most), F.greatest(a.least, b.least)
-        sizes_fit = smaller * self._ratio.denominator >= larger * self._ratio.numerator
-        pairs = left.join(right, "shingle").where(is_new & sizes_fit & ~is_connected)
-        return pairs.select(a.cluster, b.cluster).toDF(*_MEETING).distinct()
-
-    def _compare(self, sides: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    def _compare(self, seats: DataFrame, points: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
         """Filter the sets of each meeting through R-trees, and verify the survivors on their texts."""
         width, ratio = self.width, self._ratio
         is_with_itself = F.col("left_cluster") == F.col("right_cluster")
         tiles = (
-            tiled(sides, _MEETING, "node", _places(), self.tile_texts, store)
+            tiled(seats, _MEETING, "node", _places(), self.tile_texts, store)
             .where(~is_with_itself | (F.col("left_piece") <= F.col("right_piece")))
             .withColumn("is_mirrored", is_with_itself & (F.col("left_piece") == F.col("right_piece")))
+            .join(points, "node")
             .select(*_MEETING, *PIECES, "is_mirrored", "is_left", "node", "copies", "locator", "counts")
         )
         filtered = tiles.groupBy(*_MEETING, *PIECES).applyInArrow(
@@ -199,6 +205,34 @@ def _cluster(family: str) -> Column:
     return F.xxhash64(F.lit(family), family, F.floor(F.log2("size"))).alias("cluster")
 
 
+def _sides(left: Column, right: Column) -> Column:
+    """One row, with ``is_left``, for each side that a set takes."""
+    return F.explode(F.array_compact(F.array(F.when(left, True), F.when(right, False)))).alias("is_left")
+
+
+def _seats(postings: DataFrame) -> DataFrame:
+    """Seat each set at the meetings of its cluster with those that may hold a partner for it.
+
+    Sets are matched with whole clusters, of which even the most common shingle has few.
+    """
+    clusters = postings.groupBy("shingle", "cluster", "component").agg(
+        F.min("size").alias("size"), F.max("reach").alias("reach"), F.count("*").alias("sets")
+    )
+    own, other = F.col("cluster"), F.col("other.cluster")
+    has_others = (own != other) | (F.col("other.sets") > 1)
+    sizes_fit = (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
+    is_connected = F.coalesce(F.col("component") == F.col("other.component"), F.lit(False))
+    invited = (
+        postings.join(clusters.select("shingle", F.struct("*").alias("other")), "shingle")
+        .where(has_others & sizes_fit & ~is_connected)
+        .select("node", "size", own, F.least(own, other), F.greatest(own, other))
+        .toDF("node", "size", "cluster", *_MEETING)
+        .distinct()
+    )
+    sides = _sides(left=own == F.col("left_cluster"), right=own == F.col("right_cluster"))
+    return invited.select("node", "size", *_MEETING, sides)
+
+
 def _with_leaders(rows: DataFrame, store: Store) -> DataFrame:
     first = F.min(F.struct(F.col("locator.id").isNull(), "locator"))["locator"]
     leaders = rows.groupBy("component").agg(first.alias("leader"), F.count("*").alias("component_size"))
