@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus tables.
-All but the last return the columns of the documents.
+All but the last return the documents with all their columns, extra ones included. Texts are processed whole,
+ids may be null or repeat, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -27,14 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count the changed texts' characters anew. Every row stays."""
-    rows = docs.select(F.struct("*").alias("document"), "text")
-    text, document = F.col("text"), F.col("document")
-    changed = document.withField("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    redacted = train_pii(rows).redact(rows)
-    return redacted.select(F.inline(F.array(F.when(text != document["text"], changed).otherwise(document))))
+    """Replace personal data by placeholders, and count ``n_chars`` anew. Every row stays, null texts as null."""
+    redacted = train_pii(docs).redact(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

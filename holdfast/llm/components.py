@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import Store, attach
+from holdfast.llm.frames import attach
+from holdfast.sources.scratch import Store
 
 
 def smallest_reachable(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

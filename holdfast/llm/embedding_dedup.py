@@ -23,12 +23,12 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import numbers
 from holdfast.llm.components import connected_components, smallest_reachable, with_copies
-from holdfast.llm.frames import Store, attach, workspace
+from holdfast.llm.frames import attach
 from holdfast.llm.tiles import PIECES, tiled
 from holdfast.llm.vectors import has_direction, sign_codes, unit_rows
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.running import spread_running_totals
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import Store, materialize, workspace
 
 _WINDOWS_PER_BLOCK = 4
 

@@ -1,30 +1,20 @@
-"""DataFrame steps that several operators share: scratch tables, lookups and finding input rows again."""
+"""DataFrame steps that several operators share: lookups, samples and finding input rows again."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.skew import broadcast_limit, fits_in_memory
-from holdfast.sources.scratch import materialized
-
-Store = Callable[[DataFrame, str], DataFrame]
+from holdfast.sources.scratch import materialize
 
 # A lookup of a few numbers per row is broadcast up to this many rows, which is some tens of megabytes.
 BROADCAST_ROWS = 300_000
 
 
-@contextmanager
-def workspace() -> Iterator[Store]:
-    """A function that stores rows in the shared folder until the block ends."""
-    with ExitStack() as stack:
-        yield lambda rows, label: stack.enter_context(materialized(rows, label))
-
-
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored ``lookup`` that has one narrow row per key.
 
@@ -42,9 +32,19 @@ def locator(id_column: str, *content: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("digest"))
 
 
-def located(rows: DataFrame, key: Column) -> DataFrame:
-    """Each row as ``locator`` and the struct ``original``, so that none of its column names can clash."""
-    return rows.select(key.alias("locator"), F.struct("*").alias("original"))
+def resampled(docs: DataFrame, row_key: Column, wanted: DataFrame) -> DataFrame:
+    """Repeat or leave out whole rows of ``docs``, whatever their columns are called.
+
+    ``wanted`` says for each ``locator`` how many equal ``rows`` have that ``row_key``, and how many ``copies``
+    there should be. Only the locators for which the two differ are joined.
+    """
+    changes = materialize(wanted.where(F.col("copies") != F.col("rows")), "wanted-copies")
+    joined = attach(docs.select(row_key.alias("locator"), F.struct("*").alias("row")), changes, "locator", "left")
+    is_repeated = F.coalesce("rows", F.lit(1)) > 1
+    if not changes.where(is_repeated).isEmpty():
+        joined = joined.where(~is_repeated).unionByName(joined.where(is_repeated).dropDuplicates(["locator"]))
+    times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)).cast("int"))
+    return joined.select("row", F.explode(times)).select("row.*")
 
 
 def bounded_sample(rows: DataFrame, key: Column, limit: int, total: int) -> DataFrame:

@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import numbers
 from holdfast.llm.components import connected_components, smallest_reachable, with_copies
 from holdfast.llm.count_tree import CountTree, as_points, reaches
-from holdfast.llm.frames import Store, attach, located, locator, workspace
+from holdfast.llm.frames import attach, locator, resampled
 from holdfast.llm.shingles import distinct, shingle_hashes, sketches
 from holdfast.llm.tiles import PIECES, tiled
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.skew import has_hot_key
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import Store, materialize, workspace
 
 # A text takes one place in a tile for every so many shingles.
 _SHINGLES_PER_PLACE = 4096
@@ -80,11 +81,9 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: the smallest id, then the smallest text hash."""
-        grouped = self._grouped(docs, count_links=False).where(F.col("component_size") > 1)
-        fates = grouped.select("locator", (F.col("locator") == F.col("leader")).alias("stays")).distinct()
-        rows = attach(located(docs, self._locator), materialize(fates, "fates"), "locator", "left")
-        leaders = rows.where("stays").dropDuplicates(["locator"])
-        return rows.where(F.col("stays").isNull()).unionByName(leaders).select("original.*")
+        stays = F.max(F.col("locator") == F.col("leader")).cast("long")
+        linked = self._grouped(docs, count_links=False).where(F.col("component_size") > 1).groupBy("locator")
+        return resampled(docs, self._locator, linked.agg(stays.alias("copies"), F.count("*").alias("rows")))
 
     @property
     def _locator(self) -> Column:
@@ -223,7 +222,7 @@ def _seats(postings: DataFrame) -> DataFrame:
     sizes_fit = (F.col("size") <= F.col("other.reach")) & (F.col("other.size") <= F.col("reach"))
     is_connected = F.coalesce(F.col("component") == F.col("other.component"), F.lit(False))
     invited = (
-        postings.join(clusters.select("shingle", F.struct("*").alias("other")), "shingle")
+        lookup_join(postings, clusters.select("shingle", F.struct("*").alias("other")), "shingle")
         .where(has_others & sizes_fit & ~is_connected)
         .select("node", "size", own, F.least(own, other), F.greatest(own, other))
         .toDF("node", "size", "cluster", *_MEETING)

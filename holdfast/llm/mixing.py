@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import attach, located, locator
+from holdfast.functions.aggregates import total
+from holdfast.llm.frames import attach, locator, resampled
 from holdfast.operators.running import spread_running_totals
 from holdfast.session import shuffle_tasks
 from holdfast.sources.literals import literal
@@ -75,12 +76,9 @@ class Mix:
 
         Texts stay whole: the one document per source in which the quota ends is rounded to whole copies.
         """
-        whole_copies = F.round(F.try_divide("taken", "size")).cast("long")
-        counted = self.placed.groupBy("locator").agg(F.sum(whole_copies).alias("copies"), F.count("*").alias("n"))
-        wanted = materialize(counted.where(F.col("copies") > 0), "mixed-copies")
-        rows = attach(located(docs, self.row_key), wanted, "locator")
-        once = rows.where(F.col("n") == 1).unionByName(rows.where(F.col("n") > 1).dropDuplicates(["locator"]))
-        return once.select("original", F.explode(F.sequence(F.lit(1), "copies"))).select("original.*")
+        copies = total(F.round(F.try_divide("taken", "size")).cast("long"))
+        wanted = self.placed.groupBy("locator").agg(copies.alias("copies"), F.count("*").alias("rows"))
+        return resampled(docs, self.row_key, wanted)
 
 
 def plan_mix(

@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import numbers, ranges
-from holdfast.llm.frames import bounded_sample, workspace
+from holdfast.llm.frames import bounded_sample
 from holdfast.llm.tiles import PIECES, tiled
 from holdfast.llm.vectors import has_direction, sign_codes, unit_rows
 from holdfast.session import shuffle_tasks
 from holdfast.sources.literals import literal
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, workspace
 
 CODE_BITS = 64
 _SUBSTRINGS = 4
@@ -117,8 +117,8 @@ class NeighbourIndex:
         """The radius that holds this share of the true ``k`` nearest of 256 rows, by a scan of all rows."""
         if self.size <= k + 1:
             return CODE_BITS
-        coder, trials = self.coder, bounded_sample(self.rows, F.col("code"), _TRIAL_QUERIES, self.size).toArrow()
-        trials = _Side(trials, coder)
+        coder, drawn = self.coder, bounded_sample(self.rows, F.struct("code", "id"), _TRIAL_QUERIES, self.size)
+        trials = _Side(drawn.toArrow(), coder)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -127,7 +127,7 @@ class NeighbourIndex:
                 nearest = np.argpartition(trials.units @ rows.units.T, -kept, axis=1)[:, -kept:]
                 yield from _reranked(trials, rows, nearest, k).to_batches()
 
-        distances = [distance for (distance,) in _top(self.rows.mapInArrow(scan, _FOUND), k).select("distance").collect()]
+        distances = [row.distance for row in _top(self.rows.mapInArrow(scan, _FOUND), k).collect()]
         return int(np.quantile(distances, recall, method="higher")) if distances else CODE_BITS
 
     def _coded(self, queries: DataFrame) -> DataFrame:

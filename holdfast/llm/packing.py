@@ -19,12 +19,11 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import workspace
 from holdfast.llm.tokenizing import token_pieces
 from holdfast.operators.running import running_totals
 from holdfast.session import shuffle_tasks
 from holdfast.sources.literals import literal
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, workspace
 
 # Pieces of which a sequence holds this many are small: a whole octave of their lengths opens sequences at once.
 _SMALL_PIECES = 8

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import Store, attach
+from holdfast.llm.frames import attach
+from holdfast.sources.scratch import Store
 
 PIECES = ("left_piece", "right_piece")
 

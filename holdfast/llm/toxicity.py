@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import portions
 from holdfast.llm.crf import CACHED_WORDS, Tagger, fit_tagger, forward_backward
-from holdfast.llm.frames import attach, bounded_sample, workspace
+from holdfast.llm.frames import attach, bounded_sample
 from holdfast.llm.token_labels import WORD, label_tokens
+from holdfast.sources.scratch import workspace
 
 # Less likely words do not add up, or any long text would come out as toxic.
 _SUSPICIOUS = 0.2

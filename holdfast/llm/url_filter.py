@@ -20,8 +20,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import Store, attach, workspace
-from holdfast.sources.scratch import materialize
+from holdfast.llm.frames import attach
+from holdfast.sources.scratch import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -119,7 +119,8 @@ class UrlFilter:
         """A site's registered ``domain`` and ``suffix``. An IP address is its own domain, with no suffix."""
         site, suffix = F.col("site"), "|".join([*map(re.escape, self.suffixes), "[^.]*+"])
         is_address = site.rlike(r"^[0-9.]++$|^\[")
-        domain = F.when(is_address, site).otherwise(F.regexp_extract(site, rf"(?:^|(?<![^.])[^.]*+\.)(?:{suffix})\z", 0))
+        registered = F.regexp_extract(site, rf"(?:^|(?<![^.])[^.]*+\.)(?:{suffix})\z", 0)
+        domain = F.when(is_address, site).otherwise(registered)
         ending = F.when(is_address, "").otherwise(F.regexp_extract(site, rf"(?<![^.])(?:{suffix})\z", 0))
         return {"suffix": ending, "domain": F.struct(ending.alias("suffix"), domain.alias("name"))}
 

@@ -18,10 +18,10 @@ from hypothesis import strategies as st
 from holdfast.llm import jaccard_join
 from holdfast.llm.components import connected_components, smallest_reachable
 from holdfast.llm.count_tree import CountTree, as_points, count_vector, reaches
-from holdfast.llm.frames import workspace
 from holdfast.llm.jaccard_join import JaccardJoin
 from holdfast.llm.queries import NEAR_DUPLICATE_TEXTS_SQL, near_duplicate_texts
 from holdfast.llm.shingles import shingle_hashes
+from holdfast.sources.scratch import workspace
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import CLASHING, frame, prose, smallest_linked, with_clashing_columns
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
@@ -28,7 +29,8 @@ def after(spark, tmp_path_factory) -> dict[str, list]:
     texts = [(number, " ".join(prose(draw, 400, 900) + ["fnord"] * (number in TOXIC))) for number in range(360)]
     texts += [(400, texts[0][1]), (401, f"{texts[1][1]} more"), texts[2], (PERSONAL, "mail a@example.org now")]
     texts += [(600, None), (601, ""), (None, "no id"), (602, " ".join(prose(draw, 20_000, 900)))]
-    rows = [(n, text, n and ["a", "b", None][n % 3] or None, text and len(text) or None) for n, text in texts]
+    sources = cycle(["a", "b", None])
+    rows = [(number, text, next(sources), None if text is None else len(text)) for number, text in texts]
     write_corpus(spark, folder, rows, [(number, int(number in TOXIC)) for number in range(340)])
 
     docs = read_table(spark, folder, "documents")

@@ -61,7 +61,7 @@ def test_reputations_follow_the_evidence_and_else_the_domain(spark):
 
 
 def test_pages_are_labelled_by_their_content(spark):
-    contents = {"<p>Hello! A calm page.</p>": False, "Best CASINO": True, "a%%% b### c!! d | ": True, "": None, None: None}
+    contents = {"<p>Hello! Be calm.</p>": False, "Best CASINO": True, "a%%% b### c!! d | ": True, "": None, None: None}
     outcomes = content_outcomes(frame(spark, [(page, page) for page in contents], "url string, html string"))
     assert_same_rows(outcomes, contents.items())
 
