@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import total
 from holdfast.operators.running import spread_running_totals
-from holdfast.prediction.classifiers import boosted_trees, fit, random_forest, with_churn_probability
+from holdfast.prediction.classifiers import (
+    boosted_trees,
+    fit,
+    importances,
+    random_forest,
+    with_churn_probability,
+)
 from holdfast.prediction.examples import (
     CATEGORIES,
     EXAMPLE_KEY,
@@ -103,9 +109,9 @@ def churn_feature_importance(
     categories = [name for name in FEATURE_GROUPS if name in CATEGORIES]
     described = month_end_examples(RawTables(spark, source), last_cutoff)
     with materialized(described.select(*EXAMPLE_KEY, "label", *FEATURE_GROUPS), "churn-examples") as examples:
-        forest = fit(random_forest(), examples, numbers, categories).stages[-1]
-    importances = zip([*numbers, *categories], forest.featureImportances.toArray().tolist(), strict=True)
-    rows = [(name, FEATURE_GROUPS[name], importance) for name, importance in importances]
+        forest = fit(random_forest(), examples, numbers, categories)
+    reliance = importances(forest) if forest else {}
+    rows = [(name, group, reliance.get(name, 0.0)) for name, group in FEATURE_GROUPS.items()]
     return literal_rows(spark, rows, "feature string, feature_group string, importance double")
 
 
@@ -114,7 +120,8 @@ def churn_risk_ranking(
 ) -> DataFrame:
     """Rank the current customers by their risk of cancelling, and store them with the revenue at stake.
 
-    The first run for an as-of date trains and saves its model; every run scores with the saved one.
+    The first run for an as-of date trains and saves its model; every run scores with the saved one. While
+    there is nothing to learn from, no model is saved and every risk is 0.
     """
     raw = RawTables(spark, source)
     store = Warehouse(spark, warehouse)
@@ -132,14 +139,17 @@ def churn_risk_ranking(
     return table.read([run]).drop("as_of")
 
 
-def saved_model(raw: RawTables, store: Warehouse, as_of: date) -> PipelineModel:
+def saved_model(raw: RawTables, store: Warehouse, as_of: date) -> PipelineModel | None:
     """Load the model of ``as_of``. If there is none, first train it on the outcomes known by that day."""
     folder = Folder(store.spark, f"{store.path}/models/churn_risk/{as_of.isoformat()}")
     if not folder.has("published"):
-        attempt = uuid.uuid4().hex
         decided = month_end_examples(raw, as_of - timedelta(HORIZON_DAYS))
         with materialized(decided, "churn-examples") as examples:
-            fit(random_forest(), examples).save(f"{folder.path}/{attempt}")
+            model = fit(random_forest(), examples)
+        if model is None:
+            return None
+        attempt = uuid.uuid4().hex
+        model.save(f"{folder.path}/{attempt}")
         folder.create_text("published", attempt)
     return PipelineModel.load(f"{folder.path}/{folder.read_text('published')}")
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.prediction.examples import CATEGORIES, EXAMPLE_KEY, NUMBERS
 from holdfast.prediction.training import SEED, training_set
-from holdfast.sources.literals import literal_rows
 
-# The most frequent values of a category get a level each. Rarer and unseen ones share one more, which keeps
-# the trees' bins bounded however many spellings there are.
-_FREQUENT_VALUES = 10
+# What is predicted when there was no example to learn from.
+UNKNOWN_RISK = 0.0
 
 # Below every ordinary value, so that one split can set the missing numbers apart.
 _MISSING_NUMBER = -1
@@ -32,7 +30,9 @@ def boosted_trees() -> GBTClassifier:
 
 
 def random_forest() -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=50, maxDepth=7, minInstancesPerNode=20, seed=SEED)
+    # Most inputs are indicators of rare values, so the usual square root of them would seldom hold a number.
+    forest = RandomForestClassifier(numTrees=50, maxDepth=7, minInstancesPerNode=20, seed=SEED)
+    return forest.setFeatureSubsetStrategy("onethird")
 
 
 def fit(
@@ -40,42 +40,55 @@ def fit(
     examples: DataFrame,
     numbers: Sequence[str] = NUMBERS,
     categories: Sequence[str] = CATEGORIES,
-) -> PipelineModel:
-    """Train on all examples, which are read several times. Features are the numbers, then the categories."""
+) -> PipelineModel | None:
+    """Train on all examples, which are read several times; without examples there is no model.
+
+    Every value of a category, however rare, gets an indicator of its own in a sparse vector. A value that
+    training never saw sets none of them.
+    """
     row_count = examples.count()
-    examples = _without_nulls(examples if row_count else _blank(examples))
+    if not row_count:
+        return None
+    examples = _without_nulls(examples)
     encoder = _encoder(numbers, categories).fit(examples)
-    encoded = encoder.transform(examples).withMetadata("label", _BINARY_LABEL)
-    if row_count <= _FREQUENT_VALUES:
-        # MLlib refuses categories with more levels than there are examples, so these pass as numbers.
-        encoded = encoded.withMetadata("features", {})
+    # Indicators split alike as plain numbers, and MLlib then accepts them for any number of examples.
+    encoded = encoder.transform(examples).withMetadata("label", _BINARY_LABEL).withMetadata("features", {})
     model = classifier.fit(training_set(encoded, EXAMPLE_KEY, ["label", "features"], row_count))
     return PipelineModel([*encoder.stages, model])
 
 
-def with_churn_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def with_churn_probability(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+    if model is None:
+        return examples.withColumn("churn_probability", F.lit(UNKNOWN_RISK))
     scored = model.transform(_without_nulls(examples))
     return scored.withColumn("churn_probability", vector_to_array("probability")[1])
 
 
+def importances(model: PipelineModel) -> dict[str, float]:
+    """How much the trees rely on each column; a category counts with the indicators of all its values."""
+    indexer, _, assembler, trees = model.stages
+    categories = dict(zip(indexer.getInputCols(), indexer.labelsArray, strict=True))
+    numbers = assembler.getInputCols()[: -len(categories)]
+    columns = [*numbers, *(name for name, values in categories.items() for _ in values)]
+    summed = dict.fromkeys(columns, 0.0)
+    for name, importance in zip(columns, trees.featureImportances.toArray().tolist(), strict=True):
+        summed[name] += importance
+    return summed
+
+
 def _encoder(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
     ranks = [f"{name}_rank" for name in categories]
-    levels = [f"{name}_level" for name in categories]
-    splits = [*range(_FREQUENT_VALUES + 1), math.inf]
+    indicators = [f"{name}_indicators" for name in categories]
     return Pipeline(
         stages=[
             StringIndexer(inputCols=list(categories), outputCols=ranks, handleInvalid="keep"),
-            Bucketizer(inputCols=ranks, outputCols=levels, splitsArray=[splits] * len(ranks)),
-            VectorAssembler(inputCols=[*numbers, *levels], outputCol="features"),
+            OneHotEncoder(inputCols=ranks, outputCols=indicators),
+            VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
         ]
     )
 
 
 def _without_nulls(examples: DataFrame) -> DataFrame:
-    return examples.fillna(_MISSING_NUMBER).fillna(_MISSING_CATEGORY)
-
-
-def _blank(examples: DataFrame) -> DataFrame:
-    """One empty example that stayed. MLlib needs a row even to learn that it knows of no risk."""
-    row = [0 if name == "label" else None for name in examples.columns]
-    return literal_rows(examples.sparkSession, [row], examples.schema)
+    """Category values get a prefix, as MLlib refuses an empty name and no value may pass for the missing one."""
+    prefixed = {name: F.concat(F.lit("="), name) for name in CATEGORIES if name in examples.columns}
+    return examples.withColumns(prefixed).fillna(_MISSING_NUMBER).fillna(_MISSING_CATEGORY)

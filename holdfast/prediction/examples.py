@@ -43,6 +43,7 @@ NUMBERS = (
     "errors_per_use",
     "tickets",
     "escalations",
+    "urgent_tickets",
     "recent_tickets",
     "recent_escalations",
     "avg_satisfaction_score",
@@ -97,6 +98,7 @@ def customers_on(raw: RawTables, cutoff: date) -> DataFrame:
 def _describe(customers: DataFrame, raw: RawTables, with_cutoffs: WithCutoffs) -> DataFrame:
     """Add the account's attributes, and its usage and tickets over the lookback and over the recent days."""
     usage_sums = _with_recent({"events": F.lit(1), **{name: F.col(name) for name in USAGE_MEASURES}})
+    usage_sums["beta_events"] = one_if("is_beta_feature")
     used = per_account(
         _in_lookback(raw.feature_usage, "usage_date", with_cutoffs).withColumns(usage_sums),
         raw.subscriptions,
@@ -105,6 +107,7 @@ def _describe(customers: DataFrame, raw: RawTables, with_cutoffs: WithCutoffs) -
         **dict.fromkeys(usage_sums, F.sum),
     )
     ticket_sums = _with_recent({"tickets": F.lit(1), "escalations": one_if("escalation_flag")})
+    ticket_sums |= {f"{level}_tickets": one_if(F.col("priority") == level) for level in ("urgent", "high")}
     supported = (
         _in_lookback(raw.support_tickets, "submitted_at", with_cutoffs)
         .groupBy(EXAMPLE_KEY)
