@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from holdfast.functions.aggregates import named, or_zero
+from holdfast.functions.aggregates import named
 from holdfast.models.usage import per_account
+from holdfast.operators.joins import lookup_join
+from holdfast.operators.running import spread_running_totals
 from holdfast.prediction.training import SEED, training_set
 from holdfast.session import run_concurrently
 from holdfast.sources.raw import RawTables, Source
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize, workspace
 
 # K-means can settle in a poor optimum or leave a segment empty, so the best of several starts is kept.
 STARTS = 3
@@ -26,39 +28,62 @@ def account_usage_segments(
 
     ``distance`` is the squared distance from an account's shares to the mean of its segment.
     """
-    profiles = materialize(usage_profiles(RawTables(spark, source), min_events), "usage-profiles")
+    profiles = usage_profiles(RawTables(spark, source), min_events)
     accounts = profiles.count()
     if not accounts:
         return profiles.select("account_id", "events", *named(segment=F.lit(0), distance=F.lit(0.0)))
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    model = _best_clustering(training_set(points, ["account_id"], ["features"], accounts), segments)
-    assigned = model.transform(points)
-    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    gaps = F.zip_with("profile", "mean", lambda share, mean: share - mean)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
-    # The broadcast has one row per segment.
-    with_means = assigned.join(F.broadcast(means), "segment")
-    return with_means.select("account_id", "events", "segment", distance.alias("distance"))
+    model = _best_clustering(training_set(profiles, ["account_id"], ["features"], accounts), segments)
+    return _with_distances(materialize(model.transform(profiles), "segmented-profiles"))
 
 
 def usage_profiles(raw: RawTables, min_events: int) -> DataFrame:
-    """Each known account's usage ``events``, and its ``profile``: their share for each feature by name.
+    """Each known account's usage ``events``, and their share per feature as the sparse vector ``features``.
 
-    The lists here have one entry per feature of the product, however many accounts and events there are.
+    Every spelling of a feature has its own index, and an account holds only those that it uses.
     """
-    usage = raw.feature_usage.where(F.col("feature_name").isNotNull())
-    features = usage.select("feature_name").distinct().agg(F.sort_array(F.collect_list("feature_name")))
-    counts = F.map_from_entries(F.collect_list(F.struct("feature_name", "events")))
-    shares = F.transform("features", lambda name: or_zero(F.try_element_at("counts", name)) / F.col("events"))
+    usage = raw.feature_usage.where(F.col("feature_name").isNotNull()).withColumn("events", F.lit(1))
+    with workspace() as store:
+        counts = store(per_account(usage, raw.subscriptions, "feature_name", events=F.sum), "feature-counts")
+        names = counts.select("feature_name").distinct()
+        numbered = store(spread_running_totals(names, [], ["feature_name"], {"number": F.lit(1)}), "features")
+        used = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "events")))
+        shares = F.transform("used.events", lambda events: events / F.col("events"))
+        features = _sparse_vector(numbered.count(), F.col("used.index"), shares)
+        profiles = (
+            lookup_join(counts, numbered, "feature_name")
+            .groupBy("account_id")
+            .agg(*named(used=used, events=F.sum("events")))
+            .where(F.col("events") >= min_events)
+            .join(raw.accounts.select("account_id"), "account_id")
+            .select("account_id", "events", features.alias("features"))
+        )
+        return materialize(profiles, "usage-profiles")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """MLlib has no function for this, but reads its vectors from JSON without leaving the JVM."""
+    fields = F.struct(*named(type=F.lit(0), size=F.lit(size), indices=indices, values=values))
+    return F.from_json(F.to_json(F.struct(fields.alias("v"))), StructType().add("v", VectorUDT()))["v"]
+
+
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """An account's distance is the squared length of its segment's mean, corrected at its own features."""
+    account = ["account_id", "events", "segment"]
+    vector = F.unwrap_udt("features")
+    entries = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("feature", "share")
+    shares = assigned.select(*account, entries)
+    # Both broadcasts have one row per segment.
+    sizes = F.broadcast(assigned.groupBy("segment").count())
+    sums = shares.groupBy("segment", "feature").agg(F.sum("share").alias("sum")).join(sizes, "segment")
+    means = materialize(sums.selectExpr("segment", "feature", "sum / count AS mean"), "segment-means")
+    lengths = F.broadcast(means.groupBy("segment").agg(F.sum(F.pow("mean", 2)).alias("length")))
     return (
-        per_account(usage.withColumn("events", F.lit(1)), raw.subscriptions, "feature_name", events=F.sum)
-        .groupBy("account_id")
-        .agg(*named(events=F.sum("events"), counts=counts))
-        .where(F.col("events") >= min_events)
-        .join(raw.accounts.select("account_id"), "account_id")
-        .withColumn("features", features.scalar())
-        .select("account_id", "events", shares.alias("profile"))
+        lookup_join(shares, means, ["segment", "feature"])
+        .groupBy(account)
+        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("correction"))
+        .join(lengths, "segment")
+        .select(*account, F.greatest(F.col("length") + F.col("correction"), F.lit(0.0)).alias("distance"))
     )
 
 

@@ -31,6 +31,7 @@ def support_workload_forecast(
 
     Each priority's weekly volume follows Brown's linear exponential smoothing with a damped trend. It is
     spread over the week in a pattern that all priorities share, as rare ones have too few tickets for theirs.
+    The history is the whole weeks since the first ticket, empty ones included.
     """
     first = train_through + timedelta(1)
     last = train_through + timedelta(days)
@@ -40,11 +41,13 @@ def support_workload_forecast(
     horizon = literal_rows(spark, [(level,) for level in PRIORITIES], "priority string").withColumn(
         "day", F.explode(F.sequence(F.lit(first), F.lit(last)))
     )
+    age = days_between("day", train_through)
+    known_weeks = F.greatest(F.floor((F.max(age).over(whole_report()) + 1) / 7), F.lit(1))
     daily = (
         union_all([submitted.withColumn("tickets", F.lit(1)), horizon])
         .groupBy("priority", "day")
         .agg(total("tickets").alias("tickets"))
-        .withColumn("weeks_ago", F.floor(days_between("day", train_through) / 7))
+        .withColumns({"weeks_ago": F.floor(age / 7), "known_weeks": known_weeks})
     )
     last_week = F.when(F.col("weeks_ago") == 0, F.col("tickets"))
     return daily.select(
@@ -59,16 +62,22 @@ def support_workload_forecast(
 
 
 def _discounted_tickets(decay: float) -> Column:
-    """A day's tickets weighted by their age; null for the days being forecast."""
-    return F.when(F.col("weeks_ago") >= 0, F.col("tickets") * (1 - decay) * F.pow(decay, "weeks_ago"))
+    """A day's tickets times the weight of its week; the weights of the known weeks add up to 1."""
+    weight = F.pow(decay, "weeks_ago") * (1 - decay) / (1 - F.pow(decay, "known_weeks"))
+    return F.when(F.col("weeks_ago").between(0, F.col("known_weeks") - 1), F.col("tickets") * weight)
 
 
 def _weekly_volume() -> Column:
-    """The weighted least squares line through the priority's weekly totals, carried on to the row's week."""
+    """The weighted least squares line through the priority's weekly totals, carried on to the row's week.
+
+    The slope is divided by the variance of ages in an endless history rather than in the known one. That is
+    the same for a long history, and draws the unsure trend of a short one towards none.
+    """
     priority = Window.partitionBy("priority")
     weighted = _discounted_tickets(VOLUME_DECAY)
-    mean_age = VOLUME_DECAY / (1 - VOLUME_DECAY)
-    age_variance = mean_age / (1 - VOLUME_DECAY)
+    beyond_history = F.pow(VOLUME_DECAY, "known_weeks")
+    mean_age = VOLUME_DECAY / (1 - VOLUME_DECAY) - F.col("known_weeks") * beyond_history / (1 - beyond_history)
+    age_variance = VOLUME_DECAY / (1 - VOLUME_DECAY) ** 2
     growth = F.sum(weighted * (mean_age - F.col("weeks_ago"))).over(priority) / age_variance
     return F.sum(weighted).over(priority) + growth * (mean_age - TREND_DAMPING * F.col("weeks_ago"))
 

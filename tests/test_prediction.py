@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from holdfast.prediction import churn
 from holdfast.prediction.churn import DEFAULT_LAST_CUTOFF, DEFAULT_TRAIN_THROUGH, FEATURE_GROUPS
 from holdfast.prediction.examples import EXAMPLE_KEY, HORIZON_DAYS, customers_on, month_end_examples
 from holdfast.prediction.odds import FACTORS, RIDGE_PENALTY, churn_odds_by_factor
-from holdfast.prediction.segments import account_usage_segments
+from holdfast.prediction.segments import account_usage_segments, usage_profiles
 from holdfast.prediction.workload import support_workload_forecast
 from holdfast.sources.raw import RawTables
 from holdfast.sources.schemas import BUSINESS_TABLES
@@ -109,14 +110,34 @@ def test_a_rerun_uses_the_saved_model_and_replaces_only_its_date(spark, awkward,
     assert stored.count() == october + len(november)
 
 
-def test_customers_are_scored_even_with_nothing_to_learn_from(spark, tables):
+def test_customers_are_scored_even_with_nothing_to_learn_from(spark, tables, warehouse):
     subscriptions = rows_of("subscription_id account_id start_date", ("s", "a", day("2024-11-20")))
     source = tables(accounts=rows_of("account_id", ["a"]), subscriptions=subscriptions)
-    assert_same_rows(churn.churn_risk_ranking(spark, source), [("a", 0, 0.0, 0.0, 1)])
+    assert_same_rows(churn.churn_risk_ranking(spark, source, warehouse), [("a", 0, 0.0, 0.0, 1)])
+    assert not Path(warehouse, "models").exists()
     assert churn.churn_model_boosted_trees(spark, source).first().churn_probability < 0.1
     assert {row.importance for row in churn.churn_feature_importance(spark, source).collect()} == {0.0}
 
 
+def test_one_example_is_enough_to_train_on(spark, tables):
+    subscriptions = rows_of("subscription_id account_id start_date", ("s", "a", day("2024-06-20")))
+    source = tables(accounts=rows_of("account_id country", ("a", "NA")), subscriptions=subscriptions)
+    assert [row.churn_probability for row in churn.churn_model_random_forest(spark, source).collect()] == [0.0] * 5
+
+
+@pytest.mark.parametrize("job", [churn.churn_model_boosted_trees, churn.churn_model_random_forest])
+def test_a_rare_country_is_told_from_the_next_rarer_one(spark, tables, job):
+    accounts = [(f"{rank}-{number}", f"country {rank}") for rank in range(1, 21) for number in range(60 - rank)]
+    cancellations = [(name, day("2024-07-10"), False) for name, country in accounts if country == "country 15"]
+    source = tables(
+        accounts=rows_of("account_id country", *accounts),
+        subscriptions=rows_of("account_id start_date", *[(name, day("2024-06-01")) for name, _ in accounts]),
+        churn_events=rows_of("account_id churn_date is_reactivation", *cancellations),
+    )
+    risk = {row.account_id: row.churn_probability for row in job(spark, source).collect()}
+    assert risk["15-0"] > 0.5 and risk["16-0"] < 0.1
+
+
 @pytest.mark.parametrize("tables_name", ["sample", "awkward"])
 def test_odds_are_those_of_the_penalized_optimum(spark, request, tables_name):
     source = request.getfixturevalue(tables_name)
@@ -174,6 +195,26 @@ def test_there_are_five_segments_unless_there_are_fewer_profiles(spark, tables,
     assert len({row.segment for row in segments}) == min(5, profiles)
 
 
+def test_thousands_of_rare_spellings_all_count_and_keep_profiles_short(spark, tables):
+    names = [f"a{number}" for number in range(600)]
+    usage = [
+        (name, feature)
+        for number, name in enumerate(names)
+        for feature in [f"main {number % 5}"] * 15 + [f"typo {number} {typo}" for typo in range(5)]
+    ]
+    source = tables(
+        accounts=rows_of("account_id", *zip(names)),
+        subscriptions=rows_of("subscription_id account_id", *zip(names, names)),
+        feature_usage=rows_of("subscription_id feature_name", *usage),
+    )
+    profiles = usage_profiles(RawTables(spark, source), 20).collect()
+    assert {(row.features.size, len(row.features.indices)) for row in profiles} == {(3005, 6)}
+    segments = account_usage_segments(spark, source).collect()
+    assert len({(int(row.account_id[1:]) % 5, row.segment) for row in segments}) == 5
+    # Five shares of 1/20 are the account's own, and each of the segment's 120 accounts has such five.
+    assert [row.distance for row in segments] == pytest.approx([5 / 20**2 * (1 - 1 / 120)] * 600)
+
+
 def test_a_few_accounts_with_mixed_usage_get_a_segment_each(spark, tables):
     segments = account_usage_segments(spark, tables(**awkward_tables(seed=5)))
     assert_same_rows(segments.select("segment", "distance"), [(0, 0.0), (1, 0.0)])
@@ -189,6 +230,21 @@ def test_the_forecast_beats_repeating_last_week(spark, request, tables_name):
     assert ((predicted - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
 
 
+@pytest.mark.parametrize("days", [7, 14, 17, 56])
+def test_a_short_flat_history_is_forecast_at_its_level(spark, tables, days):
+    tickets = [(f"{age}-{n}", day("2024-12-03") - timedelta(age), "low") for age in range(days) for n in range(10)]
+    source = tables(support_tickets=rows_of("ticket_id submitted_at priority", *tickets))
+    forecast = support_workload_forecast(spark, source).where("priority = 'low'").collect()
+    assert [row.forecast_tickets for row in forecast] == pytest.approx([10] * 28)
+
+
+def test_two_weeks_of_history_are_enough_to_beat_last_week(spark, large_sample):
+    recent = RawTables(spark, large_sample).support_tickets.where(F.col("submitted_at") >= day("2024-11-20"))
+    forecast = support_workload_forecast(spark, {"support_tickets": recent})
+    actual, baseline, predicted = np.array(forecast.drop("priority", "forecast_date").collect()).T
+    assert ((predicted - actual) ** 2).sum() < ((baseline - actual) ** 2).sum()
+
+
 def test_later_tickets_never_affect_the_forecast(spark, awkward):
     known = RawTables(spark, awkward).support_tickets.where(F.col("submitted_at") <= day("2024-12-03"))
     blind = support_workload_forecast(spark, {"support_tickets": known})
