@@ -11,6 +11,8 @@ from holdfast.functions.dates import latest_on_or_before
 from holdfast.operators.dedupe import one_row_per_day, without_hot_copies
 from holdfast.operators.history import extract_dates
 from holdfast.operators.joins import as_of_join
+from holdfast.operators.reshape import stack
+from holdfast.sources.literals import literal
 from holdfast.sources.raw import RawTables, Source
 
 
@@ -100,3 +102,45 @@ def usage_by_plan_at_the_time(spark: SparkSession, source: Source) -> DataFrame:
             )
         )
     )
+
+
+def mrr_change_by_seats_and_tier(spark: SparkSession, source: Source) -> DataFrame:
+    """Split each paying account's change between extracts into seats, tiers, prices and subscriptions.
+
+    A subscription's seat part is its change in seats at the earlier price per seat, cut toward zero. The rest
+    is due to the tier if that changed too. Subscriptions gained or lost make up the remainder.
+    """
+    extracts = RawTables(spark, source).subscription_extracts
+    days = literal([day.isoformat() for day in extract_dates(extracts)], "array<date>")
+    place = F.array_position(days, F.col("extract_date")).cast("int")
+    terms = F.struct("seats", "plan_tier", "mrr_amount")
+    # An extract begins one period and ends the one before.
+    ends = stack([{"period": place, "is_start": True}, {"period": place - 1, "is_start": False}])
+    is_start, old, new = F.col("is_start"), F.col("old"), F.col("new")
+    by_seats = F.expr("(CAST(new.seats AS DECIMAL(19)) - old.seats) * old.mrr_amount DIV old.seats")
+    seat_part = F.when((old.seats > 0) & (new.seats > 0), by_seats).otherwise(0)
+    rest = new.mrr_amount - old.mrr_amount - seat_part
+    has_new_tier = F.coalesce(old.plan_tier != new.plan_tier, F.lit(False))
+    parts = named(
+        mrr_change=F.sum(new.mrr_amount) - F.sum(old.mrr_amount),
+        seat_mrr=total(seat_part),
+        tier_mrr=total(F.when(has_new_tier, rest)),
+        other_mrr=total(F.when(~has_new_tier, rest)),
+    )
+    return (
+        extracts.where(is_active() & (F.col("mrr_amount") > 0) & F.col("account_id").isNotNull())
+        .select("*", ends)
+        .where(F.col("period").between(1, F.size(days) - 1))
+        .groupBy("account_id", "subscription_id", "period")
+        .agg(*named(old=F.max(F.when(is_start, terms)), new=F.max(F.when(~is_start, terms))))
+        .groupBy("account_id", "period")
+        .agg(*parts)
+        .where("mrr_change != 0")
+        .select(
+            "account_id",
+            *named(period_start=F.element_at(days, F.col("period")), period_end=F.get(days, "period")),
+            F.when(F.col("mrr_change") > 0, "expansion").otherwise("contraction").alias("movement"),
+            *("mrr_change", "seat_mrr", "tier_mrr", "other_mrr"),
+            F.expr("mrr_change - seat_mrr - tier_mrr - other_mrr AS subscription_mrr"),
+        )
+    )

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, one_if, or_zero, share_of, total
+from holdfast.functions.bitsets import as_bitset
 from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.functions.dates import day_number, month_number, numbered_day, utc_date
 from holdfast.models.churn import with_next_cancellation
 from holdfast.models.staging import distinct_tickets
+from holdfast.models.usage import named_and_dated, per_account
 from holdfast.operators.dedupe import keep_first
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.periods import fill_gaps, to_date_total
@@ -177,6 +179,38 @@ def support_backlog_daily(spark: SparkSession, source: Source, as_of: date = DEF
     )
 
 
+def support_load_by_feature_errors(spark: SparkSession, source: Source, within_days: int = 7) -> DataFrame:
+    """For each feature, whether tickets follow an account's days with errors more often than its clean days.
+
+    Days are bits of a mask, so an account has one row per feature and nine weeks, however much it uses.
+    """
+    raw = RawTables(spark, source)
+    usage = named_and_dated(raw.feature_usage).select("*", *as_bitset(day_number("usage_date")))
+    usage = usage.withColumn("error_bits", F.when(F.col("error_count") > 0, F.col("bits")).otherwise(0))
+    submitted = day_number("submitted_at")
+    followed = (
+        raw.support_tickets.select("account_id", F.explode(F.sequence(submitted - within_days, submitted)))
+        .select("account_id", *as_bitset(F.col("col")))
+        .groupBy("account_id", "block")
+        .agg(F.bit_or("bits").alias("followed_bits"))
+    )
+    kinds = {"error": F.col("error_bits"), "clean": F.col("bits") - F.col("error_bits")}
+    counts = {}
+    for kind, days in kinds.items():
+        counts[f"{kind}_days"] = total(F.bit_count(days))
+        counts[f"{kind}_days_followed"] = total(F.bit_count(days.bitwiseAND(F.col("followed_bits"))))
+    rates = {f"{kind}_ticket_rate": F.try_divide(f"{kind}_days_followed", f"{kind}_days") for kind in kinds}
+    return (
+        per_account(usage, raw.subscriptions, "feature_name", "block", bits=F.bit_or, error_bits=F.bit_or)
+        .join(raw.accounts.select("account_id"), "account_id", "left_semi")
+        .join(followed, ["account_id", "block"], "left")
+        .groupBy("feature_name")
+        .agg(*named(**counts))
+        .withColumns(rates)
+        .withColumn("lift", F.try_divide("error_ticket_rate", "clean_ticket_rate"))
+    )
+
+
 def _tickets_with_account(raw: RawTables, ticket_columns: list[str], account_columns: list[str]) -> DataFrame:
     """The distinct tickets of known accounts, with the named columns of each side."""
     tickets = distinct_tickets(raw.support_tickets, "account_id", *ticket_columns)
