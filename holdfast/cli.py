@@ -30,6 +30,8 @@ _HELP = {
     "warehouse": "the folder of the stored tables",
     "as_of": "the last day of the reporting period, or 'today'",
     "warn_only": "data tests whose failures are only warnings",
+    "warn_on_keys": "let missing and unknown keys only warn",
+    "deduplicate": "stage one row per usage id and ticket id",
 }
 
 
@@ -118,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job).values():
             _add_option(job_parser, parameter)
 
-    receive = commands.add_parser("receive", help="store the lines of delivered CSV files", parents=[result])
+    receive = commands.add_parser("receive", help="store the records of delivered CSV files", parents=[result])
     receive.set_defaults(command=_receive)
     receive.add_argument("folder", help="the folder of the CSV files")
     receive.add_argument("--warehouse", required=True, help=_HELP["warehouse"])
@@ -149,6 +151,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif isinstance(default, Pace):
         parser.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
         parser.add_argument("--poll-seconds", type=int, help="keep running, and look for files this often")
+    elif default is False:
+        parser.add_argument(flag, action="store_true", help=text)
     elif isinstance(default, tuple):
         parser.add_argument(flag, nargs="+", default=default, metavar="NAME", help=text)
     else:

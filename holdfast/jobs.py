@@ -9,8 +9,17 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from holdfast.models import previews
-from holdfast.plans import corrections, csv_load, refresh, snapshots, tables, tested_build, usage_delivery
-from holdfast.prediction import churn, odds, preparation, segments, workload
+from holdfast.plans import (
+    corrections,
+    csv_load,
+    monthly_close,
+    refresh,
+    snapshots,
+    tables,
+    tested_build,
+    usage_delivery,
+)
+from holdfast.prediction import churn, odds, preparation, segments, signals, workload
 from holdfast.quality import audits, suites, usage_keys
 from holdfast.reports import (
     beta,
@@ -31,14 +40,14 @@ Job = Callable[..., DataFrame]
 
 _TOPICS = {
     "Warehouse": (refresh, tested_build, tables, previews),
-    "Deliveries and history": (csv_load, corrections, usage_delivery, snapshots),
+    "Deliveries and history": (csv_load, corrections, monthly_close, usage_delivery, snapshots),
     "Data quality": (suites, usage_keys, audits),
     "Revenue": (revenue, revenue_movements, lifetime_value, trials, plan_changes),
     "Churn": (retention, churn_causes),
     "Product usage": (engagement, beta, estimates),
     "Support": (support,),
     "Streaming": (usage, activity, alerts, mrr),
-    "Prediction": (preparation, churn, odds, workload, segments),
+    "Prediction": (preparation, signals, churn, odds, workload, segments),
 }
 
 
@@ -68,6 +77,7 @@ JOBS: dict[str, Job] = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for
 # These jobs return one row per declared check, with a ``status`` that says whether the data passed.
 CHECKING_JOBS = (
     tested_build.warehouse_tested_build,
+    tested_build.warehouse_repaired_build,
     suites.staging_data_tests,
     suites.intermediate_data_tests,
     suites.warehouse_data_tests,

@@ -79,6 +79,17 @@ class Models(dict[str, DataFrame]):
         self.raw = RawTables(spark, source)
         self._spark = spark
         self._as_of = as_of
+        self._repaired_paths: dict[str, list[str]] = {}
+
+    def deduplicate(self, table: str, store: Warehouse) -> None:
+        """Stage a raw table from a stored copy that has one row per id. Call this before using any model."""
+        copy = store.table(STAGING, f"deduplicated_{table}")
+        self[table] = copy.replace(staging.deduplicated(table, self.raw.table(table)))
+        self._repaired_paths[table] = copy.paths()
+
+    def staged_paths(self, table: str) -> list[str]:
+        """The Parquet files from which a raw table is staged."""
+        return self._repaired_paths.get(table) or self.raw.parquet_paths(table)
 
     def stored_in(self, warehouse: str | None) -> Models:
         """Take the analytics tables from ``warehouse``, if one is given, rather than build them."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from holdfast.functions.keys import surrogate_key_sql
+from holdfast.operators.dedupe import keep_latest
 from holdfast.sources.schemas import BUSINESS_TABLES
 
 RENAMED_COLUMNS = {"seats": "number_of_seats"}
@@ -12,6 +13,9 @@ RENAMED_COLUMNS = {"seats": "number_of_seats"}
 # A usage id may recur under other subscriptions, so usage gets a key that is made of both ids.
 SURROGATE_KEYS = {"feature_usage": ("usage_id", "subscription_id")}
 
+# The tables whose ids repeat in the source, and the date that decides which row of an id is the latest.
+REPEATING_TABLES = {"feature_usage": "usage_date", "support_tickets": "submitted_at"}
+
 
 def staged_columns(table: str) -> list[str]:
     """The select list of a raw table's staging model. It is SQL so that views in a catalog can share it."""
@@ -29,6 +33,12 @@ def stage(table: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*staged_columns(table))
 
 
+def deduplicated(table: str, rows: DataFrame) -> DataFrame:
+    """Only the latest raw row of each id. The other columns break ties, so input order never matters."""
+    row_id, day = rows.columns[0], REPEATING_TABLES[table]
+    return keep_latest(rows, [row_id], [day, *rows.drop(row_id, day).columns])
+
+
 def distinct_tickets(tickets: DataFrame, *columns: str | Column) -> DataFrame:
     """``ticket_id`` and ``columns`` of each ticket, once however often it was sent."""
     return tickets.select("ticket_id", *columns).distinct()

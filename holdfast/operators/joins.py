@@ -35,7 +35,7 @@ def lookup_join(
     how: str = "inner",
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a ``lookup`` that has at most one row per key.
+    """Join ``facts`` to a ``lookup`` that has one row per key, or just a few.
 
     ``how`` is inner, left, left_semi or left_anti. A small lookup is broadcast whole. Otherwise the facts are
     read and shuffled once, with the rows of hot keys, null included, spread over all tasks. Hot keys are

@@ -50,15 +50,18 @@ def warehouse_full_refresh(
     Dirty rows stop nothing; ``warehouse_tested_build`` is the build that holds tables back.
     """
     models = Models(spark, source, as_of)
-    store = Warehouse(spark, warehouse)
-    for layer in (STAGING, ANALYTICS):
-        publish(models, models_in(layer), store)
+    publish_all(models, Warehouse(spark, warehouse))
     return union_all(
         models[name].agg(*named(table_name=F.lit(name), row_count=F.count("*"), control_total=total(column)))
         for name, column in CONTROL_COLUMNS.items()
     )
 
 
+def publish_all(models: Models, store: Warehouse) -> None:
+    for layer in (STAGING, ANALYTICS):
+        publish(models, models_in(layer), store)
+
+
 def publish(models: Models, names: list[str], store: Warehouse) -> None:
     """Publish models that do not read each other: staging ones as views, analytics ones as stored tables.
 
@@ -79,7 +82,7 @@ def _publish_view(models: Models, name: str, catalog: str | None) -> None:
     models[name].createOrReplaceTempView(name)
     if catalog:
         (table,) = MODELS[name].reads
-        raw_rows = parquet_query(spark, models.raw.parquet_paths(table), SCHEMAS[table])
+        raw_rows = parquet_query(spark, models.staged_paths(table), SCHEMAS[table])
         query = f"SELECT {', '.join(staged_columns(table))} FROM ({raw_rows})"
         replace_view(spark, catalog, STAGING, name, query)
 

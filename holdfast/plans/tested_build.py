@@ -2,24 +2,37 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.aggregates import total
 from holdfast.functions.business import DEFAULT_AS_OF
 from holdfast.models.graph import MODELS, Models, upstream_of
-from holdfast.plans.refresh import publish
-from holdfast.quality.data_tests import FAIL, RESULT_SCHEMA, run_tests
-from holdfast.quality.suites import declared_tests
+from holdfast.models.staging import REPEATING_TABLES
+from holdfast.plans.refresh import CONTROL_COLUMNS, publish
+from holdfast.quality.data_tests import FAIL, RESULT_SCHEMA, UNIQUE, run_tests
+from holdfast.quality.suites import DATA_TESTS, declared_tests
+from holdfast.session import run_concurrently
 from holdfast.sources.literals import literal_rows
 from holdfast.sources.raw import Source
-from holdfast.sources.warehouse import AUDIT, Warehouse
+from holdfast.sources.scratch import Store, workspace
+from holdfast.sources.warehouse import AUDIT, INTERMEDIATE, STAGING, Warehouse
 
-PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
+PASSED, WARNED, FAILED, SKIPPED = "passed", "warned", "failed", "skipped"
+
+# The tests that look for missing or unknown keys.
+KEY_TESTS = tuple(test.name for test in DATA_TESTS if test.kind != UNIQUE)
 
 _STATUS_SCHEMA = "model string, layer string, status string, failed_tests bigint"
+_REPAIR_SCHEMA = (
+    "model string, status string, failures bigint, row_count bigint, removed_rows bigint, control_total bigint"
+)
+
+# The results of the tests of each model that was built.
+Outcomes = dict[str, list[Row]]
 
 
 def warehouse_tested_build(
@@ -28,36 +41,74 @@ def warehouse_tested_build(
     warehouse: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     warn_only: Collection[str] = (),
+    deduplicate: bool = False,
+    warn_on_keys: bool = False,
 ) -> DataFrame:
     """Build and test the models in dependency order, skipping those that read one that has not passed.
 
-    Skipped tables keep their earlier version. The tests named in ``warn_only`` hold nothing back. The result
-    has one status per model, and is stored in the audit layer as ``build_status`` beside the single tests'
-    ``test_results``.
+    Skipped tables keep their earlier version. The tests named in ``warn_only`` hold nothing back, and with
+    ``warn_on_keys`` neither do missing or unknown keys. ``deduplicate`` stages one row per usage id and ticket
+    id, leaving the raw tables as they are. The result has one status per model, and is stored in the audit
+    layer as ``build_status`` beside the single tests' ``test_results``.
     """
-    models = Models(spark, source, as_of)
     store = Warehouse(spark, warehouse)
-    tests = declared_tests(MODELS, warn_only)
-    failed_tests: dict[str, int] = {}
-    results: list[Row] = []
-    while ready := _ready_to_build(failed_tests):
+    warnings = [*warn_only, *(KEY_TESTS if warn_on_keys else ())]
+    with workspace() as scratch:
+        _build(Models(spark, source, as_of), store, scratch, warnings, deduplicate)
+    return store.table(AUDIT, "build_status").read()
+
+
+def warehouse_repaired_build(
+    spark: SparkSession, source: Source, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run the guarded build with both remedies for dirty sources, and report what they did to each model."""
+    models = Models(spark, source, as_of)
+    with workspace() as scratch:
+        outcomes = _build(models, Warehouse(spark, warehouse), scratch, KEY_TESTS, deduplicate=True)
+
+        def report(name: str) -> tuple:
+            if name not in outcomes:
+                return name, SKIPPED, None, None, None, None
+            failures = sum(result.failures for result in outcomes[name])
+            status = FAILED if _failed_tests(outcomes, name) else WARNED if failures else PASSED
+            control = total(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
+            rows, control_total = models[name].agg(F.count("*"), control).first()
+            raw_rows = models.raw.table(*MODELS[name].reads).count() if MODELS[name].layer == STAGING else rows
+            return name, status, failures, rows, raw_rows - rows, control_total
+
+        return literal_rows(spark, run_concurrently(spark, report, MODELS), _REPAIR_SCHEMA)
+
+
+def _build(
+    models: Models, store: Warehouse, scratch: Store, warn_only: Collection[str], deduplicate: bool
+) -> Outcomes:
+    """Build every model once: intermediate ones are kept in ``scratch`` for their tests and their table."""
+    spark, tests, outcomes = store.spark, declared_tests(MODELS, warn_only), {}
+    if deduplicate:
+        run_concurrently(spark, lambda table: models.deduplicate(table, store), REPEATING_TABLES)
+    while ready := _ready_to_build(outcomes):
+        inner = [name for name in ready if MODELS[name].layer == INTERMEDIATE]
+        models.update(zip(inner, run_concurrently(spark, lambda name: scratch(models[name], name), inner)))
         publish(models, ready, store)
-        results += run_tests(models, [test for test in tests if test.model in ready]).collect()
-        failures = Counter(result.model for result in results if result.status == FAIL)
-        failed_tests.update({name: failures[name] for name in ready})
-
-    statuses = [
-        (name, model.layer, _status(failed_tests.get(name)), failed_tests.get(name))
-        for name, model in MODELS.items()
-    ]
+        results = run_tests(models, [test for test in tests if test.model in ready]).collect()
+        outcomes.update({name: [result for result in results if result.model == name] for name in ready})
+
+    results = [result for of_model in outcomes.values() for result in of_model]
+    failed = {name: _failed_tests(outcomes, name) for name in MODELS}
+    statuses = [(name, MODELS[name].layer, _status(count), count) for name, count in failed.items()]
     store.table(AUDIT, "test_results").replace(literal_rows(spark, results, RESULT_SCHEMA))
-    return store.table(AUDIT, "build_status").replace(literal_rows(spark, statuses, _STATUS_SCHEMA))
+    store.table(AUDIT, "build_status").replace(literal_rows(spark, statuses, _STATUS_SCHEMA))
+    return outcomes
+
+
+def _failed_tests(outcomes: Outcomes, name: str) -> int | None:
+    return sum(result.status == FAIL for result in outcomes[name]) if name in outcomes else None
 
 
-def _ready_to_build(failed_tests: dict[str, int]) -> list[str]:
+def _ready_to_build(outcomes: Outcomes) -> list[str]:
     """The untested models whose inputs have all passed."""
-    untested = [name for name in MODELS if name not in failed_tests]
-    return [name for name in untested if all(failed_tests.get(other) == 0 for other in upstream_of(name))]
+    untested = [name for name in MODELS if name not in outcomes]
+    return [name for name in untested if all(_failed_tests(outcomes, up) == 0 for up in upstream_of(name))]
 
 
 def _status(failed_tests: int | None) -> str:

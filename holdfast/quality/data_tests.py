@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, one_if, total
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import stack, union_all
+from holdfast.session import run_concurrently
 from holdfast.sources.literals import literal_rows
+from holdfast.sources.scratch import materialize
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
 
@@ -116,6 +119,36 @@ def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
     )
 
 
+def failing_accounts(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    """``failing_values`` split by the rows' ``account_id``, which is null for models that have none.
+
+    The columns in question are stored first, so that each model is built once although it is read twice.
+    """
+    columns = defaultdict(set)
+    for model, column in [target for test in tests for target in (test.target, test.parent) if target]:
+        columns[model].add(column)
+
+    def store(model: str) -> DataFrame:
+        account = F.col("account_id") if "account_id" in models[model].columns else F.lit(None).cast("string")
+        return materialize(models[model].select(*columns[model], account.alias("owner")), model)
+
+    stored = dict(zip(columns, run_concurrently(models[tests[0].model].sparkSession, store, columns)))
+    sightings = union_all(
+        stored[model].select(stack({"model": model, "column_name": n, "value": F.col(n)} for n in names), "owner")
+        for model, names in columns.items()
+    )
+    # Inside a struct, null values match too.
+    key = F.struct("model", "column_name", F.col("value").cast("string").alias("value")).alias("key")
+    failing = failing_values(stored, tests).groupBy(key).agg(F.collect_list("test").alias("tests"))
+    counted = (
+        lookup_join(sightings.select(key, "owner"), materialize(failing, "failing-values"), "key")
+        .select("key.*", "owner", F.explode("tests").alias("test"))
+        .groupBy("model", "column_name", "test", *named(failing_value=F.col("value"), account_id=F.col("owner")))
+        .agg(F.count("*").alias("row_count"))
+    )
+    return counted.select(F.concat_ws("_", "test", "model", "column_name").alias("test_name"), "*")
+
+
 def _count_values(
     models: Mapping[str, DataFrame], tests: Sequence[DataTest], targets: list[tuple[str, str]]
 ) -> DataFrame:

@@ -12,12 +12,15 @@ from holdfast.quality.data_tests import (
     NOT_NULL,
     WARN,
     DataTest,
+    failing_accounts,
     failing_values,
     foreign_key,
     primary_key,
     run_tests,
 )
+from holdfast.session import run_concurrently
 from holdfast.sources.raw import Source
+from holdfast.sources.scratch import materialize
 from holdfast.sources.warehouse import ANALYTICS, INTERMEDIATE, STAGING
 
 DATA_TESTS = (
@@ -81,9 +84,25 @@ def data_test_results(
 
     The analytics tables are those stored in ``warehouse``, or else freshly built.
     """
-    return run_tests(Models(spark, source).stored_in(warehouse), declared_tests(MODELS, warn_only))
+    return run_tests(_built_once(spark, source, warehouse), declared_tests(MODELS, warn_only))
 
 
 def staging_test_failures(spark: SparkSession, source: Source) -> DataFrame:
     """Every value that breaks a staging test, with its number of rows: the list to send to the source."""
     return failing_values(Models(spark, source), declared_tests(models_in(STAGING)))
+
+
+def model_test_failures(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:
+    """The values and accounts behind every failed test of the intermediate models and analytics tables."""
+    tests = declared_tests([*models_in(INTERMEDIATE), *models_in(ANALYTICS)])
+    return failing_accounts(_built_once(spark, source, warehouse), tests)
+
+
+def _built_once(spark: SparkSession, source: Source, warehouse: str | None) -> Models:
+    """The models, with those stored that are needed twice: for their own tests and for a table to build."""
+    models = Models(spark, source).stored_in(warehouse)
+    if not warehouse:
+        read = {name for table in models_in(ANALYTICS) for name in MODELS[table].reads}
+        shared = [name for name in models_in(INTERMEDIATE) if name in read]
+        models.update(zip(shared, run_concurrently(spark, lambda name: materialize(models[name], name), shared)))
+    return models

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import named, total_where
-from holdfast.operators.dedupe import keep_latest, repeated_keys
+from holdfast.models.staging import deduplicated
+from holdfast.operators.dedupe import repeated_keys
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import union_all
 from holdfast.quality.data_tests import ERROR, WARN, status_of
@@ -32,8 +33,7 @@ def duplicate_usage_id_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def feature_usage_dedupe_latest(spark: SparkSession, source: Source) -> DataFrame:
     """Only the latest row of each usage id. The other columns break ties, so input order never matters."""
-    usage = RawTables(spark, source).feature_usage
-    return keep_latest(usage, ["usage_id"], ["usage_date", *usage.drop("usage_id", "usage_date").columns])
+    return deduplicated("feature_usage", RawTables(spark, source).feature_usage)
 
 
 def usage_key_severity_check(spark: SparkSession, source: Source, warehouse: str | None = None) -> DataFrame:

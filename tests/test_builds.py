@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from holdfast.models.graph import MODELS, Models, models_in
+from holdfast.plans.monthly_close import warehouse_monthly_close
 from holdfast.plans.refresh import staging_views_refresh, warehouse_full_refresh
 from holdfast.plans.tables import account_dim
 from holdfast.plans.tested_build import warehouse_tested_build
@@ -13,7 +14,15 @@ from holdfast.quality.suites import DATA_TESTS, warehouse_data_tests
 from holdfast.session import session_settings
 from holdfast.sources.views import CATALOG_SETTING
 from holdfast.sources.warehouse import ANALYTICS, AUDIT, INTERMEDIATE, STAGING, Warehouse
-from tests.helpers import assert_matches_sql, assert_same_rows, by, day, rows_of, stopped_before_publishing
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    by,
+    day,
+    lines_of,
+    rows_of,
+    stopped_before_publishing,
+)
 
 SOUND = {
     "accounts": rows_of("account_id", ["a1"]),
@@ -108,3 +117,36 @@ def test_a_warning_is_recorded_and_holds_nothing_back(spark, flawed, warehouse):
     assert not_passed(statuses) == {"revenue_fct": "failed"}
     results = Warehouse(spark, warehouse).table(AUDIT, "test_results").read()
     assert set(by("test_name", results.where("status = 'warn'"))) == set(known)
+
+
+def test_deduplication_clears_the_uniqueness_failures_of_usage_and_tickets(spark, tables, warehouse):
+    corrected = {**SOUND["feature_usage"][0], "usage_date": day("2024-05-02")}
+    repeats = {"feature_usage": [corrected, *SOUND["feature_usage"]], "support_tickets": SOUND["support_tickets"] * 2}
+    source = tables(**{**SOUND, **repeats})
+    assert not_passed(warehouse_tested_build(spark, source, warn_on_keys=True))["stg_feature_usage"] == "failed"
+    with session_settings(spark, {CATALOG_SETTING: "spark_catalog"}):
+        assert not_passed(warehouse_tested_build(spark, source, warehouse, deduplicate=True)) == {}
+    assert_same_rows(spark.table("staging.stg_feature_usage").select("usage_date"), [(day("2024-05-02"),)])
+
+
+def test_the_monthly_close_counts_its_changes_alike_after_a_stop_and_on_a_rerun(spark, tables, warehouse):
+    subscriptions = rows_of("subscription_id account_id start_date mrr_amount", ("s1", "a1", day("2024-10-01"), 10))
+    delivery = [
+        *lines_of("accounts", "accounts.csv", 0, "a2,,,,,,,5,,"),
+        *lines_of("feature_usage", "usage.csv", 10, "u1,s1,2025-01-05,search,3,,,", "broken"),
+    ]
+    source = tables(**{**SOUND, "subscriptions": subscriptions}, csv_lines=delivery)
+    with stopped_before_publishing("analytics/revenue_fct"):
+        warehouse_monthly_close(spark, source, warehouse)
+    # The new account has no subscription, the old one has paid a third month, and its usage has moved.
+    expected = [
+        ("account_dim", 1, 0, 0, 1, 2, 5, 0),
+        ("subscription_dim", 0, 0, 0, 1, 1, 10, 0),
+        ("revenue_fct", 1, 1, 0, 0, 2, 30, 1),
+        ("churn_events_fct", 1, 0, 0, 1, 2, 1, 0),
+        ("support_tickets_fct", 1, 0, 0, 1, 2, 1, 0),
+        ("feature_usage_fct", 0, 1, 0, 0, 1, 3, 0),
+        ("account_activity_fct", 1, 0, 1, 1, 2, 3, 0),
+    ]
+    for _ in range(2):
+        assert_same_rows(warehouse_monthly_close(spark, source, warehouse), expected)

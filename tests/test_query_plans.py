@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.jobs import JOBS
 from holdfast.models.graph import MODELS, Models
-from holdfast.operators.skew import HOT_KEY_ROWS_SETTING
+from holdfast.operators.skew import HOT_KEY_ROWS_SETTING, LANE
 from holdfast.session import session_settings
-from tests.helpers import assert_matches_sql, assert_scalable_plan, plan_of
+from holdfast.sources.warehouse import ANALYTICS, MONTHLY_TABLES, Warehouse
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    assert_scalable_plan,
+    day,
+    plan_of,
+    rows_of,
+    written_plans,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -44,7 +55,56 @@ def test_the_activity_table_reads_each_source_once_and_only_as_needed(spark, awk
     assert "ReadSchema: struct<subscription_id:string,account_id:string>" in scans(plan, "subscriptions")[0]
     assert "usage_id" not in scans(plan, "feature_usage")[0]
     assert re.search(r"PushedFilters: .*EqualTo\(is_reactivation", scans(plan, "churn_events")[0])
-    assert len(operators(plan, "Exchange")) == 7
+    assert len(operators(plan, "Exchange")) == 6
+
+
+def test_hot_keys_cost_the_activity_table_no_further_scan_or_shuffle(spark, awkward):
+    plan = plan_of(Models(spark, awkward)["account_activity_fct"])
+    assert LANE in plan
+    assert len(operators(plan, "Scan parquet")) == 5
+    assert "usage_id" not in scans(plan, "feature_usage")[0]
+    assert len(operators(plan, "Exchange")) == 6
+    assert sum("usage" in exchange for exchange in operators(plan, "Exchange")) == 2
+
+
+def test_a_hot_account_spans_all_tasks(spark, tables):
+    # No subscription is hot by itself; only their sum is.
+    days = [day("2024-01-01") + timedelta(number) for number in range(60)]
+    source = tables(
+        accounts=rows_of("account_id", ["giant"]),
+        subscriptions=rows_of("subscription_id account_id", *[(str(each), "giant") for each in days]),
+        feature_usage=rows_of("subscription_id usage_date", *[(str(each), each) for each in days]),
+    )
+    activity = Models(spark, source)["account_activity_fct"]
+    assert [size for _, size in activity.groupBy(F.spark_partition_id()).count().collect()] == [20, 20, 20]
+
+
+@pytest.mark.parametrize(
+    ("job", "most"),
+    [
+        ("account_activity_fct", 1),
+        ("churn_training_table", 1),
+        ("warehouse_data_tests", 2),
+        ("warehouse_full_refresh", 2),
+        ("mart_reconciliation", 3),
+        ("model_test_failures", 3),
+        ("data_test_results", 4),
+    ],
+)
+def test_usage_is_read_once_for_each_model_that_needs_it(spark, awkward, job, most):
+    with written_plans() as plans:
+        plans.append(plan_of(JOBS[job](spark, awkward)))
+    whole_reads = [plan for plan in plans if not operators(plan, "Sample")]
+    assert len(plans) - len(whole_reads) <= 1
+    assert 1 <= sum(len(scans(plan, "feature_usage")) for plan in whole_reads) <= most
+
+
+@pytest.mark.parametrize(("name", "column"), MONTHLY_TABLES.items())
+def test_one_month_of_a_daily_table_can_be_read_alone(spark, awkward, warehouse, name, column):
+    november = JOBS[name](spark, awkward, warehouse).where(F.trunc(column, "month") == day("2024-11-01"))
+    stored = Warehouse(spark, warehouse).table(ANALYTICS, name).read(["202411"])
+    assert not stored.isEmpty()
+    assert_same_rows(stored, november.collect())
 
 
 def test_a_whole_suite_of_data_tests_is_one_pass_without_joins(spark, awkward):
