@@ -25,10 +25,10 @@ _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Words in classes, ids and roles by which sites name their furniture and their content.
 _FURNITURE_HINTS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _CONTENT_HINTS = frozenset("article content entry main post story".split())
 _STATE_CLASS = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)-\S*")
@@ -185,12 +185,14 @@ def _zones(reader: _Reader) -> dict[_Element, str]:
 
 
 def _clear_wrappers(elements: list[_Element]) -> None:
-    """Whatever wraps ``<main>`` or an article with a headline, such as a page-wide form, is no furniture."""
+    """An article with a headline is no furniture, nor is what wraps it or ``<main>``, such as a page-wide form."""
     with_headline, wrappers = set(), set()
     for element in reversed(elements[1:]):
         if element.name == "h1" or element in with_headline:
             with_headline.add(element.parent)
-        if element in wrappers and element.role == FURNITURE:
+        if element.name == "article" and element in with_headline:
+            element.role = ARTICLE
+        elif element in wrappers and element.role == FURNITURE:
             element.role = None
         if element in wrappers or element.name == "main" or (element.role == ARTICLE and element in with_headline):
             wrappers.add(element.parent)

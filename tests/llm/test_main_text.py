@@ -54,6 +54,7 @@ EXAMPLES = {
         f"The title {STORY} {STORY}",
     ),
     "a form around the page": (f"<form><nav>{MENU}</nav><main><p>{STORY}</p></main></form>", STORY),
+    "an article's misleading class": ('<article class="comments-open"><h1>Title</h1>Body</article>', "Title Body"),
     "broken markup": ('</div></p><![if x]><article><p class="ad">Buy<p><b>One<p>two</i> three', "One two three"),
     "bare text": ("just some words", "just some words"),
     "only furniture": (f"<nav>{MENU}</nav><article></article><footer><p>{CHATTER}</p></footer>", ""),
