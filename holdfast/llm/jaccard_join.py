@@ -50,7 +50,9 @@ class JaccardJoin:
     Every row is a document, so repeated rows link with each other, and ids may repeat or be null. Other
     columns are ignored, and an empty table gives an empty result.
 
-    ``tile_texts`` is the number of texts on each side of a tile. It bounds memory and changes no result.
+    Two settings change the work but no result. ``tile_texts`` is the number of texts on each side of a tile.
+    Rarity is judged by counting all shingles in 2 ** ``rarity_bits`` cells, at 8 bytes each per task; more
+    cells tell moderately common shingles from rare ones in a larger corpus.
     """
 
     width: int = 5
@@ -58,6 +60,7 @@ class JaccardJoin:
     id_column: str = "doc_id"
     text_column: str = "text"
     tile_texts: int = 256
+    rarity_bits: int = 20
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.threshold <= 1:
@@ -97,7 +100,7 @@ class JaccardJoin:
         """Per row its ``locator`` and ``size``, and the ``leader`` and size of its component."""
         texts = docs.select(self._locator.alias("locator"), F.col(self.text_column).alias("text"))
         with workspace() as store:
-            sketched = sketches(texts, self.width, self._ratio)
+            sketched = sketches(texts, self.width, self._ratio, self.rarity_bits)
             rows = with_copies(store(sketched.withColumn("row", F.monotonically_increasing_id()), "sets"), store)
             sets = rows.where((F.col("row") == F.col("node")) & (F.col("size") > 0))
             links = self._links(sets, texts, count_links, store)
@@ -114,8 +117,10 @@ class JaccardJoin:
     def _links(self, sets: DataFrame, texts: DataFrame, count_links: bool, store: Store) -> DataFrame:
         """Rows of ``node``, ``other`` and ``partners`` that connect all linked sets."""
         postings = store(self._shared_postings(sets), "postings")
-        anchored = postings.groupBy("node", "size").agg(F.max(F.struct("sets", "shingle")).alias("anchor"))
-        clusters = store(anchored.select("node", "size", _cluster("anchor.shingle")), "clusters")
+        anchored = postings.groupBy("node", "size").agg(
+            F.max(F.struct("sets", "shingle")).alias("anchor"), F.sum(F.floor(F.log2("sets"))).alias("typicality")
+        )
+        clusters = store(anchored.select("node", "size", "typicality", _cluster("anchor.shingle")), "clusters")
         points = attach(sets.select("node", "copies", "locator", "counts"), clusters, "node", "left_semi")
 
         early = None if count_links else self._links_in_crowds(clusters, points, texts, store)
@@ -148,12 +153,18 @@ class JaccardJoin:
     def _links_in_crowds(
         self, clusters: DataFrame, points: DataFrame, texts: DataFrame, store: Store
     ) -> DataFrame | None:
-        """The links between each crowded cluster and one piece of it; None if no cluster is crowded."""
-        sized = clusters.groupBy("cluster").agg(F.ceil(F.sum(_places()) / self.tile_texts).alias("pieces"))
+        """The links between each crowded cluster and its pivots; None if no cluster is crowded.
+
+        The pivots are one piece of the cluster and its most typical set, which is likely the original. Copies
+        that are too far from each other often still link through that.
+        """
+        sized = clusters.groupBy("cluster").agg(
+            F.ceil(F.sum(_places()) / self.tile_texts).alias("pieces"), F.max_by("node", "typicality").alias("centre")
+        )
         crowds = store(sized.where(F.col("pieces") > _CROWDED_PIECES), "crowds")
         if crowds.isEmpty():
             return None
-        is_pivot = F.pmod(F.xxhash64("cluster", "node"), F.col("pieces")) == 0
+        is_pivot = (F.pmod(F.xxhash64("cluster", "node"), F.col("pieces")) == 0) | (F.col("node") == F.col("centre"))
         seats = attach(clusters, crowds, "cluster").select(
             "node",
             "size",

@@ -16,9 +16,7 @@ from pyspark.sql.types import StructType
 from holdfast.llm.arrays import numbers, portions, ranges
 from holdfast.llm.count_tree import count_vector
 
-# All shingles are counted in a table of this fixed number of cells, which is summed in parts.
-_CELL_BITS = 20
-_CELLS = 1 << _CELL_BITS
+# The tasks' tables of shingle counts are added up in this many parts, so that many tasks share that work.
 _PARTS = 1024
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,21 +54,22 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def sketches(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def sketches(texts: DataFrame, width: int, threshold: Fraction, cell_bits: int) -> DataFrame:
     """Describe the shingle set of each row of ``locator`` and ``text``.
 
     ``size`` is the size of the set, ``fingerprint`` its 128-bit hash and ``counts`` its count vector.
     ``rarest`` holds its first shingles in one order for the whole corpus: just so many that two sets which
     reach the threshold must have one of them in common.
     """
-    shared_ranks = texts.sparkSession.sparkContext.broadcast(_rarity_ranks(texts, width))
+    cells = 1 << cell_bits
+    shared_ranks = texts.sparkSession.sparkContext.broadcast(_rarity_ranks(texts, width, cells))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Replacing a hash's cell by the cell's rank sorts rare shingles first, and keeps all hashes apart.
-        leading = shared_ranks.value.astype(np.uint64) << (64 - _CELL_BITS)
+        leading = shared_ranks.value.astype(np.uint64) << (64 - cell_bits)
         for batch in portions(batches, "text"):
             hashes = shingle_hashes(batch["text"], width)
-            sets = [distinct(leading[each & (_CELLS - 1)] | (each >> _CELL_BITS)) for each in hashes]
+            sets = [distinct(leading[each & (cells - 1)] | (each >> cell_bits)) for each in hashes]
             rarest = [each[: len(each) - math.ceil(threshold * len(each)) + 1] for each in sets]
             columns = {
                 "locator": batch["locator"],
@@ -89,20 +88,20 @@ def _fingerprint(shingles: np.ndarray) -> bytes | None:
     return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None
 
 
-def _rarity_ranks(texts: DataFrame, width: int) -> np.ndarray:
+def _rarity_ranks(texts: DataFrame, width: int, cells: int) -> np.ndarray:
     """The rank of each hash cell by its number of shingles in all texts, the emptiest first."""
-    schema = "part long, counts binary"
+    schema, shape = "part long, counts binary", (min(_PARTS, cells), -1)
 
     def as_batch(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
         counts = pa.array([counts.tobytes() for counts in parts.values()], pa.binary())
         return pa.record_batch({"part": pa.array(parts.keys(), pa.int64()), "counts": counts})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_CELLS, np.int64)
+        counts = np.zeros(cells, np.int64)
         for batch in portions(batches, "text"):
-            cells = np.concatenate(shingle_hashes(batch["text"], width)).view(np.int64) & (_CELLS - 1)
-            np.add.at(counts, cells, 1)
-        yield as_batch({part: each for part, each in enumerate(counts.reshape(_PARTS, -1)) if each.any()})
+            hashes = np.concatenate(shingle_hashes(batch["text"], width))
+            np.add.at(counts, hashes.view(np.int64) & (cells - 1), 1)
+        yield as_batch({part: each for part, each in enumerate(counts.reshape(shape)) if each.any()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -111,10 +110,10 @@ def _rarity_ranks(texts: DataFrame, width: int) -> np.ndarray:
                 sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.int64)
         yield as_batch(sums)
 
-    totals = np.zeros((_PARTS, _CELLS // _PARTS), np.int64)
+    totals = np.zeros(cells, np.int64).reshape(shape)
     partial = texts.select("text").mapInArrow(count, schema)
     for part, counts in partial.repartition("part").mapInArrow(add_up, schema).collect():
         totals[part] = np.frombuffer(counts, np.int64)
-    ranks = np.empty(_CELLS, np.uint32)
-    ranks[np.argsort(totals, axis=None, kind="stable")] = np.arange(_CELLS)
+    ranks = np.empty(cells, np.uint32)
+    ranks[np.argsort(totals, axis=None, kind="stable")] = np.arange(cells)
     return ranks

@@ -99,7 +99,7 @@ def test_components_of_long_paths_and_stars(spark):
 
 
 def test_every_link_is_counted_once_however_the_tiles_fall(spark, tangled, as_if_large):
-    found = JaccardJoin(4, 0.85, tile_texts=16).groups(frame(spark, tangled), count_links=True)
+    found = JaccardJoin(4, 0.85, tile_texts=16, rarity_bits=6).groups(frame(spark, tangled), count_links=True)
     assert_same_rows(found, brute_force(tangled, 4, 85))
 
 
@@ -117,8 +117,11 @@ def test_the_work_on_a_crowd_of_near_copies_grows_with_its_size(spark, monkeypat
         return tiles
 
     monkeypatch.setattr(jaccard_join, "tiled", counting)
-    text = " ".join(prose(random.Random(2), 100))
-    found = JaccardJoin(tile_texts=8).groups(frame(spark, [(n, f"{text} own{n}") for n in range(800)]))
+    # Every copy links with the original, which comes last, and with no other copy.
+    draw = random.Random(2)
+    original = prose(draw, 100)
+    texts = [*(original + prose(draw, 15) for _ in range(799)), original]
+    found = JaccardJoin(tile_texts=8).groups(frame(spark, enumerate(map(" ".join, texts))))
     assert_same_rows(found.select("component_id", "component_size").distinct(), [(0, 800)])
     assert sum(dealt) < 5 * 800
 
