@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import pytest
 
 from holdfast.jobs import JOBS
@@ -124,14 +126,21 @@ def small_business() -> dict[str, list[dict]]:
     copied = ("u1", "s1", NOV, "search", 4, 1, True)
     return {
         "accounts": rows_of(
-            "account_id plan_tier signup_date", ("a", "Pro", OCT), ("b", "Pro", OCT), ("c", " pro", None)
+            "account_id plan_tier signup_date seats churn_flag",
+            ("a", "Pro", OCT, 10, False),
+            ("b", "Pro", OCT, 1, True),
+            ("c", " pro", None, None, None),
         ),
         "subscriptions": rows_of(
-            "subscription_id account_id start_date end_date mrr_amount churn_flag",
-            ("s1", "a", OCT, None, 100, False),
-            ("s2", "a", NOV, None, 20, False),
-            ("s3", "b", JAN, NOV, 10, True),
-            ("s4", "unknown", DEC, NOV, 7, True),
+            "subscription_id account_id start_date end_date mrr_amount billing_frequency "
+            "churn_flag is_trial upgrade_flag downgrade_flag auto_renew_flag",
+            ("s1", "a", OCT, None, 100, "monthly", False, False, True, None, True),
+            ("s2", "a", NOV, None, 20, "monthly", False, True, None, None, True),
+            ("s3", "b", JAN, NOV, 10, "annual", True, False, None, True, False),
+            ("s4", "unknown", DEC, NOV, 7, None, True, None, None, None, None),
+        ),
+        "subscription_extracts": rows_of(
+            "subscription_id extract_date plan_tier", ("s1", NOV, "Basic"), ("s1", DEC, "Pro")
         ),
         "feature_usage": rows_of(
             USAGE,
@@ -141,11 +150,15 @@ def small_business() -> dict[str, list[dict]]:
             ("u0", None, DEC, "print", 1, 1, False),
         ),
         "support_tickets": rows_of(
-            "ticket_id account_id submitted_at satisfaction_score escalation_flag",
-            *[("t1", "a", day("2024-11-08"), 1.0, True)] * 2,
-            ("t2", "a", day("2024-12-09"), 4.0, None),
+            "ticket_id account_id submitted_at priority resolution_time_hours satisfaction_score escalation_flag",
+            *[("t1", "a", day("2024-11-08"), "urgent", 2.0, 1.0, True)] * 2,
+            ("t2", "a", day("2024-12-09"), "low", 6.0, 4.0, None),
+        ),
+        "churn_events": rows_of(
+            f"{EVENT} reason_code refund_amount_usd preceding_downgrade_flag",
+            ("c1", "b", NOV, False, "budget", 30.0, True),
+            ("c2", "b", DEC, False, None, None, None),
         ),
-        "churn_events": rows_of(EVENT, ("c1", "b", NOV, False), ("c2", "b", DEC, False)),
     }
 
 
@@ -173,6 +186,46 @@ SMALL_BUSINESS_RESULTS = {
     ],
     "timeline_order_check": [("start_before_signup", "s3", "b", 274), ("end_before_start", "s4", "unknown", 30)],
     "category_value_check": [("accounts", "plan_tier", " pro", 1, "Pro")],
+    "revenue_dashboard_rollup": [
+        (*totalled, None, None, None, 3, 2, 120, 320) for totalled in product([True, False], repeat=3)
+    ],
+    "revenue_cohorts_by_referral": [
+        (OCT, None, 0, 2, 2, 110, 55.0),
+        (OCT, None, 1, 2, 1, 120, 115.0),
+        (OCT, None, 2, 2, 1, 120, 175.0),
+    ],
+    "customer_ltv_before_churn": [("b", NOV, 1, 100)],
+    "reactivation_effectiveness": [("churned", 1, 0, 100, 100.0), ("never_churned", 2, 0, 220, 110.0)],
+    "downgrade_share_by_billing_frequency": [
+        ("monthly", 2, 0, 0.0, 1, 0),
+        ("annual", 1, 1, 1.0, 1, 1),
+        (None, 1, 0, 0.0, 1, 0),
+    ],
+    "upgrade_funnel_by_industry": [(None, "Pro", 2, 2, 2, 1, 1, 0.5), (None, " pro", 1, 0, 0, 0, 0, None)],
+    "usage_by_plan_at_the_time": [(NOV, True, "Basic", 3, 1, 14), (DEC, False, None, 2, 1, 1)],
+    "cohort_usage_retention": [(OCT, 0, 2, 0, 0.0), (OCT, 1, 2, 1, 0.5), (OCT, 2, 2, 1, 0.5)],
+    "churn_reason_by_plan_tier": [("Pro", "budget", 1, 0.5, 1.0, 1), ("Pro", None, 1, 0.5, 1.0, 1)],
+    "churn_by_preceding_plan_change": [(None, True, 1, 0.5, 30.0), (None, None, 1, 0.5, None)],
+    "plan_change_churn_lead": [(True, None, 1, 0, 0.0, None), (None, True, 1, 0, 0.0, None)],
+    "churn_reason_by_auto_renew": [("budget", "off", 1, 0.5), (None, "off", 1, 0.5)],
+    "active_usage_days": [
+        ("s1", "a", 1, 1, NOV, 2),
+        ("s2", "a", 1, 1, DEC, 2),
+        ("s3", "b", 0, 0, None, 0),
+        ("s4", "unknown", 0, 0, None, 0),
+    ],
+    "early_usage_threshold": [(name, 0, 2, 1, 0.5, 0.5, None) for name in ("usage_count", "usage_duration_secs")],
+    "beta_use_outcomes": [("high", 1, 1, 2.5, 1, 1.0)],
+    "beta_use_correlation": [("csat", 1, None), ("upgraded", 1, None)],
+    "support_health_by_segment": [
+        ("Pro", None, "urgent", 1, 1, 2.0, None, 1.0),
+        ("Pro", None, "low", 1, 1, 6.0, None, 4.0),
+    ],
+    "high_priority_ticket_share": [(None, "Pro", 2, 2 / 3, 1, 1.0, 1.5), (None, " pro", 1, 1 / 3, 0, 0.0, 0.0)],
+    "support_latency_by_seats": [("medium", "Pro", 2, 4.0, 2.0, 6.0, None)],
+    "support_workload_monthly": [(NOV, "urgent", 1, 1, 1, 2.0, 1), (DEC, "low", 1, 1, 0, 6.0, 1)],
+    "churn_category_encoding": [("a", 0.5, 0.5, 0, 1, 0), ("b", 0.5, 0.5, 0, 1, 0), ("c", 0.5, 0.5, 0, 0, 0)],
+    "downgrade_flag_leak_audit": [("c1", "b", "unsupported", None)],
 }
 
 
@@ -187,6 +240,35 @@ def test_failed_model_tests_name_the_account_without_subscriptions(run, small_bu
     assert_same_rows(failures, [(model, "not_null", None, "c", 1) for model in models])
 
 
+def test_the_staging_failures_and_what_the_remedies_leave_of_them(run, small_business):
+    assert_same_rows(
+        run("staging_test_failures", **small_business).select("model", "test", "row_count"),
+        [
+            ("stg_subscriptions", "relationships", 1),
+            ("stg_feature_usage", "unique", 3),
+            ("stg_feature_usage", "not_null", 1),
+            ("stg_support_tickets", "unique", 2),
+        ],
+    )
+    assert_same_rows(
+        run("warehouse_repaired_build", **small_business).where("status != 'passed' OR removed_rows > 0"),
+        [
+            ("stg_subscriptions", "warned", 1, 4, 0, None),
+            ("stg_feature_usage", "passed", 0, 2, 3, None),
+            ("stg_support_tickets", "passed", 0, 2, 1, None),
+            ("int_subscription_accounts", "warned", 1, 4, 0, None),
+            ("revenue_fct", "warned", 1, 4, 0, 320),
+        ],
+    )
+
+
+def test_a_signal_that_only_a_retained_example_shows_scores_below_chance(run, small_business):
+    # Twelve month ends, of which one precedes a cancellation, and another has the two urgent ticket rows.
+    signals = by("signal", run("churn_signal_screening", **small_business))
+    assert signals["urgent_tickets"][1:] == pytest.approx((12, 1, 11 / 12, 0, 2 / 11, 5 / 11))
+    assert signals["high_tickets"][1:] == pytest.approx((12, 1, 1, 0, 0, 0.5))
+
+
 def test_repeated_usage_ids_come_most_frequent_first(run, small_business):
     assert run("duplicate_usage_id_report", **small_business).collect() == [("u1", 3), ("u0", 2)]
 
