@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A build generates more classes than the default of 100, and every evicted one is compiled again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every aggregate and sort begins by clearing one page, of up to 64 MB by default. A task can hold 8,192.
+    "spark.buffer.pageSize": "4m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
