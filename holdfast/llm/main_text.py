@@ -84,13 +84,13 @@ def best_region(scores: Iterable[float], least: float = 0.0) -> tuple[int, int]:
 
 
 def train_content_model(pages: DataFrame, html_column: str = "html", sample_pages: int = 2000) -> ContentModel:
-    """Learn weights from a repeatable sample of ``sample_pages`` labelled pages.
+    """Learn weights from a repeatable sample of at most ``sample_pages`` labelled pages.
 
     A page is labelled if an ``<article>`` element marks its content, whether its site or a person put it there.
     What those pages teach carries over to pages without such markup. Without any, the default weights remain.
     """
     labelled = pages.select(F.col(html_column).alias("html")).where(F.col("html").rlike("<(?i:article)"))
-    sample = bounded_sample(labelled, F.col("html"), sample_pages, labelled.count())
+    sample = bounded_sample(labelled, F.col("html"), sample_pages, pages.count())
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "html"):
