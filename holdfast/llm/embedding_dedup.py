@@ -37,8 +37,8 @@ _WINDOWS_PER_BLOCK = 4
 class EmbeddingDedup:
     """Links vectors of equal labels whose cosine, in double precision, is ``threshold`` or more.
 
-    No link is false. There are as many passes as it takes to find a pair right at the threshold with the
-    probability ``recall``, given the size of the largest label; nearer pairs are found more surely.
+    No link is false. Passes are added until an estimated share ``recall`` of the vectors that have a partner
+    has met one; the nearer a pair is, the more surely it is found.
 
     Null labels, and vectors that are null, empty, zero or hold a null or non-finite component, link with
     nothing. Shorter vectors are padded with zeros. Every row is a vector, so repeated rows link with each
@@ -70,7 +70,7 @@ class EmbeddingDedup:
             labels = nodes.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("width"))
             largest, width = (value or 1 for value in labels.agg(F.max("n"), F.max("width")).first())
 
-            links = store(self._window_links(nodes, self.passes(largest), width), "links")
+            links = self._links(nodes, range(self.passes(largest)), width, store)
             rows = attach(rows, connected_components(links, store), "node", "left")
             rows = rows.withColumn("component", F.coalesce("component", "node"))
             summary = rows.groupBy("component").agg(
@@ -90,28 +90,46 @@ class EmbeddingDedup:
             return materialize(grouped, "vector-groups")
 
     def passes(self, vectors: int) -> int:
-        """A pass finds a pair that agrees in so many leading bits that only one window of vectors shares them."""
+        """The passes for a label of evenly spread vectors.
+
+        One finds a pair that agrees in so many leading bits that only a window of vectors shares them.
+        """
         bits = max(1.0, math.log2(vectors / self.window))
         found = (1 - math.acos(self.threshold) / math.pi) ** bits
         return math.ceil(math.log1p(-self.recall) / math.log1p(-min(found, self.recall)))
 
-    def _window_links(self, nodes: DataFrame, passes: int, width: int) -> DataFrame:
-        """Rows of ``node`` and ``other`` that connect the verified neighbours of all passes."""
+    def _links(self, nodes: DataFrame, passes: range, width: int, store: Store) -> DataFrame:
+        """The links of these passes and, where vectors huddle and crowd each other's windows, of more.
+
+        Many vectors that only one pass has linked mean that others were missed by all; this is Chao's estimate.
+        """
+        links = store(self._window_links(nodes, passes, width), "links")
+        while True:
+            sightings = links.groupBy("node").agg(F.count_distinct("pass").alias("n"))
+            seen, once, twice = sightings.selectExpr("count(*)", "count_if(n = 1)", "count_if(n = 2)").first()
+            if once * (once - 1) / (2 * (twice + 1)) <= (1 - self.recall) * seen + 1:
+                return links
+            passes = range(passes.stop, 2 * passes.stop)
+            links = links.union(store(self._window_links(nodes, passes, width), "links"))
+
+    def _window_links(self, nodes: DataFrame, passes: range, width: int) -> DataFrame:
+        """Per ``pass``, each ``node`` with a verified neighbour and an ``other`` that connects it to them all."""
 
         def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            planes = np.random.default_rng(self.seed).standard_normal((passes, width, 64))
             for batch in batches:
                 units, keys = unit_rows(batch["vector"], width), batch.select(["label", "id", "node"])
-                for number, own_planes in enumerate(planes):
+                for number in passes:
+                    planes = np.random.default_rng([self.seed, number]).standard_normal((width, 64))
                     numbered = keys.append_column("pass", pa.array(np.full(len(units), number)))
-                    yield numbered.append_column("bits", pa.array(sign_codes(units @ own_planes)))
+                    yield numbered.append_column("bits", pa.array(sign_codes(units @ planes)))
 
         def compare(block: pa.Table) -> pa.Table:
             block = block.sort_by("place")
             units, own = unit_rows(block["vector"], width), numbers(block, "node")
             is_linked = np.triu(np.tril(units @ units.T >= self.threshold, self.window), 1)
             others = smallest_reachable(own, *np.nonzero(is_linked))
-            return pa.table({"node": own, "other": others}).filter(own != others)
+            has_link = is_linked.any(axis=0) | is_linked.any(axis=1)
+            return pa.table({"pass": block["pass"], "node": own, "other": others}).filter(has_link)
 
         schema = StructType([*nodes.select("label", "id", "node").schema, *StructType.fromDDL("pass long, bits long")])
         hashed = nodes.select("label", "id", "node", "vector").mapInArrow(hash_vectors, schema)
@@ -123,7 +141,7 @@ class EmbeddingDedup:
             ordered.join(nodes.select("node", "vector"), "node")
             .select("pass", "label", F.explode(blocks).alias("block"), "place", "node", "vector")
             .groupBy("pass", "label", "block")
-            .applyInArrow(compare, "node long, other long")
+            .applyInArrow(compare, "pass long, node long, other long")
         )
 
     def _partners(self, members: DataFrame, width: int, store: Store) -> DataFrame:

@@ -41,6 +41,15 @@ def test_groups_and_link_counts_are_those_of_all_pairs(spark):
     )
 
 
+def test_pairs_are_found_among_vectors_that_all_point_one_way(spark):
+    draw = np.random.default_rng(3)
+    originals = 1.7 + draw.standard_normal((500, 64))
+    vectors = np.vstack([originals, originals + 0.7 * draw.standard_normal((500, 64))])
+    rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    found = sum(row.n_links for row in EmbeddingDedup(window=16, recall=0.99).groups(rows).collect())
+    assert 0.97 <= found / (cosines(vectors) >= 0.93).sum() <= 1
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     odd = [(number, vector, 1) for number, vector in enumerate(WITHOUT_DIRECTION * 2)]
     odd += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2)]
