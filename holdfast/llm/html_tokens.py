@@ -155,7 +155,7 @@ def _role(tag: str, attributes: dict[str, str | None], in_content: bool) -> str
 
 
 def _zones(reader: _Reader) -> dict[_Element, str]:
-    """The zone of each element. Of several articles, the one with a headline and the most text counts."""
+    """The zone of each element."""
     _clear_wrappers(reader.elements)
     for element in reader.elements[1:]:
         parent = element.parent
@@ -164,6 +164,21 @@ def _zones(reader: _Reader) -> dict[_Element, str]:
         is_landmark = element.role and refines and not (element.is_furniture or element.is_unseen)
         element.landmark = element if is_landmark else parent.landmark
 
+    content = _content(reader)
+
+    def zone(element: _Element) -> str:
+        if element.landmark in content:
+            return INSET if element.is_furniture else element.landmark.role
+        return FURNITURE if element.is_furniture else BESIDE if content else PLAIN
+
+    return {element: zone(element) for element in reader.elements}
+
+
+def _content(reader: _Reader) -> set[_Element]:
+    """The landmarks that hold the content: the best article, or else all main areas that have text.
+
+    An article without a headline is a mere teaser if a headline and more text stand elsewhere.
+    """
     characters, headlined = Counter(), set()
     for _, element, _, text in reader.events:
         if text and not element.is_furniture:
@@ -172,16 +187,10 @@ def _zones(reader: _Reader) -> dict[_Element, str]:
                 headlined.add(element.landmark)
     landmarks = [element for element in reader.elements if element.landmark is element]
     if articles := [landmark for landmark in landmarks if landmark.role == ARTICLE]:
-        content = {max(articles, key=lambda article: (article in headlined, characters[article]))}
-    else:
-        content = {landmark for landmark in landmarks if characters[landmark]}
-
-    def zone(element: _Element) -> str:
-        if element.landmark in content:
-            return INSET if element.is_furniture else element.landmark.role
-        return FURNITURE if element.is_furniture else BESIDE if content else PLAIN
-
-    return {element: zone(element) for element in reader.elements}
+        best = max(articles, key=lambda article: (article in headlined, characters[article]))
+        if best in headlined or all(characters[other] <= characters[best] for other in headlined):
+            return {best}
+    return {landmark for landmark in landmarks if landmark.role == MAIN and characters[landmark]}
 
 
 def _clear_wrappers(elements: list[_Element]) -> None:

@@ -44,6 +44,10 @@ EXAMPLES = {
         f"<main><article><h1>Title</h1><p>Body.</p></article><article><p>{STORY}</p></article></main>",
         "Title Body.",
     ),
+    "teasers beside other content": (
+        f"<main><h1>Title</h1><p>{STORY}</p></main><div><article><p>Read this as well.</p></article></div>",
+        f"Title {STORY}",
+    ),
     "content named by its class": (
         f'<div class="cookie-notice"><p>{CHATTER}</p></div><div class="post-body has-sidebar"><h2>Title</h2>'
         f"<div>{STORY}</div><div>End.</div></div><div><p>{CHATTER}</p></div>",
