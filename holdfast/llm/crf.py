@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.llm.fitting import minimize
+from holdfast.llm.frames import map_texts
 
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 1 << 17
 _STEM_LENGTHS = (4, 5, 6, 7)
 _WEIGHT_DECAY = 0.01
 
@@ -98,7 +99,7 @@ def fit_tagger(tokens: DataFrame, max_examples: int = 100_000) -> Tagger:
                     start += len(run)
             yield pa.record_batch([*map(pa.array, zip(*runs)), pa.array(runs.values())], ["words", "tags", "n"])
 
-    counted = tokens.select("words", "tags").mapInArrow(count_runs, "words array<string>, tags array<boolean>, n long")
+    counted = map_texts(tokens.select("words", "tags"), count_runs, "words array<string>, tags array<boolean>, n long")
     runs = counted.groupBy("words", "tags").agg(F.sum("n").alias("n"))
     return _fit(runs.orderBy(F.desc("n"), "words", "tags").limit(max_examples).collect(), sorted(features))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from holdfast.llm.arrays import PORTION_BYTES
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.skew import broadcast_limit, fits_in_memory
 from holdfast.sources.scratch import materialize
@@ -14,6 +17,21 @@ from holdfast.sources.scratch import materialize
 # A lookup of a few numbers per row is broadcast up to this many rows, which is some tens of megabytes.
 BROADCAST_ROWS = 300_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts. A session that sets no size for Arrow batches is given a small one.
+
+    At Spark's default size, the copies of a batch on its way to Python take hundreds of megabytes per core.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, str(2 * PORTION_BYTES))
+    return rows.mapInArrow(function, schema)
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a stored ``lookup`` that has one narrow row per key.

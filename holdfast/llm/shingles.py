@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import numbers, portions, ranges
 from holdfast.llm.count_tree import count_vector
+from holdfast.llm.frames import map_texts
 
 # The tasks' tables of shingle counts are added up in this many parts, so that many tasks share that work.
 _PARTS = 1024
@@ -81,7 +82,7 @@ def sketches(texts: DataFrame, width: int, threshold: Fraction, cell_bits: int)
             yield pa.record_batch(columns)
 
     added = StructType.fromDDL("size long, fingerprint binary, counts binary, rarest array<long>")
-    return texts.mapInArrow(sketch, StructType([texts.schema["locator"], *added]))
+    return map_texts(texts, sketch, StructType([texts.schema["locator"], *added]))
 
 
 def _fingerprint(shingles: np.ndarray) -> bytes | None:
@@ -111,7 +112,7 @@ def _rarity_ranks(texts: DataFrame, width: int, cells: int) -> np.ndarray:
         yield as_batch(sums)
 
     totals = np.zeros(cells, np.int64).reshape(shape)
-    partial = texts.select("text").mapInArrow(count, schema)
+    partial = map_texts(texts.select("text"), count, schema)
     for part, counts in partial.repartition("part").mapInArrow(add_up, schema).collect():
         totals[part] = np.frombuffer(counts, np.int64)
     ranks = np.empty(cells, np.uint32)

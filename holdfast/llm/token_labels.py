@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import portions
 from holdfast.llm.crf import CACHED_WORDS, word_features
+from holdfast.llm.frames import map_texts
 
 WORD = re.compile(r"\w+")
 _LEAST_PRECISION = 0.75
@@ -43,7 +44,7 @@ def label_tokens(examples: DataFrame, max_cues: int = 20_000) -> DataFrame:
             tags = [[is_marked and is_cue(word) for word in words] for words, is_marked in zip(texts, marks)]
             yield pa.record_batch({"words": pa.array(texts, _TEXTS), "tags": pa.array(tags, _FLAGS)})
 
-    return examples.mapInArrow(tag, "words array<string>, tags array<boolean>")
+    return map_texts(examples, tag, "words array<string>, tags array<boolean>")
 
 
 def _words(text: str) -> list[str]:
@@ -52,7 +53,7 @@ def _words(text: str) -> list[str]:
 
 def _feature_reader() -> Callable[[str], set[str]]:
     """A function from a text to the features of its words, which remembers frequent words."""
-    features = lru_cache(CACHED_WORDS // 4)(lambda word: word_features(word.lower()))
+    features = lru_cache(CACHED_WORDS // 2)(lambda word: word_features(word.lower()))
     return lambda text: set(chain.from_iterable(map(features, set(WORD.findall(text)))))
 
 
@@ -68,7 +69,7 @@ def _cues(examples: DataFrame, max_cues: int) -> frozenset[str]:
             counts = [pa.array(values, pa.int64()) for values in (seen.values(), [marked[key] for key in seen])]
             yield pa.record_batch([pa.array(seen.keys(), pa.string()), *counts], ["feature", "seen", "marked"])
 
-    counts = examples.mapInArrow(count, "feature string, seen long, marked long").groupBy("feature")
+    counts = map_texts(examples, count, "feature string, seen long, marked long").groupBy("feature")
     suspects = (
         counts.agg(F.sum("marked").alias("marked"), F.sum("seen").alias("seen"))
         .where((F.col("marked") > 1) & (F.col("marked") >= _LEAST_PRECISION * F.col("seen")))
@@ -84,7 +85,7 @@ def _cues(examples: DataFrame, max_cues: int) -> frozenset[str]:
             found = pa.array([sorted(unmarked.keys() & features_of(text)) for text in texts], _TEXTS)
             yield pa.record_batch({"suspects": found, "phrases": pa.array(map(_phrases, texts), _TEXTS)})
 
-    marked = examples.where("is_marked").mapInArrow(describe, "suspects array<string>, phrases array<string>")
+    marked = map_texts(examples.where("is_marked"), describe, "suspects array<string>, phrases array<string>")
     return _choose_cues(marked.collect(), unmarked, examples.where("NOT is_marked").count())
 
 

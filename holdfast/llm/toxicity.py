@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import portions
 from holdfast.llm.crf import CACHED_WORDS, Tagger, fit_tagger, forward_backward
-from holdfast.llm.frames import attach, bounded_sample
+from holdfast.llm.frames import attach, bounded_sample, map_texts
 from holdfast.llm.token_labels import WORD, label_tokens
 from holdfast.sources.scratch import workspace
 
@@ -51,7 +51,7 @@ class ToxicityModel:
 
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         added = StructType.fromDDL("score double, spans array<struct<start:long, end:long, probability:double>>")
-        scored = texts.mapInArrow(describe, StructType([texts.schema["id"], *added]))
+        scored = map_texts(texts, describe, StructType([texts.schema["id"], *added]))
         return scored.withColumnRenamed("id", id_column)
 
     def keep_clean(self, docs: DataFrame, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
@@ -61,7 +61,7 @@ class ToxicityModel:
             for batch, _, marginals in self._tag(batches, text_column):
                 yield batch.filter(pa.array([_score(each) < threshold for each in marginals]))
 
-        return docs.mapInArrow(keep, docs.schema)
+        return map_texts(docs, keep, docs.schema)
 
     def _tag(
         self, batches: Iterable[pa.RecordBatch], text_column: str
