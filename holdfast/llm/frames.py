@@ -33,16 +33,19 @@ def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: S
     return rows.mapInArrow(function, schema)
 
 
-def attach(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a stored ``lookup`` that has one narrow row per key.
 
     The lookup is broadcast if it has at most ``BROADCAST_ROWS`` rows and the session allows broadcasts.
-    Otherwise both sides are shuffled, and hot keys are split.
+    Otherwise both sides are shuffled, and hot keys are split. They are sought in ``like``, if given, which
+    has the same keys as ``rows`` and is cheaper to read.
     """
     may_broadcast = broadcast_limit(rows.sparkSession) >= 0
     if fits_in_memory(lookup) or (may_broadcast and lookup.count() <= BROADCAST_ROWS):
         return rows.join(F.broadcast(lookup), on, how)
-    return lookup_join(rows, lookup, on, how)
+    return lookup_join(rows, lookup, on, how, skewed_like=like)
 
 
 def locator(id_column: str, *content: str) -> Column:
@@ -50,14 +53,16 @@ def locator(id_column: str, *content: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(*content).alias("digest"))
 
 
-def resampled(docs: DataFrame, row_key: Column, wanted: DataFrame) -> DataFrame:
+def resampled(docs: DataFrame, row_key: Column, plan: DataFrame, copies: Column) -> DataFrame:
     """Repeat or leave out whole rows of ``docs``, whatever their columns are called.
 
-    ``wanted`` says for each ``locator`` how many equal ``rows`` have that ``row_key``, and how many ``copies``
-    there should be. Only the locators for which the two differ are joined.
+    ``plan`` has a row for each of them, with its ``row_key`` as ``locator``. The aggregate ``copies`` says how
+    many rows a locator should have. Only the locators for which that is a change are joined.
     """
+    wanted = plan.groupBy("locator").agg(copies.alias("copies"), F.count("*").alias("rows"))
     changes = materialize(wanted.where(F.col("copies") != F.col("rows")), "wanted-copies")
-    joined = attach(docs.select(row_key.alias("locator"), F.struct("*").alias("row")), changes, "locator", "left")
+    located = docs.select(row_key.alias("locator"), F.struct("*").alias("row"))
+    joined = attach(located, changes, "locator", "left", like=plan)
     is_repeated = F.coalesce("rows", F.lit(1)) > 1
     if not changes.where(is_repeated).isEmpty():
         joined = joined.where(~is_repeated).unionByName(joined.where(is_repeated).dropDuplicates(["locator"]))
@@ -66,7 +71,7 @@ def resampled(docs: DataFrame, row_key: Column, wanted: DataFrame) -> DataFrame:
 
 
 def bounded_sample(rows: DataFrame, key: Column, limit: int, total: int) -> DataFrame:
-    """The ``limit`` rows, out of ``total``, whose keys hash lowest: a repeatable sample to fit a model on."""
+    """Up to ``limit`` of at most ``total`` rows, those whose keys hash lowest: a repeatable sample to fit on."""
     draw = F.pmod(F.xxhash64(key), F.lit(1 << 48))
     # Thinning first keeps every partition from sending ``limit`` rows of its own to the final cut.
     return rows.where(draw / (1 << 48) < 2 * limit / max(total, 1)).orderBy(draw).limit(limit)

@@ -15,8 +15,10 @@ not compared with each other again, so the work grows with the cluster and not w
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,9 @@ _CROWDED_PIECES = 4
 _MATRIX_COLUMNS = 8192
 _MEETING = ("left_cluster", "right_cluster")
 
+# Adds the text to stored locators.
+_Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -85,8 +90,7 @@ class JaccardJoin:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component, with all its columns: the smallest id, then the smallest text hash."""
         stays = F.max(F.col("locator") == F.col("leader")).cast("long")
-        linked = self._grouped(docs, count_links=False).where(F.col("component_size") > 1).groupBy("locator")
-        return resampled(docs, self._locator, linked.agg(stays.alias("copies"), F.count("*").alias("rows")))
+        return resampled(docs, self._locator, self._grouped(docs, count_links=False), stays)
 
     @property
     def _locator(self) -> Column:
@@ -101,9 +105,10 @@ class JaccardJoin:
         texts = docs.select(self._locator.alias("locator"), F.col(self.text_column).alias("text"))
         with workspace() as store:
             sketched = sketches(texts, self.width, self._ratio, self.rarity_bits)
-            rows = with_copies(store(sketched.withColumn("row", F.monotonically_increasing_id()), "sets"), store)
+            sketched = store(sketched.withColumn("row", F.monotonically_increasing_id()), "sketches")
+            rows = with_copies(sketched, store)
             sets = rows.where((F.col("row") == F.col("node")) & (F.col("size") > 0))
-            links = self._links(sets, texts, count_links, store)
+            links = self._links(sets, partial(attach, texts, on="locator", like=sketched), count_links, store)
 
             rows = rows.select("locator", "size", "node", "copies")
             if count_links:
@@ -114,7 +119,7 @@ class JaccardJoin:
             rows = rows.withColumn("component", F.coalesce("component", "node"))
             return materialize(_with_leaders(rows, store), "text-groups")
 
-    def _links(self, sets: DataFrame, texts: DataFrame, count_links: bool, store: Store) -> DataFrame:
+    def _links(self, sets: DataFrame, fetch: _Fetch, count_links: bool, store: Store) -> DataFrame:
         """Rows of ``node``, ``other`` and ``partners`` that connect all linked sets."""
         postings = store(self._shared_postings(sets), "postings")
         anchored = postings.groupBy("node", "size").agg(
@@ -123,13 +128,13 @@ class JaccardJoin:
         clusters = store(anchored.select("node", "size", "typicality", _cluster("anchor.shingle")), "clusters")
         points = attach(sets.select("node", "copies", "locator", "counts"), clusters, "node", "left_semi")
 
-        early = None if count_links else self._links_in_crowds(clusters, points, texts, store)
+        early = None if count_links else self._links_in_crowds(clusters, points, fetch, store)
         if early is None:
             clusters = clusters.withColumn("component", F.lit(None).cast("long"))
         else:
             clusters = self._with_settled_clusters(clusters, connected_components(early, store), store)
         seats = store(_seats(attach(postings, clusters.drop("size"), "node")), "seats")
-        links = self._compare(seats, points, texts, store)
+        links = self._compare(seats, points, fetch, store)
         return links if early is None else links.unionByName(early)
 
     def _shared_postings(self, sets: DataFrame) -> DataFrame:
@@ -151,7 +156,7 @@ class JaccardJoin:
         return postings.withColumn("sets", holders).where("sets > 1").withColumn("reach", reach).drop("place")
 
     def _links_in_crowds(
-        self, clusters: DataFrame, points: DataFrame, texts: DataFrame, store: Store
+        self, clusters: DataFrame, points: DataFrame, fetch: _Fetch, store: Store
     ) -> DataFrame | None:
         """The links between each crowded cluster and its pivots; None if no cluster is crowded.
 
@@ -172,7 +177,7 @@ class JaccardJoin:
             F.col("cluster").alias("right_cluster"),
             _sides(left=is_pivot, right=F.lit(True)),
         )
-        return self._compare(seats, points, texts, store)
+        return self._compare(seats, points, fetch, store)
 
     def _with_settled_clusters(self, clusters: DataFrame, components: DataFrame, store: Store) -> DataFrame:
         """Move the sets of each large known ``component`` into clusters of their own."""
@@ -181,7 +186,7 @@ class JaccardJoin:
         cluster = F.when(F.col("component").isNull(), F.col("cluster")).otherwise(_cluster("component"))
         return store(attach(clusters, settled, "node", "left").withColumn("cluster", cluster), "clusters")
 
-    def _compare(self, seats: DataFrame, points: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    def _compare(self, seats: DataFrame, points: DataFrame, fetch: _Fetch, store: Store) -> DataFrame:
         """Filter the sets of each meeting through R-trees, and verify the survivors on their texts."""
         width, ratio = self.width, self._ratio
         is_with_itself = F.col("left_cluster") == F.col("right_cluster")
@@ -197,7 +202,7 @@ class JaccardJoin:
         )
         survivors = store(filtered, "survivors")
         wanted = store(survivors.select("locator").distinct(), "wanted")
-        fetched = attach(texts, wanted, "locator").dropDuplicates(["locator"])
+        fetched = fetch(wanted).dropDuplicates(["locator"])
         verified = (
             survivors.join(fetched, "locator")
             .groupBy(*_MEETING, *PIECES)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import total
+from holdfast.functions.aggregates import named, total
 from holdfast.llm.frames import attach, locator, resampled
 from holdfast.operators.running import spread_running_totals
 from holdfast.session import shuffle_tasks
@@ -77,8 +77,7 @@ class Mix:
         Texts stay whole: the one document per source in which the quota ends is rounded to whole copies.
         """
         copies = total(F.round(F.try_divide("taken", "size")).cast("long"))
-        wanted = self.placed.groupBy("locator").agg(copies.alias("copies"), F.count("*").alias("rows"))
-        return resampled(docs, self.row_key, wanted)
+        return resampled(docs, self.row_key, self.placed, copies)
 
 
 def plan_mix(
@@ -107,7 +106,8 @@ def plan_mix(
     size = F.coalesce(F.regexp_count(text_column, F.lit(_WORD)), F.lit(0)).cast("long")
     # Inside a struct, the null source can be joined like any other.
     origin = F.struct(F.col(source_column).isNull().alias("is_null"), F.col(source_column).alias("source"))
-    sized = materialize(docs.select(row_key.alias("locator"), origin.alias("origin"), size.alias("size")), "sizes")
+    described = named(locator=row_key, origin=origin, size=size, row=F.monotonically_increasing_id())
+    sized = materialize(docs.select(*described), "sizes")
     sources = materialize(sized.groupBy("origin").agg(F.sum("size").alias("source_size")), "sources")
     count, words = sources.agg(F.count("*"), F.sum("source_size")).first()
     budget = share * (words or 0)
@@ -118,7 +118,7 @@ def plan_mix(
     quotas = seats.groupBy("origin").agg((F.count("*") * block_words).alias("quota"))
     totals = materialize(targets.join(quotas, "origin", "left").fillna({"quota": 0}), "quotas")
 
-    draw = [F.xxhash64(F.lit(seed), "locator"), "locator"]
+    draw = [F.xxhash64(F.lit(seed), "locator"), "locator", "row"]
     streams = spread_running_totals(sized, ["origin"], draw, {"end": F.col("size")})
     start, quota = F.col("end") - F.col("size"), F.least("quota", max_repeats * F.col("source_size"))
     rest = F.coalesce(F.try_mod(quota, "source_size"), F.lit(0))
@@ -132,9 +132,9 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if min(weights.values() if isinstance(weights, Mapping) else weights, default=-1) < 0:
         raise ValueError("A mix needs at least one weight, and no negative ones.")
     if isinstance(weights, Mapping):
-        named = literal({name: w for name, w in weights.items() if name is not None}, "map<string, double>")
+        listed = literal({name: w for name, w in weights.items() if name is not None}, "map<string, double>")
         unnamed = F.when(F.col("origin.is_null"), float(weights.get(None, 0))).otherwise(0.0)
-        return sources.withColumn("weight", F.coalesce(F.try_element_at(named, "origin.source"), unnamed))
+        return sources.withColumn("weight", F.coalesce(F.try_element_at(listed, "origin.source"), unnamed))
     ranked = spread_running_totals(sources, [], ["origin"], {"rank": F.lit(1)})
     turn = ((F.col("rank") - 1) % len(weights)).cast("int")
     return ranked.select(*sources.columns, literal(list(weights), "array<double>")[turn].alias("weight"))

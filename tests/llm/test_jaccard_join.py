@@ -126,7 +126,7 @@ def test_the_work_on_a_crowd_of_near_copies_grows_with_its_size(spark, monkeypat
     assert sum(dealt) < 5 * 800
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, as_if_large):
     a, b, c = (" ".join(prose(random.Random(seed), 60)) for seed in range(3))
     rows = [(5, a), (5, a), (9, f"{a} more"), (None, a), (5, b), (None, c), (None, c), (7, None), (8, None), (6, "")]
     kept = JaccardJoin().deduplicate(with_clashing_columns(frame(spark, rows)))
