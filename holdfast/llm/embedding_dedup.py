@@ -114,19 +114,20 @@ class EmbeddingDedup:
 
     def _window_links(self, nodes: DataFrame, passes: range, width: int) -> DataFrame:
         """Per ``pass``, each ``node`` with a verified neighbour and an ``other`` that connects it to them all."""
+        seed, threshold, window = self.seed, self.threshold, self.window
 
         def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 units, keys = unit_rows(batch["vector"], width), batch.select(["label", "id", "node"])
                 for number in passes:
-                    planes = np.random.default_rng([self.seed, number]).standard_normal((width, 64))
+                    planes = np.random.default_rng([seed, number]).standard_normal((width, 64))
                     numbered = keys.append_column("pass", pa.array(np.full(len(units), number)))
                     yield numbered.append_column("bits", pa.array(sign_codes(units @ planes)))
 
         def compare(block: pa.Table) -> pa.Table:
             block = block.sort_by("place")
             units, own = unit_rows(block["vector"], width), numbers(block, "node")
-            is_linked = np.triu(np.tril(units @ units.T >= self.threshold, self.window), 1)
+            is_linked = np.triu(np.tril(units @ units.T >= threshold, window), 1)
             others = smallest_reachable(own, *np.nonzero(is_linked))
             has_link = is_linked.any(axis=0) | is_linked.any(axis=1)
             return pa.table({"pass": block["pass"], "node": own, "other": others}).filter(has_link)
@@ -135,8 +136,8 @@ class EmbeddingDedup:
         hashed = nodes.select("label", "id", "node", "vector").mapInArrow(hash_vectors, schema)
         ordered = spread_running_totals(hashed, ["pass", "label"], ["bits", "id"], {"place": F.lit(1)})
         # A block also holds the first window of the next one.
-        place, size = F.col("place") - 1, self.window * _WINDOWS_PER_BLOCK
-        blocks = F.sequence(F.floor(F.greatest(place - self.window, F.lit(0)) / size), F.floor(place / size))
+        place, size = F.col("place") - 1, window * _WINDOWS_PER_BLOCK
+        blocks = F.sequence(F.floor(F.greatest(place - window, F.lit(0)) / size), F.floor(place / size))
         return (
             ordered.join(nodes.select("node", "vector"), "node")
             .select("pass", "label", F.explode(blocks).alias("block"), "place", "node", "vector")
@@ -146,7 +147,8 @@ class EmbeddingDedup:
 
     def _partners(self, members: DataFrame, width: int, store: Store) -> DataFrame:
         """Per ``node``, the number of rows with another vector that it links with inside its component."""
-        core_cosine = math.cos(math.acos(self.threshold) / 2) + 1e-9
+        threshold = self.threshold
+        core_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
 
         def mark_core(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -156,7 +158,7 @@ class EmbeddingDedup:
         def count(tile: pa.Table) -> pa.Table:
             is_left = numbers(tile, "is_left")
             left, right = tile.filter(is_left), tile.filter(~is_left)
-            is_linked = unit_rows(left["vector"], width) @ unit_rows(right["vector"], width).T >= self.threshold
+            is_linked = unit_rows(left["vector"], width) @ unit_rows(right["vector"], width).T >= threshold
             is_linked &= numbers(left, "node")[:, None] != numbers(right, "node")
             partners = np.zeros(len(tile), np.int64)
             partners[is_left] = is_linked @ numbers(right, "copies")

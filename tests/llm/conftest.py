@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import io
+import pickle
 from collections.abc import Iterator
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from holdfast.session import session_settings
 
@@ -12,3 +15,24 @@ def few_tasks(spark) -> Iterator[None]:
     """These operators run many small jobs, in which every further task only costs time."""
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
+
+
+class _WithoutTheLibrary(pickle.Unpickler):
+    def find_class(self, module: str, name: str) -> object:
+        assert not module.startswith("holdfast"), f"A task needs {module}.{name}, which executors may lack."
+        return super().find_class(module, name)
+
+
+@pytest.fixture(scope="package", autouse=True)
+def self_contained_tasks() -> Iterator[None]:
+    """Every function that is sent to the executors must load without a copy of the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def dump_and_check(serializer: CloudPickleSerializer, task: object) -> bytes:
+        pickled = dumps(serializer, task)
+        _WithoutTheLibrary(io.BytesIO(pickled)).load()
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", dump_and_check)
+        yield
