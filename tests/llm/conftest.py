@@ -5,6 +5,7 @@ import pickle
 from collections.abc import Iterator
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 from holdfast.session import session_settings
@@ -20,7 +21,8 @@ def few_tasks(spark) -> Iterator[None]:
 class _WithoutTheLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str) -> object:
         assert not module.startswith("holdfast"), f"A task needs {module}.{name}, which executors may lack."
-        return super().find_class(module, name)
+        # Only a worker can load a broadcast; its id will do here.
+        return int if module == Broadcast.__module__ else super().find_class(module, name)
 
 
 @pytest.fixture(scope="package", autouse=True)

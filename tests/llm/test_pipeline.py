@@ -28,9 +28,12 @@ def after(spark, tmp_path_factory) -> dict[str, list]:
     draw, folder = random.Random(0), str(tmp_path_factory.mktemp("corpus"))
     texts = [(number, " ".join(prose(draw, 400, 900) + ["fnord"] * (number in TOXIC))) for number in range(360)]
     texts += [(400, texts[0][1]), (401, f"{texts[1][1]} more"), texts[2], (PERSONAL, "mail a@example.org now")]
-    texts += [(600, None), (601, ""), (None, "no id"), (602, " ".join(prose(draw, 20_000, 900)))]
+    texts += [(600, None), (601, ""), (None, "no id")]
     sources = cycle(["a", "b", None])
     rows = [(number, text, next(sources), None if text is None else len(text)) for number, text in texts]
+    # The long text has as many words as the others, and its source is taken whole, so it reaches the packing.
+    long = " ".join("-".join(prose(draw, 50)) for _ in range(400))
+    rows.append((602, long, "a", len(long)))
     write_corpus(spark, folder, rows, [(number, int(number in TOXIC)) for number in range(340)])
 
     docs = read_table(spark, folder, "documents")
