@@ -17,9 +17,11 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from holdfast.llm.arrays import portions
+from holdfast.llm.frames import map_texts
 
 _ID = np.dtype("<u4")
-_CACHED_WORDS = 400_000
+# These bound a worker's memory: the known words take about 50 MB, and a call of the tokenizer 1 KB per word.
+_KNOWN_WORDS, _WORDS_PER_CALL = 340_000, 4096
 
 
 def token_pieces(
@@ -40,11 +42,13 @@ def token_pieces(
     ``tokenizer_file`` is in the format of the ``tokenizers`` package; executors need not see it.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast from task to task, so the words that it learns are not lost.
+    known_words = docs.sparkSession.sparkContext.broadcast({})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in portions(batches, "text"):
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder(definition.value, known_words.value)
             pieces = []
             for row, text_ids in enumerate(encoder.encode(batch["text"])):
                 ids = np.append(text_ids, end_id).astype(_ID)
@@ -65,7 +69,7 @@ def token_pieces(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     added = "piece int, start long, length long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
     schema = StructType([texts.schema["id"], *StructType.fromDDL(added)])
-    return texts.mapInArrow(cut, schema).withColumnRenamed("id", id_column)
+    return map_texts(texts, cut, schema).withColumnRenamed("id", id_column)
 
 
 class Encoder:
@@ -75,12 +79,12 @@ class Encoder:
     word is encoded only once, which gives the same ids several times faster. Others encode whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, known_words: dict[str, bytes] | None = None) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known = {} if known_words is None else known_words
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         texts = texts.fill_null("").cast(pa.large_string())
@@ -98,14 +102,26 @@ class Encoder:
         return [ids[start:end].view(_ID) for start, end in pairwise(id_bounds[bounds.searchsorted(text_bounds)])]
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
+        found = list(map(self._known.get, words))
+        unknown = [place for place, ids in enumerate(found) if ids is None]
+        # The words seen first are the frequent ones, and stay until the texts change to others.
+        if len(self._known) >= _KNOWN_WORDS and len(unknown) > max(len(words) / 2, _WORDS_PER_CALL):
             self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, _ID).tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * _ID.itemsize
-            self._known.update(zip(new, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
-        return [self._known[word] for word in words]
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[first : first + _WORDS_PER_CALL]
+            new = [words[place] for place in places]
+            encoded = self._encode_each(new)
+            for place, ids in zip(places, encoded):
+                found[place] = ids
+            if len(self._known) < _KNOWN_WORDS:
+                self._known.update(zip(new, encoded))
+        return found
+
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, _ID).tobytes()
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID.itemsize
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 def _splits_at_words(definition: dict) -> bool:
