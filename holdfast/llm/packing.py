@@ -166,8 +166,8 @@ def _swept(events: DataFrame, is_piece: Column, plan: _Round) -> DataFrame:
 
     A size with far more rows than a range should hold is cut into further ranges.
     """
-    steps = plan.steps
-    even_share = max(_LEAST_RANGE_ROWS, sum(map(abs, steps)) // (4 * shuffle_tasks(events.sparkSession)))
+    steps, tasks = plan.steps, shuffle_tasks(events.sparkSession)
+    even_share = max(_LEAST_RANGE_ROWS, sum(map(abs, steps)) // tasks)
     range_of_turn, rows, heights, height = [], [0], [0], 0
     for step in steps:
         if step and rows[-1] + abs(step) > even_share:
@@ -176,9 +176,10 @@ def _swept(events: DataFrame, is_piece: Column, plan: _Round) -> DataFrame:
         range_of_turn.append(len(rows) - 1)
         rows[-1] += abs(step)
         height += step
-    crowded = [number for number, held in enumerate(rows) if held > 4 * even_share]
+    crowded = [number for number, held in enumerate(rows) if held > 2 * even_share]
+    ranged = events.withColumn("range", literal(range_of_turn, "array<int>")[F.col("turn")])
     swept = running_totals(
-        events.withColumn("range", literal(range_of_turn, "array<int>")[F.col("turn")]),
+        ranged.repartitionById(len(rows), "range"),
         ["range"],
         ["turn", "offer", "slot", "piece"],
         {"rise": F.when(is_piece, -1).otherwise(1)},
