@@ -77,8 +77,10 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     Ties go by the rows' values, from the first column on. Any other length raises a ValueError.
     """
     unset = F.lit(None).cast("long")
+    # The number lets a range end among rows that are equal throughout.
+    piece = F.struct(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("number"))
     state = pieces.drop("sequence_id", "offset").select(
-        F.struct("*").alias("piece"), *[unset.alias(name) for name in ("sequence_id", "offset", "gap")]
+        piece.alias("piece"), *[unset.alias(name) for name in ("sequence_id", "offset", "gap")]
     )
     with workspace() as store:
         state = store(state, "pieces")
@@ -88,7 +90,7 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
             rounds.append(state)
             opened = plan.opened
         placed = reduce(DataFrame.unionByName, rounds).where(F.col("offset").isNotNull())
-        return materialize(placed.select("piece.*", "sequence_id", "offset"), "packed")
+        return materialize(placed.select("piece.row.*", "sequence_id", "offset"), "packed")
 
 
 @dataclass(frozen=True)
@@ -104,14 +106,23 @@ class _Round:
     def longest(self) -> int:
         return max(self.pieces)
 
-    def slots(self, gap: int) -> int:
-        """A gap takes as many pieces as it has room for the longest, so that they surely fit together."""
+    def sure_fits(self, gap: int) -> int:
+        """A gap can take as many pieces at once as it has room for the longest."""
         return max(1, gap // self.longest)
 
+    @cached_property
+    def slots(self) -> list[int]:
+        """The slots of a gap of each size. Small gaps fill first, so large ones list no more than can be taken."""
+        slots, needed = [1] * (self.capacity + 1), sum(self.pieces.values())
+        for gap in sorted(gap for gap in self.gaps if gap >= self.longest):
+            slots[gap] = max(1, min(self.sure_fits(gap), -(-needed // self.gaps[gap])))
+            needed -= slots[gap] * self.gaps[gap]
+        return slots
+
     @property
     def hopeless_above(self) -> int:
         """A longer piece that the round leaves over fits none of the gaps that the round leaves."""
-        return max(gap // (self.slots(gap) + 1) for gap in [*self.gaps, self.capacity])
+        return max(gap // (self.sure_fits(gap) + 1) for gap in [*self.gaps, self.capacity])
 
     @property
     def unavoidable(self) -> int:
@@ -123,7 +134,7 @@ class _Round:
     def steps(self) -> list[int]:
         """How the stack changes along the sweep: from the largest size down, its slots, then its pieces."""
         sizes = range(self.capacity, 0, -1)
-        pairs = ((self.gaps.get(size, 0) * self.slots(size), -self.pieces.get(size, 0)) for size in sizes)
+        pairs = ((self.gaps.get(size, 0) * self.slots[size], -self.pieces.get(size, 0)) for size in sizes)
         return [step for pair in pairs for step in pair]
 
 
@@ -146,7 +157,7 @@ def _plan_round(state: DataFrame, capacity: int, opened: int) -> _Round | None:
 
 def _matched(state: DataFrame, plan: _Round) -> DataFrame:
     """The usable gaps, and each waiting piece with the ``sequence_id`` and ``gap`` that it takes, or nulls."""
-    slots = F.sequence(F.lit(1), F.greatest(F.floor(F.col("gap") / plan.longest), F.lit(1)))
+    slots = F.sequence(F.lit(1), literal(plan.slots, "array<int>")[F.col("gap").cast("int")])
     offers = state.where(F.col("gap") >= min(plan.pieces)).select(
         F.col("gap").alias("size"), F.struct("sequence_id", "gap").alias("offer"), F.explode(slots).alias("slot")
     )
@@ -191,7 +202,7 @@ def _swept(events: DataFrame, is_piece: Column, plan: _Round) -> DataFrame:
 
 def _opening(plan: _Round) -> Column:
     """The new sequence, if any, of a piece that found the stack empty: those have the ranks 0, -1, -2, ..."""
-    per_sequence = plan.slots(plan.capacity)
+    per_sequence = plan.sure_fits(plan.capacity)
     number = F.floor(-F.col("rank") / per_sequence)
     band = plan.longest // 2 if per_sequence >= _SMALL_PIECES else plan.capacity // (per_sequence + 1)
     opens = (F.col("size") > plan.hopeless_above) | ((F.col("size") > band) & (number < plan.unavoidable))

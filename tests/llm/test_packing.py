@@ -16,6 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from holdfast.llm import packing
 from holdfast.llm.packing import best_fit
 from holdfast.llm.queries import default_packer
 from holdfast.llm.tokenizing import Encoder, token_pieces
@@ -98,6 +99,20 @@ def test_a_piece_takes_the_smallest_gap_that_holds_it_and_ties_go_by_id(spark):
     assert_same_rows(placed.drop("length"), [(0, 0, 0), (1, 1, 0), (2, 2, 0), (3, 1, 7), (4, 2, 6), (5, 0, 8)])
 
 
+def test_tiny_pieces_do_not_make_every_gap_list_all_its_room(spark, monkeypatch):
+    sweep, swept = packing.running_totals, []
+
+    def counting(events, *arguments):
+        swept.append(events.count())
+        return sweep(events, *arguments)
+
+    monkeypatch.setattr(packing, "running_totals", counting)
+    placed = best_fit(frame(spark, [(None, length) for length in [1100] * 300 + [1] * 700], PIECES), 2048)
+    assert count_sequences(placed.collect(), 2048) == 300
+    # The tiny pieces, a slot for each, and at most one more per gap; all the room would be 284,400 slots.
+    assert max(swept) <= 700 + 700 + 300
+
+
 def test_sequences_give_back_every_row(spark, tokenizer):
     rows = [(1, "one two"), (1, "one two"), (1, "other"), (None, "no id"), (2, None), (3, "")]
     sequences = replace(default_packer(), capacity=4).sequences(with_clashing_columns(frame(spark, rows)))
