@@ -13,6 +13,7 @@ from holdfast.operators.dedupe import keep_latest
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.merges import gathered_by
 from holdfast.operators.reshape import union_all
+from holdfast.operators.sieves import fingerprint, sieve_of, sifted
 from holdfast.operators.skew import fits_in_memory
 from holdfast.plans.csv_load import load_lines
 from holdfast.session import run_concurrently
@@ -113,6 +114,10 @@ def _later_than_stored(winners: DataFrame, stored: DataFrame, key: Sequence[str]
 
 
 def _overwritten(rows: DataFrame, winners: DataFrame, key: Sequence[str], by_month: Column) -> DataFrame:
-    merged = union_all([lookup_join(rows, winners.select(*key), key, "left_anti"), winners])
+    keys, mark = winners.select(*key), fingerprint(*key)
     # A delivery small enough to broadcast leaves the stored rows where they were.
-    return merged if fits_in_memory(winners) else gathered_by(merged, by_month)
+    if fits_in_memory(winners):
+        return union_all([lookup_join(rows, keys, key, "left_anti"), winners])
+    doubtful, kept = sifted(rows, mark, sieve_of(keys, mark))
+    spared = lookup_join(doubtful, keys, key, "left_anti", skewed_like=rows)
+    return gathered_by(union_all([spared, kept, winners]), by_month)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, total
 from holdfast.models.graph import Models
 from holdfast.operators.reshape import union_all
+from holdfast.operators.sieves import fingerprint, sieve_of, sifted
+from holdfast.operators.skew import fits_in_memory
 from holdfast.plans.corrections import merge_delivery
 from holdfast.plans.refresh import CONTROL_COLUMNS, publish_all
 from holdfast.quality.data_tests import run_tests
@@ -54,7 +56,7 @@ def warehouse_monthly_close(
     publish_all(models, store)
 
     tests = store.table(AUDIT, "closing_tests")
-    results = run_tests(models, declared_tests(ROW_KEYS)).withColumn("as_of", F.lit(as_of))
+    results = run_tests(models, declared_tests(ROW_KEYS), stored=True).withColumn("as_of", F.lit(as_of))
     tests.replace_partitions(results, run, replaced=[run])
     failed = tests.read([run]).groupBy(F.col("model").alias("table_name"))
     changes = union_all(
@@ -77,6 +79,29 @@ def _opening_versions(store: Warehouse, source: Source, as_of: date) -> dict[str
 
 
 def _changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Count a table's changes. Of a large one, only the rows that may have changed are shuffled whole."""
+    if fits_in_memory(after) or before.dtypes != after.dtypes:
+        return _compared(name, before, after)
+    mark = fingerprint(*ROW_KEYS[name])
+    sieve = sieve_of(_unsettled(before, after, mark), F.col("mark"))
+    (old, _), (new, same) = sifted(before, mark, sieve), sifted(after, mark, sieve)
+    sizes = named(unchanged_rows=F.count("*"), row_count=F.count("*"), control_total=total(CONTROL_COLUMNS[name]))
+    parts = union_all([_compared(name, old, new).drop("table_name"), same.agg(*sizes)])
+    return parts.agg(*named(table_name=F.lit(name), **{count: total(count) for count in parts.columns}))
+
+
+def _unsettled(before: DataFrame, after: DataFrame, mark: Column) -> DataFrame:
+    """Every ``mark`` but those that have one old and one new row, with the same 64-bit digest."""
+    # A hash passes over nulls, so without their places a value could move to the next column unnoticed.
+    digest = F.xxhash64(*after.columns, *map(F.isnull, after.columns))
+    sides = union_all(
+        rows.select(*named(mark=mark, digest=digest, side=F.lit(side))) for rows, side in ((before, -1), (after, 1))
+    )
+    is_settled = (F.bit_xor("digest") == 0) & (F.sum("side") == 0) & (F.count("*") == 2)
+    return sides.groupBy("mark").agg(is_settled.alias("is_settled")).where("NOT is_settled")
+
+
+def _compared(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     def side(rows: DataFrame, alias: str) -> DataFrame:
         return rows.select(F.struct(ROW_KEYS[name]).alias("key"), F.struct("*").alias(alias))
 

@@ -2,6 +2,7 @@
 
 Any number of tests take one pass over each model and one shuffle. Every tested value is counted together
 with its parent's keys, so nothing is joined, and a hot value leaves each task as a single row.
+Stored models are cheap to read again, so of their unique keys only those that may repeat are counted.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from holdfast.functions.aggregates import named, one_if, total
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import stack, union_all
+from holdfast.operators.sieves import sifted_for_repeats
+from holdfast.operators.skew import fits_in_memory
 from holdfast.session import run_concurrently
 from holdfast.sources.literals import literal_rows
 from holdfast.sources.scratch import materialize
@@ -68,13 +71,13 @@ def status_of(failures: Column, only_warns: Column | bool) -> Column:
     return F.when(failures == 0, PASS).when(F.lit(only_warns), WARN).otherwise(FAIL)
 
 
-def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool = False) -> DataFrame:
     """One row per test with its number of failures and its status. A failure never stops other tests.
 
     Failures are the non-null values that repeat (unique), the rows with null (not_null), or the rows whose
-    non-null value the parent lacks (relationships).
+    non-null value the parent lacks (relationships). Say that the models are ``stored`` to shuffle less of them.
     """
-    failing = failing_values(models, tests)
+    failing = failing_values(models, tests, stored)
     descriptions = [(test.name, test.model, test.column, test.kind) for test in tests]
     declared = literal_rows(failing.sparkSession, descriptions, _TEST_SCHEMA)
     failures = F.when(F.col("test") == UNIQUE, 1).otherwise(F.col("row_count"))
@@ -87,7 +90,7 @@ def run_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> Dat
     )
 
 
-def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool = False) -> DataFrame:
     """One row per test and ``value`` that breaks it, as text, with the number of rows that have it."""
     if len({test.name for test in tests}) < len(tests):
         raise ValueError("A column can have only one test of each kind.")
@@ -106,7 +109,7 @@ def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
     broken = [F.when(has_test(kind) & is_broken, kind) for kind, is_broken in breaks.items()]
     model, column = (F.get(F.lit(list(names)), "target") for names in zip(*targets))
     return (
-        _count_values(models, tests, targets)
+        _count_values(models, tests, targets, stored)
         .where(F.coalesce(*broken).isNotNull())
         .withColumn("test", F.explode(F.array(*broken)))
         .where(F.col("test").isNotNull())
@@ -150,10 +153,10 @@ def failing_accounts(models: Mapping[str, DataFrame], tests: Sequence[DataTest])
 
 
 def _count_values(
-    models: Mapping[str, DataFrame], tests: Sequence[DataTest], targets: list[tuple[str, str]]
+    models: Mapping[str, DataFrame], tests: Sequence[DataTest], targets: list[tuple[str, str]], stored: bool
 ) -> DataFrame:
     """Per tested column and value, its ``row_count`` and whether it is ``in_parent``."""
-    sightings = defaultdict(list)
+    sightings, repeats = defaultdict(list), []
 
     def sight(model: str, column: str, target: int, row_count: Column | int, in_parent: bool) -> None:
         value = F.col(column).cast("string")
@@ -161,13 +164,19 @@ def _count_values(
         sightings[model].append(sighting)
 
     for number, (model, column) in enumerate(targets):
-        only_nulls_matter = all(test.kind == NOT_NULL for test in tests if test.target == (model, column))
+        kinds = {test.kind for test in tests if test.target == (model, column)}
+        is_sifted = stored and kinds - {NOT_NULL} == {UNIQUE} and not fits_in_memory(models[model])
+        if is_sifted:
+            values = models[model].select(F.col(column).cast("string").alias("value")).where("value IS NOT NULL")
+            doubtful, _ = sifted_for_repeats(values, "value")
+            repeats.append(doubtful.selectExpr(f"{number} AS target", "value", "1 AS row_count", "false AS in_parent"))
+        only_nulls_matter = is_sifted or kinds == {NOT_NULL}
         sight(model, column, number, one_if(F.isnull(column)) if only_nulls_matter else 1, in_parent=False)
     for test in tests:
         if test.parent:
             sight(*test.parent, targets.index(test.target), row_count=0, in_parent=True)
     return (
-        union_all(models[model].select(stack(records)) for model, records in sightings.items())
+        union_all([*(models[model].select(stack(records)) for model, records in sightings.items()), *repeats])
         .where("row_count > 0 OR in_parent")
         .groupBy("target", "value")
         .agg(*named(row_count=F.sum("row_count"), in_parent=F.bool_or("in_parent")))

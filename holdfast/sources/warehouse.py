@@ -50,6 +50,9 @@ MONTHLY_TABLES = {"account_activity_fct": "activity_date", "usage_daily_fct": "u
 # Every append adds a folder to its partitions. This bounds what readers of a long-running stream must list.
 MAX_APPENDS = 100
 
+# Ids and surrogate keys are hexadecimal text, which this codec halves and Spark's default leaves as it is.
+COMPACT_CODEC = "zstd"
+
 
 def partition_names(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions that the rows fall into; there are no more than the table has folders."""
@@ -170,10 +173,10 @@ class StoredTable:
     def _write(self, rows: DataFrame, partition: Partition) -> dict[str, str]:
         folder = f"data/{uuid.uuid4().hex}"
         if isinstance(partition, str):
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.parquet(f"{self.path}/{folder}", compression=COMPACT_CODEC)
             return {partition: folder}
         named = rows.withColumn(_PARTITION_COLUMN, partition)
-        named.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.path}/{folder}")
+        named.write.partitionBy(_PARTITION_COLUMN).parquet(f"{self.path}/{folder}", compression=COMPACT_CODEC)
         prefix = f"{_PARTITION_COLUMN}="
         written = [name for name in self._folder.names_in(folder) if name.startswith(prefix)]
         return {name.removeprefix(prefix): f"{folder}/{name}" for name in written}

@@ -88,6 +88,27 @@ def written_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffled_bytes(result: DataFrame) -> float:
+    """Run a query, and add up the uncompressed sizes that its final plan gives for its shuffles."""
+    result.collect()
+    sizes = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=([\d.]+) (\w+)", plan_of(result))
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
+@contextmanager
+def shuffles_of_writes() -> Iterator[list[float]]:
+    """The ``shuffled_bytes`` behind all tables that the block stores."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        sizes.append(shuffled_bytes(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", measure_and_write)
+        yield sizes
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table."""
     connection = duckdb.connect()
