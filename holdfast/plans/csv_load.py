@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from holdfast.functions.aggregates import named, one_if, or_zero, total
-from holdfast.operators.joins import lookup_join
 from holdfast.operators.merges import rows_not_in
 from holdfast.operators.reshape import union_all
 from holdfast.operators.running import spread_running_totals
@@ -25,11 +24,12 @@ from holdfast.sources.csv_records import is_header, rejected_lines, typed_rows
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.schemas import BUSINESS_TABLES, CHURN_EVENTS, TEXT
 from holdfast.sources.scratch import materialized, workspace
-from holdfast.sources.warehouse import AUDIT, INBOX, QUARANTINE, RAW, Warehouse
+from holdfast.sources.warehouse import AUDIT, COMPACT_CODEC, INBOX, QUARANTINE, RAW, Warehouse
 
 LINE_KEY = ["file_name", "line_id", "digest"]
 
 _FILE = ["source_table", "file_name"]
+_FILE_VERSION = ["file_name", "file_digest"]
 _LOAD_PREFIX = "load-"
 _LOG = (AUDIT, "loaded_files")
 _LOADED_LINES = (AUDIT, "loaded_lines")
@@ -45,18 +45,21 @@ def receive_delivery(spark: SparkSession, folder: str, warehouse: str) -> DataFr
     after all earlier ones, by file name and position. Returns the records so far under each file name.
     """
     inbox = Warehouse(spark, warehouse).table(INBOX, "csv_lines")
-    with workspace() as store:
+    with workspace(COMPACT_CODEC) as store:
         records = read_records(spark, folder, store)
-        files = records.groupBy("file_name").agg(F.bit_xor(F.xxhash64("number", "line")).alias("file_digest"))
+        contents = named(file_digest=F.bit_xor(F.xxhash64("number", "line")), size=F.count("*"))
+        files = records.groupBy("file_name").agg(*contents)
         last_id = 0
         if inbox.exists:
-            received = store(inbox.read().groupBy(files.columns).agg(F.max("line_id").alias("last")), "files")
+            received = store(inbox.read().groupBy(_FILE_VERSION).agg(F.max("line_id").alias("last")), "files")
             (last_id,) = received.agg(or_zero(F.max("last"))).first()
-            files = files.join(received, files.columns, "left_anti")
-        new = lookup_join(records, store(files, "new-files"), "file_name")
-        numbered = spread_running_totals(new, [], ["file_name", "number"], {"place": F.lit(1)})
-        line_id = (F.col("place") + last_id).alias("line_id")
-        inbox.append(numbered.select(line_id, *_FILE, "line", "file_digest"))
+            files = files.join(received, _FILE_VERSION, "left_anti")
+        summed = spread_running_totals(files, [], ["file_name"], {"so_far": F.col("size")})
+        starts = summed.select(*_FILE_VERSION, (F.col("so_far") - F.col("size") + last_id).alias("earlier"))
+        # One row per file is no more than the listing that Spark has made of the folder.
+        new = records.join(F.broadcast(store(starts, "new-files")), "file_name")
+        line_id = (F.col("earlier") + F.col("place")).alias("line_id")
+        inbox.append(new.select(line_id, *_FILE, "line", "file_digest"))
     return inbox.read().groupBy(_FILE).agg(F.count("*").alias("total_lines"))
 
 

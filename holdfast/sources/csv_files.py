@@ -7,10 +7,10 @@ record, and two such lines are joined, with those between them, only if that mak
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.aggregates import named, one_if
+from holdfast.functions.aggregates import named
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.running import spread_running_totals
 from holdfast.sources.csv_records import closes_quote, has_all_fields, leaves_quote_open
@@ -23,28 +23,44 @@ MAX_RECORD_LINES = 100_000
 
 _LINE = ["file_name", "number"]
 
+# The stretch of a file that one task reads, known by its first byte.
+_BLOCK = ["file_name", "block"]
+
 
 def read_records(spark: SparkSession, folder: str, store: Store) -> DataFrame:
     """Each record of the folder's ``*.csv`` files, or folders of files, as a ``line`` without its line end.
 
-    ``file_name`` is relative to the folder, and ``number`` is that of the record's first line in its file.
+    ``file_name`` is relative to the folder. ``number`` is that of the record's first line in its file, and
+    ``place`` counts the file's records. Only the blocks in which a record may span lines are shuffled.
     """
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        "_metadata.file_block_start",
+        F.col("_metadata.file_block_start").alias("block"),
         *named(file_name=_relative_name(spark, folder), line=F.col("value")),
     )
     lines = lines.where(F.col("file_name").rlike(r"\A[^/]*\.csv(/|\z)"))
-    is_odd = F.regexp_count("line", F.lit('"')) % 2 == 1
-    counted = spread_running_totals(
-        lines.withColumn("position", F.monotonically_increasing_id()),
-        ["file_name"],
-        ["file_block_start", "position"],
-        {"number": F.lit(1), "odd_lines": one_if(is_odd)},
-    )
-    lines = store(counted.select(*_LINE, "odd_lines", "line"), "lines")
-    spans = store(_quoted_spans(lines.where(is_odd)), "quoted-spans")
-    records = lines if spans.isEmpty() else _joined(lines, _without_overlaps(spans), store)
-    return records.select(*_LINE, *named(source_table=_meant_for(), line=_without_line_end(F.col("line"))))
+    lines = _counted(_with_positions(lines, store), "number", store)
+    odd = store(lines.where(F.regexp_count("line", F.lit('"')) % 2 == 1), "odd-lines")
+    if odd.isEmpty() or (spans := store(_quoted_spans(odd), "quoted-spans")).isEmpty():
+        records = lines.withColumn("place", F.col("number"))
+    else:
+        spanned = F.broadcast(store(_spanned_blocks(lines, spans), "spanned-blocks"))
+        joined = _joined(lines.join(spanned, _BLOCK, "left_semi"), _without_overlaps(spans), store)
+        in_order = _with_positions(joined.repartition(*_BLOCK).sortWithinPartitions(*_LINE), store)
+        records = _counted(lines.join(spanned, _BLOCK, "left_anti").unionByName(in_order), "place", store)
+    return records.select(*_LINE, "place", *named(source_table=_meant_for(), line=_without_line_end(F.col("line"))))
+
+
+def _with_positions(rows: DataFrame, store: Store) -> DataFrame:
+    """Store rows that come block by block and in order, with a ``position`` that rises by one within a block."""
+    return store(rows.withColumn("position", F.monotonically_increasing_id()), "lines")
+
+
+def _counted(rows: DataFrame, name: str, store: Store) -> DataFrame:
+    """Number each file's rows from 1 without moving them, by shifting the positions of each block."""
+    blocks = rows.groupBy(_BLOCK).agg(*named(size=F.count("*"), last=F.max("position")))
+    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = store(blocks.select(*_BLOCK, (so_far - F.col("last")).alias("shift")), "blocks")
+    return rows.join(F.broadcast(shifts), _BLOCK).withColumn(name, F.col("position") + F.col("shift")).drop("shift")
 
 
 def _relative_name(spark: SparkSession, folder: str) -> Column:
@@ -64,12 +80,24 @@ def _without_line_end(line: Column) -> Column:
 def _quoted_spans(odd: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` line of each quote that one odd line opens and the next one closes."""
     line = _without_line_end(F.col("line"))
-    opening = odd.where(leaves_quote_open(line)).selectExpr("file_name", "odd_lines", "number AS first")
-    closing = odd.where(closes_quote(line)).selectExpr("file_name", "odd_lines - 1 AS odd_lines", "number AS last")
+    counted = spread_running_totals(odd, ["file_name"], ["number"], {"odd_lines": F.lit(1)})
+    opening = counted.where(leaves_quote_open(line)).selectExpr(
+        "file_name", "odd_lines", "number AS first", "block AS first_block"
+    )
+    closing = counted.where(closes_quote(line)).selectExpr(
+        "file_name", "odd_lines - 1 AS odd_lines", "number AS last", "block AS last_block"
+    )
     spans = opening.join(closing, ["file_name", "odd_lines"])
     return spans.where(F.col("last") - F.col("first") < MAX_RECORD_LINES)
 
 
+def _spanned_blocks(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The blocks that hold a line of any span."""
+    reaches = spans.select(F.col("file_name").alias("spanned_file"), "first_block", "last_block").distinct()
+    is_reached = F.expr("file_name = spanned_file AND block BETWEEN first_block AND last_block")
+    return lines.select(_BLOCK).distinct().join(reaches, is_reached, "left_semi")
+
+
 def _without_overlaps(spans: DataFrame) -> DataFrame:
     """A line that ends a record cannot begin one too, so of a chain of spans every other one is real."""
     ranked = spread_running_totals(spans, ["file_name"], ["odd_lines"], {"rank": F.lit(1)})
@@ -82,12 +110,12 @@ def _joined(lines: DataFrame, spans: DataFrame, store: Store) -> DataFrame:
     members = spans.select("file_name", "first", F.explode(F.sequence("first", "last")).alias("number"))
     marked = lookup_join(lines, store(members, "quoted-lines"), _LINE, "left")
     whole = F.array_join("parts.line", "\n")
-    as_record = F.array(F.struct(*named(number=F.col("first"), line=whole)))
+    as_record = F.array(F.struct(*named(number=F.col("first"), block=F.get("parts.block", 0), line=whole)))
     is_record = has_all_fields(_without_line_end(whole), BUSINESS_TABLES)
     joined = (
         marked.where(F.col("first").isNotNull())
         .groupBy("file_name", "first", _meant_for().alias("source_table"))
-        .agg(F.sort_array(F.collect_list(F.struct("number", "line"))).alias("parts"))
+        .agg(F.sort_array(F.collect_list(F.struct("number", "block", "line"))).alias("parts"))
         .select("file_name", F.inline(F.when(is_record, as_record).otherwise(F.col("parts"))))
     )
     return marked.where(F.col("first").isNull()).select(joined.columns).union(joined)

@@ -43,21 +43,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, label: str, codec: str | None = None) -> Iterator[DataFrame]:
     """``materialize`` for rows that are needed only inside the block; their new folder is then removed."""
     own_folder = scratch_dir(rows.sparkSession, label)
     try:
-        yield _write_and_read(rows, own_folder)
+        yield _write_and_read(rows, own_folder, codec)
     finally:
         files, location = locate(rows.sparkSession, own_folder)
         files.delete(location, True)
 
 
 @contextmanager
-def workspace() -> Iterator[Store]:
-    """A ``materialize`` whose folders are all removed when the block ends."""
+def workspace(codec: str | None = None) -> Iterator[Store]:
+    """A ``materialize`` whose folders are all removed when the block ends. ``codec`` overrides the session's."""
     with ExitStack() as stack:
-        yield lambda rows, label: stack.enter_context(materialized(rows, label))
+        yield lambda rows, label: stack.enter_context(materialized(rows, label, codec))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -68,6 +68,6 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, codec: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

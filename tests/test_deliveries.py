@@ -19,6 +19,7 @@ from tests.helpers import (
     day,
     lines_of,
     rows_of,
+    shuffles_of_writes,
     stopped_before_publishing,
 )
 
@@ -190,3 +191,17 @@ def test_quoted_line_breaks_survive_and_an_unclosed_quote_harms_no_neighbour(spa
     loaded = RawTables(spark, f"{warehouse}/{RAW}").churn_events.select("churn_event_id", "feedback_text")
     written = [(f"c{number}", text) for number, text in enumerate(texts)]
     assert_same_rows(loaded, [*written, ("between", "fine"), ("last", "fine")])
+
+
+def test_records_are_numbered_without_gaps_and_only_blocks_with_a_longer_one_are_shuffled(
+    spark, tmp_path, warehouse, as_if_large
+):
+    records = [f"c{number},a,,,,,,,{'x' * 500}" for number in range(2_000)]
+    records[700] = 'c700,a,,,,,,,"' + "\n".join(["y" * 20_000] * 3) + '"'
+    (tmp_path / "churn_events_1.csv").write_text("\n".join(records[:1_500]))
+    (tmp_path / "churn_events_2.csv").write_text("\n".join(records[1_500:]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "30000"}), shuffles_of_writes() as sizes:
+        receive_delivery(spark, str(tmp_path), warehouse)
+    lines = RawTables(spark, f"{warehouse}/{INBOX}").csv_lines
+    assert_same_rows(lines.select("line_id", "line"), enumerate(records, start=1))
+    assert 0 < sum(sizes) < sum(map(len, records))
