@@ -53,7 +53,9 @@ def fit(
     encoder = _encoder(numbers, categories).fit(examples)
     # Indicators split alike as plain numbers, and MLlib then accepts them for any number of examples.
     encoded = encoder.transform(examples).withMetadata("label", _BINARY_LABEL).withMetadata("features", {})
-    model = classifier.fit(training_set(encoded, EXAMPLE_KEY, ["label", "features"], row_count))
+    # Trees keep a bin for every number and indicator of an example, however sparse its vector is.
+    width = len(numbers) + sum(map(len, encoder.stages[0].labelsArray))
+    model = classifier.fit(training_set(encoded, EXAMPLE_KEY, ["label", "features"], row_count, width))
     return PipelineModel([*encoder.stages, model])
 
 

@@ -13,12 +13,18 @@ SEED = 7
 
 _MIN_TASKS, _ROWS_PER_TASK = 8, 500_000
 
+# What a task caches, and reads in every pass, grows with the width of its rows as well as with their number.
+VALUES_PER_TASK = 10_000_000
 
-def training_set(rows: DataFrame, key: Sequence[str], columns: Sequence[str], row_count: int) -> DataFrame:
+
+def training_set(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], row_count: int, width: int = 1
+) -> DataFrame:
     """The ``columns`` of all rows, checkpointed for the many passes of a fit.
 
     MLlib seeds its sampling per partition. Rows are therefore laid out by their unique ``key``, so that
-    neither the input's files nor a lost executor changes the model.
+    neither the input's files nor a lost executor changes the model. ``width`` is the number of values that
+    the fit keeps for each row, if it does not keep them sparse.
     """
-    tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK))
+    tasks = max(_MIN_TASKS, math.ceil(row_count / _ROWS_PER_TASK), math.ceil(row_count * width / VALUES_PER_TASK))
     return checkpointed(rows.repartition(tasks, *key).sortWithinPartitions(*key).select(*columns))
