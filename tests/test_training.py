@@ -40,3 +40,8 @@ def loads(monkeypatch) -> list[float]:
 def test_boosted_trees_deal_wide_examples_over_more_tasks(spark, many_countries, loads):
     assert churn.churn_model_boosted_trees(spark, many_countries).count() == 5
     assert len(loads) == 1 and max(loads) < 1.6
+
+
+def test_the_evaluation_deals_out_the_examples_of_both_models(spark, many_countries, loads):
+    assert [row.examples for row in churn.churn_model_evaluation(spark, many_countries).collect()] == [5, 5]
+    assert len(loads) == 2 and max(loads) < 1.6
