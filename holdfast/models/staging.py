@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 
 from holdfast.functions.keys import surrogate_key_sql
 from holdfast.operators.dedupe import keep_latest
+from holdfast.operators.sieves import sifted_for_repeats
+from holdfast.operators.skew import fits_in_memory
 from holdfast.sources.schemas import BUSINESS_TABLES
 
 RENAMED_COLUMNS = {"seats": "number_of_seats"}
@@ -34,9 +36,16 @@ def stage(table: str, rows: DataFrame) -> DataFrame:
 
 
 def deduplicated(table: str, rows: DataFrame) -> DataFrame:
-    """Only the latest raw row of each id. The other columns break ties, so input order never matters."""
+    """Only the latest raw row of each id. The other columns break ties, so input order never matters.
+
+    Of a large table, only the rows whose id may repeat are shuffled.
+    """
     row_id, day = rows.columns[0], REPEATING_TABLES[table]
-    return keep_latest(rows, [row_id], [day, *rows.drop(row_id, day).columns])
+    order_by = [day, *rows.drop(row_id, day).columns]
+    if fits_in_memory(rows):
+        return keep_latest(rows, [row_id], order_by)
+    doubtful, single = sifted_for_repeats(rows, row_id)
+    return single.unionByName(keep_latest(doubtful, [row_id], order_by))
 
 
 def distinct_tickets(tickets: DataFrame, *columns: str | Column) -> DataFrame:

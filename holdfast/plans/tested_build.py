@@ -19,7 +19,7 @@ from holdfast.session import run_concurrently
 from holdfast.sources.literals import literal_rows
 from holdfast.sources.raw import Source
 from holdfast.sources.scratch import Store, workspace
-from holdfast.sources.warehouse import AUDIT, INTERMEDIATE, STAGING, Warehouse
+from holdfast.sources.warehouse import AUDIT, COMPACT_CODEC, INTERMEDIATE, STAGING, Warehouse
 
 PASSED, WARNED, FAILED, SKIPPED = "passed", "warned", "failed", "skipped"
 
@@ -53,7 +53,7 @@ def warehouse_tested_build(
     """
     store = Warehouse(spark, warehouse)
     warnings = [*warn_only, *(KEY_TESTS if warn_on_keys else ())]
-    with workspace() as scratch:
+    with workspace(COMPACT_CODEC) as scratch:
         _build(Models(spark, source, as_of), store, scratch, warnings, deduplicate)
     return store.table(AUDIT, "build_status").read()
 
@@ -63,7 +63,7 @@ def warehouse_repaired_build(
 ) -> DataFrame:
     """Run the guarded build with both remedies for dirty sources, and report what they did to each model."""
     models = Models(spark, source, as_of)
-    with workspace() as scratch:
+    with workspace(COMPACT_CODEC) as scratch:
         outcomes = _build(models, Warehouse(spark, warehouse), scratch, KEY_TESTS, deduplicate=True)
 
         def report(name: str) -> tuple:
@@ -90,7 +90,7 @@ def _build(
         inner = [name for name in ready if MODELS[name].layer == INTERMEDIATE]
         models.update(zip(inner, run_concurrently(spark, lambda name: scratch(models[name], name), inner)))
         publish(models, ready, store)
-        results = run_tests(models, [test for test in tests if test.model in ready]).collect()
+        results = run_tests(models, [test for test in tests if test.model in ready], stored=True).collect()
         outcomes.update({name: [result for result in results if result.model == name] for name in ready})
 
     results = [result for of_model in outcomes.values() for result in of_model]

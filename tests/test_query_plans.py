@@ -21,6 +21,7 @@ from tests.helpers import (
     day,
     plan_of,
     rows_of,
+    shuffles_of_writes,
     written_plans,
 )
 
@@ -141,3 +142,14 @@ def test_keeping_the_latest_row_thins_each_key_before_the_shuffle(spark, awkward
 def test_filters_reach_the_files(spark, awkward, job, table, pushed):
     found = scans(plan_of(JOBS[job](spark, awkward)), table)
     assert found and all(pushed in scan for scan in found)
+
+
+def test_deduplication_shuffles_only_the_rows_whose_id_may_repeat(spark, tables, warehouse):
+    usage = [(f"u{number}", day("2024-05-01"), "x" * 1_000) for number in range(2_000)]
+    latest = [("u0", day("2024-05-02"), "search"), (None, day("2024-05-02"), "search")]
+    repeats = [usage[1], (None, None, "search"), *latest]
+    models = Models(spark, tables(feature_usage=rows_of("usage_id usage_date feature_name", *usage, *repeats)))
+    with shuffles_of_writes() as sizes:
+        models.deduplicate("feature_usage", Warehouse(spark, warehouse))
+    assert_same_rows(models["feature_usage"].select("usage_id", "usage_date", "feature_name"), [*usage[1:], *latest])
+    assert 0 < sum(sizes) < 200 * len(usage)
