@@ -39,13 +39,13 @@ def merge_by_key(
     return _by_presence(stored, changed_keys, keys, "left_anti").unionByName(combine(touched, changes))
 
 
-def gathered_by(rows: DataFrame, partition: Column) -> DataFrame:
-    """Prepare rows that were shuffled by key for a write by ``partition``.
+def gathered_by(rows: DataFrame, partition: Column, tasks: int | None = None) -> DataFrame:
+    """Prepare rows that were shuffled by key, into ``tasks`` or the session's, for a write by ``partition``.
 
     Every task holds a sliver of every partition. On a large cluster that would make millions of tiny files,
     so there the rows are shuffled once more, with large partitions split over many tasks.
     """
-    if shuffle_tasks(rows.sparkSession) <= MAX_SCATTERED_WRITERS:
+    if (tasks or shuffle_tasks(rows.sparkSession)) <= MAX_SCATTERED_WRITERS:
         return rows
     return rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,12 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 LANE = "_lane"
 
+# In a chain of hash aggregations, rows take about a hundred times the bytes that they have in Parquet.
+INPUT_BYTES_PER_TASK = 4 << 20
+
+# The size that Spark gives a source that it knows nothing about.
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are switched off."""
@@ -36,6 +43,14 @@ def fits_in_memory(rows: DataFrame, tasks: int = 1) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit * tasks
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The session's shuffle tasks, or more if each would get over ``INPUT_BYTES_PER_TASK`` of the rows' sources."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())]
+    known = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return max(shuffle_tasks(rows.sparkSession), math.ceil(known / INPUT_BYTES_PER_TASK))
+
+
 def with_true_size(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` unless they are known to be small.
 
@@ -93,9 +108,11 @@ def aggregate_per_key(rows: DataFrame, key: str, aggregate: Callable[[DataFrame]
     """Apply a chain of aggregations, all grouped by ``key`` and more, with one shuffle for most rows.
 
     Ordinary keys are shuffled by ``key``, which serves every step. Hot keys would overload their task, so
-    their rows are combined and shuffled anew by the finer groups of each step.
+    their rows are combined and shuffled anew by the finer groups of each step. A task holds the groups of all
+    steps at once, so the tasks grow in number with the input.
     """
-    is_hot = has_hot_key(rows, [key])
+    is_hot, tasks = has_hot_key(rows, [key]), tasks_for(rows)
+    layout = [key] if fits_in_memory(rows) else [tasks, key]
     if is_hot is None:
-        return aggregate(rows.repartition(key))
-    return aggregate(rows.where(~is_hot).repartition(key)).unionByName(aggregate(rows.where(is_hot)))
+        return aggregate(rows.repartition(*layout))
+    return aggregate(rows.where(~is_hot).repartition(*layout)).unionByName(aggregate(rows.where(is_hot)))

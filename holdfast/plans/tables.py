@@ -7,8 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.business import DEFAULT_AS_OF
+from holdfast.functions.dates import month_partition
 from holdfast.models import health, mrr, usage
 from holdfast.models.graph import Models
+from holdfast.operators.merges import gathered_by
+from holdfast.operators.skew import tasks_for
 from holdfast.sources.raw import RawTables, Source
 from holdfast.sources.warehouse import Warehouse
 
@@ -54,7 +57,8 @@ def usage_daily_fct(spark: SparkSession, source: Source, warehouse: str | None =
     """Rebuild the cleaned daily usage of each subscription, in which copied rows count once."""
     raw = RawTables(spark, source)
     rows = usage.usage_daily_fct(raw.subscriptions, raw.feature_usage)
-    return Warehouse(spark, warehouse).rebuild("usage_daily_fct", rows)
+    by_month = gathered_by(rows, month_partition("usage_date"), tasks_for(raw.feature_usage))
+    return Warehouse(spark, warehouse).rebuild("usage_daily_fct", by_month)
 
 
 def mrr_movements_fct(

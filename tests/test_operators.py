@@ -174,3 +174,16 @@ def test_booked_changes_add_up_to_the_level_of_every_period(spark):
     periods = fill_gaps(changes, [], "period", F.lit(8))
     levels = periods.select("period", to_date_total("change", [], "period"))
     assert_same_rows(levels, [(2, 10), (3, 11), (4, 11), (5, 11), (6, 11), (7, 1), (8, 1)])
+
+
+def test_aggregate_per_key_gives_a_task_no_more_rows_as_the_input_grows(spark):
+    def largest_task(count: int) -> float:
+        result = aggregate_per_key(spark.range(count), "id", lambda rows: rows.distinct())
+        return largest_task_share(result) * count
+
+    with session_settings(spark, {HOT_KEY_ROWS_SETTING: "200000"}):
+        assert largest_task(4_500_000) < 1.1 * largest_task(1_500_000)
+
+
+def test_a_source_of_unknown_size_gets_the_tasks_of_the_session(spark):
+    assert skew.tasks_for(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "key int")) == 3
