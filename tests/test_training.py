@@ -45,3 +45,8 @@ def test_boosted_trees_deal_wide_examples_over_more_tasks(spark, many_countries,
 def test_the_evaluation_deals_out_the_examples_of_both_models(spark, many_countries, loads):
     assert [row.examples for row in churn.churn_model_evaluation(spark, many_countries).collect()] == [5, 5]
     assert len(loads) == 2 and max(loads) < 1.6
+
+
+def test_the_risk_ranking_deals_out_the_examples_of_its_saved_model(spark, many_countries, loads):
+    assert churn.churn_risk_ranking(spark, many_countries).first().account_id == "a0"
+    assert len(loads) == 1 and max(loads) < 1.6
