@@ -50,3 +50,8 @@ def test_the_evaluation_deals_out_the_examples_of_both_models(spark, many_countr
 def test_the_risk_ranking_deals_out_the_examples_of_its_saved_model(spark, many_countries, loads):
     assert churn.churn_risk_ranking(spark, many_countries).first().account_id == "a0"
     assert len(loads) == 1 and max(loads) < 1.6
+
+
+def test_feature_importance_deals_out_its_narrower_examples(spark, many_countries, loads):
+    assert churn.churn_feature_importance(spark, many_countries).count() == len(churn.FEATURE_GROUPS)
+    assert len(loads) == 1 and max(loads) < 1.6
