@@ -39,7 +39,8 @@ def staging_views_refresh(spark: SparkSession, source: Source) -> DataFrame:
     models = Models(spark, source)
     for name in models_in(STAGING):
         _publish_view(models, name, view_catalog(spark))
-    return union_all(_column_profile(name, spark.table(name)) for name in models_in(STAGING))
+    # Another job of the session may replace a view at any moment, so its rows are not looked up by name.
+    return union_all(_column_profile(name, models[name]) for name in models_in(STAGING))
 
 
 def warehouse_full_refresh(
